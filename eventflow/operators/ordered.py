@@ -115,14 +115,17 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
 
 
 def max_before(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
-               bucket: Column, value: Column, name: str) -> DataFrame:
-    """Greatest ``value`` over the rows strictly before each row in scan order.
+               bucket: Column, value: Column, name: str, inclusive: bool = False) -> DataFrame:
+    """Greatest ``value`` over the rows before each row in scan order.
 
-    Null for the first row of a key.  With ``keys=[]`` this is a global prefix
-    maximum, e.g. the watermark a row meets when rows arrive in ``seq`` order.
+    Strictly before by default (null for the first row of a key); with
+    ``inclusive`` the row itself counts too.  With ``keys=[]`` this is a global
+    prefix maximum, e.g. the watermark a row meets when rows arrive in ``seq``
+    order.  ``value`` may be a struct, which then compares field by field.
     """
     b = df.withColumn(_B, bucket).withColumn("_v", value)
-    w = _local(keys, _order_cols(order)).rowsBetween(Window.unboundedPreceding, -1)
+    end = Window.currentRow if inclusive else -1
+    w = _local(keys, _order_cols(order)).rowsBetween(Window.unboundedPreceding, end)
     local = b.withColumn("_loc", F.max("_v").over(w))
     maxima = local.groupBy(*_cols(keys), F.col(_B)).agg(F.max("_v").alias("_bm"))
     before = _across(keys).rowsBetween(Window.unboundedPreceding, -1)
@@ -145,7 +148,7 @@ def previous_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     order_c = _order_cols(order)
     item = F.struct(*[F.col(v) for v in values])
     w = _local(keys, order_c)
-    local = (b.withColumn("_prev", F.collect_list(item).over(w.rowsBetween(-k, -1)))
+    local = (b.withColumn("_lp", F.collect_list(item).over(w.rowsBetween(-k, -1)))
               .withColumn("_rn", F.row_number().over(w)))
     # last k rows of every bucket, oldest first
     keyed = F.struct(*[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)],
@@ -158,11 +161,11 @@ def previous_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     carried = tails.select(*_cols(keys), F.col(_B),
                            F.flatten(F.collect_list("_tail").over(prior)).alias("_carry"))
     out = _join_back(local, carried, keys)
-    full = F.when(F.col("_rn") > k, F.col("_prev")).otherwise(
-        F.concat(F.coalesce(F.col("_carry"), F.filter("_prev", lambda _: F.lit(False))),
-                 F.col("_prev")))
+    full = F.when(F.col("_rn") > k, F.col("_lp")).otherwise(
+        F.concat(F.coalesce(F.col("_carry"), F.filter("_lp", lambda _: F.lit(False))),
+                 F.col("_lp")))
     return out.withColumn(name, F.slice(full, F.greatest(F.size(full) - k + 1, F.lit(1)), k)) \
-              .drop(_B, "_prev", "_rn", "_carry")
+              .drop(_B, "_lp", "_rn", "_carry")
 
 
 def next_match(df: DataFrame, keys: Sequence[str], order: Sequence[str],
