@@ -182,9 +182,11 @@ def periodic_user_pv(spark: SparkSession, base_dir: str, period_ms: int = 10_000
 
     Ticks run from the first click ``F`` at ``F + k * period`` up to the latest
     event time of the table, idle or not.  A click at ``ts`` first counts at
-    tick ``k = max(1, ceil((ts - F) / period))``; counts per tick are summed
-    along the ticks.  The tick table is bounded by the time span, not by the
-    number of clicks.
+    tick ``k = max(1, ceil((ts - F) / period))``.  Clicks are counted per tick
+    where they land, the running total is taken over those (few) ticks only,
+    and each total is then repeated, with a narrow explode, over the ticks up
+    to the user's next change: the large output is generated without a join or
+    a sort.
     """
     all_clicks = clicks(spark, base_dir, "user_name", "ts")
     horizon = read_table(spark, base_dir, "click_log").agg(F.max("ts")).first()[0]
@@ -196,16 +198,17 @@ def periodic_user_pv(spark: SparkSession, base_dir: str, period_ms: int = 10_000
     per_tick = (first.withColumn("_k", F.greatest(F.lit(1), F.ceil(delta / step)))
                      .groupBy("user_name", "_k")
                      .agg(F.count(F.lit(1)).alias("_n"), F.min(F.col("_f")["ts"]).alias("_first")))
-    users = per_tick.groupBy("user_name").agg(F.min("_first").alias("_first"))
-    last = F.unix_micros(F.lit(horizon).cast("timestamp"))
-    ticks = users.withColumn("_k", F.explode(F.sequence(
-        F.lit(1).cast("long"), F.floor((last - F.unix_micros("_first")) / step))))
-    joined = ticks.join(per_tick.drop("_first"), ["user_name", "_k"], "left")
-    run = Window.partitionBy("user_name").orderBy("_k").rowsBetween(Window.unboundedPreceding, 0)
-    return joined.select(
-        "user_name",
-        F.timestamp_micros(F.unix_micros("_first") + F.col("_k") * step).alias("tick_ts"),
-        F.sum(F.coalesce("_n", F.lit(0))).over(run).cast("long").alias("pv"))
+    last_k = F.floor((F.unix_micros(F.lit(horizon).cast("timestamp")) - F.unix_micros("_first")) / step)
+    by_tick = Window.partitionBy("user_name").orderBy("_k")
+    changes = per_tick.select(
+        "user_name", "_first", "_k",
+        F.sum("_n").over(by_tick.rowsBetween(Window.unboundedPreceding, 0)).alias("pv"),
+        F.coalesce(F.lead("_k").over(by_tick) - 1, last_k).alias("_until"))
+    ticks = changes.where(F.col("_k") <= F.col("_until")).withColumn(
+        "_t", F.explode(F.sequence(F.col("_k"), F.col("_until"))))
+    return ticks.select("user_name",
+                        F.timestamp_micros(F.unix_micros("_first") + F.col("_t") * step).alias("tick_ts"),
+                        F.col("pv").cast("long"))
 
 
 # --- lateness ----------------------------------------------------------------
