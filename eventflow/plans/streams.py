@@ -18,6 +18,7 @@ from eventflow.session import job_dir
 from eventflow.sources.tables import read_table_stream
 from eventflow.streaming import gate as gates
 from eventflow.streaming.runner import run_available, to_parquet
+from eventflow.streaming.patterns import stream_three_failures
 from eventflow.streaming.windows import stream_pv_uv, stream_sliding_top_n, stream_window_join
 
 DAY_MS = 86_400_000
@@ -28,14 +29,14 @@ def _ms(n: int) -> str:
 
 
 def gated_clicks(spark: SparkSession, base_dir: str, root: str, rule, cols: list[str],
-                 dedup_ms: int) -> tuple[gates.ArrivalGate, DataFrame]:
+                 dedup_ms: int, max_files: int | None = None) -> tuple[gates.ArrivalGate, DataFrame]:
     """Run the click stream through an arrival gate; returns the gate and the input schema.
 
     Redelivered clicks (same ``seq``) are dropped with state kept only as long as
     the watermark allows; a copy older than that would be late anyway.
     """
     use_utc(spark)
-    src = read_table_stream(spark, base_dir, "click_log").select(*cols)
+    src = read_table_stream(spark, base_dir, "click_log", max_files).select(*cols)
     deduped = src.withWatermark("ts", _ms(dedup_ms)).dropDuplicates(["seq", "ts"])
     gate = gates.ArrivalGate(f"{root}/gate", "seq", "ts", rule)
     run_available(deduped.writeStream.foreachBatch(gate)
@@ -52,25 +53,34 @@ def _finish(spark: SparkSession, gate: gates.ArrivalGate, schema, ahead_ms: int)
 
 
 def _window_report(spark: SparkSession, base_dir: str, name: str, size_ms: int, delay_ms: int,
-                   every_row: bool) -> DataFrame:
-    root = job_dir(spark, name)
+                   every_row: bool, root: str | None, finish: bool, max_files: int | None) -> DataFrame:
+    root = root or job_dir(spark, name)
     gate, schema = gated_clicks(spark, base_dir, root, gates.window_closed(size_ms, delay_ms),
-                                ["seq", "user_name", "url", "ts"], size_ms + delay_ms)
-    _finish(spark, gate, schema, DAY_MS)
+                                ["seq", "user_name", "url", "ts"], size_ms + delay_ms, max_files)
+    if finish:
+        _finish(spark, gate, schema, DAY_MS)
     report = stream_pv_uv(gate.stream_accepted(spark, schema), "ts", size_ms, delay_ms,
                           every_row=every_row)
     run_available(to_parquet(report, f"{root}/report", f"{root}/report_progress"))
     return spark.read.parquet(f"{root}/report").select("window_start", "window_end", "pv", "uv")
 
 
-def stream_minute_pv_uv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One-minute views and visitors, 5 s watermark; each window emitted once when it closes."""
-    return _window_report(spark, base_dir, "stream_minute_pv_uv", 60_000, 5_000, False)
+def stream_minute_pv_uv(spark: SparkSession, base_dir: str, root: str | None = None,
+                        finish: bool = True, max_files: int | None = None) -> DataFrame:
+    """One-minute views and visitors, 5 s watermark; each window emitted once when it closes.
+
+    With ``root`` the job continues from the progress kept there; ``finish``
+    declares the input complete and closes the last windows.
+    """
+    return _window_report(spark, base_dir, "stream_minute_pv_uv", 60_000, 5_000, False,
+                          root, finish, max_files)
 
 
-def stream_click_pv_uv_window(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_click_pv_uv_window(spark: SparkSession, base_dir: str, root: str | None = None,
+                              finish: bool = True, max_files: int | None = None) -> DataFrame:
     """3-second views and visitors with no allowed disorder; every click counts."""
-    return _window_report(spark, base_dir, "stream_click_pv_uv_window", 3_000, 0, True)
+    return _window_report(spark, base_dir, "stream_click_pv_uv_window", 3_000, 0, True,
+                          root, finish, max_files)
 
 
 def stream_click_window_join(spark: SparkSession, base_dir: str, size_ms: int = 5_000) -> DataFrame:
@@ -115,6 +125,37 @@ def stream_top_urls(spark: SparkSession, base_dir: str, n: int = 3, size_ms: int
     return spark.read.parquet(f"{root}/top").select("window_start", "window_end", "rank", "url", "pv")
 
 
+def gated_table(spark: SparkSession, base_dir: str, table: str, root: str, rule, cols: list,
+                time_col, dedup_ms: int, max_files: int | None = None):
+    """Run a table's stream, with ``evt`` as event time, through an arrival gate."""
+    use_utc(spark)
+    src = read_table_stream(spark, base_dir, table, max_files).select(*cols, time_col.alias("evt"))
+    deduped = src.withWatermark("evt", _ms(dedup_ms)).dropDuplicates(["seq", "evt"])
+    gate = gates.ArrivalGate(f"{root}/gate", "seq", "evt", rule)
+    run_available(deduped.writeStream.foreachBatch(gate)
+                  .option("checkpointLocation", f"{root}/gate_progress"))
+    return gate, src.schema
+
+
+def stream_login_fail_pattern(spark: SparkSession, base_dir: str, delay_ms: int = 3_000,
+                              root: str | None = None, finish: bool = True,
+                              max_files: int | None = None) -> DataFrame:
+    """Three consecutive failed logins per user in event-time order, 3 s of allowed disorder.
+
+    Attempts more than 3 s behind the latest attempt seen before them are
+    dropped; the rest are ordered per user as the watermark makes them final.
+    """
+    root = root or job_dir(spark, "stream_login_fail_pattern")
+    gate, schema = gated_table(spark, base_dir, "login_log", root, gates.behind(delay_ms),
+                               ["seq", "user_id", "event_type", "ts_ms"], F.timestamp_millis("ts_ms"),
+                               delay_ms, max_files)
+    if finish:
+        _finish(spark, gate, schema, DAY_MS)
+    matches = stream_three_failures(gate.stream_accepted(spark, schema), delay_ms)
+    run_available(to_parquet(matches, f"{root}/matches", f"{root}/matches_progress"))
+    return spark.read.parquet(f"{root}/matches")
+
+
 # --- reference SQL (DuckDB): the final content each stream reaches ----------------
 
 def _gated_sql(delay_us: int, size_us: int) -> str:
@@ -149,3 +190,14 @@ g AS (SELECT ws, url, count(*) AS pv FROM p WHERE mb IS NULL OR ws + 60000000 >
 r AS (SELECT *, CAST(row_number() OVER (PARTITION BY ws ORDER BY pv DESC, url) AS INTEGER) AS rank FROM g)
 SELECT make_timestamp(ws) AS window_start, make_timestamp(ws + 60000000) AS window_end, rank, url, pv
 FROM r WHERE rank <= 3"""
+
+STREAM_LOGIN_FAIL_PATTERN_SQL = """WITH l AS (SELECT DISTINCT ON (seq) * FROM login_log),
+m AS (SELECT *, max(ts_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mb FROM l),
+a AS (SELECT * FROM m WHERE mb IS NULL OR ts_ms >= mb - 3000),
+o AS (SELECT user_id, seq, ts_ms, coalesce(event_type = 'fail', false) AS f,
+             lag(seq, 2) OVER w AS s1, lag(ts_ms, 2) OVER w AS t1, lag(ts_ms, 1) OVER w AS t2,
+             coalesce(lag(event_type, 2) OVER w = 'fail', false) AS f1,
+             coalesce(lag(event_type, 1) OVER w = 'fail', false) AS f2
+      FROM a WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, seq))
+SELECT user_id, s1 AS first_seq, t1 AS first_ts_ms, t2 AS second_ts_ms, ts_ms AS third_ts_ms, seq AS third_seq
+FROM o WHERE f AND f1 AND f2"""

@@ -166,10 +166,10 @@ def window_closed(size_ms: int, delay_ms: int) -> Callable[[Column, Column], Col
     return rule
 
 
-def behind(delay: int) -> Callable[[Column, Column], Column]:
-    """Late when the row's own time is more than ``delay`` behind (same units as ``ts``)."""
+def behind(delay_ms: int) -> Callable[[Column, Column], Column]:
+    """Late when the row's own event time is more than ``delay_ms`` behind ``seen``."""
     def rule(ts: Column, seen: Column) -> Column:
-        return seen.isNotNull() & (ts < seen - F.lit(delay))
+        return seen.isNotNull() & (F.unix_micros(ts) < F.unix_micros(seen) - F.lit(delay_ms * 1000))
     return rule
 
 
