@@ -17,7 +17,8 @@ from eventflow.operators.windows import pv_uv
 from eventflow.session import job_dir
 from eventflow.sinks.tables import merge_keyed, read_keyed
 from eventflow.sinks.topics import publish, read_topic
-from eventflow.sources.tables import read_table
+from eventflow.sources.tables import read_table, read_table_stream
+from eventflow.streaming.runner import run_available, to_parquet
 
 DB, TABLE = "webapp", "log_info"
 COPY_TOPIC = "ods.log_info_copy"
@@ -93,6 +94,44 @@ def topic_publish(spark: SparkSession, base_dir: str, topic: str = COPY_TOPIC,
     return read_topic(spark, topic, root, options).select("topic", "key", "value").distinct()
 
 
+def copy_topic(records: DataFrame, out: str, checkpoint: str, every_ms: int | None = None) -> None:
+    """Copy a stream of topic records (topic, partition, offset, value) to a folder.
+
+    The sink commits each micro-batch once and the source's offsets are
+    checkpointed with it, so after a stop the copy resumes without loss or
+    repeats.  With ``every_ms`` the copy runs continuously and records its
+    progress at that interval; without, it copies what is available and stops.
+    """
+    writer = to_parquet(records, out, checkpoint)
+    if every_ms:
+        writer.trigger(processingTime=f"{every_ms} milliseconds").start()
+    else:
+        run_available(writer)
+
+
+def topic_copy(spark: SparkSession, base_dir: str, topic: str = SOURCE_TOPIC,
+               options: dict[str, str] | None = None) -> DataFrame:
+    """Every record of the change topic, copied from the earliest offset, once each.
+
+    With Kafka ``options`` the topic is subscribed directly (new partitions
+    are picked up by the source); otherwise the captured records of
+    ``row_changes`` stand in for it.
+    """
+    use_utc(spark)
+    if options:
+        from eventflow.sinks.topics import subscribe
+        records = subscribe(spark, topic, options).select(
+            "topic", F.col("partition").alias("kafka_partition"),
+            F.col("offset").alias("kafka_offset"), "value")
+    else:
+        records = (read_table_stream(spark, base_dir, "row_changes")
+                   .where(F.col("topic") == F.lit(topic))
+                   .select("topic", "kafka_partition", "kafka_offset", "value"))
+    root = job_dir(spark, "topic_copy")
+    copy_topic(records, f"{root}/out", f"{root}/progress")
+    return spark.read.parquet(f"{root}/out")
+
+
 CHANGES_SQL = """WITH j AS (
   SELECT seq, value FROM row_changes
   WHERE json_valid(value) AND json_type(value) = 'OBJECT'
@@ -142,3 +181,6 @@ FROM cur GROUP BY ALL"""
 TOPIC_PUBLISH_SQL = """SELECT DISTINCT 'ods.log_info_copy' AS topic,
        CAST(kafka_partition AS VARCHAR) || ':' || CAST(kafka_offset AS VARCHAR) AS key, value
 FROM row_changes"""
+
+TOPIC_COPY_SQL = """SELECT topic, kafka_partition, kafka_offset, value FROM row_changes
+WHERE topic = 'cdc.webapp.log_info'"""

@@ -16,6 +16,8 @@ from eventflow.operators import ordered
 from eventflow.operators.lateness import flag_late
 from eventflow.operators.windows import (count_groups, gap_sessions, pv_uv, sliding_sums,
                                          top_n, with_window)
+from eventflow.session import job_dir
+from eventflow.sinks.tables import merge_keyed, read_keyed
 from eventflow.sources.tables import once_per, read_table
 
 MINUTE = 60_000
@@ -231,6 +233,35 @@ def late_click_rate_hourly(spark: SparkSession, base_dir: str, size_ms: int = MI
                         F.count(F.when(F.col("late"), 1)).alias("late_clicks")))
 
 
+# --- report table kept up to date -------------------------------------------------
+
+def refresh_minute_report(spark: SparkSession, click_rows: DataFrame, table: str,
+                          since_seq: int | None = None) -> str:
+    """Recompute the minute windows touched by clicks after ``since_seq`` and merge them.
+
+    ``click_rows`` holds every click seen so far.  Only windows that received
+    a click with ``seq > since_seq`` (all windows when ``since_seq`` is None) are
+    recomputed, from all of their clicks, and merged into ``table`` keyed by
+    ``window_start``: new windows are inserted, changed ones replaced.  One
+    window size per table.
+    """
+    c = with_window(once_per(click_rows.select("seq", "user_name", "url", "ts")), "ts", MINUTE)
+    if since_seq is not None:
+        touched = c.where(F.col("seq") > F.lit(since_seq)).select("window_start").distinct()
+        c = c.join(touched, "window_start", "left_semi")
+    report = (c.groupBy("window_start", "window_end")
+               .agg(F.count("url").alias("pv"), F.count_distinct("user_name").alias("uv")))
+    return merge_keyed(spark, report, table, ["window_start"])
+
+
+def click_report_upsert(spark: SparkSession, base_dir: str, table: str | None = None) -> DataFrame:
+    """The per-minute report table after merging the windows of all clicks."""
+    use_utc(spark)
+    table = table or job_dir(spark, "minute_report")
+    refresh_minute_report(spark, read_table(spark, base_dir, "click_log"), table)
+    return read_keyed(spark, table).select("window_start", "window_end", "pv", "uv")
+
+
 # --- reference SQL (DuckDB) stating what the jobs above return ----------------
 # Each text runs over views named after the raw tables.  Time arithmetic is on
 # epoch microseconds so windows are epoch-aligned in UTC.
@@ -353,3 +384,5 @@ m AS (SELECT epoch_us(ts) AS t, epoch_us(ts) - epoch_us(ts) % 60000000 AS ws,
 SELECT make_timestamp(t - t % 3600000000) AS hour_start, count(*) AS clicks,
        count(*) FILTER (WHERE mb IS NOT NULL AND ws + 60000000 <= mb - 5000000) AS late_clicks
 FROM m GROUP BY ALL"""
+
+CLICK_REPORT_UPSERT_SQL = MINUTE_PV_UV_SQL

@@ -18,6 +18,10 @@ from eventflow.session import job_dir
 from eventflow.sources.tables import read_table_stream
 from eventflow.streaming import gate as gates
 from eventflow.streaming.runner import run_available, to_parquet
+from eventflow.operators.changelog import decode, parse_envelopes
+from eventflow.operators.joins import as_of_join
+from eventflow.sources.tables import read_table
+from eventflow.streaming.keyed import stream_order_timeouts, stream_periodic_counts, stream_previous_action
 from eventflow.streaming.patterns import stream_three_failures
 from eventflow.streaming.windows import stream_pv_uv, stream_sliding_top_n, stream_window_join
 
@@ -156,6 +160,124 @@ def stream_login_fail_pattern(spark: SparkSession, base_dir: str, delay_ms: int
     return spark.read.parquet(f"{root}/matches")
 
 
+def stream_periodic_user_pv(spark: SparkSession, base_dir: str, period_ms: int = 10_000,
+                            delay_ms: int = 5_000, root: str | None = None, finish: bool = True,
+                            max_files: int | None = None) -> DataFrame:
+    """Cumulative views per user, fired by event-time timers every 10 s from the first click.
+
+    Clicks more than ``delay_ms`` behind the latest click seen are dropped; a
+    tick fires once the watermark passes it.  At the end of a bounded input the
+    ticks up to the latest event time fire.
+    """
+    root = root or job_dir(spark, "stream_periodic_user_pv")
+    gate, schema = gated_clicks(spark, base_dir, root, gates.behind(delay_ms),
+                                ["seq", "user_name", "ts"], delay_ms, max_files)
+    if finish:
+        _finish(spark, gate, schema, delay_ms + 1)
+    ticks = stream_periodic_counts(gate.stream_accepted(spark, schema), delay_ms, period_ms)
+    run_available(to_parquet(ticks, f"{root}/ticks", f"{root}/ticks_progress"))
+    return spark.read.parquet(f"{root}/ticks").select("user_name", "tick_ts", "pv")
+
+
+def stream_order_timeout(spark: SparkSession, base_dir: str, limit_ms: int = 15 * 60_000,
+                         delay_ms: int = 15 * 60_000, root: str | None = None, finish: bool = True,
+                         max_files: int | None = None) -> DataFrame:
+    """Timeouts of order creates, emitted as soon as event time passes the 15-minute deadline.
+
+    Events more than ``delay_ms`` behind the latest one seen are dropped; the
+    rest are applied per user in event-time order.  At the end of a bounded
+    input every open create times out.
+    """
+    root = root or job_dir(spark, "stream_order_timeout")
+    gate, schema = gated_table(spark, base_dir, "order_log", root, gates.behind(delay_ms),
+                               ["seq", "user_id", "order_id", "event_type", "ts_ms"],
+                               F.timestamp_millis("ts_ms"), delay_ms, max_files)
+    if finish:
+        _finish(spark, gate, schema, DAY_MS)
+    out = stream_order_timeouts(gate.stream_accepted(spark, schema), delay_ms, limit_ms)
+    run_available(to_parquet(out, f"{root}/timeouts", f"{root}/timeouts_progress"))
+    return spark.read.parquet(f"{root}/timeouts")
+
+
+def match_with_current_rules(rules_path: str, out: str):
+    """``foreachBatch`` body: match actions against the rules as stored right now.
+
+    The rules table is read again for every micro-batch, so rules added while
+    the job runs apply from the next batch on, without a restart.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        rules = spark.read.parquet(rules_path)
+        ruled = as_of_join(batch, "ts", rules, "effective_ts", "rule_id", ["action1", "action2"], "_r")
+        r = F.col("_r")
+        hit = F.coalesce((F.col("prev_action") == r["action1"]) & (F.col("action") == r["action2"]),
+                         F.lit(False))
+        matches = ruled.where(hit).select("seq", "user_id", "ts", r["rule_id"].alias("rule_id"),
+                                          "prev_action", "action")
+        matches.write.mode("overwrite").parquet(f"{out}/batch={batch_id}")
+    return write
+
+
+def stream_rule_refresh(spark: SparkSession, base_dir: str, rules_path: str | None = None,
+                        root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Behaviour-rule matches on a stream of actions, with rules re-read every micro-batch."""
+    use_utc(spark)
+    root = root or job_dir(spark, "stream_rule_refresh")
+    rules_path = rules_path or f"{base_dir}/action_rules.parquet"
+    actions = read_table_stream(spark, base_dir, "user_actions", max_files)
+    with_prev = stream_previous_action(actions)
+    run_available(with_prev.writeStream.foreachBatch(match_with_current_rules(rules_path, f"{root}/matches"))
+                  .option("checkpointLocation", f"{root}/progress"))
+    return spark.read.parquet(f"{root}/matches").drop("batch")
+
+
+def stream_changelog_pv_uv(spark: SparkSession, base_dir: str, size_ms: int = 60_000,
+                           delay_ms: int = 5_000, root: str | None = None, finish: bool = True,
+                           max_files: int | None = None) -> DataFrame:
+    """Per-minute views and visitors over a change feed, retractions applied to open windows.
+
+    Each change becomes signed row images (+1 insert, -1 retraction).  Images
+    whose minute has closed under the 5 s watermark when they arrive are
+    dropped.  Per window and account the weights are summed first; an account
+    is a visitor when its sum is positive, and views are the summed weights of
+    images with a URL.
+    """
+    use_utc(spark)
+    root = root or job_dir(spark, "stream_changelog_pv_uv")
+    raw = read_table_stream(spark, base_dir, "row_changes", max_files)
+    parsed = parse_envelopes(raw)
+    keep = (F.col("parsed") & (F.col("source_db") == "webapp") & (F.col("source_table") == "log_info"))
+    images = decode(parsed.where(keep).withWatermark("kafka_ts", "1 day").dropDuplicates(["seq", "kafka_ts"]))
+    images = images.withColumn("order_key", F.col("seq") * 2 + (F.col("weight") + 1) / 2)
+    images = images.withColumn("order_key", F.col("order_key").cast("long")).where(
+        F.col("login_time").isNotNull())
+    gate = gates.ArrivalGate(f"{root}/gate", "order_key", "login_time",
+                             gates.window_closed(size_ms, delay_ms))
+    run_available(images.writeStream.foreachBatch(gate).option("checkpointLocation", f"{root}/gate_progress"))
+    schema = images.schema
+    if finish:
+        _finish_on(spark, gate, schema, DAY_MS)
+    rows = gate.stream_accepted(spark, schema).withWatermark("login_time", f"{delay_ms} milliseconds")
+    real = ~F.col("_marker")
+    per_user = rows.groupBy(F.window("login_time", f"{size_ms} milliseconds").alias("window"),
+                            F.col("user_account").alias("_u")).agg(
+        F.sum(F.when(real, F.col("weight")).otherwise(0)).alias("_w"),
+        F.sum(F.when(real & F.col("click_url").isNotNull(), F.col("weight")).otherwise(0)).alias("_v"),
+        F.count(F.when(real, 1)).alias("_rows"))
+    per_window = per_user.groupBy("window").agg(
+        F.sum("_v").alias("pv"), F.count(F.when((F.col("_w") > 0) & F.col("_u").isNotNull(), 1)).alias("uv"),
+        F.sum("_rows").alias("_rows"))
+    out = per_window.select(F.col("window")["start"].alias("window_start"),
+                            F.col("window")["end"].alias("window_end"),
+                            F.col("pv").cast("long"), F.col("uv").cast("long"), "_rows")
+    run_available(to_parquet(out, f"{root}/report", f"{root}/report_progress"))
+    return spark.read.parquet(f"{root}/report").where(F.col("_rows") > 0).drop("_rows")
+
+
+def _finish_on(spark: SparkSession, gate: gates.ArrivalGate, schema, ahead_ms: int) -> None:
+    _finish(spark, gate, schema, ahead_ms)
+
+
 # --- reference SQL (DuckDB): the final content each stream reaches ----------------
 
 def _gated_sql(delay_us: int, size_us: int) -> str:

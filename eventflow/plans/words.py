@@ -14,7 +14,10 @@ from eventflow.functions.timefn import add_ms, use_utc
 from eventflow.functions.tokenize import VARIANTS, tokens
 from eventflow.operators import ordered
 from eventflow.operators.windows import count_groups, gap_sessions, sliding_sums, with_window
-from eventflow.sources.tables import port_lines, read_table
+from eventflow.session import job_dir
+from eventflow.sinks.tables import read_keyed
+from eventflow.sources.tables import port_lines, read_table, read_table_stream
+from eventflow.streaming.wordsum import keyed_totals_to_table
 
 WORD_PORT = 7001
 
@@ -119,10 +122,18 @@ def running_word_count(spark: SparkSession, base_dir: str, skip_line: str = "the
     return running_totals(word_lines(spark, base_dir), skip_line)
 
 
-def checkpointed_word_sum(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Final per-word totals of the resumable word count (see ``streaming.wordsum``)."""
-    t = token_rows(word_lines(spark, base_dir).select("value"), "space")
-    return t.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
+def checkpointed_word_sum(spark: SparkSession, base_dir: str, root: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
+    """Per-word totals kept in a keyed table by a resumable streaming word count.
+
+    Running again with the same ``root`` continues from the saved progress.
+    """
+    use_utc(spark)
+    root = root or job_dir(spark, "word_sums")
+    lines = port_lines(read_table_stream(spark, base_dir, "socket_lines", max_files), WORD_PORT)
+    tokens = token_rows(lines.select("value"), "space")
+    keyed_totals_to_table(tokens, "word", f"{root}/table", f"{root}/progress")
+    return read_keyed(spark, f"{root}/table").select("word", "total")
 
 
 # --- reference SQL (DuckDB) ------------------------------------------------------

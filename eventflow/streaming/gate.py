@@ -26,7 +26,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, IntegerType, StructType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from eventflow.operators import ordered
 
@@ -130,7 +130,7 @@ class ArrivalGate:
 
     def accepted_schema(self, input_schema: StructType) -> StructType:
         """Schema of accepted rows as a file stream reads them back."""
-        s = StructType(list(input_schema.fields))
+        s = StructType([StructField(f.name, f.dataType, True) for f in input_schema.fields])
         s = s.add("max_before", input_schema[self.ts].dataType).add("_marker", BooleanType())
         return s.add("batch", IntegerType())
 
