@@ -40,7 +40,7 @@ def _snapshot_path(table: str, n: int) -> str:
     return f"{table.rstrip('/')}/v={n:06d}"
 
 
-def read_keyed(spark: SparkSession, table: str, schema: str | None = None) -> DataFrame | None:
+def read_keyed(spark: SparkSession, table: str, schema=None) -> DataFrame | None:
     """Newest complete snapshot, or None when the table has none."""
     versions = snapshots(spark, table)
     if not versions:
@@ -60,7 +60,7 @@ def merge_keyed(spark: SparkSession, updates: DataFrame, table: str, keys: Seque
     changes = updates
     kept = changes.where(~F.col(delete)).drop(delete) if delete else changes
     versions = snapshots(spark, table)
-    current = read_keyed(spark, table, kept.schema.simpleString()) if versions else None
+    current = read_keyed(spark, table, kept.schema) if versions else None
     if current is None:
         merged = kept
     else:

@@ -61,3 +61,61 @@ def test_window_join_and_top_urls(spark, tiny):
         got = spark_rows(job(spark, tiny))
         want = duckdb_rows(sql, tiny)
         assert got == want, diff(got, want)
+
+
+def test_periodic_stream_equals_batch_when_nothing_is_late(spark, tiny):
+    from eventflow.plans import clicks
+    day = 86_400_000
+    got = spark_rows(streams.stream_periodic_user_pv(spark, tiny, delay_ms=day))
+    want = spark_rows(clicks.periodic_user_pv(spark, tiny))
+    assert got == want, diff(got, want)
+
+
+def test_order_timeout_stream_equals_batch_when_nothing_is_late(spark, tiny):
+    from eventflow.plans import orders
+    got = spark_rows(streams.stream_order_timeout(spark, tiny, delay_ms=86_400_000))
+    want = spark_rows(orders.order_pay_timeout(spark, tiny))
+    assert got == want, diff(got, want)
+
+
+def test_word_sums_resume_without_double_counting(spark, tiny, tmp_path):
+    from eventflow.plans import words
+    base = str(tmp_path / "in")
+    os.makedirs(os.path.join(base, "socket_lines.parquet"))
+    table = duckdb.sql(f"SELECT * FROM '{tiny}/socket_lines.parquet' ORDER BY line_id").arrow()
+    if hasattr(table, "read_all"):
+        table = table.read_all()
+    half = table.num_rows // 2
+    root = str(tmp_path / "job")
+    _write((os.path.join(base, "socket_lines.parquet", "a.parquet"), table.slice(0, half)))
+    words.checkpointed_word_sum(spark, base, root=root)
+    words.checkpointed_word_sum(spark, base, root=root)   # a rerun with nothing new changes nothing
+    _write((os.path.join(base, "socket_lines.parquet", "b.parquet"), table.slice(half)))
+    got = spark_rows(words.checkpointed_word_sum(spark, base, root=root))
+    want = duckdb_rows(words.CHECKPOINTED_WORD_SUM_SQL, tiny)
+    assert got == want, diff(got, want)
+
+
+def test_changelog_stream_applies_retractions(spark, tmp_path):
+    import datetime as dt
+    import json
+
+    from eventflow.sources.tables import SCHEMAS
+
+    def env(op, before, after):
+        row = (lambda r: None if r is None else dict(zip(["id", "user_account", "login_time", "click_url"], r)))
+        return json.dumps({"before": row(before), "after": row(after),
+                           "source": {"db": "webapp", "table": "log_info"}, "op": op, "ts_ms": 1})
+    t = "2023-06-16T10:00:{:02d}Z".format
+    # made-up change feed of a small login table
+    feed = [("c", None, (1, "u1", t(5), "/a")), ("c", None, (2, "u1", t(10), "/b")),
+            ("c", None, (3, "u2", t(20), None)), ("c", None, (4, "u3", t(30), "/a")),
+            ("d", (4, "u3", t(30), "/a"), None),
+            ("u", (2, "u1", t(10), "/b"), (2, "u1", "2023-06-16T10:01:00Z", "/b"))]
+    now = dt.datetime(2023, 6, 16, 11)
+    rows = [(i + 1, "cdc.webapp.log_info", i % 4, i // 4, now, env(*c)) for i, c in enumerate(feed)]
+    base = str(tmp_path)
+    spark.createDataFrame(rows, SCHEMAS["row_changes"]).write.parquet(f"{base}/row_changes.parquet")
+    got = sorted((r.window_start, r.pv, r.uv) for r in streams.stream_changelog_pv_uv(spark, base).collect())
+    ten = dt.datetime(2023, 6, 16, 10, 0)
+    assert got == [(ten, 1, 2), (ten + dt.timedelta(minutes=1), 1, 1)]
