@@ -95,17 +95,36 @@ def gap_sessions(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[st
     """Number the sessions of each key: a new one starts after a gap > ``gap_ms``.
 
     A gap of exactly ``gap_ms`` stays in the session.  Adds ``session_no``
-    (1-based within the key).  Uses the bucketed ordered scan, so a key with a
-    huge number of events is still split over many tasks.
+    (1-based within the key); ``order`` must start with ``ts``.
+
+    One pass over the rows, in ``(key, time bucket)`` slices, finds the session
+    starts inside each slice.  A small per-bucket summary (first and last time,
+    number of inner starts) decides whether each bucket's first row starts a
+    session and how many sessions came before; it is joined back on
+    ``(key, bucket)``, so a key with a huge number of events is spread over
+    many tasks.
     """
-    bucket = ordered.time_bucket(ts, bucket_ms)
-    prev = ordered.previous_rows(df, keys, order, bucket, [ts], 1, "_p")
-    flagged = prev.withColumn(
-        "_new", F.when(F.size("_p") == 0, 1)
-                 .when(F.unix_micros(ts) - F.unix_micros(F.get(F.col("_p"), 0)[ts]) > F.lit(gap_ms * 1000), 1)
-                 .otherwise(0)).drop("_p")
-    return ordered.running_sum(flagged, keys, order, ordered.time_bucket(ts, bucket_ms),
-                               F.col("_new"), "session_no").drop("_new")
+    b = df.withColumn("_bucket", ordered.time_bucket(ts, bucket_ms))
+    us = F.unix_micros(ts)
+    w = Window.partitionBy(*keys, "_bucket").orderBy(*[F.col(o) for o in order])
+    gap = F.lit(gap_ms * 1000)
+    local = (b.withColumn("_us", us)
+              .withColumn("_prev", F.lag("_us").over(w))
+              .withColumn("_inner", F.when(F.col("_us") - F.col("_prev") > gap, 1).otherwise(0))
+              .withColumn("_run", F.sum("_inner").over(w.rowsBetween(Window.unboundedPreceding, 0))))
+    summary = local.groupBy(*keys, "_bucket").agg(
+        F.min("_us").alias("_first"), F.max("_us").alias("_last"), F.sum("_inner").alias("_n"))
+    across = Window.partitionBy(*keys).orderBy("_bucket")
+    prev_last = F.lag("_last").over(across)
+    starts = summary.withColumn(
+        "_head", F.when(prev_last.isNull() | (F.col("_first") - prev_last > gap), 1).otherwise(0))
+    offsets = starts.select(
+        *keys, "_bucket", "_head",
+        F.coalesce(F.sum(F.col("_n") + F.col("_head")).over(
+            across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    out = local.join(offsets, [*keys, "_bucket"])
+    return out.withColumn("session_no", F.col("_off") + F.col("_head") + F.col("_run")).drop(
+        "_bucket", "_us", "_prev", "_inner", "_run", "_head", "_off")
 
 
 def count_groups(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Column,

@@ -111,3 +111,28 @@ def test_next_match_and_first_values(spark, seed, width):
     got = {(r.k, r.o): r.fv.v for r in first.collect()}
     want = {(key, r[1]): rs[0][2] for key, rs in _by_key(rows).items() for r in rs}
     assert got == want
+
+
+@pytest.mark.parametrize("seed", [10, 11])
+@pytest.mark.parametrize("bucket_ms", [1, 7, 100_000])
+def test_gap_sessions(spark, seed, bucket_ms):
+    from eventflow.operators.windows import gap_sessions
+    rnd = random.Random(seed)
+    rows, t = [], {}
+    for i in range(150):
+        k = "hot" if rnd.random() < 0.6 else rnd.choice(["a", "b"])
+        t[k] = t.get(k, 0) + rnd.choice([0, 1, 2, 3, 5, 6, 9])   # gaps around the limit of 5
+        rows.append((k, i, t[k]))
+    df = spark.createDataFrame(rows, "k string, s long, ms long").withColumn(
+        "ts", F.timestamp_millis("ms"))
+    out = gap_sessions(df, ["k"], "ts", ["ts", "s"], 5, bucket_ms)
+    got = {(r.k, r.s): r.session_no for r in out.collect()}
+    want = {}
+    for key, rs in _by_key([(r[0], (r[2], r[1])) for r in rows]).items():
+        n, last = 0, None
+        for _, (ms, s) in rs:
+            if last is None or ms - last > 5:
+                n += 1
+            last = ms
+            want[(key, s)] = n
+    assert got == want
