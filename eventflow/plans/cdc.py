@@ -18,6 +18,7 @@ from eventflow.session import job_dir
 from eventflow.sinks.tables import merge_keyed, read_keyed
 from eventflow.sinks.topics import publish, read_topic
 from eventflow.sources.tables import read_table, read_table_stream
+from eventflow.streaming.cdc_report import run_cdc_report
 from eventflow.streaming.runner import run_available, to_parquet
 
 DB, TABLE = "webapp", "log_info"
@@ -75,9 +76,26 @@ def cdc_after_image_copy(spark: SparkSession, base_dir: str, zone: str = "UTC")
     return changelog.after_image_rows(changes(spark, base_dir), zone)
 
 
-def cdc_pv_uv_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Final per-minute page views and visitors of the current log_info content."""
-    current = changelog.latest_images(changes(spark, base_dir))
+def cdc_pv_uv_report(spark: SparkSession, base_dir: str, root: str | None = None,
+                     max_files: int | None = None) -> DataFrame:
+    """Per-minute views and visitors of the current log_info content, kept by a three-stage stream.
+
+    Changes go to a raw change topic, from there into the current table (newest
+    change per id), and the minutes they touch are recomputed into a report
+    table upserted by window start (see ``streaming.cdc_report``).  Running
+    again with the same ``root`` continues each stage from its saved progress.
+    """
+    use_utc(spark)
+    root = root or job_dir(spark, "cdc_report")
+    raw = read_table_stream(spark, base_dir, "row_changes", max_files)
+    parsed = changelog.parse_envelopes(raw)
+    keep = (F.col("parsed") & (F.col("source_db") == F.lit(DB)) & (F.col("source_table") == F.lit(TABLE)))
+    return run_cdc_report(spark, parsed.where(keep).select("seq", "op", "before", "after"), root)
+
+
+def current_minute_report(ch: DataFrame) -> DataFrame:
+    """Batch form: per-minute views and visitors of the newest image per id."""
+    current = changelog.latest_images(ch)
     report = pv_uv(current, "login_time", 60_000, url="click_url", user="user_account")
     return report.select("window_start", "window_end", "pv", "uv")
 

@@ -119,3 +119,20 @@ def test_changelog_stream_applies_retractions(spark, tmp_path):
     got = sorted((r.window_start, r.pv, r.uv) for r in streams.stream_changelog_pv_uv(spark, base).collect())
     ten = dt.datetime(2023, 6, 16, 10, 0)
     assert got == [(ten, 1, 2), (ten + dt.timedelta(minutes=1), 1, 1)]
+
+
+def test_change_report_pipeline_resumes(spark, odd, tmp_path):
+    from eventflow.plans import cdc
+    base = str(tmp_path / "in")
+    os.makedirs(os.path.join(base, "row_changes.parquet"))
+    table = duckdb.sql(f"SELECT * FROM '{odd}/row_changes.parquet' ORDER BY seq").arrow()
+    if hasattr(table, "read_all"):
+        table = table.read_all()
+    third = table.num_rows // 3
+    root = str(tmp_path / "job")
+    for i in range(3):
+        part = table.slice(i * third, third if i < 2 else table.num_rows)
+        _write((os.path.join(base, "row_changes.parquet", f"p{i}.parquet"), part))
+        got = spark_rows(cdc.cdc_pv_uv_report(spark, base, root=root, max_files=1))
+    want = duckdb_rows(cdc.CDC_PV_UV_REPORT_SQL, odd)
+    assert got == want, diff(got, want)
