@@ -155,16 +155,34 @@ def click_history(spark: SparkSession, base_dir: str, max_items: int = 10) -> Da
     return out.select("seq", "user_name", history.alias("history"))
 
 
-def buffered_click_batches(spark: SparkSession, base_dir: str, size: int = 10) -> DataFrame:
-    """Clicks released in complete groups of ``size`` per channel, in arrival order.
-
-    The last incomplete group of each channel is withheld.
-    """
+def buffered_batches_table(spark: SparkSession, base_dir: str, size: int = 10) -> DataFrame:
+    """Batch form: clicks of complete groups of ``size`` per channel, in arrival order."""
     c = clicks(spark, base_dir, "user_name", "url", "ts", "channel")
     out = count_groups(c, ["channel"], ["seq"], ordered.seq_bucket("seq"), size)
     return out.select("channel", "group_no", "seq", "user_name", "url", "ts")
 
 
+def buffered_click_batches(spark: SparkSession, base_dir: str, size: int = 10,
+                           root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Clicks released to the sink only in complete groups of ``size`` per channel.
+
+    Runs as a stream: the last incomplete group of each channel is withheld in
+    the job's state and released with later clicks, also after a restart from
+    the same ``root``.
+    """
+    from eventflow.sources.tables import read_table_stream
+    from eventflow.streaming.buffers import GroupRelease, released_groups
+    from eventflow.streaming.runner import run_available
+
+    use_utc(spark)
+    root = root or job_dir(spark, "buffered_click_batches")
+    src = read_table_stream(spark, base_dir, "click_log", max_files).select(
+        "channel", "seq", "user_name", "url", "ts")
+    release = GroupRelease(f"{root}/buffer", "channel", "seq", size, src.schema)
+    run_available(src.writeStream.foreachBatch(release).option("checkpointLocation", f"{root}/progress"))
+    return released_groups(spark, release, ["channel", "group_no", "seq", "user_name", "url", "ts"])
+
+
 # --- sessions and periodic counts in event time -------------------------------
 
 def click_sessions(spark: SparkSession, base_dir: str, gap_ms: int = 30 * MINUTE) -> DataFrame:

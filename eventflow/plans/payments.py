@@ -12,24 +12,56 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.timefn import use_utc, utc_date_millis
 from eventflow.operators.patterns import reconcile
-from eventflow.sources.tables import read_table
+from eventflow.session import job_dir
+from eventflow.sources.tables import read_table, read_table_stream
+from eventflow.streaming.reconcile import stream_reconcile
+from eventflow.streaming.runner import run_available, to_parquet
 
 TOLERANCE_MS = 500
 
 
-def payment_reconcile(spark: SparkSession, base_dir: str,
-                      tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
-    """One row per matched pair or unpaired record, with its status."""
+def reconcile_table(spark: SparkSession, base_dir: str, tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
+    """Batch form: one row per matched pair or unpaired record, with its status."""
     use_utc(spark)
     left = read_table(spark, base_dir, "app_payments")
     right = read_table(spark, base_dir, "provider_payments")
     return reconcile(left, right, "order_id", "ts_ms", "seq", tolerance_ms)
 
 
+def payment_reconcile(spark: SparkSession, base_dir: str, tolerance_ms: int = TOLERANCE_MS,
+                      delay_ms: int = 5_000, retention_ms: int = 3_600_000, root: str | None = None,
+                      finish: bool = True) -> DataFrame:
+    """Shop records and provider confirmations reconciled as two streams keyed by order.
+
+    A record still waiting ``tolerance_ms`` of event time after it arrived is
+    reported under ``<root>/out/kind=alert``; the returned rows are the final
+    statuses.  ``finish`` declares both inputs complete, which settles every
+    open order.
+    """
+    use_utc(spark)
+    root = root or job_dir(spark, "payment_reconcile")
+    left = read_table_stream(spark, base_dir, "app_payments")
+    right = read_table_stream(spark, base_dir, "provider_payments")
+    markers_dir = f"{root}/markers"
+    if finish:
+        last = (read_table(spark, base_dir, "app_payments").select("ts_ms")
+                .unionByName(read_table(spark, base_dir, "provider_payments").select("ts_ms"))
+                .agg(F.max("ts_ms")).first()[0]) or 0
+        spark.createDataFrame([(int(last) + retention_ms + 86_400_000,)], "ts_ms BIGINT") \
+             .write.mode("append").parquet(markers_dir)
+    else:
+        spark.createDataFrame([], "ts_ms BIGINT").write.mode("append").parquet(markers_dir)
+    markers = spark.readStream.schema("ts_ms BIGINT").parquet(markers_dir)
+    out = stream_reconcile(left, right, markers, "order_id", delay_ms, tolerance_ms, retention_ms)
+    run_available(to_parquet(out, f"{root}/out", f"{root}/progress").partitionBy("kind"))
+    return spark.read.parquet(f"{root}/out").where(F.col("kind") == "final").select(
+        "order_id", "status", "left_seq", "right_seq", "left_ts_ms", "right_ts_ms", "late")
+
+
 def reconcile_daily_summary(spark: SparkSession, base_dir: str,
                             tolerance_ms: int = TOLERANCE_MS) -> DataFrame:
     """Reconciliation outcomes per UTC day of the earlier record, with late matches."""
-    r = payment_reconcile(spark, base_dir, tolerance_ms)
+    r = reconcile_table(spark, base_dir, tolerance_ms)
     first = F.least("left_ts_ms", "right_ts_ms")
     return (r.groupBy(utc_date_millis(first).alias("day"), "status")
              .agg(F.count(F.lit(1)).alias("records"),

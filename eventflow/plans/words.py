@@ -17,6 +17,8 @@ from eventflow.operators.windows import count_groups, gap_sessions, sliding_sums
 from eventflow.session import job_dir
 from eventflow.sinks.tables import read_keyed
 from eventflow.sources.tables import port_lines, read_table, read_table_stream
+from eventflow.streaming.arrival import stream_running_totals
+from eventflow.streaming.runner import run_available, to_parquet
 from eventflow.streaming.wordsum import keyed_totals_to_table
 
 WORD_PORT = 7001
@@ -117,9 +119,23 @@ def running_totals(lines: DataFrame, skip_line: str | None = "the") -> DataFrame
     return out.select("line_id", F.col("pos").cast("int"), "word", "total")
 
 
-def running_word_count(spark: SparkSession, base_dir: str, skip_line: str = "the") -> DataFrame:
-    """A word's new running total after each of its occurrences; skip-literal lines ignored."""
-    return running_totals(word_lines(spark, base_dir), skip_line)
+def running_word_count(spark: SparkSession, base_dir: str, skip_line: str = "the",
+                       root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """A word's new running total after each of its occurrences; skip-literal lines ignored.
+
+    Runs as a stream over the word socket's lines: per word the state holds its
+    count, and every incoming occurrence yields one row with the new total.
+    ``running_totals`` is the same computation for a table.
+    """
+    use_utc(spark)
+    root = root or job_dir(spark, "running_word_count")
+    lines = port_lines(read_table_stream(spark, base_dir, "socket_lines", max_files), WORD_PORT)
+    if skip_line is not None:
+        lines = lines.where(F.col("value") != F.lit(skip_line))
+    tokens = token_rows(lines.select("line_id", "value"), "space")
+    out = stream_running_totals(tokens.select("line_id", F.col("pos").cast("int").alias("pos"), "word"))
+    run_available(to_parquet(out, f"{root}/totals", f"{root}/progress"))
+    return spark.read.parquet(f"{root}/totals").select("line_id", "pos", "word", "total")
 
 
 def checkpointed_word_sum(spark: SparkSession, base_dir: str, root: str | None = None,

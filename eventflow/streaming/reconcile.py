@@ -1,0 +1,113 @@
+"""Streaming one-to-one reconciliation of two record streams per key.
+
+Both sides are read as streams and keyed by order.  Per order the state holds
+records the watermark has not yet made final (released in ``(ts, left before
+right, seq)`` order) and at most one waiting record.  An arriving record of the
+other side pairs with the waiting one; one of the same side supersedes it.  When
+a record has waited ``tolerance`` of event time an alert row is emitted; when it
+has waited ``retention`` (or the input ends) it is final as left-only or
+right-only.  Output rows carry ``kind``: 'alert' or 'final'; the final rows
+equal the batch reconciliation.
+
+An end-of-input marker (a row with no key, far ahead in event time) may be
+appended through a third, marker-only stream to settle every open order.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+OUT = ("kind STRING, order_id STRING, status STRING, left_seq BIGINT, right_seq BIGINT, "
+       "left_ts_ms BIGINT, right_ts_ms BIGINT, late BOOLEAN")
+STATE = ("buf_ts ARRAY<BIGINT>, buf_side ARRAY<INT>, buf_seq ARRAY<BIGINT>, "
+         "w_ts BIGINT, w_side INT, w_seq BIGINT, w_alerted BOOLEAN")
+COLUMNS = ["kind", "order_id", "status", "left_seq", "right_seq", "left_ts_ms", "right_ts_ms", "late"]
+
+
+def _row(kind, order, status, a, b=None, tolerance=0):
+    left = a if a[1] == 0 else b
+    right = a if a[1] == 1 else b
+    late = b is not None and abs(a[0] - b[0]) > tolerance
+    return (kind, order, status, None if left is None else int(left[2]), None if right is None else int(right[2]),
+            None if left is None else int(left[0]), None if right is None else int(right[0]), bool(late))
+
+
+def _reconcile(tolerance: int, retention: int):
+    def body(key, batches, state: GroupState):
+        order = key[0]
+        if order is None:
+            return
+        if state.exists:
+            s = state.get
+            buf = list(zip(s[0], s[1], s[2]))
+            waiting = None if s[3] is None else (s[3], s[4], s[5])
+            alerted = bool(s[6])
+        else:
+            buf, waiting, alerted = [], None, False
+        for pdf in batches:
+            if pdf.empty or "ts_ms" not in pdf.columns:
+                continue
+            pdf = pdf[~pdf["_marker"].fillna(False).astype(bool)]
+            buf.extend(zip(pdf["ts_ms"].astype("int64").tolist(), pdf["side"].astype("int64").tolist(),
+                           pdf["seq"].astype("int64").tolist()))
+        wm = state.getCurrentWatermarkMs()
+        buf.sort()
+        ready, buf = [e for e in buf if e[0] <= wm], [e for e in buf if e[0] > wm]
+        out = []
+        for rec in ready:
+            if waiting is None:
+                waiting, alerted = rec, False
+            elif waiting[1] != rec[1]:
+                out.append(_row("final", order, "matched", waiting, rec, tolerance))
+                waiting = None
+            else:
+                out.append(_row("final", order, "superseded", waiting))
+                waiting, alerted = rec, False
+        if waiting is not None:
+            lone = "left_only" if waiting[1] == 0 else "right_only"
+            if not alerted and waiting[0] + tolerance <= wm:
+                out.append(_row("alert", order, lone, waiting))
+                alerted = True
+            if waiting[0] + retention <= wm:
+                out.append(_row("final", order, lone, waiting))
+                waiting = None
+        if buf or waiting is not None:
+            state.update(([int(e[0]) for e in buf], [int(e[1]) for e in buf], [int(e[2]) for e in buf],
+                          None if waiting is None else int(waiting[0]),
+                          None if waiting is None else int(waiting[1]),
+                          None if waiting is None else int(waiting[2]), alerted))
+            wake = [e[0] for e in buf]
+            if waiting is not None:
+                wake.append(waiting[0] + (retention if alerted else tolerance))
+            state.setTimeoutTimestamp(int(min(wake)))
+        else:
+            state.remove()
+        if out:
+            yield pd.DataFrame(out, columns=COLUMNS)
+    return body
+
+
+def stream_reconcile(left: DataFrame, right: DataFrame, markers: DataFrame | None, key: str,
+                     delay_ms: int, tolerance_ms: int, retention_ms: int) -> DataFrame:
+    """Alerts and final statuses of the two-sided reconciliation per ``key``.
+
+    ``left`` and ``right`` have ``key``, ``seq`` and ``ts_ms``; ``markers`` (optional)
+    has ``ts_ms`` only.
+    """
+    sides = [left.select(F.col(key).alias("order_id"), "seq", "ts_ms", F.lit(0).alias("side"),
+                         F.lit(False).alias("_marker")),
+             right.select(F.col(key).alias("order_id"), "seq", "ts_ms", F.lit(1).alias("side"),
+                          F.lit(False).alias("_marker"))]
+    if markers is not None:
+        sides.append(markers.select(F.lit(None).cast("string").alias("order_id"),
+                                    F.lit(None).cast("long").alias("seq"), "ts_ms",
+                                    F.lit(None).cast("int").alias("side"), F.lit(True).alias("_marker")))
+    both = sides[0]
+    for s in sides[1:]:
+        both = both.unionByName(s)
+    w = both.withColumn("evt", F.timestamp_millis("ts_ms")).withWatermark("evt", f"{delay_ms} milliseconds")
+    return w.groupBy("order_id").applyInPandasWithState(
+        _reconcile(tolerance_ms, retention_ms), OUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
