@@ -278,6 +278,71 @@ def _finish_on(spark: SparkSession, gate: gates.ArrivalGate, schema, ahead_ms: i
     _finish(spark, gate, schema, ahead_ms)
 
 
+# --- per-user state in arrival order, on streams ----------------------------------
+
+def _run_keyed(spark: SparkSession, out: DataFrame, root: str) -> DataFrame:
+    run_available(to_parquet(out, f"{root}/out", f"{root}/progress"))
+    return spark.read.parquet(f"{root}/out")
+
+
+def _named_click_stream(spark: SparkSession, base_dir: str, max_files: int | None) -> DataFrame:
+    use_utc(spark)
+    src = read_table_stream(spark, base_dir, "click_log", max_files)
+    return src.where(F.col("user_name").isNotNull())
+
+
+def stream_running_click_count(spark: SparkSession, base_dir: str, root: str | None = None,
+                               max_files: int | None = None) -> DataFrame:
+    """Running click count per user, one row per incoming click."""
+    from eventflow.streaming.arrival import stream_running_count
+    rows = _named_click_stream(spark, base_dir, max_files).select("seq", "user_name")
+    out = stream_running_count(rows, "user_name", "seq", "running_count")
+    return _run_keyed(spark, out, root or job_dir(spark, "stream_running_click_count")).select(
+        "seq", "user_name", "running_count")
+
+
+def stream_previous_click(spark: SparkSession, base_dir: str, root: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
+    """Each incoming click with the same user's previous click (value state per user)."""
+    from eventflow.streaming.arrival import stream_previous
+    rows = _named_click_stream(spark, base_dir, max_files).select("seq", "user_name", "url", "ts")
+    out = stream_previous(rows, "user_name", "seq", ["seq", "url", "ts"], ["BIGINT", "STRING", "TIMESTAMP"])
+    return _run_keyed(spark, out, root or job_dir(spark, "stream_previous_click")).select(
+        "seq", "user_name", "url", "ts", "prev_seq", "prev_url", "prev_ts")
+
+
+def stream_click_history(spark: SparkSession, base_dir: str, max_items: int = 10,
+                         root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Each incoming click with the user's last ``max_items`` URLs (list state per user)."""
+    from eventflow.streaming.arrival import stream_history
+    rows = _named_click_stream(spark, base_dir, max_files).select("seq", "user_name", "url")
+    out = stream_history(rows, "user_name", "seq", "url", max_items)
+    return _run_keyed(spark, out, root or job_dir(spark, "stream_click_history")).select(
+        "seq", "user_name", "history")
+
+
+def stream_running_reduce_click(spark: SparkSession, base_dir: str, root: str | None = None,
+                                max_files: int | None = None) -> DataFrame:
+    """Reducing state per user on a stream: first URL with each click's own time."""
+    from eventflow.streaming.arrival import stream_first_value
+    rows = _named_click_stream(spark, base_dir, max_files).select("seq", "user_name", "url", "ts")
+    out = stream_first_value(rows, "user_name", "seq", "url", "ts")
+    return _run_keyed(spark, out, root or job_dir(spark, "stream_running_reduce_click")).select(
+        "seq", "user_name", "url", "ts")
+
+
+def stream_login_fail_state_machine(spark: SparkSession, base_dir: str, root: str | None = None,
+                                    max_files: int | None = None) -> DataFrame:
+    """Login state machine per user on a stream, in arrival order."""
+    from eventflow.streaming.arrival import stream_fail_alerts
+    use_utc(spark)
+    rows = read_table_stream(spark, base_dir, "login_log", max_files).select(
+        "seq", "user_id", "event_type", "ts_ms")
+    out = stream_fail_alerts(rows, "user_id", "seq")
+    return _run_keyed(spark, out, root or job_dir(spark, "stream_login_fail_state_machine")).select(
+        "user_id", "seq", "ts_ms")
+
+
 # --- reference SQL (DuckDB): the final content each stream reaches ----------------
 
 def _gated_sql(delay_us: int, size_us: int) -> str:

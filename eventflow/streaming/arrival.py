@@ -49,3 +49,96 @@ def stream_running_totals(tokens: DataFrame) -> DataFrame:
     """
     return tokens.groupBy("word").applyInPandasWithState(
         _running, RUNNING_OUT, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
+
+
+# --- generic per-key replays in arrival order ------------------------------------
+
+def _replay(key_col: str, order: str, out_schema: str, state_schema: str, step):
+    """Wrap ``step(key, rows, state_tuple) -> (out_frame, new_state)`` as a state body.
+
+    ``rows`` are the key's new rows sorted by ``order``; rows at or before the
+    last position already processed (redeliveries) are removed first.
+    """
+    def body(key, batches, state: GroupState):
+        pdf = _rows(batches, order)
+        if pdf is None or key[0] is None:
+            return
+        prior = state.get if state.exists else None
+        last = prior[0] if prior is not None else None
+        pdf = pdf.drop_duplicates(order).sort_values(order)
+        if last is not None:
+            pdf = pdf[pdf[order] > last]
+        if pdf.empty:
+            return
+        out, new = step(key[0], pdf, prior)
+        state.update((int(pdf[order].iloc[-1]),) + tuple(new))
+        if out is not None and len(out):
+            yield out
+    return lambda df: df.groupBy(key_col).applyInPandasWithState(
+        body, out_schema, f"last_pos BIGINT, {state_schema}", "append", GroupStateTimeout.NoTimeout)
+
+
+def stream_running_count(rows: DataFrame, key: str, order: str, name: str) -> DataFrame:
+    """Running count per key after every row (``order``, ``key``, ``name``)."""
+    def step(k, pdf, prior):
+        base = prior[1] if prior is not None else 0
+        counts = base + np.arange(1, len(pdf) + 1, dtype="int64")
+        return pd.DataFrame({order: pdf[order].values, key: k, name: counts}), (int(counts[-1]),)
+    return _replay(key, order, f"{order} BIGINT, {key} STRING, {name} BIGINT", "n BIGINT", step)(rows)
+
+
+def stream_first_value(rows: DataFrame, key: str, order: str, value: str, ts: str) -> DataFrame:
+    """Per row: the key's first ``value`` (in ``order``) with the row's own ``ts``."""
+    def step(k, pdf, prior):
+        first = prior[1] if prior is not None and prior[2] else pdf[value].iloc[0]
+        out = pd.DataFrame({order: pdf[order].values, key: k, value: first, ts: pdf[ts].values})
+        return out, (None if pd.isna(first) else first, True)
+    return _replay(key, order, f"{order} BIGINT, {key} STRING, {value} STRING, {ts} TIMESTAMP",
+                   "first STRING, seen BOOLEAN", step)(rows)
+
+
+def stream_history(rows: DataFrame, key: str, order: str, value: str, max_items: int) -> DataFrame:
+    """Per row: the key's last ``max_items`` values up to and including it, oldest first."""
+    def step(k, pdf, prior):
+        past = list(prior[1]) if prior is not None and prior[1] is not None else []
+        vals = [None if pd.isna(v) else v for v in pdf[value].tolist()]
+        hist, seq_all = [], past + vals
+        for i in range(len(vals)):
+            end = len(past) + i + 1
+            hist.append(seq_all[max(0, end - max_items):end])
+        keep = seq_all[-(max_items - 1):] if max_items > 1 else []
+        return pd.DataFrame({order: pdf[order].values, key: k, "history": hist}), (keep,)
+    return _replay(key, order, f"{order} BIGINT, {key} STRING, history ARRAY<STRING>",
+                   "tail ARRAY<STRING>", step)(rows)
+
+
+def stream_previous(rows: DataFrame, key: str, order: str, values: list[str], types: list[str]) -> DataFrame:
+    """Per row: the same key's previous row's ``values`` as ``prev_<value>``."""
+    def step(k, pdf, prior):
+        out = pd.DataFrame({order: pdf[order].values, key: k})
+        for i, v in enumerate(values):
+            out[v] = pdf[v].values
+            first = prior[1 + i] if prior is not None and prior[-1] else None
+            out[f"prev_{v}"] = [first] + pdf[v].tolist()[:-1]
+        last = pdf.iloc[-1]
+        return out, tuple(None if pd.isna(last[v]) else last[v] for v in values) + (True,)
+    cols = ", ".join(f"{v} {t}" for v, t in zip(values, types) if v != order)
+    prevs = ", ".join(f"prev_{v} {t}" for v, t in zip(values, types))
+    st = ", ".join(f"last_{v} {t}" for v, t in zip(values, types))
+    schema = f"{order} BIGINT, {key} STRING" + (f", {cols}" if cols else "") + f", {prevs}"
+    return _replay(key, order, schema, f"{st}, seen BOOLEAN", step)(rows)
+
+
+def stream_fail_alerts(rows: DataFrame, key: str, order: str) -> DataFrame:
+    """State machine per key: alert on the third and every further consecutive 'fail'."""
+    def step(k, pdf, prior):
+        run = prior[1] if prior is not None else 0
+        fails = (pdf["event_type"] == "fail").fillna(False).to_numpy()
+        runs = []
+        for f in fails:
+            run = run + 1 if f else 0
+            runs.append(run)
+        hit = np.asarray(runs) >= 3
+        out = pd.DataFrame({key: k, order: pdf[order].values[hit], "ts_ms": pdf["ts_ms"].values[hit]})
+        return out, (int(run),)
+    return _replay(key, order, f"{key} STRING, {order} BIGINT, ts_ms BIGINT", "run BIGINT", step)(rows)

@@ -136,3 +136,44 @@ def test_change_report_pipeline_resumes(spark, odd, tmp_path):
         got = spark_rows(cdc.cdc_pv_uv_report(spark, base, root=root, max_files=1))
     want = duckdb_rows(cdc.CDC_PV_UV_REPORT_SQL, odd)
     assert got == want, diff(got, want)
+
+
+def test_reconcile_stream_alerts_then_settles(spark, tmp_path):
+    from eventflow.plans import payments
+    from eventflow.sources.tables import SCHEMAS
+    base = str(tmp_path / "in")
+    spark.createDataFrame([(1, "order-1", "app", 1000), (2, "order-2", "app", 2000), (3, "order-3", "app", 2000)],
+                          SCHEMAS["app_payments"]).write.parquet(f"{base}/app_payments.parquet")
+    spark.createDataFrame([(1, "order-1", "third-part", "success", 3000),
+                           (2, "order-2", "third-part", "success", 4000)],
+                          SCHEMAS["provider_payments"]).write.parquet(f"{base}/provider_payments.parquet")
+    root = str(tmp_path / "job")
+    final = payments.payment_reconcile(spark, base, root=root, delay_ms=0)
+    got = sorted((r.order_id, r.status, r.late) for r in final.collect())
+    assert got == [("order-1", "matched", True), ("order-2", "matched", True), ("order-3", "left_only", False)]
+    alerts = spark.read.parquet(f"{root}/out").where("kind = 'alert'").collect()
+    # all rows arrive in one micro-batch, so only the never-paired record waits past the tolerance
+    assert [(r.order_id, r.status) for r in alerts] == [("order-3", "left_only")]
+
+
+def test_keyed_streams_equal_tables_across_batches(spark, odd, tmp_path):
+    from eventflow.plans import clicks, logins
+    base = str(tmp_path / "in")
+    for f in _split_clicks(odd, base, 4):
+        _write(f)
+    os.makedirs(os.path.join(base, "login_log.parquet"))
+    table = duckdb.sql(f"SELECT * FROM '{odd}/login_log.parquet' ORDER BY seq").arrow()
+    if hasattr(table, "read_all"):
+        table = table.read_all()
+    half = table.num_rows // 2
+    _write((os.path.join(base, "login_log.parquet", "a.parquet"), table.slice(0, half)))
+    _write((os.path.join(base, "login_log.parquet", "b.parquet"), table.slice(half)))
+    cases = [(streams.stream_running_click_count, clicks.RUNNING_CLICK_COUNT_SQL),
+             (streams.stream_previous_click, clicks.PREVIOUS_CLICK_SQL),
+             (streams.stream_click_history, clicks.CLICK_HISTORY_SQL),
+             (streams.stream_running_reduce_click, clicks.RUNNING_REDUCE_CLICK_SQL),
+             (streams.stream_login_fail_state_machine, logins.LOGIN_FAIL_STATE_MACHINE_SQL)]
+    for job, sql in cases:
+        got = spark_rows(job(spark, base, root=str(tmp_path / job.__name__), max_files=1))
+        want = duckdb_rows(sql, odd)
+        assert got == want, (job.__name__, diff(got, want))
