@@ -343,6 +343,115 @@ def stream_login_fail_state_machine(spark: SparkSession, base_dir: str, root: st
         "user_id", "seq", "ts_ms")
 
 
+# --- word windows on the word socket's stream -------------------------------------
+
+WORD_POS = 100_000   # positions per line in the token arrival key (lines hold fewer tokens)
+
+
+def _gated_tokens(spark: SparkSession, base_dir: str, root: str, variant: str,
+                  max_files: int | None) -> tuple[gates.ArrivalGate, object]:
+    """Tokens of the word socket's lines, in arrival order, through a gate (no lateness)."""
+    from eventflow.plans.words import WORD_PORT, token_rows
+    from eventflow.sources.tables import port_lines
+    use_utc(spark)
+    lines = port_lines(read_table_stream(spark, base_dir, "socket_lines", max_files), WORD_PORT)
+    tokens = token_rows(lines.select("line_id", "ingest_ts", "value"), variant).withColumn(
+        "tok", F.col("line_id") * F.lit(WORD_POS) + F.col("pos"))
+    gate = gates.ArrivalGate(f"{root}/gate", "tok", "ingest_ts", gates.never())
+    run_available(tokens.writeStream.foreachBatch(gate).option("checkpointLocation", f"{root}/gate_progress"))
+    return gate, tokens.schema
+
+
+def _word_windows(spark: SparkSession, base_dir: str, name: str, variant: str, window, total: str,
+                  root: str | None, max_files: int | None) -> DataFrame:
+    root = root or job_dir(spark, name)
+    gate, schema = _gated_tokens(spark, base_dir, root, variant, max_files)
+    _finish(spark, gate, schema, DAY_MS)
+    rows = gate.stream_accepted(spark, schema).withWatermark("ingest_ts", "0 seconds")
+    counts = rows.groupBy(window.alias("window"), "word").agg(
+        F.count(F.when(~F.col("_marker"), 1)).alias(total))
+    out = counts.select(F.col("window")["start"].alias("window_start"),
+                        F.col("window")["end"].alias("window_end"), "word", total)
+    run_available(to_parquet(out, f"{root}/out", f"{root}/out_progress"))
+    return spark.read.parquet(f"{root}/out").where(F.col(total) > 0)
+
+
+def stream_tumbling_ingest_word_sum(spark: SparkSession, base_dir: str, root: str | None = None,
+                                    max_files: int | None = None) -> DataFrame:
+    """Word totals per 5-second window of arrival time, on the line stream."""
+    return _word_windows(spark, base_dir, "stream_tumbling_ingest_word_sum", "space",
+                         F.window("ingest_ts", "5 seconds"), "total", root, max_files)
+
+
+def stream_sliding_ingest_word_sum(spark: SparkSession, base_dir: str, root: str | None = None,
+                                   max_files: int | None = None) -> DataFrame:
+    """Word totals per 15-second window sliding every 5 seconds of arrival time, on the stream."""
+    return _word_windows(spark, base_dir, "stream_sliding_ingest_word_sum", "space",
+                         F.window("ingest_ts", "15 seconds", "5 seconds"), "total", root, max_files)
+
+
+def stream_sliding_word_count(spark: SparkSession, base_dir: str, root: str | None = None,
+                              max_files: int | None = None) -> DataFrame:
+    """Whitespace-token counts per 5-second window sliding every second, on the stream."""
+    return _word_windows(spark, base_dir, "stream_sliding_word_count", "whitespace",
+                         F.window("ingest_ts", "5 seconds", "1 second"), "count", root, max_files)
+
+
+def stream_session_ingest_word_sum(spark: SparkSession, base_dir: str, root: str | None = None,
+                                   max_files: int | None = None) -> DataFrame:
+    """Word totals per burst (5 s gap in arrival time) with streaming session windows."""
+    root = root or job_dir(spark, "stream_session_ingest_word_sum")
+    gate, schema = _gated_tokens(spark, base_dir, root, "space", max_files)
+    _finish(spark, gate, schema, DAY_MS)
+    rows = gate.stream_accepted(spark, schema).withWatermark("ingest_ts", "0 seconds")
+    sessions = rows.groupBy(F.session_window("ingest_ts", "5 seconds").alias("s"), "word").agg(
+        F.count(F.when(~F.col("_marker"), 1)).alias("total"))
+    out = sessions.select("word", F.col("s")["start"].alias("session_start"),
+                          F.col("s")["end"].alias("session_end"), "total")
+    run_available(to_parquet(out, f"{root}/out", f"{root}/out_progress"))
+    return spark.read.parquet(f"{root}/out").where(F.col("total") > 0)
+
+
+def stream_count_window_word_sum(spark: SparkSession, base_dir: str, size: int = 10,
+                                 root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Totals over every ``size`` occurrences of a word, emitted when a group completes."""
+    from eventflow.plans.words import WORD_PORT, token_rows
+    from eventflow.sources.tables import port_lines
+    from eventflow.streaming.arrival import stream_count_groups
+    use_utc(spark)
+    root = root or job_dir(spark, "stream_count_window_word_sum")
+    lines = port_lines(read_table_stream(spark, base_dir, "socket_lines", max_files), WORD_PORT)
+    tokens = token_rows(lines.select("line_id", "value"), "space").withColumn(
+        "tok", F.col("line_id") * F.lit(WORD_POS) + F.col("pos"))
+    out = stream_count_groups(tokens, "word", "tok", size, "line_id")
+    return _run_keyed(spark, out, root)
+
+
+def stream_json_word_event_count(spark: SparkSession, base_dir: str, size_ms: int = 5_000,
+                                 delay_ms: int = 2_000, root: str | None = None,
+                                 max_files: int | None = None) -> DataFrame:
+    """Word counts per 5-second event-time window on the JSON line stream, 2 s of disorder.
+
+    Unreadable lines are left out (see ``lines.parse_timed_words``), late lines
+    are dropped by the gate, and each window is emitted once when it closes.
+    """
+    from eventflow.plans.lines import parse_timed_words
+    use_utc(spark)
+    root = root or job_dir(spark, "stream_json_word_event_count")
+    raw = read_table_stream(spark, base_dir, "timed_words", max_files).select("line_id", "value")
+    parsed = parse_timed_words(raw).where(~F.col("rejected")).select("line_id", "event_ts", "word")
+    gate = gates.ArrivalGate(f"{root}/gate", "line_id", "event_ts", gates.window_closed(size_ms, delay_ms))
+    run_available(parsed.writeStream.foreachBatch(gate).option("checkpointLocation", f"{root}/gate_progress"))
+    _finish(spark, gate, parsed.schema, DAY_MS)
+    rows = gate.stream_accepted(spark, parsed.schema).withWatermark("event_ts", f"{delay_ms} milliseconds")
+    counts = rows.groupBy(F.window("event_ts", f"{size_ms} milliseconds").alias("window"), "word").agg(
+        F.count(F.when(~F.col("_marker"), 1)).alias("count"))
+    out = counts.select(F.col("window")["start"].alias("window_start"),
+                        F.col("window")["end"].alias("window_end"), "word", "count")
+    run_available(to_parquet(out, f"{root}/out", f"{root}/out_progress"))
+    return spark.read.parquet(f"{root}/out").where(F.col("count") > 0)
+
+
 # --- reference SQL (DuckDB): the final content each stream reaches ----------------
 
 def _gated_sql(delay_us: int, size_us: int) -> str:

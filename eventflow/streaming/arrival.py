@@ -142,3 +142,27 @@ def stream_fail_alerts(rows: DataFrame, key: str, order: str) -> DataFrame:
         out = pd.DataFrame({key: k, order: pdf[order].values[hit], "ts_ms": pdf["ts_ms"].values[hit]})
         return out, (int(run),)
     return _replay(key, order, f"{key} STRING, {order} BIGINT, ts_ms BIGINT", "run BIGINT", step)(rows)
+
+
+def stream_count_groups(rows: DataFrame, key: str, order: str, n: int, line: str) -> DataFrame:
+    """Complete groups of ``n`` consecutive rows per key, emitted when the ``n``-th row arrives.
+
+    Output: ``key``, ``group_no`` (from 0), first and last ``line`` of the group,
+    and ``total`` (= n).  The state holds the count so far and the open group's
+    first line, so an incomplete group is never emitted.
+    """
+    def step(k, pdf, prior):
+        count = prior[1] if prior is not None else 0
+        open_first = prior[2] if prior is not None else None
+        lines = pdf[line].astype("int64").tolist()
+        out = []
+        for ln in lines:
+            if count % n == 0:
+                open_first = ln
+            count += 1
+            if count % n == 0:
+                out.append((k, count // n - 1, open_first, ln, n))
+        frame = pd.DataFrame(out, columns=[key, "group_no", f"first_{line}", f"last_{line}", "total"])
+        return frame, (int(count), None if open_first is None else int(open_first))
+    return _replay(key, order, f"{key} STRING, group_no BIGINT, first_{line} BIGINT, last_{line} BIGINT, "
+                               f"total BIGINT", "n BIGINT, open_first BIGINT", step)(rows)

@@ -177,3 +177,24 @@ def test_keyed_streams_equal_tables_across_batches(spark, odd, tmp_path):
         got = spark_rows(job(spark, base, root=str(tmp_path / job.__name__), max_files=1))
         want = duckdb_rows(sql, odd)
         assert got == want, (job.__name__, diff(got, want))
+
+
+def test_word_window_streams_across_batches(spark, tiny, tmp_path):
+    from eventflow.plans import lines, words
+    base = str(tmp_path / "in")
+    for name in ("socket_lines", "timed_words"):
+        os.makedirs(os.path.join(base, f"{name}.parquet"))
+        table = duckdb.sql(f"SELECT * FROM '{tiny}/{name}.parquet' ORDER BY line_id").arrow()
+        if hasattr(table, "read_all"):
+            table = table.read_all()
+        third = table.num_rows // 3 + 1
+        for i in range(3):
+            _write((os.path.join(base, f"{name}.parquet", f"p{i}.parquet"), table.slice(i * third, third)))
+    cases = [(streams.stream_tumbling_ingest_word_sum, words.TUMBLING_INGEST_WORD_SUM_SQL),
+             (streams.stream_session_ingest_word_sum, words.SESSION_INGEST_WORD_SUM_SQL),
+             (streams.stream_count_window_word_sum, words.COUNT_WINDOW_WORD_SUM_SQL),
+             (streams.stream_json_word_event_count, lines.JSON_WORD_EVENT_COUNT_SQL)]
+    for job, sql in cases:
+        got = spark_rows(job(spark, base, root=str(tmp_path / job.__name__), max_files=1))
+        want = duckdb_rows(sql, tiny)
+        assert got == want, (job.__name__, diff(got, want))
