@@ -51,20 +51,17 @@ def followed_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket
     return starts.withColumn("matched", F.coalesce(gap < F.lit(within), F.lit(False)))
 
 
-def reconcile(left: DataFrame, right: DataFrame, key: str, ts: str, seq: str,
-              tolerance: int, bucket_width: int = ordered.TIME_BUCKET_MS) -> DataFrame:
-    """Pair records of two sides one to one per key.
+def pair_records(both: DataFrame, key: str, ts: str, seq: str, carry: list[str] = (),
+                 bucket_width: int = ordered.TIME_BUCKET_MS) -> DataFrame:
+    """Pair alternating records per key; one row per pair or unpaired record.
 
-    Records of a key are replayed in ``(ts, left before right, seq)`` order.  A
-    waiting record pairs with the next record of the other side; a record of
-    the same side replaces it.  Equivalently, the sequence is cut into maximal
-    runs of alternating sides and paired 1-2, 3-4, ... within each run.  A
-    run's unpaired last record is ``superseded`` when any record of the key
-    follows it, else ``left_only`` or ``right_only``.  A pair is ``late`` when
-    its times differ by more than ``tolerance``.
+    ``both`` has ``key``, ``ts``, ``seq`` and ``_side`` (0 left, 1 right).
+    Records are replayed in ``(ts, side, seq)`` order and cut into maximal runs
+    of alternating sides, paired 1-2, 3-4, ... within a run.  Output columns:
+    ``key``, ``_n`` (1 or 2), ``left_seq``, ``right_seq``, ``left_ts_ms``,
+    ``right_ts_ms``, ``_followed`` (a later record of the key exists) and the
+    maximum of every ``carry`` column over the group.
     """
-    both = (left.select(key, ts, seq, F.lit(0).alias("_side"))
-                .unionByName(right.select(key, ts, seq, F.lit(1).alias("_side"))))
     order = [ts, "_side", seq]
     bucket = ordered.millis_bucket(ts, bucket_width)
     prev = ordered.previous_rows(both, [key], order, bucket, ["_side"], 1, "_p")
@@ -76,17 +73,42 @@ def reconcile(left: DataFrame, right: DataFrame, key: str, ts: str, seq: str,
                                 F.when(F.col("_new") == 1, F.col("_idx")), "_run_start", inclusive=True)
     paired = starts.withColumn("_pair", F.floor((F.col("_idx") - F.col("_run_start")) / 2))
     is_l, is_r = F.col("_side") == 0, F.col("_side") == 1
-    groups = paired.groupBy(key, "_run_start", "_pair").agg(
+    return paired.groupBy(key, "_run_start", "_pair").agg(
         F.count(F.lit(1)).alias("_n"),
         F.max(F.when(is_l, F.col(seq))).alias("left_seq"),
         F.max(F.when(is_r, F.col(seq))).alias("right_seq"),
         F.max(F.when(is_l, F.col(ts))).alias("left_ts_ms"),
         F.max(F.when(is_r, F.col(ts))).alias("right_ts_ms"),
-        F.max(F.col("_idx") < F.col("_total")).alias("_followed"))
-    status = (F.when(F.col("_n") == 2, "matched")
-               .when(F.col("_followed"), "superseded")
-               .when(F.col("left_seq").isNotNull(), "left_only")
-               .otherwise("right_only"))
-    late = (F.col("_n") == 2) & (F.abs(F.col("right_ts_ms") - F.col("left_ts_ms")) > tolerance)
-    return groups.select(key, status.alias("status"), "left_seq", "right_seq",
-                         "left_ts_ms", "right_ts_ms", late.alias("late"))
+        F.max(F.col("_idx") < F.col("_total")).alias("_followed"),
+        *[F.max(c).alias(c) for c in carry])
+
+
+def reconcile(left: DataFrame, right: DataFrame, key: str, ts: str, seq: str,
+              tolerance: int, bucket_width: int = ordered.TIME_BUCKET_MS) -> DataFrame:
+    """Pair records of two sides one to one per key.
+
+    Records of a key are replayed in ``(ts, left before right, seq)`` order.  A
+    waiting record pairs with the next record of the other side; a record of
+    the same side replaces it.  Equivalently, the sequence is cut into maximal
+    runs of alternating sides and paired 1-2, 3-4, ... within each run.  A
+    run's unpaired last record is ``superseded`` when any record of the key
+    follows it, else ``left_only`` or ``right_only``.  A pair is ``late`` when
+    its times differ by more than ``tolerance``.
+    """
+    both = (left.select(key, ts, seq, F.lit(0).alias("_side"))
+                .unionByName(right.select(key, ts, seq, F.lit(1).alias("_side"))))
+    groups = pair_records(both, key, ts, seq, bucket_width=bucket_width)
+    return groups.select(key, status_of(), "left_seq", "right_seq", "left_ts_ms", "right_ts_ms",
+                         late_of(tolerance))
+
+
+def status_of():
+    return (F.when(F.col("_n") == 2, "matched")
+             .when(F.col("_followed"), "superseded")
+             .when(F.col("left_seq").isNotNull(), "left_only")
+             .otherwise("right_only")).alias("status")
+
+
+def late_of(tolerance: int):
+    return ((F.col("_n") == 2)
+            & (F.abs(F.col("right_ts_ms") - F.col("left_ts_ms")) > tolerance)).alias("late")

@@ -14,8 +14,8 @@ from eventflow.functions.timefn import use_utc, utc_date_millis
 from eventflow.operators.patterns import reconcile
 from eventflow.session import job_dir
 from eventflow.sources.tables import read_table, read_table_stream
-from eventflow.streaming.reconcile import stream_reconcile
-from eventflow.streaming.runner import run_available, to_parquet
+from eventflow.streaming.reconcile import ReconcileStage, tagged
+from eventflow.streaming.runner import run_available
 
 TOLERANCE_MS = 500
 
@@ -30,18 +30,18 @@ def reconcile_table(spark: SparkSession, base_dir: str, tolerance_ms: int = TOLE
 
 def payment_reconcile(spark: SparkSession, base_dir: str, tolerance_ms: int = TOLERANCE_MS,
                       delay_ms: int = 5_000, retention_ms: int = 3_600_000, root: str | None = None,
-                      finish: bool = True) -> DataFrame:
+                      finish: bool = True, max_files: int | None = None) -> DataFrame:
     """Shop records and provider confirmations reconciled as two streams keyed by order.
 
     A record still waiting ``tolerance_ms`` of event time after it arrived is
-    reported under ``<root>/out/kind=alert``; the returned rows are the final
-    statuses.  ``finish`` declares both inputs complete, which settles every
+    reported under ``<root>/stage/out`` with ``kind = 'alert'``; the returned
+    rows are the final statuses.  ``finish`` declares both inputs complete, which settles every
     open order.
     """
     use_utc(spark)
     root = root or job_dir(spark, "payment_reconcile")
-    left = read_table_stream(spark, base_dir, "app_payments")
-    right = read_table_stream(spark, base_dir, "provider_payments")
+    left = read_table_stream(spark, base_dir, "app_payments", max_files)
+    right = read_table_stream(spark, base_dir, "provider_payments", max_files)
     markers_dir = f"{root}/markers"
     if finish:
         last = (read_table(spark, base_dir, "app_payments").select("ts_ms")
@@ -52,9 +52,10 @@ def payment_reconcile(spark: SparkSession, base_dir: str, tolerance_ms: int = TO
     else:
         spark.createDataFrame([], "ts_ms BIGINT").write.mode("append").parquet(markers_dir)
     markers = spark.readStream.schema("ts_ms BIGINT").parquet(markers_dir)
-    out = stream_reconcile(left, right, markers, "order_id", delay_ms, tolerance_ms, retention_ms)
-    run_available(to_parquet(out, f"{root}/out", f"{root}/progress").partitionBy("kind"))
-    return spark.read.parquet(f"{root}/out").where(F.col("kind") == "final").select(
+    stage = ReconcileStage(f"{root}/stage", delay_ms, tolerance_ms, retention_ms)
+    run_available(tagged(left, right, markers, "order_id").writeStream.foreachBatch(stage)
+                  .option("checkpointLocation", f"{root}/progress"))
+    return spark.read.parquet(stage.out).where(F.col("kind") == "final").select(
         "order_id", "status", "left_seq", "right_seq", "left_ts_ms", "right_ts_ms", "late")
 
 

@@ -1,113 +1,121 @@
 """Streaming one-to-one reconciliation of two record streams per key.
 
-Both sides are read as streams and keyed by order.  Per order the state holds
-records the watermark has not yet made final (released in ``(ts, left before
-right, seq)`` order) and at most one waiting record.  An arriving record of the
-other side pairs with the waiting one; one of the same side supersedes it.  When
-a record has waited ``tolerance`` of event time an alert row is emitted; when it
-has waited ``retention`` (or the input ends) it is final as left-only or
-right-only.  Output rows carry ``kind``: 'alert' or 'final'; the final rows
-equal the batch reconciliation.
-
-An end-of-input marker (a row with no key, far ahead in event time) may be
-appended through a third, marker-only stream to settle every open order.
+Both sides are read as streams.  Each micro-batch runs in ``foreachBatch`` as
+ordinary distributed Spark work, with no per-key Python:
+
+* The watermark is the greatest event time seen so far minus ``delay``; a new
+  record older than the previous watermark is late and goes to the late output.
+* Records at or behind the new watermark are final in order.  Together with
+  the records still waiting from earlier batches they are paired by the
+  batch rule (``patterns.pair_records``): alternating runs per key in
+  ``(ts, left before right, seq)`` order, paired 1-2, 3-4, ...
+* Pairs are final as 'matched' and superseded records as 'superseded'.  A
+  key's last unpaired record keeps waiting; once it has waited ``tolerance``
+  of event time an 'alert' row reports it, and after ``retention`` (or at the
+  end of input) it is final as 'left_only' or 'right_only'.
+* Records ahead of the watermark and waiting records form the state carried to
+  the next batch, as a table named by batch number.
+
+Outputs and state are renamed into place per batch and a batch whose state
+exists is skipped, so restarts neither lose nor repeat rows.  An end-of-input
+marker (a row without key, far ahead in event time) settles every open key.
 """
 
 from __future__ import annotations
 
-import pandas as pd
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-OUT = ("kind STRING, order_id STRING, status STRING, left_seq BIGINT, right_seq BIGINT, "
-       "left_ts_ms BIGINT, right_ts_ms BIGINT, late BOOLEAN")
-STATE = ("buf_ts ARRAY<BIGINT>, buf_side ARRAY<INT>, buf_seq ARRAY<BIGINT>, "
-         "w_ts BIGINT, w_side INT, w_seq BIGINT, w_alerted BOOLEAN")
-COLUMNS = ["kind", "order_id", "status", "left_seq", "right_seq", "left_ts_ms", "right_ts_ms", "late"]
+from eventflow.operators.patterns import late_of, pair_records, status_of
+from eventflow.streaming.gate import _batches, _exists, _rename
+
+PENDING = "order_id STRING, ts_ms BIGINT, seq BIGINT, _side INT, _waiting BOOLEAN, _alerted BOOLEAN"
 
 
-def _row(kind, order, status, a, b=None, tolerance=0):
-    left = a if a[1] == 0 else b
-    right = a if a[1] == 1 else b
-    late = b is not None and abs(a[0] - b[0]) > tolerance
-    return (kind, order, status, None if left is None else int(left[2]), None if right is None else int(right[2]),
-            None if left is None else int(left[0]), None if right is None else int(right[0]), bool(late))
+class ReconcileStage:
+    """``foreachBatch`` function reconciling tagged records (``_side`` 0/1) by ``order_id``."""
 
+    def __init__(self, root: str, delay_ms: int, tolerance_ms: int, retention_ms: int):
+        self.root = root.rstrip("/")
+        self.delay, self.tolerance, self.retention = delay_ms, tolerance_ms, retention_ms
 
-def _reconcile(tolerance: int, retention: int):
-    def body(key, batches, state: GroupState):
-        order = key[0]
-        if order is None:
+    @property
+    def out(self) -> str:
+        return f"{self.root}/out"
+
+    def _prior(self, spark, batch_id: int):
+        earlier = [b for b in _batches(spark, f"{self.root}/state") if b < batch_id]
+        if not earlier:
+            return None, None
+        b = earlier[-1]
+        pending = spark.read.schema(PENDING).parquet(f"{self.root}/state/batch={b}/pending")
+        seen = spark.read.parquet(f"{self.root}/state/batch={b}/seen").first()["seen"]
+        return pending, seen
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        if _exists(spark, f"{self.root}/state/batch={batch_id}"):
             return
-        if state.exists:
-            s = state.get
-            buf = list(zip(s[0], s[1], s[2]))
-            waiting = None if s[3] is None else (s[3], s[4], s[5])
-            alerted = bool(s[6])
+        pending, seen_before = self._prior(spark, batch_id)
+        rows = batch.select("order_id", "ts_ms", "seq", "_side", "_marker").persist()
+        top = rows.agg(F.max("ts_ms")).first()[0]
+        known = [v for v in (seen_before, top) if v is not None]
+        seen = max(known) if known else None
+        wm_before = None if seen_before is None else seen_before - self.delay
+        wm = None if seen is None else seen - self.delay
+        data = rows.where(~F.col("_marker") & F.col("order_id").isNotNull()).drop("_marker")
+        is_late = F.lit(False) if wm_before is None else F.col("ts_ms") < F.lit(wm_before)
+        fresh = data.where(~is_late).select("*", F.lit(False).alias("_waiting"), F.lit(False).alias("_alerted"))
+        pool = fresh if pending is None else pending.unionByName(fresh)
+        staged = f"{self.root}/_staging/{batch_id}-{uuid.uuid4().hex[:8]}"
+        if wm is None:
+            ready, hold = pool.limit(0), pool
         else:
-            buf, waiting, alerted = [], None, False
-        for pdf in batches:
-            if pdf.empty or "ts_ms" not in pdf.columns:
-                continue
-            pdf = pdf[~pdf["_marker"].fillna(False).astype(bool)]
-            buf.extend(zip(pdf["ts_ms"].astype("int64").tolist(), pdf["side"].astype("int64").tolist(),
-                           pdf["seq"].astype("int64").tolist()))
-        wm = state.getCurrentWatermarkMs()
-        buf.sort()
-        ready, buf = [e for e in buf if e[0] <= wm], [e for e in buf if e[0] > wm]
-        out = []
-        for rec in ready:
-            if waiting is None:
-                waiting, alerted = rec, False
-            elif waiting[1] != rec[1]:
-                out.append(_row("final", order, "matched", waiting, rec, tolerance))
-                waiting = None
-            else:
-                out.append(_row("final", order, "superseded", waiting))
-                waiting, alerted = rec, False
-        if waiting is not None:
-            lone = "left_only" if waiting[1] == 0 else "right_only"
-            if not alerted and waiting[0] + tolerance <= wm:
-                out.append(_row("alert", order, lone, waiting))
-                alerted = True
-            if waiting[0] + retention <= wm:
-                out.append(_row("final", order, lone, waiting))
-                waiting = None
-        if buf or waiting is not None:
-            state.update(([int(e[0]) for e in buf], [int(e[1]) for e in buf], [int(e[2]) for e in buf],
-                          None if waiting is None else int(waiting[0]),
-                          None if waiting is None else int(waiting[1]),
-                          None if waiting is None else int(waiting[2]), alerted))
-            wake = [e[0] for e in buf]
-            if waiting is not None:
-                wake.append(waiting[0] + (retention if alerted else tolerance))
-            state.setTimeoutTimestamp(int(min(wake)))
-        else:
-            state.remove()
-        if out:
-            yield pd.DataFrame(out, columns=COLUMNS)
-    return body
-
+            final_now = F.col("_waiting") | (F.col("ts_ms") <= F.lit(wm))
+            ready, hold = pool.where(final_now), pool.where(~final_now)
+        groups = pair_records(ready, "order_id", "ts_ms", "seq", carry=["_alerted"]).persist()
+        try:
+            lone = (F.col("_n") == 1) & ~F.col("_followed")
+            lone_ts = F.coalesce("left_ts_ms", "right_ts_ms")
+            expired = lone & (lone_ts + F.lit(self.retention) <= F.lit(wm if wm is not None else -1))
+            finals = groups.where(~lone | expired).select(
+                F.lit("final").alias("kind"), "order_id", status_of(), "left_seq", "right_seq",
+                "left_ts_ms", "right_ts_ms", late_of(self.tolerance))
+            waiting = groups.where(lone & ~expired)
+            due = lone_ts + F.lit(self.tolerance) <= F.lit(wm if wm is not None else -1)
+            alerts = groups.where(lone & ~F.col("_alerted") & due).select(
+                F.lit("alert").alias("kind"), "order_id", status_of(), "left_seq", "right_seq",
+                "left_ts_ms", "right_ts_ms", F.lit(False).alias("late"))
+            finals.unionByName(alerts).write.partitionBy("kind").parquet(f"{staged}/out")
+            still = waiting.select(
+                "order_id", lone_ts.alias("ts_ms"), F.coalesce("left_seq", "right_seq").alias("seq"),
+                F.when(F.col("left_seq").isNotNull(), 0).otherwise(1).alias("_side"),
+                F.lit(True).alias("_waiting"), (F.col("_alerted") | due).alias("_alerted"))
+            still.unionByName(hold).write.parquet(f"{staged}/state/pending")
+        finally:
+            groups.unpersist()
+        spark.createDataFrame([(seen,)], "seen BIGINT").write.parquet(f"{staged}/state/seen")
+        if data.count() != fresh.count():
+            data.where(is_late).write.parquet(f"{staged}/late")
+            _rename(spark, f"{staged}/late", f"{self.root}/late/batch={batch_id}")
+        rows.unpersist()
+        _rename(spark, f"{staged}/out", f"{self.out}/batch={batch_id}")
+        _rename(spark, f"{staged}/state", f"{self.root}/state/batch={batch_id}")
 
-def stream_reconcile(left: DataFrame, right: DataFrame, markers: DataFrame | None, key: str,
-                     delay_ms: int, tolerance_ms: int, retention_ms: int) -> DataFrame:
-    """Alerts and final statuses of the two-sided reconciliation per ``key``.
 
-    ``left`` and ``right`` have ``key``, ``seq`` and ``ts_ms``; ``markers`` (optional)
-    has ``ts_ms`` only.
-    """
-    sides = [left.select(F.col(key).alias("order_id"), "seq", "ts_ms", F.lit(0).alias("side"),
+def tagged(left: DataFrame, right: DataFrame, markers: DataFrame | None, key: str) -> DataFrame:
+    """One stream of both sides (``_side`` 0 and 1) plus optional end markers."""
+    sides = [left.select(F.col(key).alias("order_id"), "ts_ms", "seq", F.lit(0).alias("_side"),
                          F.lit(False).alias("_marker")),
-             right.select(F.col(key).alias("order_id"), "seq", "ts_ms", F.lit(1).alias("side"),
+             right.select(F.col(key).alias("order_id"), "ts_ms", "seq", F.lit(1).alias("_side"),
                           F.lit(False).alias("_marker"))]
     if markers is not None:
-        sides.append(markers.select(F.lit(None).cast("string").alias("order_id"),
-                                    F.lit(None).cast("long").alias("seq"), "ts_ms",
-                                    F.lit(None).cast("int").alias("side"), F.lit(True).alias("_marker")))
-    both = sides[0]
+        sides.append(markers.select(F.lit(None).cast("string").alias("order_id"), "ts_ms",
+                                    F.lit(None).cast("long").alias("seq"), F.lit(None).cast("int").alias("_side"),
+                                    F.lit(True).alias("_marker")))
+    out = sides[0]
     for s in sides[1:]:
-        both = both.unionByName(s)
-    w = both.withColumn("evt", F.timestamp_millis("ts_ms")).withWatermark("evt", f"{delay_ms} milliseconds")
-    return w.groupBy("order_id").applyInPandasWithState(
-        _reconcile(tolerance_ms, retention_ms), OUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        out = out.unionByName(s)
+    return out

@@ -151,7 +151,7 @@ def test_reconcile_stream_alerts_then_settles(spark, tmp_path):
     final = payments.payment_reconcile(spark, base, root=root, delay_ms=0)
     got = sorted((r.order_id, r.status, r.late) for r in final.collect())
     assert got == [("order-1", "matched", True), ("order-2", "matched", True), ("order-3", "left_only", False)]
-    alerts = spark.read.parquet(f"{root}/out").where("kind = 'alert'").collect()
+    alerts = spark.read.parquet(f"{root}/stage/out").where("kind = 'alert'").collect()
     # all rows arrive in one micro-batch, so only the never-paired record waits past the tolerance
     assert [(r.order_id, r.status) for r in alerts] == [("order-3", "left_only")]
 
@@ -198,3 +198,30 @@ def test_word_window_streams_across_batches(spark, tiny, tmp_path):
         got = spark_rows(job(spark, base, root=str(tmp_path / job.__name__), max_files=1))
         want = duckdb_rows(sql, tiny)
         assert got == want, (job.__name__, diff(got, want))
+
+
+def test_reconcile_stream_in_batches_with_restart(spark, odd, tmp_path):
+    from eventflow.plans import payments
+    base = str(tmp_path / "in")
+    parts = {}
+    for name in ("app_payments", "provider_payments"):
+        os.makedirs(os.path.join(base, f"{name}.parquet"))
+        table = duckdb.sql(f"SELECT * FROM '{odd}/{name}.parquet' ORDER BY ts_ms, seq").arrow()
+        if hasattr(table, "read_all"):
+            table = table.read_all()
+        third = table.num_rows // 3 + 1
+        parts[name] = [(os.path.join(base, f"{name}.parquet", f"p{i}.parquet"), table.slice(i * third, third))
+                       for i in range(3)]
+    root = str(tmp_path / "job")
+    day = 86_400_000
+    for i in range(2):
+        for name in parts:
+            _write(parts[name][i])
+    payments.payment_reconcile(spark, base, root=root, delay_ms=day, retention_ms=30 * day,
+                               finish=False, max_files=1)
+    for name in parts:
+        _write(parts[name][2])
+    got = spark_rows(payments.payment_reconcile(spark, base, root=root, delay_ms=day,
+                                                retention_ms=30 * day, max_files=1))
+    want = duckdb_rows(payments.PAYMENT_RECONCILE_SQL, odd)
+    assert got == want, diff(got, want)
