@@ -23,7 +23,7 @@ BROADCAST_ROWS = 100_000
 def as_of_join(rows: DataFrame, ts: str, versions: DataFrame, valid_from: str, tie: str,
                payload: Sequence[str], name: str, keys: Sequence[str] = (),
                max_broadcast_rows: int = BROADCAST_ROWS,
-               bucket_ms: int = ordered.TIME_BUCKET_MS) -> DataFrame:
+               bucket_ms: int | None = None) -> DataFrame:
     """Add ``name``: struct of ``payload`` of the version in force at ``rows[ts]``.
 
     Null when no version has started yet.  ``keys`` restricts versions to rows

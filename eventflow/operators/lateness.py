@@ -19,14 +19,14 @@ from eventflow.operators.windows import with_window
 
 
 def with_watermark_seen(df: DataFrame, order: str, ts: str | Column, name: str = "max_before",
-                        width: int = ordered.SEQ_BUCKET) -> DataFrame:
+                        width: int | None = None) -> DataFrame:
     """Add the greatest event time among rows that arrived earlier (null for the first)."""
     value = F.col(ts) if isinstance(ts, str) else ts
     return ordered.max_before(df, [], [order], ordered.seq_bucket(order, width), value, name)
 
 
 def flag_late(df: DataFrame, order: str, ts: str, size_ms: int, delay_ms: int,
-              width: int = ordered.SEQ_BUCKET) -> DataFrame:
+              width: int | None = None) -> DataFrame:
     """Add the tumbling window of ``ts`` and ``late``: its end is at or behind the watermark."""
     seen = with_watermark_seen(with_window(df, ts, size_ms), order, ts, "max_before", width)
     late = F.col("max_before").isNotNull() & (

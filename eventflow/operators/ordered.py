@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _B = "_bucket"
@@ -31,23 +31,36 @@ _B = "_bucket"
 SEQ_BUCKET = 1 << 20          # arrival positions per bucket
 TIME_BUCKET_MS = 60_000       # event-time milliseconds per bucket
 
+# Session settings that override the bucket widths, e.g. narrower buckets on a
+# cluster where one key holds a large share of a very large input.
+SEQ_BUCKET_CONF = "eventflow.scan.seqBucketWidth"
+TIME_BUCKET_CONF = "eventflow.scan.timeBucketMs"
 
-def seq_bucket(col: str | Column, width: int = SEQ_BUCKET) -> Column:
+
+def _width(conf: str, default: int, given: int | None) -> int:
+    if given is not None:
+        return given
+    spark = SparkSession.getActiveSession()
+    value = spark.conf.get(conf, None) if spark is not None else None
+    return int(value) if value else default
+
+
+def seq_bucket(col: str | Column, width: int | None = None) -> Column:
     """Bucket for scans in arrival order: ``floor(seq / width)``."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.floor(c / F.lit(width))
+    return F.floor(c / F.lit(_width(SEQ_BUCKET_CONF, SEQ_BUCKET, width)))
 
 
-def millis_bucket(col: str | Column, width_ms: int = TIME_BUCKET_MS) -> Column:
+def millis_bucket(col: str | Column, width_ms: int | None = None) -> Column:
     """Bucket for scans in event-time order over epoch milliseconds."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.floor(c / F.lit(width_ms))
+    return F.floor(c / F.lit(_width(TIME_BUCKET_CONF, TIME_BUCKET_MS, width_ms)))
 
 
-def time_bucket(col: str | Column, width_ms: int = TIME_BUCKET_MS) -> Column:
+def time_bucket(col: str | Column, width_ms: int | None = None) -> Column:
     """Bucket for scans in event-time order over a timestamp column."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.floor(F.unix_millis(c) / F.lit(width_ms))
+    return F.floor(F.unix_millis(c) / F.lit(_width(TIME_BUCKET_CONF, TIME_BUCKET_MS, width_ms)))
 
 
 def _cols(names: Sequence[str]) -> list[Column]:

@@ -52,7 +52,7 @@ def followed_by(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket
 
 
 def pair_records(both: DataFrame, key: str, ts: str, seq: str, carry: list[str] = (),
-                 bucket_width: int = ordered.TIME_BUCKET_MS) -> DataFrame:
+                 bucket_width: int | None = None) -> DataFrame:
     """Pair alternating records per key; one row per pair or unpaired record.
 
     ``both`` has ``key``, ``ts``, ``seq`` and ``_side`` (0 left, 1 right).
@@ -84,7 +84,7 @@ def pair_records(both: DataFrame, key: str, ts: str, seq: str, carry: list[str]
 
 
 def reconcile(left: DataFrame, right: DataFrame, key: str, ts: str, seq: str,
-              tolerance: int, bucket_width: int = ordered.TIME_BUCKET_MS) -> DataFrame:
+              tolerance: int, bucket_width: int | None = None) -> DataFrame:
     """Pair records of two sides one to one per key.
 
     Records of a key are replayed in ``(ts, left before right, seq)`` order.  A

@@ -91,7 +91,7 @@ def top_n(df: DataFrame, group: Sequence[str], item: str, score: str, n: int) ->
 
 
 def gap_sessions(df: DataFrame, keys: Sequence[str], ts: str, order: Sequence[str],
-                 gap_ms: int, bucket_ms: int = ordered.TIME_BUCKET_MS) -> DataFrame:
+                 gap_ms: int, bucket_ms: int | None = None) -> DataFrame:
     """Number the sessions of each key: a new one starts after a gap > ``gap_ms``.
 
     A gap of exactly ``gap_ms`` stays in the session.  Adds ``session_no``

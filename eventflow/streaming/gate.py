@@ -72,7 +72,7 @@ class ArrivalGate:
     """
 
     def __init__(self, root: str, order: str, ts: str,
-                 late: Callable[[Column, Column], Column], width: int = ordered.SEQ_BUCKET):
+                 late: Callable[[Column, Column], Column], width: int | None = None):
         self.root = root.rstrip("/")
         self.order, self.ts, self.late, self.width = order, ts, late, width
 

@@ -64,3 +64,33 @@ def test_matches_reference_sql(spark, request, scale, job, sql):
     got = spark_rows(job(spark, base))
     want = duckdb_rows(sql, base)
     assert got == want, diff(got, want)
+
+
+NARROW = [
+    (clicks.previous_click, clicks.PREVIOUS_CLICK_SQL),
+    (clicks.click_history, clicks.CLICK_HISTORY_SQL),
+    (clicks.running_reduce_click, clicks.RUNNING_REDUCE_CLICK_SQL),
+    (clicks.buffered_batches_table, clicks.BUFFERED_CLICK_BATCHES_SQL),
+    (clicks.click_sessions, clicks.CLICK_SESSIONS_SQL),
+    (clicks.periodic_user_pv, clicks.PERIODIC_USER_PV_SQL),
+    (clicks.late_click_flags, clicks.LATE_CLICK_FLAGS_SQL),
+    (logins.login_fail_pattern, logins.LOGIN_FAIL_PATTERN_SQL),
+    (orders.order_pay_timeout, orders.ORDER_PAY_TIMEOUT_SQL),
+    (payments.reconcile_table, payments.PAYMENT_RECONCILE_SQL),
+    (actions.behavior_rule_match, actions.BEHAVIOR_RULE_MATCH_SQL),
+    (words.count_window_word_sum, words.COUNT_WINDOW_WORD_SUM_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", NARROW, ids=[j.__name__ for j, _ in NARROW])
+def test_narrow_buckets_give_the_same_answer(spark, tiny, job, sql):
+    """With tiny scan buckets nearly every row sits at a bucket edge."""
+    spark.conf.set("eventflow.scan.seqBucketWidth", "37")
+    spark.conf.set("eventflow.scan.timeBucketMs", "20000")
+    try:
+        got = spark_rows(job(spark, tiny))
+    finally:
+        spark.conf.unset("eventflow.scan.seqBucketWidth")
+        spark.conf.unset("eventflow.scan.timeBucketMs")
+    want = duckdb_rows(sql, tiny)
+    assert got == want, diff(got, want)
