@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventflow.functions.timefn import use_utc
+from eventflow.functions.timefn import floor_millis, use_utc
 from eventflow.operators import ordered
 from eventflow.operators.patterns import strict_runs
 from eventflow.sources.tables import once_per, read_table
@@ -52,6 +52,19 @@ def login_fail_state_machine(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("user_id", F.col("third_seq").alias("seq"), F.col("third_ts_ms").alias("ts_ms"))
 
 
+def login_fail_rate_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Login attempts and exact 'fail' attempts per hour of event time, with their share.
+
+    A monitoring view of brute-force pressure: bursts of failures show up as a
+    rising share long before three-in-a-row alerts pile up.
+    """
+    ev = logins(spark, base_dir)
+    fails = F.count(F.when(F.col("event_type") == F.lit(FAIL), 1))
+    return (ev.groupBy(floor_millis("ts_ms", 3_600_000).alias("hour_start"))
+              .agg(F.count(F.lit(1)).alias("attempts"), fails.alias("fails"))
+              .withColumn("fail_share", F.round(F.col("fails") / F.col("attempts"), 6)))
+
+
 _DEDUP = "WITH l AS (SELECT DISTINCT ON (seq) * FROM login_log)"
 
 LOGIN_FAIL_PATTERN_SQL = f"""{_DEDUP},
@@ -70,3 +83,9 @@ o AS (SELECT user_id, seq, ts_ms, coalesce(event_type = 'fail', false) AS f,
              coalesce(lag(event_type, 1) OVER w = 'fail', false) AS f2
       FROM l WINDOW w AS (PARTITION BY user_id ORDER BY seq))
 SELECT user_id, seq, ts_ms FROM o WHERE f AND f1 AND f2"""
+
+LOGIN_FAIL_RATE_HOURLY_SQL = f"""{_DEDUP}
+SELECT make_timestamp((ts_ms - ts_ms % 3600000) * 1000) AS hour_start, count(*) AS attempts,
+       count(*) FILTER (WHERE event_type = 'fail') AS fails,
+       round(count(*) FILTER (WHERE event_type = 'fail') / count(*), 6) AS fail_share
+FROM l GROUP BY ALL"""

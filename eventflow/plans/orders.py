@@ -59,6 +59,20 @@ def order_conversion_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.count(F.when(~F.col("matched"), 1)).alias("timed_out")))
 
 
+def pay_latency_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per hour of the create: paid creates and their create-to-pay latency (average, max).
+
+    Tracks checkout friction: the 15-minute limit only says whether a pay came
+    in time, the latency says how close creates run to it.
+    """
+    paid = pay_outcomes(spark, base_dir).where(F.col("matched"))
+    latency = F.col("next_end")["ts_ms"] - F.col("ts_ms")
+    return (paid.groupBy(floor_millis("ts_ms", HOUR_MS).alias("hour_start"))
+                .agg(F.count(F.lit(1)).alias("paid"),
+                     F.round(F.avg(latency), 3).alias("avg_latency_ms"),
+                     F.max(latency).alias("max_latency_ms")))
+
+
 _OUTCOMES = """WITH o AS (SELECT DISTINCT ON (seq) * FROM order_log WHERE event_type IN ('create', 'pay')),
 n AS (SELECT *, min(CASE WHEN event_type = 'pay' THEN [ts_ms, seq] END)
                   OVER (PARTITION BY user_id ORDER BY ts_ms, seq
@@ -81,3 +95,8 @@ ORDER_CONVERSION_HOURLY_SQL = f"""{_OUTCOMES}
 SELECT make_timestamp((ts_ms - ts_ms % 3600000) * 1000) AS hour_start, count(*) AS creates,
        count(*) FILTER (WHERE matched) AS paid, count(*) FILTER (WHERE NOT matched) AS timed_out
 FROM c GROUP BY ALL"""
+
+PAY_LATENCY_HOURLY_SQL = f"""{_OUTCOMES}
+SELECT make_timestamp((ts_ms - ts_ms % 3600000) * 1000) AS hour_start, count(*) AS paid,
+       round(avg(pay_ts_ms - ts_ms), 3) AS avg_latency_ms, max(pay_ts_ms - ts_ms) AS max_latency_ms
+FROM c WHERE matched GROUP BY ALL"""

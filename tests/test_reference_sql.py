@@ -26,6 +26,8 @@ CASES = [
     (clicks.late_click_rate_hourly, clicks.LATE_CLICK_RATE_HOURLY_SQL),
     (logins.login_fail_pattern, logins.LOGIN_FAIL_PATTERN_SQL),
     (logins.login_fail_state_machine, logins.LOGIN_FAIL_STATE_MACHINE_SQL),
+    (logins.login_fail_rate_hourly, logins.LOGIN_FAIL_RATE_HOURLY_SQL),
+    (orders.pay_latency_hourly, orders.PAY_LATENCY_HOURLY_SQL),
     (orders.order_pay_match, orders.ORDER_PAY_MATCH_SQL),
     (orders.order_pay_timeout, orders.ORDER_PAY_TIMEOUT_SQL),
     (orders.order_conversion_hourly, orders.ORDER_CONVERSION_HOURLY_SQL),
