@@ -16,7 +16,7 @@ from eventflow.operators import changelog
 from eventflow.operators.windows import pv_uv
 from eventflow.session import job_dir
 from eventflow.sinks.tables import merge_keyed, read_keyed
-from eventflow.sinks.topics import publish, read_topic
+from eventflow.sinks.topics import publish, read_topic, subscribe
 from eventflow.sources.tables import read_table, read_table_stream
 from eventflow.streaming.cdc_report import run_cdc_report
 from eventflow.streaming.runner import run_available, to_parquet
@@ -137,7 +137,6 @@ def topic_copy(spark: SparkSession, base_dir: str, topic: str = SOURCE_TOPIC,
     """
     use_utc(spark)
     if options:
-        from eventflow.sinks.topics import subscribe
         records = subscribe(spark, topic, options).select(
             "topic", F.col("partition").alias("kafka_partition"),
             F.col("offset").alias("kafka_offset"), "value")

@@ -18,7 +18,9 @@ from eventflow.operators.windows import (count_groups, gap_sessions, pv_uv, slid
                                          top_n, with_window)
 from eventflow.session import job_dir
 from eventflow.sinks.tables import merge_keyed, read_keyed
-from eventflow.sources.tables import once_per, read_table
+from eventflow.sources.tables import once_per, read_table, read_table_stream
+from eventflow.streaming.buffers import GroupRelease, released_groups
+from eventflow.streaming.runner import run_available
 
 MINUTE = 60_000
 HOUR = 3_600_000
@@ -170,10 +172,6 @@ def buffered_click_batches(spark: SparkSession, base_dir: str, size: int = 10,
     the job's state and released with later clicks, also after a restart from
     the same ``root``.
     """
-    from eventflow.sources.tables import read_table_stream
-    from eventflow.streaming.buffers import GroupRelease, released_groups
-    from eventflow.streaming.runner import run_available
-
     use_utc(spark)
     root = root or job_dir(spark, "buffered_click_batches")
     src = read_table_stream(spark, base_dir, "click_log", max_files).select(

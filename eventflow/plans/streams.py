@@ -14,15 +14,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.timefn import use_utc
-from eventflow.session import job_dir
-from eventflow.sources.tables import read_table_stream
-from eventflow.streaming import gate as gates
-from eventflow.streaming.runner import run_available, to_parquet
 from eventflow.operators.changelog import decode, parse_envelopes
 from eventflow.operators.joins import as_of_join
-from eventflow.sources.tables import read_table
+from eventflow.plans.lines import parse_timed_words
+from eventflow.plans.words import WORD_PORT, token_rows
+from eventflow.session import job_dir
+from eventflow.sources.tables import port_lines, read_table_stream
+from eventflow.streaming import gate as gates
+from eventflow.streaming.arrival import (stream_count_groups, stream_fail_alerts, stream_first_value,
+                                         stream_history, stream_previous, stream_running_count)
 from eventflow.streaming.keyed import stream_order_timeouts, stream_periodic_counts, stream_previous_action
 from eventflow.streaming.patterns import stream_three_failures
+from eventflow.streaming.runner import run_available, to_parquet
 from eventflow.streaming.windows import stream_pv_uv, stream_sliding_top_n, stream_window_join
 
 DAY_MS = 86_400_000
@@ -49,7 +52,7 @@ def gated_clicks(spark: SparkSession, base_dir: str, root: str, rule, cols: list
 
 
 def _finish(spark: SparkSession, gate: gates.ArrivalGate, schema, ahead_ms: int) -> None:
-    seen = gate._seen_before(spark, gates.MARKER_BATCH)
+    seen = gate.seen_before(spark, gates.MARKER_BATCH)
     if seen is not None:
         marker = spark.range(1).select(
             F.timestamp_micros(F.unix_micros(F.lit(seen)) + F.lit(ahead_ms * 1000))).first()[0]
@@ -256,7 +259,7 @@ def stream_changelog_pv_uv(spark: SparkSession, base_dir: str, size_ms: int = 60
     run_available(images.writeStream.foreachBatch(gate).option("checkpointLocation", f"{root}/gate_progress"))
     schema = images.schema
     if finish:
-        _finish_on(spark, gate, schema, DAY_MS)
+        _finish(spark, gate, schema, DAY_MS)
     rows = gate.stream_accepted(spark, schema).withWatermark("login_time", f"{delay_ms} milliseconds")
     real = ~F.col("_marker")
     per_user = rows.groupBy(F.window("login_time", f"{size_ms} milliseconds").alias("window"),
@@ -274,10 +277,6 @@ def stream_changelog_pv_uv(spark: SparkSession, base_dir: str, size_ms: int = 60
     return spark.read.parquet(f"{root}/report").where(F.col("_rows") > 0).drop("_rows")
 
 
-def _finish_on(spark: SparkSession, gate: gates.ArrivalGate, schema, ahead_ms: int) -> None:
-    _finish(spark, gate, schema, ahead_ms)
-
-
 # --- per-user state in arrival order, on streams ----------------------------------
 
 def _run_keyed(spark: SparkSession, out: DataFrame, root: str) -> DataFrame:
@@ -294,7 +293,6 @@ def _named_click_stream(spark: SparkSession, base_dir: str, max_files: int | Non
 def stream_running_click_count(spark: SparkSession, base_dir: str, root: str | None = None,
                                max_files: int | None = None) -> DataFrame:
     """Running click count per user, one row per incoming click."""
-    from eventflow.streaming.arrival import stream_running_count
     rows = _named_click_stream(spark, base_dir, max_files).select("seq", "user_name")
     out = stream_running_count(rows, "user_name", "seq", "running_count")
     return _run_keyed(spark, out, root or job_dir(spark, "stream_running_click_count")).select(
@@ -304,7 +302,6 @@ def stream_running_click_count(spark: SparkSession, base_dir: str, root: str | N
 def stream_previous_click(spark: SparkSession, base_dir: str, root: str | None = None,
                           max_files: int | None = None) -> DataFrame:
     """Each incoming click with the same user's previous click (value state per user)."""
-    from eventflow.streaming.arrival import stream_previous
     rows = _named_click_stream(spark, base_dir, max_files).select("seq", "user_name", "url", "ts")
     out = stream_previous(rows, "user_name", "seq", ["seq", "url", "ts"], ["BIGINT", "STRING", "TIMESTAMP"])
     return _run_keyed(spark, out, root or job_dir(spark, "stream_previous_click")).select(
@@ -314,7 +311,6 @@ def stream_previous_click(spark: SparkSession, base_dir: str, root: str | None =
 def stream_click_history(spark: SparkSession, base_dir: str, max_items: int = 10,
                          root: str | None = None, max_files: int | None = None) -> DataFrame:
     """Each incoming click with the user's last ``max_items`` URLs (list state per user)."""
-    from eventflow.streaming.arrival import stream_history
     rows = _named_click_stream(spark, base_dir, max_files).select("seq", "user_name", "url")
     out = stream_history(rows, "user_name", "seq", "url", max_items)
     return _run_keyed(spark, out, root or job_dir(spark, "stream_click_history")).select(
@@ -324,7 +320,6 @@ def stream_click_history(spark: SparkSession, base_dir: str, max_items: int = 10
 def stream_running_reduce_click(spark: SparkSession, base_dir: str, root: str | None = None,
                                 max_files: int | None = None) -> DataFrame:
     """Reducing state per user on a stream: first URL with each click's own time."""
-    from eventflow.streaming.arrival import stream_first_value
     rows = _named_click_stream(spark, base_dir, max_files).select("seq", "user_name", "url", "ts")
     out = stream_first_value(rows, "user_name", "seq", "url", "ts")
     return _run_keyed(spark, out, root or job_dir(spark, "stream_running_reduce_click")).select(
@@ -334,7 +329,6 @@ def stream_running_reduce_click(spark: SparkSession, base_dir: str, root: str |
 def stream_login_fail_state_machine(spark: SparkSession, base_dir: str, root: str | None = None,
                                     max_files: int | None = None) -> DataFrame:
     """Login state machine per user on a stream, in arrival order."""
-    from eventflow.streaming.arrival import stream_fail_alerts
     use_utc(spark)
     rows = read_table_stream(spark, base_dir, "login_log", max_files).select(
         "seq", "user_id", "event_type", "ts_ms")
@@ -351,8 +345,6 @@ WORD_POS = 100_000   # positions per line in the token arrival key (lines hold f
 def _gated_tokens(spark: SparkSession, base_dir: str, root: str, variant: str,
                   max_files: int | None) -> tuple[gates.ArrivalGate, object]:
     """Tokens of the word socket's lines, in arrival order, through a gate (no lateness)."""
-    from eventflow.plans.words import WORD_PORT, token_rows
-    from eventflow.sources.tables import port_lines
     use_utc(spark)
     lines = port_lines(read_table_stream(spark, base_dir, "socket_lines", max_files), WORD_PORT)
     tokens = token_rows(lines.select("line_id", "ingest_ts", "value"), variant).withColumn(
@@ -415,9 +407,6 @@ def stream_session_ingest_word_sum(spark: SparkSession, base_dir: str, root: str
 def stream_count_window_word_sum(spark: SparkSession, base_dir: str, size: int = 10,
                                  root: str | None = None, max_files: int | None = None) -> DataFrame:
     """Totals over every ``size`` occurrences of a word, emitted when a group completes."""
-    from eventflow.plans.words import WORD_PORT, token_rows
-    from eventflow.sources.tables import port_lines
-    from eventflow.streaming.arrival import stream_count_groups
     use_utc(spark)
     root = root or job_dir(spark, "stream_count_window_word_sum")
     lines = port_lines(read_table_stream(spark, base_dir, "socket_lines", max_files), WORD_PORT)
@@ -435,7 +424,6 @@ def stream_json_word_event_count(spark: SparkSession, base_dir: str, size_ms: in
     Unreadable lines are left out (see ``lines.parse_timed_words``), late lines
     are dropped by the gate, and each window is emitted once when it closes.
     """
-    from eventflow.plans.lines import parse_timed_words
     use_utc(spark)
     root = root or job_dir(spark, "stream_json_word_event_count")
     raw = read_table_stream(spark, base_dir, "timed_words", max_files).select("line_id", "value")

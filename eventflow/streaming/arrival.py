@@ -53,11 +53,16 @@ def stream_running_totals(tokens: DataFrame) -> DataFrame:
 
 # --- generic per-key replays in arrival order ------------------------------------
 
-def _replay(key_col: str, order: str, out_schema: str, state_schema: str, step):
-    """Wrap ``step(key, rows, state_tuple) -> (out_frame, new_state)`` as a state body.
-
-    ``rows`` are the key's new rows sorted by ``order``; rows at or before the
-    last position already processed (redeliveries) are removed first.
+def keyed_replay(key_col: str, order: str, out_schema: str, state_schema: str, step):
+    """Custom per-key logic with state on a stream, in arrival order.
+
+    ``step(key, rows, state)`` receives the key's new rows as a pandas frame
+    sorted by ``order`` (rows at or before the last position already processed,
+    i.e. redeliveries, are removed first) and the previous state tuple, whose
+    first field is that last position (None before the first rows); it returns
+    an output frame matching ``out_schema`` and the new state fields of
+    ``state_schema`` (the position is added by the wrapper).  The result is a
+    function from a streaming DataFrame to the output stream.
     """
     def body(key, batches, state: GroupState):
         pdf = _rows(batches, order)
@@ -84,7 +89,7 @@ def stream_running_count(rows: DataFrame, key: str, order: str, name: str) -> Da
         base = prior[1] if prior is not None else 0
         counts = base + np.arange(1, len(pdf) + 1, dtype="int64")
         return pd.DataFrame({order: pdf[order].values, key: k, name: counts}), (int(counts[-1]),)
-    return _replay(key, order, f"{order} BIGINT, {key} STRING, {name} BIGINT", "n BIGINT", step)(rows)
+    return keyed_replay(key, order, f"{order} BIGINT, {key} STRING, {name} BIGINT", "n BIGINT", step)(rows)
 
 
 def stream_first_value(rows: DataFrame, key: str, order: str, value: str, ts: str) -> DataFrame:
@@ -93,7 +98,7 @@ def stream_first_value(rows: DataFrame, key: str, order: str, value: str, ts: st
         first = prior[1] if prior is not None and prior[2] else pdf[value].iloc[0]
         out = pd.DataFrame({order: pdf[order].values, key: k, value: first, ts: pdf[ts].values})
         return out, (None if pd.isna(first) else first, True)
-    return _replay(key, order, f"{order} BIGINT, {key} STRING, {value} STRING, {ts} TIMESTAMP",
+    return keyed_replay(key, order, f"{order} BIGINT, {key} STRING, {value} STRING, {ts} TIMESTAMP",
                    "first STRING, seen BOOLEAN", step)(rows)
 
 
@@ -108,7 +113,7 @@ def stream_history(rows: DataFrame, key: str, order: str, value: str, max_items:
             hist.append(seq_all[max(0, end - max_items):end])
         keep = seq_all[-(max_items - 1):] if max_items > 1 else []
         return pd.DataFrame({order: pdf[order].values, key: k, "history": hist}), (keep,)
-    return _replay(key, order, f"{order} BIGINT, {key} STRING, history ARRAY<STRING>",
+    return keyed_replay(key, order, f"{order} BIGINT, {key} STRING, history ARRAY<STRING>",
                    "tail ARRAY<STRING>", step)(rows)
 
 
@@ -126,7 +131,7 @@ def stream_previous(rows: DataFrame, key: str, order: str, values: list[str], ty
     prevs = ", ".join(f"prev_{v} {t}" for v, t in zip(values, types))
     st = ", ".join(f"last_{v} {t}" for v, t in zip(values, types))
     schema = f"{order} BIGINT, {key} STRING" + (f", {cols}" if cols else "") + f", {prevs}"
-    return _replay(key, order, schema, f"{st}, seen BOOLEAN", step)(rows)
+    return keyed_replay(key, order, schema, f"{st}, seen BOOLEAN", step)(rows)
 
 
 def stream_fail_alerts(rows: DataFrame, key: str, order: str) -> DataFrame:
@@ -141,7 +146,7 @@ def stream_fail_alerts(rows: DataFrame, key: str, order: str) -> DataFrame:
         hit = np.asarray(runs) >= 3
         out = pd.DataFrame({key: k, order: pdf[order].values[hit], "ts_ms": pdf["ts_ms"].values[hit]})
         return out, (int(run),)
-    return _replay(key, order, f"{key} STRING, {order} BIGINT, ts_ms BIGINT", "run BIGINT", step)(rows)
+    return keyed_replay(key, order, f"{key} STRING, {order} BIGINT, ts_ms BIGINT", "run BIGINT", step)(rows)
 
 
 def stream_count_groups(rows: DataFrame, key: str, order: str, n: int, line: str) -> DataFrame:
@@ -164,5 +169,5 @@ def stream_count_groups(rows: DataFrame, key: str, order: str, n: int, line: str
                 out.append((k, count // n - 1, open_first, ln, n))
         frame = pd.DataFrame(out, columns=[key, "group_no", f"first_{line}", f"last_{line}", "total"])
         return frame, (int(count), None if open_first is None else int(open_first))
-    return _replay(key, order, f"{key} STRING, group_no BIGINT, first_{line} BIGINT, last_{line} BIGINT, "
+    return keyed_replay(key, order, f"{key} STRING, group_no BIGINT, first_{line} BIGINT, last_{line} BIGINT, "
                                f"total BIGINT", "n BIGINT, open_first BIGINT", step)(rows)

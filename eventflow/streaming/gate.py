@@ -88,7 +88,8 @@ class ArrivalGate:
     def state(self) -> str:
         return f"{self.root}/state"
 
-    def _seen_before(self, spark: SparkSession, batch_id: int):
+    def seen_before(self, spark: SparkSession, batch_id: int):
+        """Greatest event time seen by the batches before ``batch_id`` (None if none)."""
         earlier = [b for b in _batches(spark, self.state) if b < batch_id]
         if not earlier:
             return None
@@ -99,7 +100,7 @@ class ArrivalGate:
         done = f"{self.state}/batch={batch_id}"
         if _exists(spark, done):
             return
-        prior = self._seen_before(spark, batch_id)
+        prior = self.seen_before(spark, batch_id)
         staged = f"{self.root}/_staging/{batch_id}-{uuid.uuid4().hex[:8]}"
         if not _exists(spark, f"{self.accepted}/batch={batch_id}"):
             seen = ordered.max_before(batch, [], [self.order], ordered.seq_bucket(self.order, self.width),
