@@ -49,7 +49,8 @@ class GroupRelease:
         if _exists(spark, f"{self.root}/counts/batch={batch_id}"):
             return
         counts, pending = self._state(spark, batch_id)
-        rows = batch.select(*self.schema.fieldNames()).dropDuplicates([self.order])
+        fresh = batch.select(*self.schema.fieldNames()).dropDuplicates([self.order]).persist()
+        rows = fresh
         if counts is not None:
             seen = counts.select(self.shard, "last_seen")
             rows = (rows.join(seen, self.shard, "left")
@@ -80,6 +81,7 @@ class GroupRelease:
             new_counts = (counts.join(new_counts.select(self.shard), self.shard, "left_anti")
                                 .unionByName(new_counts))
         new_counts.write.parquet(f"{staged}/counts")
+        fresh.unpersist()
         _rename(spark, f"{staged}/released", f"{self.released}/batch={batch_id}")
         _rename(spark, f"{staged}/pending", f"{self.root}/pending/batch={batch_id}")
         _rename(spark, f"{staged}/counts", f"{self.root}/counts/batch={batch_id}")

@@ -103,6 +103,8 @@ class ArrivalGate:
         prior = self.seen_before(spark, batch_id)
         staged = f"{self.root}/_staging/{batch_id}-{uuid.uuid4().hex[:8]}"
         if not _exists(spark, f"{self.accepted}/batch={batch_id}"):
+            # the scan reads the batch in two branches; read the source once
+            batch = batch.persist()
             seen = ordered.max_before(batch, [], [self.order], ordered.seq_bucket(self.order, self.width),
                                       F.col(self.ts), "max_before")
             if prior is not None:
@@ -111,6 +113,7 @@ class ArrivalGate:
                                                          F.lit(False)))
             flagged = flagged.withColumn("_marker", F.lit(False))
             flagged.write.partitionBy("late").parquet(f"{staged}/rows")
+            batch.unpersist()
             _rename(spark, f"{staged}/rows/late=true", f"{self.rejected}/batch={batch_id}")
             _rename(spark, f"{staged}/rows/late=false", f"{self.accepted}/batch={batch_id}")
         top = None
