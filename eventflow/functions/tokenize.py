@@ -1,6 +1,6 @@
 """Line tokenizers and delimited-field parsing as column expressions.
 
-Splitting follows the classic ``String.split(regex)`` contract the jobs rely
+Splitting follows the classic ``String.split(regex)`` rules the jobs rely
 on: trailing empty pieces are removed, a text with nothing but separators gives
 no pieces, and an empty text gives one empty piece.  Leading and interior empty
 pieces are kept.  Everything runs as built-in expressions inside whole-stage

@@ -155,7 +155,7 @@ def checkpointed_word_sum(spark: SparkSession, base_dir: str, root: str | None =
 # --- reference SQL (DuckDB) ------------------------------------------------------
 
 def _split_sql(text: str, sep: str) -> str:
-    """DuckDB expression splitting ``text`` at regex ``sep`` by the tokenizer contract."""
+    """DuckDB expression splitting ``text`` at regex ``sep`` by the tokenizer rules."""
     stripped = f"regexp_replace({text}, '(?:{sep})+$', '')"
     return (f"(CASE WHEN {text} = '' THEN [''] WHEN {stripped} = '' THEN []::VARCHAR[] "
             f"ELSE regexp_split_to_array({stripped}, '{sep}') END)")

@@ -46,14 +46,14 @@ def scan_text_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_text_folder(spark: SparkSession, folder: str, out: str, checkpoint: str,
-                       max_files_per_trigger: int | None = None) -> None:
+                       max_files_per_trigger: int | None = None, line_sep: str = "\n") -> None:
     """Copy the lines of files arriving in ``folder`` to a Parquet folder, once each.
 
     The file source remembers in ``checkpoint`` which files it has read, and
     the file sink commits each batch once, so stopping and restarting between
     (or during) files neither skips nor repeats a file.
     """
-    reader = spark.readStream.option("lineSep", "\n")
+    reader = spark.readStream.option("lineSep", line_sep)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.text(folder)

@@ -32,10 +32,10 @@ def rows_of(df, *cols):
 
 
 def test_recorded_word_count(spark, tables):
-    base = tables(text_lines=[(1, "f.txt", "hello world"), (2, "f.txt", "hello flink"),
+    base = tables(text_lines=[(1, "f.txt", "hello world"), (2, "f.txt", "hello stream"),
                               (3, "f.txt", "hello scala")])
     got = rows_of(words.file_word_count(spark, base), "word", "count")
-    assert got == [("flink", 1), ("hello", 3), ("scala", 1), ("world", 1)]
+    assert got == [("hello", 3), ("scala", 1), ("stream", 1), ("world", 1)]
 
 
 def test_tokenizer_edges(spark, tables):
