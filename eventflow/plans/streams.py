@@ -31,22 +31,17 @@ from eventflow.streaming.windows import stream_pv_uv, stream_sliding_top_n, stre
 DAY_MS = 86_400_000
 
 
-def _ms(n: int) -> str:
-    return f"{n} milliseconds"
-
-
 def gated_clicks(spark: SparkSession, base_dir: str, root: str, rule, cols: list[str],
-                 dedup_ms: int, max_files: int | None = None) -> tuple[gates.ArrivalGate, DataFrame]:
+                 max_files: int | None = None) -> tuple[gates.ArrivalGate, DataFrame]:
     """Run the click stream through an arrival gate; returns the gate and the input schema.
 
-    Redelivered clicks (same ``seq``) are dropped with state kept only as long as
-    the watermark allows; a copy older than that would be late anyway.
+    Redelivered clicks (same ``seq``) are dropped by the gate, exactly and
+    without a watermark.
     """
     use_utc(spark)
     src = read_table_stream(spark, base_dir, "click_log", max_files).select(*cols)
-    deduped = src.withWatermark("ts", _ms(dedup_ms)).dropDuplicates(["seq", "ts"])
     gate = gates.ArrivalGate(f"{root}/gate", "seq", "ts", rule)
-    run_available(deduped.writeStream.foreachBatch(gate)
+    run_available(src.writeStream.foreachBatch(gate)
                   .option("checkpointLocation", f"{root}/gate_progress"))
     return gate, src.schema
 
@@ -63,7 +58,7 @@ def _window_report(spark: SparkSession, base_dir: str, name: str, size_ms: int,
                    every_row: bool, root: str | None, finish: bool, max_files: int | None) -> DataFrame:
     root = root or job_dir(spark, name)
     gate, schema = gated_clicks(spark, base_dir, root, gates.window_closed(size_ms, delay_ms),
-                                ["seq", "user_name", "url", "ts"], size_ms + delay_ms, max_files)
+                                ["seq", "user_name", "url", "ts"], max_files)
     if finish:
         _finish(spark, gate, schema, DAY_MS)
     report = stream_pv_uv(gate.stream_accepted(spark, schema), "ts", size_ms, delay_ms,
@@ -94,7 +89,7 @@ def stream_click_window_join(spark: SparkSession, base_dir: str, size_ms: int =
     """Web and app clicks of one user in the same 5-second window, joined as they arrive."""
     root = job_dir(spark, "stream_click_window_join")
     gate, schema = gated_clicks(spark, base_dir, root, gates.window_closed(size_ms, 0),
-                                ["seq", "user_name", "url", "ts", "channel"], size_ms)
+                                ["seq", "user_name", "url", "ts", "channel"])
     rows = gate.stream_accepted(spark, schema).where(F.col("user_name").isNotNull())
     web = rows.where(F.col("channel") == "web").select(
         "user_name", "ts", F.col("seq").alias("web_seq"), F.col("url").alias("web_url"))
@@ -115,7 +110,7 @@ def stream_top_urls(spark: SparkSession, base_dir: str, n: int = 3, size_ms: int
     so a late click may still count in later windows.
     """
     root = job_dir(spark, "stream_top_urls")
-    gate, schema = gated_clicks(spark, base_dir, root, gates.never(), ["seq", "url", "ts"], size_ms)
+    gate, schema = gated_clicks(spark, base_dir, root, gates.never(), ["seq", "url", "ts"])
     _finish(spark, gate, schema, DAY_MS)
     rows = gate.stream_accepted(spark, schema)
     per = size_ms // slide_ms
@@ -133,13 +128,12 @@ def stream_top_urls(spark: SparkSession, base_dir: str, n: int = 3, size_ms: int
 
 
 def gated_table(spark: SparkSession, base_dir: str, table: str, root: str, rule, cols: list,
-                time_col, dedup_ms: int, max_files: int | None = None):
+                time_col, max_files: int | None = None):
     """Run a table's stream, with ``evt`` as event time, through an arrival gate."""
     use_utc(spark)
     src = read_table_stream(spark, base_dir, table, max_files).select(*cols, time_col.alias("evt"))
-    deduped = src.withWatermark("evt", _ms(dedup_ms)).dropDuplicates(["seq", "evt"])
     gate = gates.ArrivalGate(f"{root}/gate", "seq", "evt", rule)
-    run_available(deduped.writeStream.foreachBatch(gate)
+    run_available(src.writeStream.foreachBatch(gate)
                   .option("checkpointLocation", f"{root}/gate_progress"))
     return gate, src.schema
 
@@ -155,7 +149,7 @@ def stream_login_fail_pattern(spark: SparkSession, base_dir: str, delay_ms: int
     root = root or job_dir(spark, "stream_login_fail_pattern")
     gate, schema = gated_table(spark, base_dir, "login_log", root, gates.behind(delay_ms),
                                ["seq", "user_id", "event_type", "ts_ms"], F.timestamp_millis("ts_ms"),
-                               delay_ms, max_files)
+                               max_files)
     if finish:
         _finish(spark, gate, schema, DAY_MS)
     matches = stream_three_failures(gate.stream_accepted(spark, schema), delay_ms)
@@ -174,7 +168,7 @@ def stream_periodic_user_pv(spark: SparkSession, base_dir: str, period_ms: int =
     """
     root = root or job_dir(spark, "stream_periodic_user_pv")
     gate, schema = gated_clicks(spark, base_dir, root, gates.behind(delay_ms),
-                                ["seq", "user_name", "ts"], delay_ms, max_files)
+                                ["seq", "user_name", "ts"], max_files)
     if finish:
         _finish(spark, gate, schema, delay_ms + 1)
     ticks = stream_periodic_counts(gate.stream_accepted(spark, schema), delay_ms, period_ms)
@@ -194,7 +188,7 @@ def stream_order_timeout(spark: SparkSession, base_dir: str, limit_ms: int = 15
     root = root or job_dir(spark, "stream_order_timeout")
     gate, schema = gated_table(spark, base_dir, "order_log", root, gates.behind(delay_ms),
                                ["seq", "user_id", "order_id", "event_type", "ts_ms"],
-                               F.timestamp_millis("ts_ms"), delay_ms, max_files)
+                               F.timestamp_millis("ts_ms"), max_files)
     if finish:
         _finish(spark, gate, schema, DAY_MS)
     out = stream_order_timeouts(gate.stream_accepted(spark, schema), delay_ms, limit_ms)
@@ -250,7 +244,7 @@ def stream_changelog_pv_uv(spark: SparkSession, base_dir: str, size_ms: int = 60
     raw = read_table_stream(spark, base_dir, "row_changes", max_files)
     parsed = parse_envelopes(raw)
     keep = (F.col("parsed") & (F.col("source_db") == "webapp") & (F.col("source_table") == "log_info"))
-    images = decode(parsed.where(keep).withWatermark("kafka_ts", "1 day").dropDuplicates(["seq", "kafka_ts"]))
+    images = decode(parsed.where(keep))
     images = images.withColumn("order_key", F.col("seq") * 2 + (F.col("weight") + 1) / 2)
     images = images.withColumn("order_key", F.col("order_key").cast("long")).where(
         F.col("login_time").isNotNull())

@@ -8,6 +8,10 @@ column such as ``seq``), across and within micro-batches.  It runs in
 and the only state carried between batches is one number, the greatest event
 time so far.
 
+Redelivered rows repeat an arrival position already seen: the gate drops rows
+whose position is not above the greatest one of earlier batches, and repeats
+inside a batch, so the carried state stays two numbers.
+
 Each batch's rows are written to a staging folder and then renamed into place,
 so downstream file streams see a batch completely or not at all (rename is
 atomic on HDFS and local disks).  A replayed batch whose output already exists
@@ -88,21 +92,31 @@ class ArrivalGate:
     def state(self) -> str:
         return f"{self.root}/state"
 
-    def seen_before(self, spark: SparkSession, batch_id: int):
-        """Greatest event time seen by the batches before ``batch_id`` (None if none)."""
+    def _state_row(self, spark: SparkSession, batch_id: int):
         earlier = [b for b in _batches(spark, self.state) if b < batch_id]
         if not earlier:
             return None
-        return spark.read.parquet(f"{self.state}/batch={earlier[-1]}").first()["seen"]
+        return spark.read.parquet(f"{self.state}/batch={earlier[-1]}").first()
+
+    def seen_before(self, spark: SparkSession, batch_id: int):
+        """Greatest event time seen by the batches before ``batch_id`` (None if none)."""
+        row = self._state_row(spark, batch_id)
+        return None if row is None else row["seen"]
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         done = f"{self.state}/batch={batch_id}"
         if _exists(spark, done):
             return
-        prior = self.seen_before(spark, batch_id)
+        state = self._state_row(spark, batch_id)
+        prior = None if state is None else state["seen"]
+        last_order = None if state is None else state["last_order"]
         staged = f"{self.root}/_staging/{batch_id}-{uuid.uuid4().hex[:8]}"
         if not _exists(spark, f"{self.accepted}/batch={batch_id}"):
+            # redeliveries: positions already seen, in earlier batches or in this one
+            batch = batch.dropDuplicates([self.order])
+            if last_order is not None:
+                batch = batch.where(F.col(self.order) > F.lit(last_order))
             # the scan reads the batch in two branches; read the source once
             batch = batch.persist()
             seen = ordered.max_before(batch, [], [self.order], ordered.seq_bucket(self.order, self.width),
@@ -116,21 +130,23 @@ class ArrivalGate:
             batch.unpersist()
             _rename(spark, f"{staged}/rows/late=true", f"{self.rejected}/batch={batch_id}")
             _rename(spark, f"{staged}/rows/late=false", f"{self.accepted}/batch={batch_id}")
-        top = None
+        top, top_order = prior, last_order
         for folder in (self.accepted, self.rejected):
             path = f"{folder}/batch={batch_id}"
             if _exists(spark, path):
-                m = spark.read.parquet(path).agg(F.max(self.ts)).first()[0]
+                m, o = spark.read.parquet(path).agg(F.max(self.ts), F.max(self.order)).first()
                 if m is not None and (top is None or m > top):
                     top = m
-        seen_now = top if prior is None else (prior if top is None or prior >= top else top)
-        if seen_now is not None:
-            spark.createDataFrame([(seen_now,)], self._seen_schema(batch)) \
+                if o is not None and (top_order is None or o > top_order):
+                    top_order = o
+        if top is not None:
+            spark.createDataFrame([(top, top_order)], self._state_schema(batch)) \
                  .write.parquet(f"{staged}/state")
             _rename(spark, f"{staged}/state", done)
 
-    def _seen_schema(self, batch: DataFrame) -> StructType:
-        return StructType().add("seen", batch.schema[self.ts].dataType)
+    def _state_schema(self, batch: DataFrame) -> StructType:
+        return (StructType().add("seen", batch.schema[self.ts].dataType)
+                .add("last_order", batch.schema[self.order].dataType))
 
     def accepted_schema(self, input_schema: StructType) -> StructType:
         """Schema of accepted rows as a file stream reads them back."""

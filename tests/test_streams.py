@@ -225,3 +225,20 @@ def test_reconcile_stream_in_batches_with_restart(spark, odd, tmp_path):
                                                 retention_ms=30 * day, max_files=1))
     want = duckdb_rows(payments.PAYMENT_RECONCILE_SQL, odd)
     assert got == want, diff(got, want)
+
+
+def test_redeliveries_in_later_batches_count_once(spark, tiny, tmp_path):
+    base = str(tmp_path / "in")
+    os.makedirs(os.path.join(base, "click_log.parquet"))
+    table = duckdb.sql(f"SELECT * FROM '{tiny}/click_log.parquet' ORDER BY seq").arrow()
+    if hasattr(table, "read_all"):
+        table = table.read_all()
+    half = table.num_rows // 2
+    first, second = table.slice(0, half), table.slice(half)
+    again = first.slice(0, 200)          # copies delivered again with the next file
+    import pyarrow as pa
+    _write((os.path.join(base, "click_log.parquet", "a.parquet"), first))
+    _write((os.path.join(base, "click_log.parquet", "b.parquet"), pa.concat_tables([again, second])))
+    got = spark_rows(streams.stream_minute_pv_uv(spark, base, root=str(tmp_path / "job"), max_files=1))
+    want = duckdb_rows(streams.STREAM_MINUTE_PV_UV_SQL, tiny)
+    assert got == want, diff(got, want)
