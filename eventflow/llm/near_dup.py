@@ -80,6 +80,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity_pct: int = 80) -
                     F.coalesce(F.col("id") == component, F.lit(True)).alias("kept")))
 
 
+def one_of_each(docs: DataFrame, width: int = 5, similarity_pct: int = 80) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, with their columns as they are."""
+    kept = (near_duplicates(docs, width, similarity_pct).where("kept")
+            .select(F.col("doc_id").alias("kept_id")).distinct())
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+
+
 def near_duplicate_word_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Near-duplicate groups of ``documents`` over two-word shingles, at 0.8 or more."""
     return near_duplicates(spark.read.parquet(f"{base_dir}/documents.parquet"), width=2)

@@ -66,7 +66,7 @@ Rule = tuple[Condition, ...]
 def text_counts(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the counts of each whole text that rules are made of.
 
-    ``n_words``; ``word_chars`` (characters in words); ``n_symbols`` (any of
+    ``text_key`` (a hash); ``n_words``; ``word_chars`` (characters in words); ``n_symbols`` (any of
     ``#*$%&|<>``); ``n_dup_lines`` (lines with a word that equal an earlier line);
     ``n_repeat_words`` (words in five-word windows found more than once).  A null
     text counts as empty; other columns are ignored.
@@ -79,7 +79,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
         F.transform(F.array(lines), lambda x: F.size(x) - F.size(F.array_distinct(x)))[0].alias("dup"),
         (F.length(text) - F.length(unmarked)).alias("symbols"),
     ).select(
-        "doc_id", F.size("words").cast("long").alias("n_words"),
+        "doc_id", F.xxhash64("text").alias("text_key"), F.size("words").cast("long").alias("n_words"),
         F.length(F.translate("text", " \t\n\x0b\x0c\r", "")).cast("long").alias("word_chars"),
         F.col("symbols").cast("long").alias("n_symbols"), F.col("dup").cast("long").alias("n_dup_lines"),
         F.expr(_REPEATED_WORDS).cast("long").alias("n_repeat_words"))
@@ -202,7 +202,14 @@ def graded(docs: DataFrame, labels: DataFrame) -> DataFrame:
             .withColumn("kept", ~F.col("base_failed") & F.col("rule").isNull()))
 
 
+def accepted(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that ``graded`` keeps, with their columns as they are."""
+    kept = graded(docs, labels).where("kept").select(F.col("doc_id").alias("kept_id"), "text_key").distinct()
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]) & (
+        F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == kept["text_key"]), "left_semi")
+
+
 def quality_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Verdict on every document by the base rules and the rules learned from ``labels``."""
     return graded(spark.read.parquet(f"{base_dir}/documents.parquet"),
-                  spark.read.parquet(f"{base_dir}/labels.parquet"))
+                  spark.read.parquet(f"{base_dir}/labels.parquet")).drop("text_key")
