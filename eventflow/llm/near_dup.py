@@ -4,9 +4,9 @@ Every distinct shingle set keeps its smallest hashes.  Inverted lists over runs
 of retained values bring overlapping sets together, the sketch of the union
 estimates their similarity, and full sets confirm every link.
 
-Groups stay cheap whatever their size: equal sets are one class from the start,
-the members of a list are first compared with one pivot only, and what is
-still apart after that is compared pairwise.
+Groups stay cheap whatever their size.  Equal sets are one class from the start.
+Members of a list that resemble its pivot form a cluster, whose sets are compared
+within tasks; only similar pairs across clusters are written out.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +34,9 @@ RUN = 4
 #: RETAINED draws) still go on to the exact comparison.
 MARGIN = 0.25
 
+#: Sets compared with each other in one task.
+BLOCK = 2048
+
 _SKETCH = "id long, n_shingles long, set_key binary, sketch array<long>, bits array<long>"
 
 
@@ -65,11 +69,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity_pct: int = 80) -
         texts.join(lists.select("id").distinct(), "id")
         .mapInArrow(partial(_sets, width=width), "id long, shingles array<long>"), "sets")
 
-    check = partial(_confirmed, classes=classes, sets=sets, similarity_pct=similarity_pct)
-    near_pivot = scratch.save(check(_pivot_pairs(lists)), "near-pivot")
-    merged = components(near_pivot, scratch, "pivot-links")
-    apart = scratch.save(check(_pairs_apart(lists, merged, classes, similarity_pct)), "apart")
-    groups = components(near_pivot.union(apart), scratch)
+    likely = partial(_likely, sketches=classes.select("id", "sketch"), similarity_pct=similarity_pct)
+    clusters = components(likely(_pivot_pairs(lists)), scratch, "clusters")
+    inside = scratch.save(
+        _dealt(clusters, sets).groupBy("component", "part", "other")
+        .applyInPandas(partial(_linked, similarity_pct=similarity_pct), "a long, b long"), "inside")
+    across = scratch.save(
+        _confirmed(likely(_pairs_apart(lists, clusters, classes, similarity_pct)), sets, similarity_pct), "across")
+    groups = components(inside.union(across), scratch)
 
     by_set = (classes.join(groups, classes.id == groups.node, "left")
               .select("set_key", F.coalesce("component", "id").alias("component")))
@@ -141,10 +148,54 @@ def _pivot_pairs(lists: DataFrame) -> DataFrame:
             .select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct())
 
 
-def _pairs_apart(lists: DataFrame, merged: DataFrame, classes: DataFrame,
+def _likely(pairs: DataFrame, sketches: DataFrame, similarity_pct: int) -> DataFrame:
+    """The ``pairs(a, b)`` that the sketch of their union does not rule out."""
+    retained = f"slice(array_sort(array_union(a.sketch, b.sketch)), 1, {RETAINED})"
+    return (_with_both(pairs, sketches).withColumn("retained", F.expr(retained)).where(
+        "100 * size(array_intersect(array_intersect(retained, a.sketch), b.sketch))"
+        f" >= {similarity_pct - 100 * MARGIN} * size(retained)")
+        .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
+
+
+def _dealt(clusters: DataFrame, sets: DataFrame) -> DataFrame:
+    """Every set once per pair of blocks of its cluster that it belongs to."""
+    parts = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
+    own = F.pmod(F.xxhash64("node"), F.col("parts"))
+    return (clusters.join(parts, "component").withColumn("own", own)
+            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .join(sets, F.col("node") == F.col("id"))
+            .select("component", F.least("own", "partner").alias("part"), F.greatest("own", "partner").alias("other"),
+                    "own", "id", "shingles"))
+
+
+def _linked(group: pd.DataFrame, similarity_pct: int) -> pd.DataFrame:
+    """Links within one pair of blocks, as one link from each member to the smallest it is joined to.
+
+    An index from shingles to members gives the intersections of one set with all
+    others at once, so no pair is written out.
+    """
+    group = group.sort_values("id", ignore_index=True)
+    ids, sets = group["id"].to_numpy(), group["shingles"].to_numpy()
+    sizes = np.array([len(s) for s in sets])
+    shingles, members = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
+    order = np.argsort(shingles, kind="stable")
+    shingles, members = shingles[order], members[order]
+    root = np.arange(len(sets))
+    for k in np.flatnonzero(group["own"] == group.loc[0, "part"]):
+        bounds = zip(np.searchsorted(shingles, sets[k]), np.searchsorted(shingles, sets[k], "right"))
+        common = np.bincount(np.concatenate([members[a:b] for a, b in bounds]), minlength=len(sets))
+        near = np.flatnonzero(100 * common >= similarity_pct * (sizes + sizes[k] - common))
+        joined = np.unique(root[near])
+        if joined.size > 1:
+            root[np.isin(root, joined)] = joined[0]
+    moved = root != np.arange(len(sets))
+    return pd.DataFrame({"a": ids[moved], "b": ids[root[moved]]})
+
+
+def _pairs_apart(lists: DataFrame, clusters: DataFrame, classes: DataFrame,
                  similarity_pct: int) -> DataFrame:
-    """Pairs of a list in different components whose sketches may be similar enough."""
-    rows = (lists.select("run", "id").join(merged, lists.id == merged.node, "left")
+    """Pairs of a list in different clusters whose sizes and marks allow the similarity."""
+    rows = (lists.select("run", "id").join(clusters, lists.id == clusters.node, "left")
             .select("run", "id", F.coalesce("component", "id").alias("component")))
     split = (rows.groupBy("run").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
              .where("lo < hi").select("run"))
@@ -160,17 +211,11 @@ def _pairs_apart(lists: DataFrame, merged: DataFrame, classes: DataFrame,
             .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct())
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame,
-               similarity_pct: int) -> DataFrame:
-    """The pairs that the sketch of the union lets through and the full sets confirm."""
-    likely = _with_both(pairs, classes.select("id", "sketch", "n"))
-    retained = f"slice(array_sort(array_union(a.sketch, b.sketch)), 1, {RETAINED})"
-    likely = likely.withColumn("retained", F.expr(retained)).where(
-        f"100 * size(array_intersect(array_intersect(retained, a.sketch), b.sketch))"
-        f" >= {similarity_pct - 100 * MARGIN} * size(retained)")
-    both = _with_both(likely.select("a_id", "b_id").toDF("a", "b"), sets)
-    return (both.withColumn("common", F.expr("size(array_intersect(a.shingles, b.shingles))"))
-            .where(f"100 * common >= {similarity_pct} * (size(a.shingles) + size(b.shingles) - common)")
+def _confirmed(pairs: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFrame:
+    """The ``pairs(a, b)`` that the full sets confirm."""
+    common = "size(array_intersect(a.shingles, b.shingles))"
+    return (_with_both(pairs, sets)
+            .where(f"100 * {common} >= {similarity_pct} * (size(a.shingles) + size(b.shingles) - {common})")
             .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
 
 
