@@ -17,6 +17,9 @@ SPACE = " "
 WHITESPACE = "[ \\t\\n\\x0B\\f\\r]"      # one whitespace character: space, \t, \n, \v, \f, \r
 NON_WORD = "[^A-Za-z0-9_]+"             # a run of characters other than ASCII word characters
 
+# Characters to strip at the end where each single character separates.
+TRAILING = {SPACE: " ", WHITESPACE: " \t\n\x0b\f\r", ",": ","}
+
 VARIANTS = ("space", "whitespace", "word_raw", "word")
 
 
@@ -25,12 +28,23 @@ def _col(c: str | Column) -> Column:
 
 
 def split_keep_leading(text: str | Column, sep: str) -> Column:
-    """Split ``text`` at ``sep`` (a regex), dropping trailing empty pieces."""
+    """Split ``text`` at ``sep``, dropping trailing empty pieces.
+
+    ``sep`` is a single-character separator of ``TRAILING`` or a regex for a whole run.
+    """
     t = _col(text)
-    stripped = F.regexp_replace(t, f"(?:{sep})+\\z", "")
+    if sep in TRAILING:
+        stripped = F.rtrim(t, F.lit(TRAILING[sep]))
+        pieces = F.split(stripped, sep, -1)
+    else:
+        # a separator that is a whole run leaves at most one empty piece at the end
+        stripped = F.regexp_replace(t, f"^(?:{sep})\\z", "")
+        pieces = F.split(stripped, sep, -1)
+        pieces = F.transform(F.array(pieces), lambda p: F.slice(
+            p, F.lit(1), F.size(p) - F.when(F.element_at(p, -1) == "", 1).otherwise(0)))[0]
     return (F.when(t == F.lit(""), F.array(F.lit("")))
              .when(stripped == F.lit(""), F.array().cast("array<string>"))
-             .otherwise(F.split(stripped, sep, -1)))
+             .otherwise(pieces))
 
 
 def tokens(text: str | Column, variant: str) -> Column:

@@ -18,9 +18,10 @@ from eventflow.operators.windows import (count_groups, gap_sessions, pv_uv, slid
                                          top_n, with_window)
 from eventflow.session import job_dir
 from eventflow.sinks.tables import merge_keyed, read_keyed
-from eventflow.sources.tables import once_per, read_table, read_table_stream
+from eventflow.sources.tables import once_per, read_table
 from eventflow.streaming.buffers import GroupRelease, released_groups
 from eventflow.streaming.runner import run_available
+from eventflow.streaming.sequence import read_in_order
 
 MINUTE = 60_000
 HOUR = 3_600_000
@@ -174,7 +175,7 @@ def buffered_click_batches(spark: SparkSession, base_dir: str, size: int = 10,
     """
     use_utc(spark)
     root = root or job_dir(spark, "buffered_click_batches")
-    src = read_table_stream(spark, base_dir, "click_log", max_files).select(
+    src = read_in_order(spark, base_dir, "click_log", root, max_files).select(
         "channel", "seq", "user_name", "url", "ts")
     release = GroupRelease(f"{root}/buffer", "channel", "seq", size, src.schema)
     run_available(src.writeStream.foreachBatch(release).option("checkpointLocation", f"{root}/progress"))

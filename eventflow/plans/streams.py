@@ -19,13 +19,14 @@ from eventflow.operators.joins import as_of_join
 from eventflow.plans.lines import parse_timed_words
 from eventflow.plans.words import WORD_PORT, token_rows
 from eventflow.session import job_dir
-from eventflow.sources.tables import port_lines, read_table_stream
+from eventflow.sources.tables import port_lines
 from eventflow.streaming import gate as gates
 from eventflow.streaming.arrival import (stream_count_groups, stream_fail_alerts, stream_first_value,
                                          stream_history, stream_previous, stream_running_count)
 from eventflow.streaming.keyed import stream_order_timeouts, stream_periodic_counts, stream_previous_action
 from eventflow.streaming.patterns import stream_three_failures
 from eventflow.streaming.runner import run_available, to_parquet
+from eventflow.streaming.sequence import read_in_order
 from eventflow.streaming.windows import stream_pv_uv, stream_sliding_top_n, stream_window_join
 
 DAY_MS = 86_400_000
@@ -39,7 +40,7 @@ def gated_clicks(spark: SparkSession, base_dir: str, root: str, rule, cols: list
     without a watermark.
     """
     use_utc(spark)
-    src = read_table_stream(spark, base_dir, "click_log", max_files).select(*cols)
+    src = read_in_order(spark, base_dir, "click_log", root, max_files).select(*cols)
     gate = gates.ArrivalGate(f"{root}/gate", "seq", "ts", rule)
     run_available(src.writeStream.foreachBatch(gate)
                   .option("checkpointLocation", f"{root}/gate_progress"))
@@ -131,7 +132,7 @@ def gated_table(spark: SparkSession, base_dir: str, table: str, root: str, rule,
                 time_col, max_files: int | None = None):
     """Run a table's stream, with ``evt`` as event time, through an arrival gate."""
     use_utc(spark)
-    src = read_table_stream(spark, base_dir, table, max_files).select(*cols, time_col.alias("evt"))
+    src = read_in_order(spark, base_dir, table, root, max_files).select(*cols, time_col.alias("evt"))
     gate = gates.ArrivalGate(f"{root}/gate", "seq", "evt", rule)
     run_available(src.writeStream.foreachBatch(gate)
                   .option("checkpointLocation", f"{root}/gate_progress"))
@@ -177,7 +178,7 @@ def stream_periodic_user_pv(spark: SparkSession, base_dir: str, period_ms: int =
 
 
 def stream_order_timeout(spark: SparkSession, base_dir: str, limit_ms: int = 15 * 60_000,
-                         delay_ms: int = 15 * 60_000, root: str | None = None, finish: bool = True,
+                         delay_ms: int = 5_000, root: str | None = None, finish: bool = True,
                          max_files: int | None = None) -> DataFrame:
     """Timeouts of order creates, emitted as soon as event time passes the 15-minute deadline.
 
@@ -221,7 +222,7 @@ def stream_rule_refresh(spark: SparkSession, base_dir: str, rules_path: str | No
     use_utc(spark)
     root = root or job_dir(spark, "stream_rule_refresh")
     rules_path = rules_path or f"{base_dir}/action_rules.parquet"
-    actions = read_table_stream(spark, base_dir, "user_actions", max_files)
+    actions = read_in_order(spark, base_dir, "user_actions", root, max_files)
     with_prev = stream_previous_action(actions)
     run_available(with_prev.writeStream.foreachBatch(match_with_current_rules(rules_path, f"{root}/matches"))
                   .option("checkpointLocation", f"{root}/progress"))
@@ -241,7 +242,7 @@ def stream_changelog_pv_uv(spark: SparkSession, base_dir: str, size_ms: int = 60
     """
     use_utc(spark)
     root = root or job_dir(spark, "stream_changelog_pv_uv")
-    raw = read_table_stream(spark, base_dir, "row_changes", max_files)
+    raw = read_in_order(spark, base_dir, "row_changes", root, max_files)
     parsed = parse_envelopes(raw)
     keep = (F.col("parsed") & (F.col("source_db") == "webapp") & (F.col("source_table") == "log_info"))
     images = decode(parsed.where(keep))
@@ -278,45 +279,49 @@ def _run_keyed(spark: SparkSession, out: DataFrame, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/out")
 
 
-def _named_click_stream(spark: SparkSession, base_dir: str, max_files: int | None) -> DataFrame:
+def _named_click_stream(spark: SparkSession, base_dir: str, root: str, max_files: int | None) -> DataFrame:
     use_utc(spark)
-    src = read_table_stream(spark, base_dir, "click_log", max_files)
+    src = read_in_order(spark, base_dir, "click_log", root, max_files)
     return src.where(F.col("user_name").isNotNull())
 
 
 def stream_running_click_count(spark: SparkSession, base_dir: str, root: str | None = None,
                                max_files: int | None = None) -> DataFrame:
     """Running click count per user, one row per incoming click."""
-    rows = _named_click_stream(spark, base_dir, max_files).select("seq", "user_name")
+    root = root or job_dir(spark, "stream_running_click_count")
+    rows = _named_click_stream(spark, base_dir, root, max_files).select("seq", "user_name")
     out = stream_running_count(rows, "user_name", "seq", "running_count")
-    return _run_keyed(spark, out, root or job_dir(spark, "stream_running_click_count")).select(
+    return _run_keyed(spark, out, root).select(
         "seq", "user_name", "running_count")
 
 
 def stream_previous_click(spark: SparkSession, base_dir: str, root: str | None = None,
                           max_files: int | None = None) -> DataFrame:
     """Each incoming click with the same user's previous click (value state per user)."""
-    rows = _named_click_stream(spark, base_dir, max_files).select("seq", "user_name", "url", "ts")
+    root = root or job_dir(spark, "stream_previous_click")
+    rows = _named_click_stream(spark, base_dir, root, max_files).select("seq", "user_name", "url", "ts")
     out = stream_previous(rows, "user_name", "seq", ["seq", "url", "ts"], ["BIGINT", "STRING", "TIMESTAMP"])
-    return _run_keyed(spark, out, root or job_dir(spark, "stream_previous_click")).select(
+    return _run_keyed(spark, out, root).select(
         "seq", "user_name", "url", "ts", "prev_seq", "prev_url", "prev_ts")
 
 
 def stream_click_history(spark: SparkSession, base_dir: str, max_items: int = 10,
                          root: str | None = None, max_files: int | None = None) -> DataFrame:
     """Each incoming click with the user's last ``max_items`` URLs (list state per user)."""
-    rows = _named_click_stream(spark, base_dir, max_files).select("seq", "user_name", "url")
+    root = root or job_dir(spark, "stream_click_history")
+    rows = _named_click_stream(spark, base_dir, root, max_files).select("seq", "user_name", "url")
     out = stream_history(rows, "user_name", "seq", "url", max_items)
-    return _run_keyed(spark, out, root or job_dir(spark, "stream_click_history")).select(
+    return _run_keyed(spark, out, root).select(
         "seq", "user_name", "history")
 
 
 def stream_running_reduce_click(spark: SparkSession, base_dir: str, root: str | None = None,
                                 max_files: int | None = None) -> DataFrame:
     """Reducing state per user on a stream: first URL with each click's own time."""
-    rows = _named_click_stream(spark, base_dir, max_files).select("seq", "user_name", "url", "ts")
+    root = root or job_dir(spark, "stream_running_reduce_click")
+    rows = _named_click_stream(spark, base_dir, root, max_files).select("seq", "user_name", "url", "ts")
     out = stream_first_value(rows, "user_name", "seq", "url", "ts")
-    return _run_keyed(spark, out, root or job_dir(spark, "stream_running_reduce_click")).select(
+    return _run_keyed(spark, out, root).select(
         "seq", "user_name", "url", "ts")
 
 
@@ -324,23 +329,25 @@ def stream_login_fail_state_machine(spark: SparkSession, base_dir: str, root: st
                                     max_files: int | None = None) -> DataFrame:
     """Login state machine per user on a stream, in arrival order."""
     use_utc(spark)
-    rows = read_table_stream(spark, base_dir, "login_log", max_files).select(
+    root = root or job_dir(spark, "stream_login_fail_state_machine")
+    rows = read_in_order(spark, base_dir, "login_log", root, max_files).select(
         "seq", "user_id", "event_type", "ts_ms")
     out = stream_fail_alerts(rows, "user_id", "seq")
-    return _run_keyed(spark, out, root or job_dir(spark, "stream_login_fail_state_machine")).select(
+    return _run_keyed(spark, out, root).select(
         "user_id", "seq", "ts_ms")
 
 
 # --- word windows on the word socket's stream -------------------------------------
 
-WORD_POS = 100_000   # positions per line in the token arrival key (lines hold fewer tokens)
+WORD_POS = 2**31   # positions per line in the token arrival key; a line cannot hold as many tokens
 
 
 def _gated_tokens(spark: SparkSession, base_dir: str, root: str, variant: str,
                   max_files: int | None) -> tuple[gates.ArrivalGate, object]:
     """Tokens of the word socket's lines, in arrival order, through a gate (no lateness)."""
     use_utc(spark)
-    lines = port_lines(read_table_stream(spark, base_dir, "socket_lines", max_files), WORD_PORT)
+    lines = port_lines(
+        read_in_order(spark, base_dir, "socket_lines", root, max_files, "line_id"), WORD_PORT)
     tokens = token_rows(lines.select("line_id", "ingest_ts", "value"), variant).withColumn(
         "tok", F.col("line_id") * F.lit(WORD_POS) + F.col("pos"))
     gate = gates.ArrivalGate(f"{root}/gate", "tok", "ingest_ts", gates.never())
@@ -403,7 +410,8 @@ def stream_count_window_word_sum(spark: SparkSession, base_dir: str, size: int =
     """Totals over every ``size`` occurrences of a word, emitted when a group completes."""
     use_utc(spark)
     root = root or job_dir(spark, "stream_count_window_word_sum")
-    lines = port_lines(read_table_stream(spark, base_dir, "socket_lines", max_files), WORD_PORT)
+    lines = port_lines(
+        read_in_order(spark, base_dir, "socket_lines", root, max_files, "line_id"), WORD_PORT)
     tokens = token_rows(lines.select("line_id", "value"), "space").withColumn(
         "tok", F.col("line_id") * F.lit(WORD_POS) + F.col("pos"))
     out = stream_count_groups(tokens, "word", "tok", size, "line_id")
@@ -420,7 +428,7 @@ def stream_json_word_event_count(spark: SparkSession, base_dir: str, size_ms: in
     """
     use_utc(spark)
     root = root or job_dir(spark, "stream_json_word_event_count")
-    raw = read_table_stream(spark, base_dir, "timed_words", max_files).select("line_id", "value")
+    raw = read_in_order(spark, base_dir, "timed_words", root, max_files, "line_id").select("line_id", "value")
     parsed = parse_timed_words(raw).where(~F.col("rejected")).select("line_id", "event_ts", "word")
     gate = gates.ArrivalGate(f"{root}/gate", "line_id", "event_ts", gates.window_closed(size_ms, delay_ms))
     run_available(parsed.writeStream.foreachBatch(gate).option("checkpointLocation", f"{root}/gate_progress"))

@@ -18,6 +18,7 @@ from eventflow.session import job_dir
 from eventflow.sinks.tables import read_keyed
 from eventflow.sources.tables import port_lines, read_table, read_table_stream
 from eventflow.streaming.arrival import stream_running_totals
+from eventflow.streaming.sequence import read_in_order
 from eventflow.streaming.runner import run_available, to_parquet
 from eventflow.streaming.wordsum import keyed_totals_to_table
 
@@ -129,7 +130,8 @@ def running_word_count(spark: SparkSession, base_dir: str, skip_line: str = "the
     """
     use_utc(spark)
     root = root or job_dir(spark, "running_word_count")
-    lines = port_lines(read_table_stream(spark, base_dir, "socket_lines", max_files), WORD_PORT)
+    lines = port_lines(
+        read_in_order(spark, base_dir, "socket_lines", root, max_files, "line_id"), WORD_PORT)
     if skip_line is not None:
         lines = lines.where(F.col("value") != F.lit(skip_line))
     tokens = token_rows(lines.select("line_id", "value"), "space")

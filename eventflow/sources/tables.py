@@ -55,7 +55,9 @@ def read_table_stream(spark: SparkSession, base_dir: str, table: str,
     reader = spark.readStream.schema(schema_of(table))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.exists(folder) and files.getFileStatus(folder).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(base_dir)
 

@@ -7,7 +7,7 @@ import time
 import duckdb
 import pyarrow.parquet as pq
 
-from eventflow.plans import streams
+from eventflow.plans import clicks, streams
 from eventflow.testing import diff, duckdb_rows, spark_rows
 
 
@@ -242,3 +242,23 @@ def test_redeliveries_in_later_batches_count_once(spark, tiny, tmp_path):
     got = spark_rows(streams.stream_minute_pv_uv(spark, base, root=str(tmp_path / "job"), max_files=1))
     want = duckdb_rows(streams.STREAM_MINUTE_PV_UV_SQL, tiny)
     assert got == want, diff(got, want)
+
+
+def _mixed_files(src_dir, dst_dir, table, parts):
+    """Write a table as files that each hold rows from its whole range, some delivered again later."""
+    os.makedirs(os.path.join(dst_dir, f"{table}.parquet"))
+    for k in range(parts):
+        again = f"OR seq % 50 = {k}" if k else ""
+        duckdb.sql(f"COPY (SELECT * FROM '{src_dir}/{table}.parquet' WHERE hash(seq) % {parts} = {k} {again}) "
+                   f"TO '{dst_dir}/{table}.parquet/part-{k}.parquet'")
+
+
+def test_files_of_mixed_order_lose_nothing(spark, tiny, tmp_path):
+    base = str(tmp_path / "in")
+    _mixed_files(tiny, base, "click_log", 4)
+    for job, sql in [(streams.stream_running_click_count, clicks.RUNNING_CLICK_COUNT_SQL),
+                     (streams.stream_minute_pv_uv, streams.STREAM_MINUTE_PV_UV_SQL),
+                     (clicks.buffered_click_batches, clicks.BUFFERED_CLICK_BATCHES_SQL)]:
+        got = spark_rows(job(spark, f"file:{base}", max_files=1))
+        want = duckdb_rows(sql, tiny)
+        assert got == want, diff(got, want)
