@@ -32,8 +32,11 @@ RETAINED = 64
 RUN = 4
 #: Estimates this far below the asked similarity (five standard deviations of
 #: RETAINED draws) still go on to the exact comparison.
-MARGIN = 0.25
+MARGIN_PCT = 25
 
+#: Members this similar to their list's pivot, by estimate, share its cluster.  Copies with
+#: many edits then still meet within a task.
+CLUSTERED_PCT = 30
 #: Sets compared with each other in one task.
 BLOCK = 2048
 
@@ -69,13 +72,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity_pct: int = 80) -
         texts.join(lists.select("id").distinct(), "id")
         .mapInArrow(partial(_sets, width=width), "id long, shingles array<long>"), "sets")
 
-    likely = partial(_likely, sketches=classes.select("id", "sketch"), similarity_pct=similarity_pct)
-    clusters = components(likely(_pivot_pairs(lists)), scratch, "clusters")
+    likely = partial(_likely, sketches=classes.select("id", "sketch"))
+    clusters = components(likely(_pivot_pairs(lists), CLUSTERED_PCT), scratch, "clusters")
     inside = scratch.save(
         _dealt(clusters, sets).groupBy("component", "part", "other")
         .applyInPandas(partial(_linked, similarity_pct=similarity_pct), "a long, b long"), "inside")
     across = scratch.save(
-        _confirmed(likely(_pairs_apart(lists, clusters, classes, similarity_pct)), sets, similarity_pct), "across")
+        _confirmed(likely(_pairs_apart(lists, clusters, classes, similarity_pct), similarity_pct - MARGIN_PCT),
+                   sets, similarity_pct), "across")
     groups = components(inside.union(across), scratch)
 
     by_set = (classes.join(groups, classes.id == groups.node, "left")
@@ -148,12 +152,12 @@ def _pivot_pairs(lists: DataFrame) -> DataFrame:
             .select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct())
 
 
-def _likely(pairs: DataFrame, sketches: DataFrame, similarity_pct: int) -> DataFrame:
-    """The ``pairs(a, b)`` that the sketch of their union does not rule out."""
+def _likely(pairs: DataFrame, least_pct: int, sketches: DataFrame) -> DataFrame:
+    """The ``pairs(a, b)`` whose similarity, by the sketch of their union, is at least ``least_pct``."""
     retained = f"slice(array_sort(array_union(a.sketch, b.sketch)), 1, {RETAINED})"
     return (_with_both(pairs, sketches).withColumn("retained", F.expr(retained)).where(
         "100 * size(array_intersect(array_intersect(retained, a.sketch), b.sketch))"
-        f" >= {similarity_pct - 100 * MARGIN} * size(retained)")
+        f" >= {least_pct} * size(retained)")
         .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
 
 
