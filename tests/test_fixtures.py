@@ -31,11 +31,10 @@ def rows_of(df, *cols):
     return sorted(tuple(r[c] for c in cols) for r in df.collect())
 
 
-def test_recorded_word_count(spark, tables):
-    base = tables(text_lines=[(1, "f.txt", "hello world"), (2, "f.txt", "hello stream"),
-                              (3, "f.txt", "hello scala")])
+def test_word_count(spark, tables):
+    base = tables(text_lines=[(1, "f.txt", "Plum pear"), (2, "f.txt", "plum, fig: plum!")])
     got = rows_of(words.file_word_count(spark, base), "word", "count")
-    assert got == [("hello", 3), ("scala", 1), ("stream", 1), ("world", 1)]
+    assert got == [("fig", 1), ("pear", 1), ("plum", 3)]
 
 
 def test_tokenizer_edges(spark, tables):
@@ -54,19 +53,21 @@ def test_tokenizer_edges(spark, tables):
     assert by[(6, "whitespace")] == ["a", "b"] and by[(6, "space")] == ["a\tb", "\t"]
 
 
-LOGINS = [(1, "user_1", "192.168.0.1", "fail", 2000), (2, "user_1", "192.168.0.2", "fail", 3000),
-          (3, "user_2", "192.168.1.29", "fail", 4000), (4, "user_1", "192.168.0.3", "fail", 5000),
-          (5, "user_2", "192.168.1.29", "fail", 7000), (6, "user_2", "192.168.1.29", "fail", 8000),
-          (7, "user_2", "192.168.1.29", "success", 6000)]
+# mara's success arrives late but happened early; odin's happened before the last failure.
+LOGINS = [(1, "mara", "10.3.0.7", "fail", 50_000), (2, "mara", None, "fail", 58_000),
+          (3, "odin", "10.3.0.9", "fail", 61_000), (4, "mara", "10.3.0.7", "success", 52_000),
+          (5, "mara", "10.3.0.7", "fail", 59_000), (6, "odin", "10.3.0.9", "fail", 64_000),
+          (7, "mara", "10.3.0.8", "fail", 60_000), (8, "odin", None, "fail", 70_000),
+          (9, "odin", "10.3.0.9", "success", 66_000)]
 
 
 def test_login_detectors_disagree(spark, tables):
     base = tables(login_log=LOGINS + [LOGINS[0]])  # one redelivered row
     pattern = rows_of(logins.login_fail_pattern(spark, base), "user_id", "first_ts_ms",
                       "second_ts_ms", "third_ts_ms")
-    assert pattern == [("user_1", 2000, 3000, 5000)]
+    assert pattern == [("mara", 58_000, 59_000, 60_000)]
     machine = rows_of(logins.login_fail_state_machine(spark, base), "user_id", "ts_ms")
-    assert machine == [("user_1", 5000), ("user_2", 8000)]
+    assert machine == [("odin", 70_000)]
 
 
 def test_four_failures_give_two_alerts(spark, tables):
@@ -77,48 +78,46 @@ def test_four_failures_give_two_alerts(spark, tables):
 
 
 def test_order_timeouts(spark, tables):
-    rows = [(1, "user_1", "order_1", "create", 1000), (2, "user_2", "order_2", "create", 2000),
-            (3, "user_1", "order_1", "modify", 10000), (4, "user_1", "order_1", "pay", 60000),
-            (5, "user_2", "order_3", "create", 600000), (6, "user_2", "order_3", "pay", 1200000),
+    rows = [(1, "kai", "b-17", "create", 40_000), (2, "kai", "b-17", "pay", 700_000),
+            (3, "lou", "b-18", "create", 90_000), (4, "lou", "b-18", "cancel", 95_000),
             # a pay exactly at the limit times out
-            (7, "user_3", "order_4", "create", 0 + 5000), (8, "user_3", "order_4", "pay", 905000),
+            (5, "mio", "b-19", "create", 5_000), (6, "mio", "b-19", "pay", 905_000),
             # one pay closes two open creates
-            (9, "user_4", "order_5", "create", 1000), (10, "user_4", "order_6", "create", 2000),
-            (11, "user_4", "order_6", "pay", 3000)]
+            (7, "nia", "b-20", "create", 1_000), (8, "nia", "b-21", "create", 2_000),
+            (9, "nia", "b-21", "pay", 3_000)]
     base = tables(order_log=rows)
     paid = rows_of(orders.order_pay_match(spark, base), "create_order_id", "pay_order_id")
-    assert paid == [("order_1", "order_1"), ("order_3", "order_3"), ("order_5", "order_6"),
-                    ("order_6", "order_6")]
+    assert paid == [("b-17", "b-17"), ("b-20", "b-21"), ("b-21", "b-21")]
     late = rows_of(orders.order_pay_timeout(spark, base), "order_id", "timeout_ts_ms")
-    assert late == [("order_2", 902000), ("order_4", 905000)]
+    assert late == [("b-18", 990_000), ("b-19", 905_000)]
     funnel = orders.order_conversion_hourly(spark, base).collect()
-    assert sum(r.creates for r in funnel) == 6 and sum(r.paid for r in funnel) == 4
+    assert sum(r.creates for r in funnel) == 5 and sum(r.paid for r in funnel) == 3
 
 
 def test_payment_reconcile(spark, tables):
     base = tables(
-        app_payments=[(1, "order-1", "app", 1000), (2, "order-2", "app", 2000), (3, "order-3", "app", 2000),
-                      (4, "order-5", "app", 100), (5, "order-5", "app", 200)],
-        provider_payments=[(1, "order-1", "third-part", "success", 3000),
-                           (2, "order-2", "third-part", "success", 4000),
-                           (3, "order-4", "third-part", None, 50),
-                           (4, "order-5", "third-part", "fail", 300)])
+        app_payments=[(1, "t-81", "web", 7_000), (2, "t-82", "mini", 9_400), (3, "t-83", "app", 12_000),
+                      (4, "t-85", "app", 100), (5, "t-85", "app", 200)],
+        provider_payments=[(1, "t-81", "gateway_a", "success", 7_300),
+                           (2, "t-82", "gateway_b", "success", 8_200),
+                           (3, "t-84", "gateway_b", None, 50),
+                           (4, "t-85", "gateway_a", "fail", 300)])
     got = rows_of(payments.payment_reconcile(spark, base), "order_id", "status", "left_seq",
                   "right_seq", "late")
-    assert got == [("order-1", "matched", 1, 1, True), ("order-2", "matched", 2, 2, True),
-                   ("order-3", "left_only", 3, None, False), ("order-4", "right_only", None, 3, False),
-                   ("order-5", "matched", 5, 4, False), ("order-5", "superseded", 4, None, False)]
+    assert got == [("t-81", "matched", 1, 1, False), ("t-82", "matched", 2, 2, True),
+                   ("t-83", "left_only", 3, None, False), ("t-84", "right_only", None, 3, False),
+                   ("t-85", "matched", 5, 4, False), ("t-85", "superseded", 4, None, False)]
 
 
 @pytest.mark.parametrize("first,second,expected", [
-    (0, 0, ["Bob"]),
-    (0, 2500, ["Alice", "Bob"]),
+    (0, 0, ["jon"]),
+    (0, 2500, ["ines", "jon"]),
     (9000, 9000, []),
 ])
 def test_rule_in_force(spark, tables, first, second, expected):
-    acts = [(1, "Alice", "login", ts(1000)), (2, "Alice", "pay", ts(2000)),
-            (3, "Bob", "login", ts(3000)), (4, "Bob", "order", ts(4000))]
-    rules = [(1, "login", "pay", ts(first)), (2, "login", "order", ts(second))]
+    acts = [(1, "ines", "browse", ts(500)), (2, "ines", "cart", ts(1500)),
+            (3, "jon", "browse", ts(4000)), (4, "jon", "logout", ts(5200))]
+    rules = [(1, "browse", "cart", ts(first)), (2, "browse", "logout", ts(second))]
     base = tables(user_actions=acts, action_rules=rules)
     got = sorted(r.user_id for r in actions.behavior_rule_match(spark, base).collect())
     assert got == expected

@@ -142,18 +142,18 @@ def test_reconcile_stream_alerts_then_settles(spark, tmp_path):
     from eventflow.plans import payments
     from eventflow.sources.tables import SCHEMAS
     base = str(tmp_path / "in")
-    spark.createDataFrame([(1, "order-1", "app", 1000), (2, "order-2", "app", 2000), (3, "order-3", "app", 2000)],
+    spark.createDataFrame([(1, "t-31", "app", 500), (2, "t-32", "web", 4_000), (3, "t-33", "app", 6_000)],
                           SCHEMAS["app_payments"]).write.parquet(f"{base}/app_payments.parquet")
-    spark.createDataFrame([(1, "order-1", "third-part", "success", 3000),
-                           (2, "order-2", "third-part", "success", 4000)],
+    spark.createDataFrame([(1, "t-31", "gateway_a", "success", 2_600),
+                           (2, "t-32", "gateway_b", "success", 4_300)],
                           SCHEMAS["provider_payments"]).write.parquet(f"{base}/provider_payments.parquet")
     root = str(tmp_path / "job")
     final = payments.payment_reconcile(spark, base, root=root, delay_ms=0)
     got = sorted((r.order_id, r.status, r.late) for r in final.collect())
-    assert got == [("order-1", "matched", True), ("order-2", "matched", True), ("order-3", "left_only", False)]
+    assert got == [("t-31", "matched", True), ("t-32", "matched", False), ("t-33", "left_only", False)]
     alerts = spark.read.parquet(f"{root}/stage/out").where("kind = 'alert'").collect()
     # all rows arrive in one micro-batch, so only the never-paired record waits past the tolerance
-    assert [(r.order_id, r.status) for r in alerts] == [("order-3", "left_only")]
+    assert [(r.order_id, r.status) for r in alerts] == [("t-33", "left_only")]
 
 
 def test_keyed_streams_equal_tables_across_batches(spark, odd, tmp_path):
