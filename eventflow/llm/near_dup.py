@@ -6,7 +6,9 @@ estimates their similarity, and full sets confirm every link.
 
 Groups stay cheap whatever their size.  Equal sets are one class from the start.
 Members of a list that resemble its pivot form a cluster, whose sets are compared
-within tasks; only similar pairs across clusters are written out.
+within tasks; only similar pairs across clusters are written out.  A cluster too large
+for one task is cut into blocks with some leaders in all of them, which as a rule
+joins its members already; only those still apart meet the whole cluster.
 """
 
 from __future__ import annotations
@@ -39,6 +41,8 @@ MARGIN_PCT = 25
 CLUSTERED_PCT = 30
 #: Sets compared with each other in one task.
 BLOCK = 2048
+#: Members of a larger cluster that join every one of its blocks, about so many.
+LEADERS = 64
 
 _SKETCH = "id long, n_shingles long, set_key binary, sketch array<long>, bits array<long>"
 
@@ -74,9 +78,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity_pct: int = 80) -
 
     likely = partial(_likely, sketches=classes.select("id", "sketch"))
     clusters = components(likely(_pivot_pairs(lists), CLUSTERED_PCT), scratch, "clusters")
-    inside = scratch.save(
-        _dealt(clusters, sets).groupBy("component", "part", "other")
-        .applyInPandas(partial(_linked, similarity_pct=similarity_pct), "a long, b long"), "inside")
+    blocks = scratch.save(_blocks(clusters), "blocks")
+    inside = scratch.save(_compared(_own_block(blocks), sets, similarity_pct), "inside")
+    apart = _still_apart(blocks, components(inside, scratch, "joined"))
+    inside = inside.union(scratch.save(_compared(apart, sets, similarity_pct), "rest"))
     across = scratch.save(
         _confirmed(likely(_pairs_apart(lists, clusters, classes, similarity_pct), similarity_pct - MARGIN_PCT),
                    sets, similarity_pct), "across")
@@ -161,31 +166,65 @@ def _likely(pairs: DataFrame, least_pct: int, sketches: DataFrame) -> DataFrame:
         .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")))
 
 
-def _dealt(clusters: DataFrame, sets: DataFrame) -> DataFrame:
-    """Every set once per pair of blocks of its cluster that it belongs to."""
-    parts = clusters.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("parts"))
-    own = F.pmod(F.xxhash64("node"), F.col("parts"))
-    return (clusters.join(parts, "component").withColumn("own", own)
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-            .join(sets, F.col("node") == F.col("id"))
-            .select("component", F.least("own", "partner").alias("part"), F.greatest("own", "partner").alias("other"),
-                    "own", "id", "shingles"))
+def _blocks(clusters: DataFrame) -> DataFrame:
+    """``(component, node, parts, own)``: the block of every member, and how many its cluster has."""
+    sizes = clusters.groupBy("component").agg(F.count("*").alias("members"))
+    return (clusters.join(sizes, "component").withColumn("parts", F.ceil(F.col("members") / BLOCK))
+            .select("component", "node", "members", "parts", F.pmod(F.xxhash64("node"), F.col("parts")).alias("own")))
+
+
+def _own_block(blocks: DataFrame) -> DataFrame:
+    """Every member in its own block, leaders in all blocks of the cluster."""
+    leads = F.pmod(F.xxhash64("node", F.lit("leader")), F.ceil(F.col("members") / LEADERS)) == 0
+    part = F.when(leads, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("own"))
+    return blocks.select("component", F.explode(part).alias("part"), F.lit(0).cast("long").alias("other"),
+                         F.lit(True).alias("asks"), "node")
+
+
+def _still_apart(blocks: DataFrame, joined: DataFrame) -> DataFrame:
+    """Comparisons left in clusters of several blocks.
+
+    Members outside the largest joined group of their cluster ask all its members.
+    Two members of that group need no comparison: they are connected already.
+    """
+    joined = joined.select("node", F.col("component").alias("joined"))
+    members = (blocks.where("parts > 1").join(joined, "node", "left")
+               .withColumn("joined", F.coalesce("joined", "node")))
+    main = (members.groupBy("component", "members", "joined").agg(F.count("*").alias("size"))
+            .groupBy("component", "members").agg(F.max(F.struct("size", "joined")).alias("main"))
+            .where("main.size < members")
+            .select("component", F.col("main.joined").alias("main"),
+                    F.ceil((F.col("members") - F.col("main.size")) / BLOCK).alias("ask_parts")))
+    members = members.join(main, "component")
+    asking = members.where("joined <> main").select(
+        "component", F.pmod(F.xxhash64("node"), F.col("ask_parts")).alias("part"),
+        F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("other"), F.lit(True).alias("asks"), "node")
+    return asking.union(members.select(
+        "component", F.explode(F.sequence(F.lit(0), F.col("ask_parts") - 1)).alias("part"),
+        F.col("own").alias("other"), F.lit(False).alias("asks"), "node"))
+
+
+def _compared(members: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFrame:
+    """Links ``(a, b)`` within each ``(component, part, other)`` of ``members``."""
+    return (members.join(sets, F.col("node") == F.col("id")).drop("node")
+            .groupBy("component", "part", "other")
+            .applyInPandas(partial(_linked, similarity_pct=similarity_pct), "a long, b long"))
 
 
 def _linked(group: pd.DataFrame, similarity_pct: int) -> pd.DataFrame:
-    """Links within one pair of blocks, as one link from each member to the smallest it is joined to.
+    """Links of the asking members, as one link from each member to the smallest it is joined to.
 
     An index from shingles to members gives the intersections of one set with all
     others at once, so no pair is written out.
     """
-    group = group.sort_values("id", ignore_index=True)
+    group = group.sort_values(["id", "asks"]).drop_duplicates("id", keep="last", ignore_index=True)
     ids, sets = group["id"].to_numpy(), group["shingles"].to_numpy()
     sizes = np.array([len(s) for s in sets])
     shingles, members = np.concatenate(sets), np.repeat(np.arange(len(sets)), sizes)
     order = np.argsort(shingles, kind="stable")
     shingles, members = shingles[order], members[order]
     root = np.arange(len(sets))
-    for k in np.flatnonzero(group["own"] == group.loc[0, "part"]):
+    for k in np.flatnonzero(group["asks"]):
         bounds = zip(np.searchsorted(shingles, sets[k]), np.searchsorted(shingles, sets[k], "right"))
         common = np.bincount(np.concatenate([members[a:b] for a, b in bounds]), minlength=len(sets))
         near = np.flatnonzero(100 * common >= similarity_pct * (sizes + sizes[k] - common))

@@ -30,9 +30,10 @@ def plain_groups(rows, width):
     return found
 
 
-@pytest.mark.parametrize("width,block", [(2, 2048), (5, 2048), (2, 7)])
-def test_groups_equal_direct_comparison(spark, monkeypatch, width, block):
+@pytest.mark.parametrize("width,block,leaders", [(2, 2048, 64), (5, 2048, 64), (2, 7, 1), (5, 4, 3)])
+def test_groups_equal_direct_comparison(spark, monkeypatch, width, block, leaders):
     monkeypatch.setattr(near_dup, "BLOCK", block)
+    monkeypatch.setattr(near_dup, "LEADERS", leaders)
     rng = random.Random(width)
     texts = [None, "", " \n", "one", "ONE", "a b", "a b c d e", "a b c d e f", "a b c d e f g", "É b", "é b"]
     for size in (6, 11, 30, 90, 300):
