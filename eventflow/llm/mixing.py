@@ -98,12 +98,13 @@ def mixed(docs: DataFrame, weight: str, max_repeats: int = MAX_REPEATS) -> DataF
             .groupBy(F.col("doc_id").alias("taken_id"))
             .agg(F.min("finish").alias("taken_at"), F.max("copies").alias("taken_copies"),
                  F.first(F.col("source_size") / F.col("target")).alias("taken_pass")))
-    copies = F.explode(F.sequence(F.lit(0), F.col("taken_copies") - 1)).alias("taken_copy")
-    return (docs.join(plan, docs["doc_id"].eqNullSafe(plan["taken_id"]))
-            .select(*[docs[c] for c in docs.columns], "taken_at", "taken_pass", copies)
-            .withColumn("taken_at", F.col("taken_at") + F.col("taken_copy") * F.col("taken_pass"))
-            .repartitionByRange("taken_at").sortWithinPartitions("taken_at")
-            .drop("taken_at", "taken_pass", "taken_copy"))
+    # Rows travel as one struct, so columns of any name come back as they were.
+    rows = docs.select(F.col("doc_id").alias("id"), F.struct(*docs.columns).alias("row"))
+    return (rows.join(plan, F.col("id").eqNullSafe(F.col("taken_id")))
+            .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("taken_copies") - 1)))
+            .withColumn("taken_at", F.col("taken_at") + F.col("copy") * F.col("taken_pass"))
+            .repartitionByRange("taken_at", "id").sortWithinPartitions("taken_at", "id")
+            .select("row.*"))
 
 
 #: Weights 1, 2 and 3 in turn, over the sources in code point order.

@@ -81,9 +81,11 @@ def _cell_offsets(placed: DataFrame, shards: int, total: int) -> DataFrame:
 def write_shards(docs: DataFrame, shards: int, path: str) -> None:
     """Write the rows of ``docs`` below ``path``, one folder ``shard=N`` per shard.
 
-    Rows are found again by ``doc_id``, which must be unique here.
+    Rows are found again by ``doc_id``, which must be unique here.  Columns of ``docs``
+    named ``shard`` or ``slot`` give way to the new ones.
     """
     placed = assign_shards(docs, shards).select(F.col("doc_id").alias("placed_id"), "shard", "slot")
+    docs = docs.drop("shard", "slot")
     (docs.join(placed, docs["doc_id"].eqNullSafe(placed["placed_id"])).drop("placed_id")
      .repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
      .write.partitionBy("shard").parquet(path))
