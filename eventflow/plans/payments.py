@@ -7,15 +7,16 @@ not consulted.  Pairs whose times differ by more than the tolerance are late.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.timefn import use_utc, utc_date_millis
-from eventflow.operators.patterns import reconcile
+from eventflow.operators.patterns import late_of, pair_records, reconcile, status_of
 from eventflow.session import job_dir
 from eventflow.sources.tables import read_table, read_table_stream
-from eventflow.streaming.reconcile import ReconcileStage, tagged
-from eventflow.streaming.runner import run_available
+from eventflow.streaming.runner import run_available, to_parquet
 
 TOLERANCE_MS = 500
 
@@ -28,35 +29,63 @@ def reconcile_table(spark: SparkSession, base_dir: str, tolerance_ms: int = TOLE
     return reconcile(left, right, "order_id", "ts_ms", "seq", tolerance_ms)
 
 
+def payment_records(spark: SparkSession, base_dir: str, root: str, max_files: int | None = None) -> DataFrame:
+    """Append new records of both sides to ``<root>/records`` and return all of them.
+
+    Both tables are read as streams.  Progress is kept below ``root``, so a run after a
+    stop takes each file once.  ``_side`` is 0 for the shop and 1 for the provider.
+    """
+    sides = [read_table_stream(spark, base_dir, table, max_files).select(
+        "order_id", "ts_ms", "seq", F.lit(side).alias("_side"))
+        for side, table in enumerate(["app_payments", "provider_payments"])]
+    records = sides[0].unionByName(sides[1])
+    run_available(to_parquet(records, f"{root}/records", f"{root}/progress"))
+    return spark.read.schema(records.schema).parquet(f"{root}/records")
+
+
 def payment_reconcile(spark: SparkSession, base_dir: str, tolerance_ms: int = TOLERANCE_MS,
-                      delay_ms: int = 5_000, retention_ms: int = 3_600_000, root: str | None = None,
-                      finish: bool = True, max_files: int | None = None) -> DataFrame:
+                      root: str | None = None, max_files: int | None = None) -> DataFrame:
     """Shop records and provider confirmations reconciled as two streams keyed by order.
 
-    A record still waiting ``tolerance_ms`` of event time after it arrived is
-    reported under ``<root>/stage/out`` with ``kind = 'alert'``; the returned
-    rows are the final statuses.  ``finish`` declares both inputs complete, which settles every
-    open order.
+    Each call takes in what arrived since the last one and settles orders over every
+    record so far, so a partner may come any time later, and neither late records nor
+    the cut into micro-batches change the result.  Records that waited longer than
+    ``tolerance_ms`` are written to ``<root>/alerts/run=<time>``; the newest run holds all.
     """
     use_utc(spark)
     root = root or job_dir(spark, "payment_reconcile")
-    left = read_table_stream(spark, base_dir, "app_payments", max_files)
-    right = read_table_stream(spark, base_dir, "provider_payments", max_files)
-    markers_dir = f"{root}/markers"
-    if finish:
-        last = (read_table(spark, base_dir, "app_payments").select("ts_ms")
-                .unionByName(read_table(spark, base_dir, "provider_payments").select("ts_ms"))
-                .agg(F.max("ts_ms")).first()[0]) or 0
-        spark.createDataFrame([(int(last) + retention_ms + 86_400_000,)], "ts_ms BIGINT") \
-             .write.mode("append").parquet(markers_dir)
-    else:
-        spark.createDataFrame([], "ts_ms BIGINT").write.mode("append").parquet(markers_dir)
-    markers = spark.readStream.schema("ts_ms BIGINT").parquet(markers_dir)
-    stage = ReconcileStage(f"{root}/stage", delay_ms, tolerance_ms, retention_ms)
-    run_available(tagged(left, right, markers, "order_id").writeStream.foreachBatch(stage)
-                  .option("checkpointLocation", f"{root}/progress"))
-    return spark.read.parquet(stage.out).where(F.col("kind") == "final").select(
-        "order_id", "status", "left_seq", "right_seq", "left_ts_ms", "right_ts_ms", "late")
+    groups = pair_records(payment_records(spark, base_dir, root, max_files), "order_id", "ts_ms", "seq")
+    waits_over(groups, tolerance_ms).write.parquet(f"{root}/alerts/run={time.time_ns()}")
+    return groups.select("order_id", status_of(), "left_seq", "right_seq", "left_ts_ms", "right_ts_ms",
+                         late_of(tolerance_ms))
+
+
+def waits_over(groups: DataFrame, tolerance_ms: int) -> DataFrame:
+    """Records of ``pair_records`` groups that waited longer than ``tolerance_ms``.
+
+    A wait ends with the next record of the order: the other side pairs with the waiting
+    record, the same side replaces it.  That next record is in the group itself or
+    opens the order's next run.
+    """
+    first, last = F.least("left_ts_ms", "right_ts_ms"), F.greatest("left_ts_ms", "right_ts_ms")
+    runs = groups.where("_pair = 0").select(
+        F.col("order_id").alias("next_order"), F.col("_run_start").alias("next_start"), first.alias("next_ts"))
+    after = F.when(F.col("_n") == 1, F.col("_run_start") + 2 * F.col("_pair") + 1)
+    shop = F.col("right_ts_ms").isNull() | (F.col("left_ts_ms") <= F.col("right_ts_ms"))
+    ended = F.when(F.col("_n") == 2, last).otherwise(F.col("next_ts"))
+    return (groups.join(runs, (F.col("order_id") == F.col("next_order")) & (after == F.col("next_start")), "left")
+            .where(ended.isNull() | (ended > first + tolerance_ms))
+            .select(F.when(shop, "app").otherwise("provider").alias("side"),
+                    F.when(shop, F.col("left_seq")).otherwise(F.col("right_seq")).alias("seq"),
+                    "order_id", first.alias("ts_ms"), (first + tolerance_ms).alias("alert_ts_ms")))
+
+
+def payment_wait_alerts(spark: SparkSession, base_dir: str, tolerance_ms: int = TOLERANCE_MS,
+                        root: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Payment records still without their counterpart ``tolerance_ms`` after their own time."""
+    use_utc(spark)
+    records = payment_records(spark, base_dir, root or job_dir(spark, "payment_wait_alerts"), max_files)
+    return waits_over(pair_records(records, "order_id", "ts_ms", "seq"), tolerance_ms)
 
 
 def reconcile_daily_summary(spark: SparkSession, base_dir: str,
@@ -95,3 +124,13 @@ RECONCILE_DAILY_SUMMARY_SQL = f"""WITH rec AS ({PAYMENT_RECONCILE_SQL})
 SELECT CAST(make_timestamp(least(left_ts_ms, right_ts_ms) * 1000) AS DATE) AS day, status,
        count(*) AS records, count(*) FILTER (WHERE late) AS late
 FROM rec GROUP BY ALL"""
+
+PAYMENT_WAIT_ALERTS_SQL = """WITH s AS (
+  SELECT 'app' AS side, seq, order_id, ts_ms FROM app_payments
+  UNION ALL SELECT 'provider', seq, order_id, ts_ms FROM provider_payments),
+o AS (SELECT *, row_number() OVER w AS idx, lead(ts_ms) OVER w AS next_ts,
+             coalesce(lag(side) OVER w = side, true) AS new_run
+      FROM s WINDOW w AS (PARTITION BY order_id ORDER BY ts_ms, side, seq)),
+r AS (SELECT *, max(idx) FILTER (WHERE new_run) OVER (PARTITION BY order_id ORDER BY idx) AS run_start FROM o)
+SELECT side, seq, order_id, ts_ms, ts_ms + 500 AS alert_ts_ms
+FROM r WHERE (idx - run_start) % 2 = 0 AND (next_ts IS NULL OR next_ts > ts_ms + 500)"""

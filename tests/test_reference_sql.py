@@ -32,6 +32,7 @@ CASES = [
     (orders.order_pay_timeout, orders.ORDER_PAY_TIMEOUT_SQL),
     (orders.order_conversion_hourly, orders.ORDER_CONVERSION_HOURLY_SQL),
     (payments.payment_reconcile, payments.PAYMENT_RECONCILE_SQL),
+    (payments.payment_wait_alerts, payments.PAYMENT_WAIT_ALERTS_SQL),
     (payments.reconcile_daily_summary, payments.RECONCILE_DAILY_SUMMARY_SQL),
     (actions.behavior_rule_match, actions.BEHAVIOR_RULE_MATCH_SQL),
     (actions.connect_union, actions.CONNECT_UNION_SQL),

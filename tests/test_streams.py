@@ -138,6 +138,10 @@ def test_change_report_pipeline_resumes(spark, odd, tmp_path):
     assert got == want, diff(got, want)
 
 
+def _newest_alerts(spark, root):
+    return spark.read.parquet(f"{root}/alerts/{max(os.listdir(f'{root}/alerts'))}")
+
+
 def test_reconcile_stream_alerts_then_settles(spark, tmp_path):
     from eventflow.plans import payments
     from eventflow.sources.tables import SCHEMAS
@@ -148,12 +152,12 @@ def test_reconcile_stream_alerts_then_settles(spark, tmp_path):
                            (2, "t-32", "gateway_b", "success", 4_300)],
                           SCHEMAS["provider_payments"]).write.parquet(f"{base}/provider_payments.parquet")
     root = str(tmp_path / "job")
-    final = payments.payment_reconcile(spark, base, root=root, delay_ms=0)
+    final = payments.payment_reconcile(spark, base, root=root)
     got = sorted((r.order_id, r.status, r.late) for r in final.collect())
     assert got == [("t-31", "matched", True), ("t-32", "matched", False), ("t-33", "left_only", False)]
-    alerts = spark.read.parquet(f"{root}/stage/out").where("kind = 'alert'").collect()
-    # all rows arrive in one micro-batch, so only the never-paired record waits past the tolerance
-    assert [(r.order_id, r.status) for r in alerts] == [("t-33", "left_only")]
+    # t-31 was confirmed, but only after 2.1 s
+    alerts = _newest_alerts(spark, root).collect()
+    assert sorted((r.order_id, r.side, r.alert_ts_ms) for r in alerts) == [("t-31", "app", 1_000), ("t-33", "app", 6_500)]
 
 
 def test_keyed_streams_equal_tables_across_batches(spark, odd, tmp_path):
@@ -201,30 +205,22 @@ def test_word_window_streams_across_batches(spark, tiny, tmp_path):
 
 
 def test_reconcile_stream_in_batches_with_restart(spark, odd, tmp_path):
+    """Files of mixed times, one per batch, with a stop in between and default settings."""
     from eventflow.plans import payments
-    base = str(tmp_path / "in")
-    parts = {}
-    for name in ("app_payments", "provider_payments"):
+    base, root = str(tmp_path / "in"), str(tmp_path / "job")
+    tables = ("app_payments", "provider_payments")
+    for name in tables:
         os.makedirs(os.path.join(base, f"{name}.parquet"))
-        table = duckdb.sql(f"SELECT * FROM '{odd}/{name}.parquet' ORDER BY ts_ms, seq").arrow()
-        if hasattr(table, "read_all"):
-            table = table.read_all()
-        third = table.num_rows // 3 + 1
-        parts[name] = [(os.path.join(base, f"{name}.parquet", f"p{i}.parquet"), table.slice(i * third, third))
-                       for i in range(3)]
-    root = str(tmp_path / "job")
-    day = 86_400_000
-    for i in range(2):
-        for name in parts:
-            _write(parts[name][i])
-    payments.payment_reconcile(spark, base, root=root, delay_ms=day, retention_ms=30 * day,
-                               finish=False, max_files=1)
-    for name in parts:
-        _write(parts[name][2])
-    got = spark_rows(payments.payment_reconcile(spark, base, root=root, delay_ms=day,
-                                                retention_ms=30 * day, max_files=1))
-    want = duckdb_rows(payments.PAYMENT_RECONCILE_SQL, odd)
-    assert got == want, diff(got, want)
+    for part in range(3):
+        for name in tables:
+            duckdb.sql(f"COPY (SELECT * FROM '{odd}/{name}.parquet' WHERE hash(seq) % 3 = {part}) "
+                       f"TO '{base}/{name}.parquet/p{part}.parquet'")
+        if part:
+            final = payments.payment_reconcile(spark, base, root=root, max_files=1)
+    for got, sql in [(final, payments.PAYMENT_RECONCILE_SQL),
+                     (_newest_alerts(spark, root), payments.PAYMENT_WAIT_ALERTS_SQL)]:
+        got, want = spark_rows(got), duckdb_rows(sql, odd)
+        assert got == want, diff(got, want)
 
 
 def test_redeliveries_in_later_batches_count_once(spark, tiny, tmp_path):
