@@ -196,6 +196,23 @@ def click_sessions(spark: SparkSession, base_dir: str, gap_ms: int = 30 * MINUTE
              .select("user_name", "session_start", "session_end", "clicks", "distinct_urls"))
 
 
+def checkout_funnel_daily(spark: SparkSession, base_dir: str, gap_ms: int = 30 * MINUTE) -> DataFrame:
+    """Visits per UTC day, those that open the cart, and those that go on to the checkout.
+
+    A visit is a session of ``click_sessions`` and counts on the day it begins.  It goes
+    on to the checkout if a checkout click is later than its first cart click.
+    """
+    c = named_clicks(spark, base_dir, "url", "ts")
+    page = F.substring_index("url", "?", 1)
+    visits = (gap_sessions(c, ["user_name"], "ts", ["ts", "seq"], gap_ms)
+              .groupBy("user_name", "session_no")
+              .agg(F.min("ts").alias("start"), F.min(F.when(page == "/cart", F.col("ts"))).alias("cart"),
+                   F.max(F.when(page == "/checkout", F.col("ts"))).alias("checkout")))
+    return (visits.groupBy(utc_date("start").alias("day"))
+            .agg(F.count(F.lit(1)).alias("visits"), F.count("cart").alias("cart_visits"),
+                 F.count_if(F.col("checkout") > F.col("cart")).alias("checkout_visits")))
+
+
 def periodic_user_pv(spark: SparkSession, base_dir: str, period_ms: int = 10_000) -> DataFrame:
     """Cumulative views per user at every 10 s tick after the user's first click.
 
@@ -373,6 +390,19 @@ SELECT user_name, make_timestamp(min(epoch_us(ts))) AS session_start,
        count(*) AS clicks, count(DISTINCT url) AS distinct_urls
 FROM s GROUP BY user_name, sn"""
 
+CHECKOUT_FUNNEL_DAILY_SQL = f"""{_DEDUP},
+p AS (SELECT user_name, ts, seq, regexp_extract(url, '^[^?]*') AS page,
+             coalesce(ts - lag(ts) OVER (PARTITION BY user_name ORDER BY ts, seq) > INTERVAL 30 MINUTE, true) AS opens
+      FROM c WHERE user_name IS NOT NULL),
+s AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY user_name ORDER BY ts, seq) AS visit FROM p),
+f AS (SELECT *, min(ts) FILTER (WHERE page = '/cart') OVER (PARTITION BY user_name, visit) AS cart FROM s),
+v AS (SELECT min(ts) AS start, bool_or(cart IS NOT NULL) AS in_cart,
+             coalesce(bool_or(page = '/checkout' AND ts > cart), false) AS in_checkout
+      FROM f GROUP BY user_name, visit)
+SELECT CAST(make_timestamp(epoch_us(start)) AS DATE) AS day, count(*) AS visits,
+       count(*) FILTER (WHERE in_cart) AS cart_visits, count(*) FILTER (WHERE in_checkout) AS checkout_visits
+FROM v GROUP BY ALL"""
+
 PERIODIC_USER_PV_SQL = f"""{_DEDUP},
 h AS (SELECT max(epoch_us(ts)) AS hz FROM click_log),
 u AS (SELECT user_name, min(epoch_us(ts)) AS f FROM c WHERE user_name IS NOT NULL GROUP BY ALL),

@@ -21,6 +21,7 @@ CASES = [
     (clicks.click_history, clicks.CLICK_HISTORY_SQL),
     (clicks.buffered_click_batches, clicks.BUFFERED_CLICK_BATCHES_SQL),
     (clicks.click_sessions, clicks.CLICK_SESSIONS_SQL),
+    (clicks.checkout_funnel_daily, clicks.CHECKOUT_FUNNEL_DAILY_SQL),
     (clicks.periodic_user_pv, clicks.PERIODIC_USER_PV_SQL),
     (clicks.late_click_flags, clicks.LATE_CLICK_FLAGS_SQL),
     (clicks.late_click_rate_hourly, clicks.LATE_CLICK_RATE_HOURLY_SQL),
@@ -75,6 +76,7 @@ NARROW = [
     (clicks.running_reduce_click, clicks.RUNNING_REDUCE_CLICK_SQL),
     (clicks.buffered_batches_table, clicks.BUFFERED_CLICK_BATCHES_SQL),
     (clicks.click_sessions, clicks.CLICK_SESSIONS_SQL),
+    (clicks.checkout_funnel_daily, clicks.CHECKOUT_FUNNEL_DAILY_SQL),
     (clicks.periodic_user_pv, clicks.PERIODIC_USER_PV_SQL),
     (clicks.late_click_flags, clicks.LATE_CLICK_FLAGS_SQL),
     (logins.login_fail_pattern, logins.LOGIN_FAIL_PATTERN_SQL),
