@@ -26,7 +26,8 @@ FEATURES = {
     "repeated_share": "n_repeat_words / greatest(n_words, 1)",
     "duplicate_lines": "n_dup_lines",
 }
-#: Threshold candidates of a feature lie between quantiles of the labelled documents.
+#: Threshold candidates of a feature lie between quantiles, of all labelled documents and of the
+#: low-quality ones, which may be too few to show among all.
 BINS = 32
 MAX_RULES = 8
 MAX_CONDITIONS = 3
@@ -101,9 +102,7 @@ def learn_rules(counts: DataFrame, labels: DataFrame, scratch: Scratch) -> list[
                 .select("doc_id", (F.col("quality") == 0).cast("int").alias("low"),
                         *[F.expr(sql).cast("double").alias(name) for name, sql in FEATURES.items()]))
     labelled = scratch.save(labelled, "labelled")
-    quantiles = [k / BINS for k in range(1, BINS)]
-    cuts = labelled.agg(*[F.percentile_approx(name, quantiles).alias(name) for name in FEATURES],
-                        ).first().asDict()
+    cuts = labelled.agg(*[_landmarks(name).alias(name) for name in FEATURES]).first().asDict()
     cuts = {name: _midpoints(found or []) for name, found in cuts.items()}
     grow = F.pmod(F.xxhash64("doc_id"), F.lit(3)) < 2
 
@@ -112,9 +111,8 @@ def learn_rules(counts: DataFrame, labels: DataFrame, scratch: Scratch) -> list[
         open_rows = labelled
         for rule in rules:
             open_rows = open_rows.where(~_covers(rule))
-        rule = _grown(open_rows.where(grow), cuts)
-        rule, precision = _pruned(rule, open_rows.where(~grow))
-        if not rule or precision < MIN_PRECISION:
+        rule = _next_rule(open_rows.where(grow), open_rows.where(~grow), cuts)
+        if not rule:
             break
         rules.append(rule)
     return rules
@@ -128,6 +126,19 @@ def decision(rules: list[Rule]) -> Column:
     return verdict
 
 
+def _landmarks(name: str) -> Column:
+    """Values of a feature that thresholds lie between; null without low-quality documents.
+
+    The smallest value and the smallest above 0 part documents without a trait from those
+    that have any of it.
+    """
+    value = F.col(name)
+    return F.array_compact(F.concat(
+        F.percentile_approx(value, [k / BINS for k in range(1, BINS)]),
+        F.percentile_approx(F.when(F.col("low") == 1, value), [k / BINS for k in range(BINS + 1)]),
+        F.array(F.min(value), F.min(F.when(value > 0, value)))))
+
+
 def _midpoints(quantiles: list[float]) -> list[float]:
     """Thresholds halfway between neighbouring values, away from what was seen on either side."""
     values = sorted(set(quantiles))
@@ -142,17 +153,33 @@ def _covers(rule: Rule) -> Column:
     return held
 
 
-def _grown(rows: DataFrame, cuts: dict[str, list[float]]) -> Rule:
+def _next_rule(grow: DataFrame, held_out: DataFrame, cuts: dict[str, list[float]]) -> Rule:
+    """The best rule that is precise on held-out rows; empty if there is none.
+
+    After a rule that is not, the next one starts from another feature or direction.
+    """
+    failed: set[tuple[str, bool]] = set()
+    while grown := _grown(grow, cuts, failed):
+        rule, precision = _pruned(grown, held_out)
+        if precision >= MIN_PRECISION:
+            return rule
+        failed.add((grown[0].feature, grown[0].above))
+    return ()
+
+
+def _grown(rows: DataFrame, cuts: dict[str, list[float]], failed: set[tuple[str, bool]]) -> Rule:
+    """A rule for low quality whose first condition is none of the ``failed`` kinds."""
     rule: Rule = ()
     while len(rule) < MAX_CONDITIONS:
-        best = _best_condition(rows.where(_covers(rule)), cuts)
+        best = _best_condition(rows.where(_covers(rule)), cuts, set() if rule else failed)
         if best is None:
             break
         rule += (best,)
     return rule
 
 
-def _best_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> Condition | None:
+def _best_condition(rows: DataFrame, cuts: dict[str, list[float]],
+                    barred: set[tuple[str, bool]]) -> Condition | None:
     """The condition with the highest information gain times low-quality documents kept."""
     bins = F.array(*[
         F.struct(F.lit(name).alias("feature"), sum(
@@ -171,15 +198,13 @@ def _best_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> Condition
             below_low, below = (x + y for x, y in zip((below_low, below), found.get(k, (0, 0))))
             for above, p, n in ((False, below_low, below), (True, low - below_low, every - below)):
                 gain = p * (math.log2(p / n) - math.log2(low / every)) if p else 0.0
-                if gain > best_gain + 1e-9:
+                if gain > best_gain + 1e-9 and (name, above) not in barred:
                     best, best_gain = Condition(name, above, cut), gain
     return best
 
 
 def _pruned(rule: Rule, rows: DataFrame) -> tuple[Rule, float]:
     """The prefix of the rule that separates best on held-out rows, and its precision there."""
-    if not rule:
-        return rule, 0.0
     prefixes = [rule[:k] for k in range(1, len(rule) + 1)]
     counts = rows.agg(*[F.count_if(_covers(p)) for p in prefixes],
                       *[F.count_if(_covers(p) & (F.col("low") == 1)) for p in prefixes]).first()

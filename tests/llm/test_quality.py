@@ -44,6 +44,16 @@ def test_rules_find_held_out_junk_and_keep_clean_texts(spark):
     assert not wrong
 
 
+def test_rare_junk_is_found(spark):
+    """One text in fifty has symbols, fewer than any quantile of all texts shows."""
+    docs = spark.createDataFrame(
+        [(i, " ".join(f"w{(i * 31 + k * k) % 997}" + "$" * (i % 50 == 0) for k in range(40 + i % 47)))
+         for i in range(3000)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 50 != 0)) for i in range(2000)], "doc_id long, quality int")
+    wrong = [r.doc_id for r in graded(docs, labels).collect() if r.kept != (r.doc_id % 50 != 0)]
+    assert not wrong
+
+
 def test_without_labels_only_the_base_rules_reject(spark):
     docs = spark.createDataFrame([(1, "too short"), (None, made_up(1)), (2, None), (2, None)],
                                  "doc_id long, text string")
