@@ -13,8 +13,9 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache, partial
+from itertools import accumulate
 
 import pyarrow as pa
 import regex
@@ -36,6 +37,30 @@ def _byte_alphabet() -> dict[int, int]:
     return {b: 0x100 + k for k, b in enumerate(others)}
 
 
+def _plain(text: str) -> str:
+    """The text as the vocabulary sees it: composed characters in lower case."""
+    if not text.isascii():
+        text = unicodedata.normalize("NFC", text)
+    # Sigma is the one letter whose lower case depends on its neighbours.
+    return text.replace("\u03a3", "\u03c3").lower()
+
+
+def _origins(text: str) -> Sequence[int]:
+    """Where each position of ``_plain(text)`` lies in ``text``.
+
+    Positions inside a character that is written differently there count as its start.
+    """
+    def same(part: str) -> bool:
+        return part.isascii() or unicodedata.is_normalized("NFC", part) and len(_plain(part)) == len(part)
+
+    if same(text):
+        return range(len(text) + 1)
+    origins: list[int] = []
+    for found in regex.finditer(r"\X", text):
+        origins += range(*found.span()) if same(found[0]) else [found.start()] * len(_plain(found[0]))
+    return [*origins, len(text)]
+
+
 class _Memory(dict):
     """Results of a function by argument, up to ``REMEMBERED`` of them."""
 
@@ -55,7 +80,7 @@ class PrefixCounts:
 
     def __init__(self, vocabulary: str):
         model = json.loads(vocabulary)
-        self._special = [t["content"] for t in model["added_tokens"]]
+        self._special = regex.compile("|".join(regex.escape(t["content"]) for t in model["added_tokens"]) or "(?!)")
         self._end = model["model"]["end_of_word_suffix"]
         self._ranks = {tuple(pair): rank for rank, pair in enumerate(model["model"]["merges"])}
         # Tokens that encoding can yield at all: those that are their own encoding.
@@ -111,17 +136,22 @@ class PrefixCounts:
                 return token, count[start] + 1
         raise ValueError(f"{word[:end]!r} has a character outside the vocabulary")
 
+    def _parts(self, text: str) -> Iterator[tuple[int, str, bool]]:
+        """Start and text of special strings and of what lies between them, and whether it is special."""
+        at = 0
+        for found in self._special.finditer(text):
+            yield at, text[at:found.start()], False
+            yield found.start(), found[0], True
+            at = found.end()
+        yield at, text[at:], False
+
     def _count(self, text: str) -> int:
         """Tokens of a piece of text between spaces."""
         if "<|" in text:
-            for special in self._special:
-                if special in text:
-                    before, _, after = text.partition(special)
-                    return self._count(before) + 1 + self._count(after)
-        if not text.isascii():
-            text = unicodedata.normalize("NFC", text)
-        # Sigma is the one letter whose lower case depends on its neighbours.
-        text = text.replace("\u03a3", "\u03c3").lower()
+            return sum(1 if special else self._count_plain(_plain(part)) for _, part, special in self._parts(text))
+        return self._count_plain(_plain(text))
+
+    def _count_plain(self, text: str) -> int:
         return sum(self._words[word if word.isalnum() and word.isascii() else self._in_bytes(word)]
                    for word in WORDS.findall(text))
 
@@ -141,14 +171,44 @@ class PrefixCounts:
         for chunk in text.split(" "):
             count = self._chunks[chunk]
             if used + count > budget:
-                while chunk and used + self._count(chunk) > budget:
-                    chunk = chunk[:-1]
-                return at + len(chunk)
+                return at + self._fitting_start(chunk, budget - used)
             used += count
             at += len(chunk) + 1
         return len(text)
 
 
+    def _fitting_start(self, chunk: str, budget: int) -> int:
+        """``fitting`` inside a piece of text between spaces, in one pass over its words."""
+        used = before = last = 0
+        for at, part, special in self._parts(chunk):
+            origins = range(len(part) + 1) if special else _origins(part)
+            words = [(0, part)] if special else ((m.start(), m[0]) for m in WORDS.finditer(_plain(part)))
+            for k, word in words:
+                count = 1 if special else self._words[self._in_bytes(word)]
+                if used + count <= budget:
+                    if not k or origins[k] > origins[k - 1]:
+                        last, before = at + origins[k], used
+                    used += count
+                    continue
+                stop = k + len(word)
+                while origins[stop] == origins[stop - 1]:
+                    stop += 1
+                cut, beyond = at + origins[k], at + origins[stop]
+                # The start of a special string or a contraction is not one word; those are short.
+                if not special and len(word) > 3:
+                    prefixes = self.of_prefixes(self._in_bytes(word))
+                    for j, size in enumerate(accumulate(len(c.encode()) for c in word[:-1]), k + 1):
+                        if origins[j] > origins[j - 1]:
+                            if used + prefixes[size] <= budget:
+                                cut, beyond = at + origins[j], at + origins[stop]
+                            else:
+                                beyond = min(beyond, at + origins[j])
+                # What is left may end inside a character written as several.
+                return next((end for end in range(beyond - 1, cut, -1)
+                             if before + self._count(chunk[last:end]) <= budget), cut)
+        return len(chunk)
+
+
 _prefix_counts = cache(PrefixCounts)
 
 

@@ -1,6 +1,8 @@
 """Prefix counts against the tokenizer library, prefix by prefix."""
 
 import os
+import random
+import time
 
 from tokenizers import Tokenizer
 
@@ -40,3 +42,28 @@ def test_every_prefix_of_a_word_is_counted():
     for word in ("thentinghereand", "xqzjkvwxqzjkvw", "aaaaaaaaaaaaaaa", "internationalization"):
         assert counts.of_prefixes(word) == [
             len(tokenizer.encode(word[:k], add_special_tokens=False)) for k in range(len(word) + 1)]
+
+
+def test_cuts_are_the_longest_that_fit():
+    """Made-up texts without spaces, cut at every budget, against trying every length."""
+    with open(PATH, encoding="utf-8") as file:
+        counts = PrefixCounts(file.read())
+    rng = random.Random(5)
+    parts = ["don't", "we'll", "\n", "日本語テキスト", "internationalization", "12", "!?…", "é", "e\u0301", "İx", "ΣΑΣ",
+             "\u1112\u1161\u11ab", "<|endoftext|>", "<|end", "\U0001f600", "कि", "xqzjkvw", "\t"]
+    for _ in range(150):
+        text = "".join(rng.choices(parts, k=7))
+        for budget in range(counts.of_text(text)):
+            assert counts.fitting(text, budget) == max(
+                k for k in range(len(text) + 1) if counts.of_text(text[:k]) <= budget), (text, budget)
+
+
+def test_long_texts_without_spaces_are_cut_in_one_pass():
+    with open(PATH, encoding="utf-8") as file:
+        counts = PrefixCounts(file.read())
+    began = time.monotonic()
+    lines = "some\nwords\n" * 30_000
+    assert counts.fitting(lines, 2048) == len("some\nwords\n" * 1024)
+    assert 0 < counts.fitting("日本語の文章" * 20_000, 2048) < 12_000
+    assert counts.of_text("<|endoftext|>" * 5000) == 5000
+    assert time.monotonic() - began < 30
