@@ -5,7 +5,8 @@ it, so equal windows of different documents meet.  Consecutive windows with the
 smallest hash form a segment.  Equal segments are repeated as a whole; the different
 segments of one hash go into a shard, whose suffix array and common prefixes show
 which windows occur again.  Segments whose hash occurs once hold no repeat and are
-never moved.
+never moved.  A hash with more text than a shard holds, as at the edges of a passage that
+very many documents share, has its windows dealt out one by one instead.
 """
 
 from __future__ import annotations
@@ -28,6 +29,8 @@ from eventflow.llm.suffix_array import common_prefixes, suffix_array
 GRAM = 32
 #: Bytes of text that one suffix array is meant to hold.
 SHARD_BYTES = 2_000_000
+#: Different repeated windows up to which every executor gets them all.
+BROADCAST_WINDOWS = 1_000_000
 
 _TEXT_KEY = "text_key long, n_bytes int"
 
@@ -54,14 +57,25 @@ def repeated_spans(docs: DataFrame, length: int = 400) -> DataFrame:
     several = (classes.groupBy("hash").agg(F.count("*").alias("contents"), F.max("twice").alias("twice"))
                .where("contents > 1 or twice").select("hash"))
     wanted = scratch.save(classes.join(several, "hash").select("first.*", "size", "hash", "content"), "wanted")
-    shards = int((wanted.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES) + 1
+    loads = wanted.groupBy("hash").agg(F.sum("size").alias("load"))
+    crowded = F.col("load") > SHARD_BYTES
+    load, n_crowded = loads.agg(F.sum(F.when(~crowded, F.col("load"))), F.count_if(crowded)).first()
+    shards = int((load or 0) // SHARD_BYTES) + 1
     asked = wanted.groupBy("text_key", "n_bytes", "owner").agg(
         F.collect_list(F.struct("start", "size", "hash", "content")).alias("segments"))
-    partly = (texts.join(asked, ["text_key", "n_bytes", "owner"])
-              .mapInArrow(_cut_out, "hash long, content long, size int, bytes binary")
-              .groupBy(F.pmod("hash", F.lit(shards)))
+    pieces = (texts.join(asked, ["text_key", "n_bytes", "owner"])
+              .mapInArrow(_cut_out, "hash long, content long, size int, bytes binary"))
+    dealt = None
+    if n_crowded:
+        pieces = scratch.save(pieces, "pieces")
+        hashes = scratch.save(loads.where(crowded).select("hash"), "crowded")
+        dealt = _repeats_by_window(pieces.join(hashes, "hash", "left_semi"), length, scratch)
+        pieces = pieces.join(hashes, "hash", "left_anti")
+    partly = (pieces.groupBy(F.pmod("hash", F.lit(shards)))
               .applyInPandas(partial(_repeats_in_shard, length=length),
                              "hash long, content long, size int, spans array<struct<start:int,end:int>>"))
+    if dealt is not None:
+        partly = partly.union(dealt)
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end")))
     repeated = partly.union(classes.where("members > 1").select("hash", "content", "size", whole))
     return (segments.join(repeated, ["hash", "content", "size"])
@@ -162,6 +176,40 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.schema([("hash", pa.int64()), ("content", pa.int64()), ("size", pa.int32()), ("bytes", pa.binary())]))
 
 
+def _repeats_by_window(pieces: DataFrame, length: int, scratch: Scratch) -> DataFrame:
+    """What ``_repeats_in_shard`` finds, for any number of segments of one hash.
+
+    Equal windows meet by a 128-bit digest and are counted where they are before they move.
+    """
+    windows = pieces.select("hash", "content", "size", "bytes").mapInArrow(
+        partial(_windows, length=length), "hash long, content long, size int, at int, high long, low long")
+    again = scratch.save(windows.groupBy("high", "low").count().where("count > 1").select("high", "low"), "again")
+    if again.count() <= BROADCAST_WINDOWS:
+        again = F.broadcast(again)
+    # Windows at most ``length`` apart leave no byte between them.
+    return (windows.join(again, ["high", "low"]).groupBy("hash", "content", "size")
+            .agg(F.sort_array(F.collect_list("at")).alias("at"))
+            .select("hash", "content", "size", F.expr(f"""
+                zip_with(filter(at, (x, i) -> i = 0 or x - get(at, i - 1) > {length}),
+                         filter(at, (x, i) -> i = size(at) - 1 or get(at, i + 1) - x > {length}),
+                         (a, b) -> struct(a as start, b + {length} as end))""").alias("spans")))
+
+
+def _windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Digest of every window of each segment."""
+    for batch in batches:
+        for row, value in enumerate(batch["bytes"]):
+            text = memoryview(value.as_py())
+            count = len(text) - length + 1
+            digests = np.frombuffer(b"".join(
+                [xxhash.xxh3_128_digest(text[k:k + length]) for k in range(count)]), np.int64).reshape(-1, 2)
+            segment = batch.slice(row, 1).select(["hash", "content", "size"]).take(pa.array(np.zeros(count, np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [*segment.columns, pa.array(np.arange(count, dtype=np.int32)),
+                 pa.array(digests[:, 0].copy()), pa.array(digests[:, 1].copy())],
+                ["hash", "content", "size", "at", "high", "low"])
+
+
 def _repeats_in_shard(shard: pd.DataFrame, length: int) -> pd.DataFrame:
     """Spans of each segment that windows found elsewhere in the shard cover."""
     shard = shard.drop_duplicates(["hash", "content", "size"], ignore_index=True)

@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from eventflow.llm import repeats
 from eventflow.llm.repeats import without_repeats
 
 
@@ -38,3 +39,22 @@ def test_every_repeated_window_goes(spark, length, seed):
     got = [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(docs, length).collect()]
     assert Counter(got) == Counter(plain(texts, length))
     assert without_repeats(docs.limit(0), length).count() == 0
+
+
+def test_a_widely_shared_passage_is_split_over_tasks(spark, monkeypatch):
+    """Around a passage in every text all segments differ; no suffix array gets all of one hash."""
+    limit, in_shard = 5000, repeats._repeats_in_shard
+
+    def bounded(shard, length):
+        assert shard.groupby("hash")["size"].sum().max() <= limit
+        return in_shard(shard, length)
+
+    monkeypatch.setattr(repeats, "SHARD_BYTES", limit)
+    monkeypatch.setattr(repeats, "_repeats_in_shard", bounded)
+    rng = random.Random(4)
+    passage = made_up(rng, "abcdefgh ", 150)
+    texts = [made_up(rng, "abcdefgh ", 130) + passage + made_up(rng, "abcdefgh ", 130) for _ in range(150)]
+    texts += ["ab" * 3000, "ab" * 2900 + "c", made_up(rng, "xyz", 300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in without_repeats(docs, 64).collect()]
+    assert Counter(got) == Counter(plain(texts, 64))
