@@ -166,7 +166,8 @@ def buffered_batches_table(spark: SparkSession, base_dir: str, size: int = 10) -
 
 
 def buffered_click_batches(spark: SparkSession, base_dir: str, size: int = 10,
-                           root: str | None = None, max_files: int | None = None) -> DataFrame:
+                           root: str | None = None, max_files: int | None = None,
+                           finish: bool = False) -> DataFrame:
     """Clicks released to the sink only in complete groups of ``size`` per channel.
 
     Runs as a stream: the last incomplete group of each channel is withheld in
@@ -174,8 +175,9 @@ def buffered_click_batches(spark: SparkSession, base_dir: str, size: int = 10,
     the same ``root``.
     """
     use_utc(spark)
+    finish = finish or root is None
     root = root or job_dir(spark, "buffered_click_batches")
-    src = read_in_order(spark, base_dir, "click_log", root, max_files).select(
+    src = read_in_order(spark, base_dir, "click_log", root, max_files, finish=finish).select(
         "channel", "seq", "user_name", "url", "ts")
     release = GroupRelease(f"{root}/buffer", "channel", "seq", size, src.schema)
     run_available(src.writeStream.foreachBatch(release).option("checkpointLocation", f"{root}/progress"))

@@ -33,14 +33,14 @@ DAY_MS = 86_400_000
 
 
 def gated_clicks(spark: SparkSession, base_dir: str, root: str, rule, cols: list[str],
-                 max_files: int | None = None) -> tuple[gates.ArrivalGate, DataFrame]:
+                 max_files: int | None = None, finish: bool = True) -> tuple[gates.ArrivalGate, DataFrame]:
     """Run the click stream through an arrival gate; returns the gate and the input schema.
 
     Redelivered clicks (same ``seq``) are dropped by the gate, exactly and
     without a watermark.
     """
     use_utc(spark)
-    src = read_in_order(spark, base_dir, "click_log", root, max_files).select(*cols)
+    src = read_in_order(spark, base_dir, "click_log", root, max_files, finish=finish).select(*cols)
     gate = gates.ArrivalGate(f"{root}/gate", "seq", "ts", rule)
     run_available(src.writeStream.foreachBatch(gate)
                   .option("checkpointLocation", f"{root}/gate_progress"))
@@ -59,7 +59,7 @@ def _window_report(spark: SparkSession, base_dir: str, name: str, size_ms: int,
                    every_row: bool, root: str | None, finish: bool, max_files: int | None) -> DataFrame:
     root = root or job_dir(spark, name)
     gate, schema = gated_clicks(spark, base_dir, root, gates.window_closed(size_ms, delay_ms),
-                                ["seq", "user_name", "url", "ts"], max_files)
+                                ["seq", "user_name", "url", "ts"], max_files, finish)
     if finish:
         _finish(spark, gate, schema, DAY_MS)
     report = stream_pv_uv(gate.stream_accepted(spark, schema), "ts", size_ms, delay_ms,
@@ -129,10 +129,10 @@ def stream_top_urls(spark: SparkSession, base_dir: str, n: int = 3, size_ms: int
 
 
 def gated_table(spark: SparkSession, base_dir: str, table: str, root: str, rule, cols: list,
-                time_col, max_files: int | None = None):
+                time_col, max_files: int | None = None, finish: bool = True):
     """Run a table's stream, with ``evt`` as event time, through an arrival gate."""
     use_utc(spark)
-    src = read_in_order(spark, base_dir, table, root, max_files).select(*cols, time_col.alias("evt"))
+    src = read_in_order(spark, base_dir, table, root, max_files, finish=finish).select(*cols, time_col.alias("evt"))
     gate = gates.ArrivalGate(f"{root}/gate", "seq", "evt", rule)
     run_available(src.writeStream.foreachBatch(gate)
                   .option("checkpointLocation", f"{root}/gate_progress"))
@@ -150,7 +150,7 @@ def stream_login_fail_pattern(spark: SparkSession, base_dir: str, delay_ms: int
     root = root or job_dir(spark, "stream_login_fail_pattern")
     gate, schema = gated_table(spark, base_dir, "login_log", root, gates.behind(delay_ms),
                                ["seq", "user_id", "event_type", "ts_ms"], F.timestamp_millis("ts_ms"),
-                               max_files)
+                               max_files, finish)
     if finish:
         _finish(spark, gate, schema, DAY_MS)
     matches = stream_three_failures(gate.stream_accepted(spark, schema), delay_ms)
@@ -169,7 +169,7 @@ def stream_periodic_user_pv(spark: SparkSession, base_dir: str, period_ms: int =
     """
     root = root or job_dir(spark, "stream_periodic_user_pv")
     gate, schema = gated_clicks(spark, base_dir, root, gates.behind(delay_ms),
-                                ["seq", "user_name", "ts"], max_files)
+                                ["seq", "user_name", "ts"], max_files, finish)
     if finish:
         _finish(spark, gate, schema, delay_ms + 1)
     ticks = stream_periodic_counts(gate.stream_accepted(spark, schema), delay_ms, period_ms)
@@ -189,7 +189,7 @@ def stream_order_timeout(spark: SparkSession, base_dir: str, limit_ms: int = 15
     root = root or job_dir(spark, "stream_order_timeout")
     gate, schema = gated_table(spark, base_dir, "order_log", root, gates.behind(delay_ms),
                                ["seq", "user_id", "order_id", "event_type", "ts_ms"],
-                               F.timestamp_millis("ts_ms"), max_files)
+                               F.timestamp_millis("ts_ms"), max_files, finish)
     if finish:
         _finish(spark, gate, schema, DAY_MS)
     out = stream_order_timeouts(gate.stream_accepted(spark, schema), delay_ms, limit_ms)
@@ -217,12 +217,14 @@ def match_with_current_rules(rules_path: str, out: str):
 
 
 def stream_rule_refresh(spark: SparkSession, base_dir: str, rules_path: str | None = None,
-                        root: str | None = None, max_files: int | None = None) -> DataFrame:
+                        root: str | None = None, max_files: int | None = None,
+                        finish: bool = False) -> DataFrame:
     """Behaviour-rule matches on a stream of actions, with rules re-read every micro-batch."""
     use_utc(spark)
+    finish = finish or root is None
     root = root or job_dir(spark, "stream_rule_refresh")
     rules_path = rules_path or f"{base_dir}/action_rules.parquet"
-    actions = read_in_order(spark, base_dir, "user_actions", root, max_files)
+    actions = read_in_order(spark, base_dir, "user_actions", root, max_files, finish=finish)
     with_prev = stream_previous_action(actions)
     run_available(with_prev.writeStream.foreachBatch(match_with_current_rules(rules_path, f"{root}/matches"))
                   .option("checkpointLocation", f"{root}/progress"))
@@ -242,7 +244,7 @@ def stream_changelog_pv_uv(spark: SparkSession, base_dir: str, size_ms: int = 60
     """
     use_utc(spark)
     root = root or job_dir(spark, "stream_changelog_pv_uv")
-    raw = read_in_order(spark, base_dir, "row_changes", root, max_files)
+    raw = read_in_order(spark, base_dir, "row_changes", root, max_files, finish=finish)
     parsed = parse_envelopes(raw)
     keep = (F.col("parsed") & (F.col("source_db") == "webapp") & (F.col("source_table") == "log_info"))
     images = decode(parsed.where(keep))
@@ -279,58 +281,69 @@ def _run_keyed(spark: SparkSession, out: DataFrame, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/out")
 
 
-def _named_click_stream(spark: SparkSession, base_dir: str, root: str, max_files: int | None) -> DataFrame:
+def _named_click_stream(spark: SparkSession, base_dir: str, root: str, max_files: int | None,
+                        finish: bool) -> DataFrame:
     use_utc(spark)
-    src = read_in_order(spark, base_dir, "click_log", root, max_files)
+    src = read_in_order(spark, base_dir, "click_log", root, max_files, finish=finish)
     return src.where(F.col("user_name").isNotNull())
 
 
 def stream_running_click_count(spark: SparkSession, base_dir: str, root: str | None = None,
-                               max_files: int | None = None) -> DataFrame:
+                               max_files: int | None = None,
+                               finish: bool = False) -> DataFrame:
     """Running click count per user, one row per incoming click."""
+    finish = finish or root is None
     root = root or job_dir(spark, "stream_running_click_count")
-    rows = _named_click_stream(spark, base_dir, root, max_files).select("seq", "user_name")
+    rows = _named_click_stream(spark, base_dir, root, max_files, finish=finish).select("seq", "user_name")
     out = stream_running_count(rows, "user_name", "seq", "running_count")
     return _run_keyed(spark, out, root).select(
         "seq", "user_name", "running_count")
 
 
 def stream_previous_click(spark: SparkSession, base_dir: str, root: str | None = None,
-                          max_files: int | None = None) -> DataFrame:
+                          max_files: int | None = None,
+                          finish: bool = False) -> DataFrame:
     """Each incoming click with the same user's previous click (value state per user)."""
+    finish = finish or root is None
     root = root or job_dir(spark, "stream_previous_click")
-    rows = _named_click_stream(spark, base_dir, root, max_files).select("seq", "user_name", "url", "ts")
+    rows = _named_click_stream(spark, base_dir, root, max_files, finish=finish).select("seq", "user_name", "url", "ts")
     out = stream_previous(rows, "user_name", "seq", ["seq", "url", "ts"], ["BIGINT", "STRING", "TIMESTAMP"])
     return _run_keyed(spark, out, root).select(
         "seq", "user_name", "url", "ts", "prev_seq", "prev_url", "prev_ts")
 
 
 def stream_click_history(spark: SparkSession, base_dir: str, max_items: int = 10,
-                         root: str | None = None, max_files: int | None = None) -> DataFrame:
+                         root: str | None = None, max_files: int | None = None,
+                         finish: bool = False) -> DataFrame:
     """Each incoming click with the user's last ``max_items`` URLs (list state per user)."""
+    finish = finish or root is None
     root = root or job_dir(spark, "stream_click_history")
-    rows = _named_click_stream(spark, base_dir, root, max_files).select("seq", "user_name", "url")
+    rows = _named_click_stream(spark, base_dir, root, max_files, finish=finish).select("seq", "user_name", "url")
     out = stream_history(rows, "user_name", "seq", "url", max_items)
     return _run_keyed(spark, out, root).select(
         "seq", "user_name", "history")
 
 
 def stream_running_reduce_click(spark: SparkSession, base_dir: str, root: str | None = None,
-                                max_files: int | None = None) -> DataFrame:
+                                max_files: int | None = None,
+                                finish: bool = False) -> DataFrame:
     """Reducing state per user on a stream: first URL with each click's own time."""
+    finish = finish or root is None
     root = root or job_dir(spark, "stream_running_reduce_click")
-    rows = _named_click_stream(spark, base_dir, root, max_files).select("seq", "user_name", "url", "ts")
+    rows = _named_click_stream(spark, base_dir, root, max_files, finish=finish).select("seq", "user_name", "url", "ts")
     out = stream_first_value(rows, "user_name", "seq", "url", "ts")
     return _run_keyed(spark, out, root).select(
         "seq", "user_name", "url", "ts")
 
 
 def stream_login_fail_state_machine(spark: SparkSession, base_dir: str, root: str | None = None,
-                                    max_files: int | None = None) -> DataFrame:
+                                    max_files: int | None = None,
+                                    finish: bool = False) -> DataFrame:
     """Login state machine per user on a stream, in arrival order."""
     use_utc(spark)
+    finish = finish or root is None
     root = root or job_dir(spark, "stream_login_fail_state_machine")
-    rows = read_in_order(spark, base_dir, "login_log", root, max_files).select(
+    rows = read_in_order(spark, base_dir, "login_log", root, max_files, finish=finish).select(
         "seq", "user_id", "event_type", "ts_ms")
     out = stream_fail_alerts(rows, "user_id", "seq")
     return _run_keyed(spark, out, root).select(
@@ -406,12 +419,14 @@ def stream_session_ingest_word_sum(spark: SparkSession, base_dir: str, root: str
 
 
 def stream_count_window_word_sum(spark: SparkSession, base_dir: str, size: int = 10,
-                                 root: str | None = None, max_files: int | None = None) -> DataFrame:
+                                 root: str | None = None, max_files: int | None = None,
+                                 finish: bool = False) -> DataFrame:
     """Totals over every ``size`` occurrences of a word, emitted when a group completes."""
     use_utc(spark)
+    finish = finish or root is None
     root = root or job_dir(spark, "stream_count_window_word_sum")
     lines = port_lines(
-        read_in_order(spark, base_dir, "socket_lines", root, max_files, "line_id"), WORD_PORT)
+        read_in_order(spark, base_dir, "socket_lines", root, max_files, "line_id", finish=finish), WORD_PORT)
     tokens = token_rows(lines.select("line_id", "value"), "space").withColumn(
         "tok", F.col("line_id") * F.lit(WORD_POS) + F.col("pos"))
     out = stream_count_groups(tokens, "word", "tok", size, "line_id")

@@ -121,7 +121,8 @@ def running_totals(lines: DataFrame, skip_line: str | None = "the") -> DataFrame
 
 
 def running_word_count(spark: SparkSession, base_dir: str, skip_line: str = "the",
-                       root: str | None = None, max_files: int | None = None) -> DataFrame:
+                       root: str | None = None, max_files: int | None = None,
+                       finish: bool = False) -> DataFrame:
     """A word's new running total after each of its occurrences; skip-literal lines ignored.
 
     Runs as a stream over the word socket's lines: per word the state holds its
@@ -129,9 +130,10 @@ def running_word_count(spark: SparkSession, base_dir: str, skip_line: str = "the
     ``running_totals`` is the same computation for a table.
     """
     use_utc(spark)
+    finish = finish or root is None
     root = root or job_dir(spark, "running_word_count")
     lines = port_lines(
-        read_in_order(spark, base_dir, "socket_lines", root, max_files, "line_id"), WORD_PORT)
+        read_in_order(spark, base_dir, "socket_lines", root, max_files, "line_id", finish=finish), WORD_PORT)
     if skip_line is not None:
         lines = lines.where(F.col("value") != F.lit(skip_line))
     tokens = token_rows(lines.select("line_id", "value"), "space")

@@ -4,7 +4,8 @@ Files of a table are read in any order and may cover overlapping ranges of arriv
 positions.  Per-key running state needs the rows in order, and recognises a redelivery by
 its position.  This stage releases rows only up to the first position still missing and
 keeps the rest for later micro-batches, so the stream behind it sees every row once and
-in order, however the table was cut into files.  Positions count up without gaps.
+in order, however the table was cut into files.  When the input is declared complete,
+missing positions cannot come any more and all rows held back are released.
 """
 
 from __future__ import annotations
@@ -13,10 +14,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from eventflow.operators import ordered
 from eventflow.sources.tables import read_table_stream
-from eventflow.streaming.gate import _batches, _exists, _rename
+from eventflow.streaming.gate import MARKER_BATCH, _batches, _exists, _rename
 from eventflow.streaming.runner import run_available
 
 
@@ -38,7 +40,9 @@ class InOrder:
         earlier = [b for b in _batches(spark, f"{self.root}/state") if b < batch_id]
         if earlier:
             state = f"{self.root}/state/batch={earlier[-1]}"
-            released = spark.read.parquet(f"{state}/released").first()[0]
+            finished = f"{self.root}/finished/batch={earlier[-1]}"
+            released = spark.read.parquet(
+                finished if _exists(spark, finished) else f"{state}/released").first()[0]
             pool = batch.unionByName(spark.read.schema(batch.schema).parquet(f"{state}/held"))
             pool = pool.where(F.col(self.order) > released)
         pool = pool.dropDuplicates([self.order]).persist()
@@ -55,6 +59,21 @@ class InOrder:
         _rename(spark, f"{staged}/rows", f"{self.root}/rows/batch={batch_id}")
         _rename(spark, f"{staged}/state", f"{self.root}/state/batch={batch_id}")
 
+    def finish(self, spark: SparkSession, schema: StructType) -> None:
+        """Release the rows held back after the last batch; what is missing before them is given up."""
+        done = _batches(spark, f"{self.root}/state")
+        if not done or _exists(spark, f"{self.root}/finished/batch={done[-1]}"):
+            return
+        held = spark.read.schema(schema).parquet(f"{self.root}/state/batch={done[-1]}/held")
+        end = held.agg(F.max(self.order)).first()[0]
+        if end is None:
+            return
+        staged = f"{self.root}/_staging/finish-{uuid.uuid4().hex[:8]}"
+        held.write.parquet(f"{staged}/rows")
+        spark.createDataFrame([(end,)], "released BIGINT").write.parquet(f"{staged}/released")
+        _rename(spark, f"{staged}/rows", f"{self.root}/rows/batch={MARKER_BATCH - done[-1]}")
+        _rename(spark, f"{staged}/released", f"{self.root}/finished/batch={done[-1]}")
+
     def _last_before_gap(self, pool: DataFrame, released: int, high: int | None, count: int) -> int:
         if not count or high - released == count:
             return high if count else released
@@ -65,14 +84,18 @@ class InOrder:
 
 
 def read_in_order(spark: SparkSession, base_dir: str, table: str, root: str,
-                  max_files: int | None = None, order: str = "seq") -> DataFrame:
+                  max_files: int | None = None, order: str = "seq",
+                  finish: bool = True) -> DataFrame:
     """Stream of one raw table in arrival order, each position once.
 
     Runs the ordering stage over the files available now, with its progress below
-    ``root``, and returns what it has released as a stream.
+    ``root``, and returns what it has released as a stream.  Without ``finish`` rows after a
+    missing position wait for a later run; with it they are released.
     """
     source = read_table_stream(spark, base_dir, table, max_files)
     stage = InOrder(f"{root}/in_order", order)
     run_available(source.writeStream.foreachBatch(stage)
                   .option("checkpointLocation", f"{root}/in_order_progress"))
+    if finish:
+        stage.finish(spark, source.schema)
     return spark.readStream.schema(source.schema.add("batch", "integer")).parquet(f"{stage.root}/rows").drop("batch")

@@ -258,3 +258,15 @@ def test_files_of_mixed_order_lose_nothing(spark, tiny, tmp_path):
         got = spark_rows(job(spark, f"file:{base}", max_files=1))
         want = duckdb_rows(sql, tiny)
         assert got == want, diff(got, want)
+
+
+def test_rows_after_missing_positions_come_when_the_input_is_complete(spark, tiny, tmp_path):
+    """Old rows have expired and one was deleted; a kept job waits for it until told it is complete."""
+    base, root = str(tmp_path / "gaps"), str(tmp_path / "job")
+    rows = spark.read.parquet(f"{tiny}/click_log.parquet").where("seq > 5 and seq != 50")
+    rows.write.parquet(f"{base}/click_log.parquet")
+    want = sorted(clicks.running_click_count(spark, base).select("seq", "user_name", "running_count").collect())
+    assert sorted(streams.stream_running_click_count(spark, base).collect()) == want
+    assert streams.stream_running_click_count(spark, base, root=root).count() == 0
+    for _ in range(2):
+        assert sorted(streams.stream_running_click_count(spark, base, root=root, finish=True).collect()) == want
