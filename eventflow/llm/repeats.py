@@ -115,9 +115,14 @@ def cleaned(docs: DataFrame, length: int = 400) -> DataFrame:
 
 
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """What 400-byte repeats take from all ``documents``, with a checksum of what remains."""
+    """What is left of all ``documents`` without 400-byte repeats.
+
+    ``kept_sha256`` is the digest of the remaining bytes; in ``text`` a character that a
+    cut has split shows as U+FFFD.
+    """
     kept = without_repeats(spark.read.parquet(f"{base_dir}/documents.parquet"))
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                       F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def _keyed(docs: DataFrame, *more: str) -> DataFrame:
