@@ -11,11 +11,11 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Callable, Iterator
-from functools import cache
+from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Kinds of personal data, in the order in which equal starts are listed.
@@ -362,6 +362,10 @@ def _redact(text: str) -> str:
     return "".join([*parts, text[at:]])
 
 
+def _is_of(kind: str, span: Column) -> Column:
+    return span["kind"] == kind
+
+
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """Personal data in all ``documents``.
 
@@ -374,7 +378,6 @@ def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     plain = F.filter("spans", lambda s: s["plain"])
-    counts = [F.size(F.filter(plain, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in KINDS]
+    counts = [F.size(F.filter(plain, partial(_is_of, kind))).cast("long").alias(f"n_{kind}") for kind in KINDS]
     return found.select("doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))

@@ -1,11 +1,12 @@
 """Personal data against plain patterns, and disguised examples.  All addresses and numbers are made up."""
 
+import hashlib
 import random
 import re
 
 import pytest
 
-from eventflow.llm.personal_data import find, passes_luhn, personal_data, redacted
+from eventflow.llm.personal_data import document_personal_data, find, passes_luhn, personal_data, redacted
 
 PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -87,6 +88,17 @@ def test_long_texts_take_one_pass():
     assert len(find("x " * 200_000 + "jo@mail.example " * 2000)) == 2000
 
 
+def test_digests_of_all_documents(spark, odd):
+    texts = {r.doc_id: r.text for r in spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect()}
+    for row in document_personal_data(spark, odd).collect():
+        found = plainly(texts[row.doc_id] or "")
+        written = ",".join(f"{kind}:{start}:{end}" for start, _, kind, end in found)
+        assert row.base_sha256 == hashlib.sha256(written.encode()).hexdigest()
+        assert [row.n_email, row.n_ip, row.n_card, row.n_phone] == [
+            sum(kind == found_kind for _, _, found_kind, _ in found) for kind in PATTERNS]
+        assert set(written.split(",")) <= {*row.spans.split(","), ""}
+
+
 def test_table_with_odd_rows(spark):
     docs = spark.createDataFrame(
         [(1, "jo@mail.example", "a"), (1, "jo@mail.example", "a"), (None, None, None), (2, "", "b"),
