@@ -84,9 +84,9 @@ def _counted(batches: Iterator[pa.RecordBatch], digest_bits: int) -> Iterator[pa
     for batch in batches:
         for lang, source, text in zip(*(batch[c] for c in ("lang", "source", "text"))):
             n, n_docs = counts[lang.as_py(), source.as_py()]
-            found = Counter(TERM.findall(text.as_py().encode().lower()))
+            found = TERM.findall(text.as_py().encode().lower())
             n.update(found)
-            n_docs.update(found.keys())
+            n_docs.update(set(found))
         if sum(len(n) for n, _ in counts.values()) > HELD:
             yield from _handed_on(counts, digest_bits)
             counts.clear()

@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cache, partial
 
@@ -25,10 +26,10 @@ from pyspark.sql import functions as F
 from eventflow.llm.packing import PATTERN
 from eventflow.llm.scratch import Scratch
 
-#: Characters of text that are aligned at a time.
-BLOCK = 2_000_000
+#: Characters of text that are aligned at a time; their ends fit a processor's cache.
+BLOCK = 300_000
 #: Words remembered per worker; beyond it the memory starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 #: Links of one group up to which they are written out before they are counted.
 SMALL_GROUP = 10_000
 #: Pairs at most that every executor gets; the others are looked up by a shuffled join.
@@ -49,14 +50,13 @@ class TokenPair:
         ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self._a = tiktoken.Encoding("a", pat_str=PATTERN, mergeable_ranks=ids, special_tokens={})
         self._b = sentencepiece.SentencePieceProcessor(model_proto=model)
-        self._a_bytes = [b""] * (max(ids.values()) + 1)
-        for token, rank in ids.items():
-            self._a_bytes[rank] = token
+        self.a_sizes = np.zeros(max(ids.values()) + 1, np.int32)
+        self.a_sizes[list(ids.values())] = [len(token) for token in ids]
         self._b_bytes = [self._piece(k) for k in range(self._b.get_piece_size())]
-        self.a_sizes = np.array([len(t) for t in self._a_bytes])
-        self.b_sizes = np.array([len(t) for t in self._b_bytes])
+        self.b_sizes = np.array([len(t) for t in self._b_bytes], np.int32)
         self._by_word = not any(" " in t.lstrip(b" ").decode(errors="replace") for t in self._b_bytes)
-        self._words: dict[str, tuple[bytes, bytes] | None] = {}
+        self._a_words: dict[str, bytes] = {}
+        self._b_words: dict[str, bytes] = {}
 
     def _piece(self, k: int) -> bytes:
         piece = self._b.id_to_piece(k)
@@ -64,29 +64,48 @@ class TokenPair:
             return bytes([int(piece[3:-1], 16)])
         return b"" if self._b.is_control(k) or self._b.is_unknown(k) else piece.replace("▁", " ").encode()
 
-    def of_text(self, text: str) -> tuple[bytes, bytes] | None:
-        """Ids of either side as 32-bit integers; None if a side's tokens don't spell the text."""
-        if not self._by_word:
-            return self._encode(text)
-        a, b = [], []
-        for word in text.split(" "):
-            ids = self._words.get(word, False)
-            if ids is False:
-                if len(self._words) >= REMEMBERED:
-                    self._words.clear()
-                ids = self._words[word] = self._encode(word) if word and word == word.strip() else None
-            if ids is None:
-                return self._encode(text)
-            a.append(ids[0])
-            b.append(ids[1])
-        return b"".join(a), b"".join(b)
-
-    def _encode(self, text: str) -> tuple[bytes, bytes] | None:
-        spelled = b" " + text.encode()
-        a, b = self._a.encode_ordinary(" " + text), self._b.encode(text, num_threads=1)
-        if any(b"".join(map(table.__getitem__, ids)) != spelled for table, ids in ((self._a_bytes, a), (self._b_bytes, b))):
-            return None
-        return np.array(a, np.int32).tobytes(), np.array(b, np.int32).tobytes()
+    def of_texts(self, texts: list[str | None]) -> list[tuple[bytes, bytes] | None]:
+        """Ids of either side as 32-bit integers; None where a side's tokens don't spell the text."""
+        words = [text.split(" ") if text and self._by_word else [] for text in texts]
+        self._remember(set().union(*words))
+        ids: list[tuple[bytes, bytes] | None] = [None] * len(texts)
+        whole = []
+        for k, row in enumerate(words):
+            try:
+                if row:
+                    ids[k] = b"".join(map(self._a_words.__getitem__, row)), b"".join(map(self._b_words.__getitem__, row))
+            except KeyError:
+                whole.append(k)
+        whole = whole if self._by_word else [k for k, text in enumerate(texts) if text]
+        for k, encoded in zip(whole, self._encode([texts[k] for k in whole])):
+            ids[k] = encoded
+        return ids
+
+    def _remember(self, words: set[str]) -> None:
+        """Encode the new ones of ``words``, but for those with white space at an end."""
+        if len(self._a_words) > REMEMBERED:
+            self._a_words.clear()
+            self._b_words.clear()
+        new = [word for word in words - self._a_words.keys() if word and word == word.strip()]
+        if new and (ids := self._encode([" ".join(new)])[0]):
+            ends = np.cumsum(np.fromiter(map(len, map(str.encode, new)), np.int64, len(new)) + 1)
+            for known, sizes, side in ((self._a_words, self.a_sizes, ids[0]), (self._b_words, self.b_sizes, ids[1])):
+                last = 4 * np.searchsorted(np.cumsum(sizes[np.frombuffer(side, np.int32)]), ends) + 4
+                known.update(zip(new, map(side.__getitem__, map(slice, [0, *last[:-1].tolist()], last.tolist()))))
+            return
+        for word, ids in zip(new, self._encode(new)):
+            if ids:
+                self._a_words[word], self._b_words[word] = ids
+
+    def _encode(self, texts: list[str]) -> list[tuple[bytes, bytes] | None]:
+        spelling = self._b_bytes.__getitem__
+        result: list[tuple[bytes, bytes] | None] = []
+        for text, b in zip(texts, self._b.encode(texts, num_threads=1) if texts else ()):
+            spaced = " " + text
+            # A's tokens always spell the text.
+            result.append((array("i", self._a.encode_ordinary(spaced)).tobytes(), array("i", b).tobytes())
+                          if b"".join(map(spelling, b)) == spaced.encode() else None)
+        return result
 
     @cache
     def written(self) -> np.ndarray:
@@ -99,50 +118,50 @@ class TokenPair:
 _token_pair = cache(TokenPair)
 
 
-def shared_ends(a: np.ndarray, b: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """All values that ``a`` and ``b`` share, sorted; ``bounds`` are some of them.
+def shared_ends(a: np.ndarray, b: np.ndarray, at_a: np.ndarray, at_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``a`` and ``b``, which rise strictly, have equal values: places in ``a`` and in ``b``.
 
-    ``a`` and ``b`` rise strictly; ``bounds`` starts before their first value and ends with
-    their last.  All intervals of a level are split at once.
+    ``at_a`` and ``at_b`` are such places, the first and the last among them.  All intervals
+    of a level are split at once.
     """
-    a, b = np.concatenate([bounds[:1], a]), np.concatenate([bounds[:1], b])
-    found, low, high = [bounds], bounds[:-1], bounds[1:]
-    while low.size:
-        middle = (low + high + 1) // 2
-        cut = _shared_from(a, b, middle)
-        right = cut < high
+    found_a, found_b = [at_a], [at_b]
+    low_a, low_b, high_a, high_b = at_a[:-1], at_b[:-1], at_a[1:], at_b[1:]
+    while True:
+        # With a single token on one side there is nothing to split.
+        wide = (high_a - low_a > 1) & (high_b - low_b > 1)
+        low_a, low_b, high_a, high_b = low_a[wide], low_b[wide], high_a[wide], high_b[wide]
+        if not low_a.size:
+            return np.sort(np.concatenate(found_a)), np.sort(np.concatenate(found_b))
+        middle = (low_a + high_a) // 2
+        cut_a, cut_b = _shared_near(a, b, middle, "left")
+        right = cut_a < high_a
         rest = ~right
-        cut[rest] = _shared_before(a, b, middle[rest])
-        split = cut > low
-        found.append(cut[split])
-        # Between the middle and the cut there is no other: beyond a cut on the left lies a group.
-        low = np.concatenate([low[split], cut[right]])
-        high = np.concatenate([cut[split], high[right]])
-        wide = high - low > 1
-        low, high = low[wide], high[wide]
-    return np.sort(np.concatenate(found))
-
-
-def _shared_from(a: np.ndarray, b: np.ndarray, least: np.ndarray) -> np.ndarray:
-    """The first shared value from each of ``least`` on: bisect in turns until both sides agree."""
-    least, open_ = least.copy(), np.arange(len(least))
-    while open_.size:
-        ours = a[np.searchsorted(a, least[open_])]
-        theirs = b[np.searchsorted(b, ours)]
-        least[open_] = theirs
-        open_ = open_[ours != theirs]
-    return least
+        cut_a[rest], cut_b[rest] = _shared_near(a, b, middle[rest] - 1, "right")
+        split = cut_a > low_a
+        found_a.append(cut_a[split])
+        found_b.append(cut_b[split])
+        # No cut lies between the middle and the one found: beyond a cut on the left is a group.
+        low_a, low_b, high_a, high_b = (np.concatenate(ends) for ends in (
+            (low_a[split], cut_a[right]), (low_b[split], cut_b[right]),
+            (cut_a[split], high_a[right]), (cut_b[split], high_b[right])))
+
 
+def _shared_near(a: np.ndarray, b: np.ndarray, at: np.ndarray, side: str) -> tuple[np.ndarray, np.ndarray]:
+    """The nearest shared value from ``a[at]`` on, upwards for ``left`` and downwards for ``right``.
 
-def _shared_before(a: np.ndarray, b: np.ndarray, limit: np.ndarray) -> np.ndarray:
-    """The last shared value before each of ``limit``."""
-    most, open_ = limit - 1, np.arange(len(limit))
+    Either side is bisected for the other's value in turn until both agree.
+    """
+    back = int(side == "right")
+    at_a, at_b, open_ = at.copy(), np.zeros_like(at), np.arange(len(at))
     while open_.size:
-        ours = a[np.searchsorted(a, most[open_], "right") - 1]
-        theirs = b[np.searchsorted(b, ours, "right") - 1]
-        most[open_] = theirs
-        open_ = open_[ours != theirs]
-    return most
+        ours = a[at_a[open_]]
+        places = np.searchsorted(b, ours, side) - back
+        at_b[open_] = places
+        theirs = b[places]
+        apart = ours != theirs
+        open_ = open_[apart]
+        at_a[open_] = np.searchsorted(a, theirs[apart], side) - back
+    return at_a, at_b
 
 
 def _links(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, doc: np.ndarray,
@@ -172,20 +191,20 @@ def _links(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, doc:
 
 def _align(texts: list[str | None], tokens: TokenPair) -> pa.RecordBatch:
     """One row of ``_ALIGNED`` for every text."""
-    ids = [tokens.of_text(text) if text else None for text in texts]
+    ids = tokens.of_texts(texts)
     a, b = (np.frombuffer(b"".join([x[side] for x in ids if x]), np.int32).astype(np.int64) for side in (0, 1))
     sizes = np.array([[len(x[0]) // 4, len(x[1]) // 4] if x else [0, 0] for x in ids]).reshape(-1, 2)
     last = np.cumsum(sizes, 0)
-    a_ends, b_ends = np.cumsum(tokens.a_sizes[a]), np.cumsum(tokens.b_sizes[b])
+    a_ends, b_ends = (np.concatenate([[0], np.cumsum(sizes[ids], dtype=np.int64)]) for sizes, ids in (
+        (tokens.a_sizes, a), (tokens.b_sizes, b)))
     full = np.flatnonzero(sizes[:, 0])
-    bounds = np.concatenate([[0], a_ends[last[full, 0] - 1]]).astype(np.int64)
-    cuts = shared_ends(a_ends, b_ends, bounds)[1:]
+    bounds = np.concatenate([[[0, 0]], last[full]])
 
     # Tokens of either side up to the end of each group, groups up to the end of each text.
-    a_to, b_to = np.searchsorted(a_ends, cuts) + 1, np.searchsorted(b_ends, cuts) + 1
+    a_to, b_to = (places[1:] for places in shared_ends(a_ends, b_ends, bounds[:, 0], bounds[:, 1]))
     n_a, n_b = np.diff(a_to, prepend=0), np.diff(b_to, prepend=0)
     groups = np.zeros(len(texts), np.int64)
-    groups[full] = np.diff(np.searchsorted(cuts, bounds[1:]) + 1, prepend=0)
+    groups[full] = np.diff(np.searchsorted(a_to, last[full, 0]) + 1, prepend=0)
     doc = np.repeat(np.arange(len(texts)), groups)
     total = np.zeros(len(texts), np.int64)
     np.add.at(total, doc, n_a * n_b)

@@ -88,10 +88,11 @@ def test_shared_ends_equal_the_intersection():
     for density in (0.02, 0.2, 0.9):
         for _ in range(50):
             end = int(rng.integers(1, 400))
-            a, b = (np.union1d(np.flatnonzero(rng.random(end) < density) + 1, [end]) for _ in range(2))
-            both = np.intersect1d(a, b)
-            bounds = np.unique([0, *rng.choice(both, 2), end])
-            assert shared_ends(a, b, bounds).tolist() == [0, *both]
+            a, b = (np.union1d(np.flatnonzero(rng.random(end) < density) + 1, [0, end]) for _ in range(2))
+            both, *places = np.intersect1d(a, b, return_indices=True)
+            known = np.unique([0, *rng.integers(0, len(both), 2), len(both) - 1])
+            found = shared_ends(a, b, *(at[known] for at in places))
+            assert [at.tolist() for at in found] == [at.tolist() for at in places]
 
 
 @pytest.fixture(scope="module")
@@ -109,5 +110,5 @@ def test_crowded_groups_are_counted_by_distinct_ids(tokens, monkeypatch):
 
 def test_very_long_words(tokens):
     for text in ("a" * 200_000, "=-" * 100_000, "é" * 100_000, " " * 100_000, "x " * 200_000):
-        ids = tokens.of_text(text)
+        ids, = tokens.of_texts([text])
         assert tokens.a_sizes[np.frombuffer(ids[0], np.int32)].sum() == len(text.encode()) + 1
