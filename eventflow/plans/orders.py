@@ -14,12 +14,21 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.timefn import floor_millis, use_utc
 from eventflow.operators import ordered
+from eventflow.operators.machines import Step, replay
 from eventflow.operators.patterns import followed_by
 from eventflow.sources.tables import once_per, read_table
 
 LIMIT_MS = 15 * 60_000
 HOUR_MS = 3_600_000
 
+#: What may happen to an order, as state, event and next state.
+ORDER_STEPS: list[Step] = [
+    ("new", "create", "open"),
+    ("open", "modify", "open"),
+    ("open", "pay", "paid"),
+    ("open", "cancel", "cancelled"),
+]
+
 
 def pay_outcomes(spark: SparkSession, base_dir: str, within_ms: int = LIMIT_MS) -> DataFrame:
     """Every create with its user's first later pay and whether it came in time."""
@@ -50,6 +59,21 @@ def order_pay_timeout(spark: SparkSession, base_dir: str, within_ms: int = LIMIT
                       (F.col("ts_ms") + F.lit(within_ms)).alias("timeout_ts_ms"))
 
 
+def order_lifecycle_audit(spark: SparkSession, base_dir: str, transitions: list[Step] = ORDER_STEPS,
+                          start: str = "new") -> DataFrame:
+    """Order events that the order's state does not allow, such as a second pay.
+
+    ``transitions`` is any table of state, event and next state.  Events are replayed per
+    order by time; one that the table lacks is reported and leaves the state as it is.
+    """
+    use_utc(spark)
+    orders = once_per(read_table(spark, base_dir, "order_log")
+                      .select("seq", "order_id", "user_id", "ts_ms", "event_type"))
+    seen = replay(orders, ["order_id"], ["ts_ms", "seq"], ordered.millis_bucket("ts_ms", HOUR_MS), "event_type",
+                  transitions, start)
+    return seen.where(~F.col("allowed")).select("seq", "order_id", "user_id", "ts_ms", "event_type", "state")
+
+
 def order_conversion_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly funnel by the hour of the create: creates, paid in time, timed out."""
     out = pay_outcomes(spark, base_dir)
@@ -100,3 +124,15 @@ PAY_LATENCY_HOURLY_SQL = f"""{_OUTCOMES}
 SELECT make_timestamp((ts_ms - ts_ms % 3600000) * 1000) AS hour_start, count(*) AS paid,
        round(avg(pay_ts_ms - ts_ms), 3) AS avg_latency_ms, max(pay_ts_ms - ts_ms) AS max_latency_ms
 FROM c WHERE matched GROUP BY ALL"""
+
+ORDER_LIFECYCLE_AUDIT_SQL = """WITH RECURSIVE steps(state, event, next_state) AS (VALUES
+  ('new', 'create', 'open'), ('open', 'modify', 'open'), ('open', 'pay', 'paid'), ('open', 'cancel', 'cancelled')),
+o AS (SELECT DISTINCT ON (seq) * FROM order_log),
+n AS (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ts_ms, seq) AS i FROM o),
+r AS (SELECT n.*, 'new' AS state FROM n WHERE i = 1
+      UNION ALL
+      SELECT n.*, coalesce(s.next_state, r.state) AS state
+      FROM r JOIN n ON n.order_id = r.order_id AND n.i = r.i + 1
+      LEFT JOIN steps s ON s.state = r.state AND s.event = r.event_type)
+SELECT seq, order_id, user_id, ts_ms, event_type, state FROM r
+WHERE NOT EXISTS (SELECT 1 FROM steps s WHERE s.state = r.state AND s.event = r.event_type)"""
