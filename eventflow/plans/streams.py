@@ -19,7 +19,7 @@ from eventflow.operators.joins import as_of_join
 from eventflow.plans.lines import parse_timed_words
 from eventflow.plans.words import WORD_PORT, token_rows
 from eventflow.session import job_dir
-from eventflow.sources.tables import port_lines
+from eventflow.sources.tables import port_lines, read_table_stream
 from eventflow.streaming import gate as gates
 from eventflow.streaming.arrival import (stream_count_groups, stream_fail_alerts, stream_first_value,
                                          stream_history, stream_previous, stream_running_count)
@@ -27,6 +27,7 @@ from eventflow.streaming.keyed import stream_order_timeouts, stream_periodic_cou
 from eventflow.streaming.patterns import stream_three_failures
 from eventflow.streaming.runner import run_available, to_parquet
 from eventflow.streaming.sequence import read_in_order
+from eventflow.streaming.timed import run_in_order
 from eventflow.streaming.windows import stream_pv_uv, stream_sliding_top_n, stream_window_join
 
 DAY_MS = 86_400_000
@@ -300,6 +301,27 @@ def stream_running_click_count(spark: SparkSession, base_dir: str, root: str | N
         "seq", "user_name", "running_count")
 
 
+def stream_live_click_count(spark: SparkSession, base_dir: str, root: str | None = None,
+                            max_files: int | None = None, finish: bool = False, wait_ms: int = 10_000) -> DataFrame:
+    """Running click count per user for live displays, one row per click.
+
+    A click that is late or missing holds back only its own user, for ``wait_ms`` of arrival
+    time.  With ``root`` the job continues from the progress kept there; ``finish``, or no
+    ``root``, declares the input complete and counts what still waits.
+    """
+    use_utc(spark)
+    finish = finish or root is None
+    root = root or job_dir(spark, "stream_live_click_count")
+    rows = read_table_stream(spark, base_dir, "click_log", max_files).select("seq", "user_name", "ingest_ts")
+
+    def step(user, clicks, count):
+        counts = range((count or 0) + 1, (count or 0) + len(clicks) + 1)
+        return clicks[["seq", "user_name"]].assign(running_count=counts), counts[-1]
+
+    return run_in_order(rows, root, "user_name", "seq", "ingest_ts",
+                        "seq BIGINT, user_name STRING, running_count BIGINT", step, finish, wait_ms)
+
+
 def stream_previous_click(spark: SparkSession, base_dir: str, root: str | None = None,
                           max_files: int | None = None,
                           finish: bool = False) -> DataFrame:
@@ -351,16 +373,18 @@ def stream_login_fail_state_machine(spark: SparkSession, base_dir: str, root: st
 
 
 # --- word windows on the word socket's stream -------------------------------------
+# With ``root`` a run continues from the progress kept there and leaves the newest windows
+# open for lines still to come; ``finish``, or no ``root``, declares the input complete.
 
 WORD_POS = 2**31   # positions per line in the token arrival key; a line cannot hold as many tokens
 
 
-def _gated_tokens(spark: SparkSession, base_dir: str, root: str, variant: str,
-                  max_files: int | None) -> tuple[gates.ArrivalGate, object]:
+def _gated_tokens(spark: SparkSession, base_dir: str, root: str, variant: str, max_files: int | None,
+                  finish: bool) -> tuple[gates.ArrivalGate, object]:
     """Tokens of the word socket's lines, in arrival order, through a gate (no lateness)."""
     use_utc(spark)
     lines = port_lines(
-        read_in_order(spark, base_dir, "socket_lines", root, max_files, "line_id"), WORD_PORT)
+        read_in_order(spark, base_dir, "socket_lines", root, max_files, "line_id", finish=finish), WORD_PORT)
     tokens = token_rows(lines.select("line_id", "ingest_ts", "value"), variant).withColumn(
         "tok", F.col("line_id") * F.lit(WORD_POS) + F.col("pos"))
     gate = gates.ArrivalGate(f"{root}/gate", "tok", "ingest_ts", gates.never())
@@ -369,53 +393,57 @@ def _gated_tokens(spark: SparkSession, base_dir: str, root: str, variant: str,
 
 
 def _word_windows(spark: SparkSession, base_dir: str, name: str, variant: str, window, total: str,
-                  root: str | None, max_files: int | None) -> DataFrame:
+                  root: str | None, max_files: int | None, finish: bool) -> DataFrame:
+    finish = finish or root is None
     root = root or job_dir(spark, name)
-    gate, schema = _gated_tokens(spark, base_dir, root, variant, max_files)
-    _finish(spark, gate, schema, DAY_MS)
+    gate, schema = _gated_tokens(spark, base_dir, root, variant, max_files, finish)
+    if finish:
+        _finish(spark, gate, schema, DAY_MS)
     rows = gate.stream_accepted(spark, schema).withWatermark("ingest_ts", "0 seconds")
     counts = rows.groupBy(window.alias("window"), "word").agg(
         F.count(F.when(~F.col("_marker"), 1)).alias(total))
     out = counts.select(F.col("window")["start"].alias("window_start"),
                         F.col("window")["end"].alias("window_end"), "word", total)
     run_available(to_parquet(out, f"{root}/out", f"{root}/out_progress"))
-    return spark.read.parquet(f"{root}/out").where(F.col(total) > 0)
+    return spark.read.schema(out.schema).parquet(f"{root}/out").where(F.col(total) > 0)
 
 
 def stream_tumbling_ingest_word_sum(spark: SparkSession, base_dir: str, root: str | None = None,
-                                    max_files: int | None = None) -> DataFrame:
+                                    max_files: int | None = None, finish: bool = False) -> DataFrame:
     """Word totals per 5-second window of arrival time, on the line stream."""
     return _word_windows(spark, base_dir, "stream_tumbling_ingest_word_sum", "space",
-                         F.window("ingest_ts", "5 seconds"), "total", root, max_files)
+                         F.window("ingest_ts", "5 seconds"), "total", root, max_files, finish)
 
 
 def stream_sliding_ingest_word_sum(spark: SparkSession, base_dir: str, root: str | None = None,
-                                   max_files: int | None = None) -> DataFrame:
+                                   max_files: int | None = None, finish: bool = False) -> DataFrame:
     """Word totals per 15-second window sliding every 5 seconds of arrival time, on the stream."""
     return _word_windows(spark, base_dir, "stream_sliding_ingest_word_sum", "space",
-                         F.window("ingest_ts", "15 seconds", "5 seconds"), "total", root, max_files)
+                         F.window("ingest_ts", "15 seconds", "5 seconds"), "total", root, max_files, finish)
 
 
 def stream_sliding_word_count(spark: SparkSession, base_dir: str, root: str | None = None,
-                              max_files: int | None = None) -> DataFrame:
+                              max_files: int | None = None, finish: bool = False) -> DataFrame:
     """Whitespace-token counts per 5-second window sliding every second, on the stream."""
     return _word_windows(spark, base_dir, "stream_sliding_word_count", "whitespace",
-                         F.window("ingest_ts", "5 seconds", "1 second"), "count", root, max_files)
+                         F.window("ingest_ts", "5 seconds", "1 second"), "count", root, max_files, finish)
 
 
 def stream_session_ingest_word_sum(spark: SparkSession, base_dir: str, root: str | None = None,
-                                   max_files: int | None = None) -> DataFrame:
+                                   max_files: int | None = None, finish: bool = False) -> DataFrame:
     """Word totals per burst (5 s gap in arrival time) with streaming session windows."""
+    finish = finish or root is None
     root = root or job_dir(spark, "stream_session_ingest_word_sum")
-    gate, schema = _gated_tokens(spark, base_dir, root, "space", max_files)
-    _finish(spark, gate, schema, DAY_MS)
+    gate, schema = _gated_tokens(spark, base_dir, root, "space", max_files, finish)
+    if finish:
+        _finish(spark, gate, schema, DAY_MS)
     rows = gate.stream_accepted(spark, schema).withWatermark("ingest_ts", "0 seconds")
     sessions = rows.groupBy(F.session_window("ingest_ts", "5 seconds").alias("s"), "word").agg(
         F.count(F.when(~F.col("_marker"), 1)).alias("total"))
     out = sessions.select("word", F.col("s")["start"].alias("session_start"),
                           F.col("s")["end"].alias("session_end"), "total")
     run_available(to_parquet(out, f"{root}/out", f"{root}/out_progress"))
-    return spark.read.parquet(f"{root}/out").where(F.col("total") > 0)
+    return spark.read.schema(out.schema).parquet(f"{root}/out").where(F.col("total") > 0)
 
 
 def stream_count_window_word_sum(spark: SparkSession, base_dir: str, size: int = 10,
@@ -435,26 +463,29 @@ def stream_count_window_word_sum(spark: SparkSession, base_dir: str, size: int =
 
 def stream_json_word_event_count(spark: SparkSession, base_dir: str, size_ms: int = 5_000,
                                  delay_ms: int = 2_000, root: str | None = None,
-                                 max_files: int | None = None) -> DataFrame:
+                                 max_files: int | None = None, finish: bool = False) -> DataFrame:
     """Word counts per 5-second event-time window on the JSON line stream, 2 s of disorder.
 
     Unreadable lines are left out (see ``lines.parse_timed_words``), late lines
     are dropped by the gate, and each window is emitted once when it closes.
     """
     use_utc(spark)
+    finish = finish or root is None
     root = root or job_dir(spark, "stream_json_word_event_count")
-    raw = read_in_order(spark, base_dir, "timed_words", root, max_files, "line_id").select("line_id", "value")
+    raw = read_in_order(spark, base_dir, "timed_words", root, max_files, "line_id", finish=finish).select(
+        "line_id", "value")
     parsed = parse_timed_words(raw).where(~F.col("rejected")).select("line_id", "event_ts", "word")
     gate = gates.ArrivalGate(f"{root}/gate", "line_id", "event_ts", gates.window_closed(size_ms, delay_ms))
     run_available(parsed.writeStream.foreachBatch(gate).option("checkpointLocation", f"{root}/gate_progress"))
-    _finish(spark, gate, parsed.schema, DAY_MS)
+    if finish:
+        _finish(spark, gate, parsed.schema, DAY_MS)
     rows = gate.stream_accepted(spark, parsed.schema).withWatermark("event_ts", f"{delay_ms} milliseconds")
     counts = rows.groupBy(F.window("event_ts", f"{size_ms} milliseconds").alias("window"), "word").agg(
         F.count(F.when(~F.col("_marker"), 1)).alias("count"))
     out = counts.select(F.col("window")["start"].alias("window_start"),
                         F.col("window")["end"].alias("window_end"), "word", "count")
     run_available(to_parquet(out, f"{root}/out", f"{root}/out_progress"))
-    return spark.read.parquet(f"{root}/out").where(F.col("count") > 0)
+    return spark.read.schema(out.schema).parquet(f"{root}/out").where(F.col("count") > 0)
 
 
 # --- reference SQL (DuckDB): the final content each stream reaches ----------------

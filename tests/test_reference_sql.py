@@ -31,6 +31,7 @@ CASES = [
     (orders.pay_latency_hourly, orders.PAY_LATENCY_HOURLY_SQL),
     (orders.order_pay_match, orders.ORDER_PAY_MATCH_SQL),
     (orders.order_pay_timeout, orders.ORDER_PAY_TIMEOUT_SQL),
+    (orders.order_lifecycle_audit, orders.ORDER_LIFECYCLE_AUDIT_SQL),
     (orders.order_conversion_hourly, orders.ORDER_CONVERSION_HOURLY_SQL),
     (payments.payment_reconcile, payments.PAYMENT_RECONCILE_SQL),
     (payments.payment_wait_alerts, payments.PAYMENT_WAIT_ALERTS_SQL),

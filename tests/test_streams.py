@@ -199,7 +199,7 @@ def test_word_window_streams_across_batches(spark, tiny, tmp_path):
              (streams.stream_count_window_word_sum, words.COUNT_WINDOW_WORD_SUM_SQL),
              (streams.stream_json_word_event_count, lines.JSON_WORD_EVENT_COUNT_SQL)]
     for job, sql in cases:
-        got = spark_rows(job(spark, base, root=str(tmp_path / job.__name__), max_files=1))
+        got = spark_rows(job(spark, base, root=str(tmp_path / job.__name__), max_files=1, finish=True))
         want = duckdb_rows(sql, tiny)
         assert got == want, (job.__name__, diff(got, want))
 
@@ -270,3 +270,55 @@ def test_rows_after_missing_positions_come_when_the_input_is_complete(spark, tin
     assert streams.stream_running_click_count(spark, base, root=root).count() == 0
     for _ in range(2):
         assert sorted(streams.stream_running_click_count(spark, base, root=root, finish=True).collect()) == want
+
+
+def test_word_windows_go_on_after_a_stop(spark, tiny, tmp_path):
+    """Each stream runs over half of its table, stops, and loses nothing of the other half."""
+    from eventflow.plans import lines, words
+    base = str(tmp_path / "in")
+    cases = [(streams.stream_tumbling_ingest_word_sum, words.TUMBLING_INGEST_WORD_SUM_SQL),
+             (streams.stream_session_ingest_word_sum, words.SESSION_INGEST_WORD_SUM_SQL),
+             (streams.stream_json_word_event_count, lines.JSON_WORD_EVENT_COUNT_SQL)]
+    for half in range(2):
+        for table in ("socket_lines", "timed_words"):
+            rows = spark.read.parquet(f"{tiny}/{table}.parquet")
+            middle = rows.approxQuantile("line_id", [0.5], 0)[0]
+            rows.where(f"(line_id > {middle}) = {bool(half)}").write.mode("append").parquet(f"{base}/{table}.parquet")
+        for job, sql in cases:
+            got = spark_rows(job(spark, base, root=str(tmp_path / job.__name__), finish=half == 1))
+            if half:
+                want = duckdb_rows(sql, tiny)
+                assert got == want, (job.__name__, diff(got, want))
+
+
+def test_a_missing_position_is_given_up_after_the_wait(spark, tiny, tmp_path):
+    from eventflow.streaming.sequence import InOrder
+    rows = spark.createDataFrame([(k,) for k in (1, 2, 4, 5)], "seq long")
+    stage, patient = (InOrder(str(tmp_path / name), "seq", wait_s=s) for name, s in (("short", 0), ("long", 1000)))
+    for batch, more in enumerate([rows, rows.where("seq = 5"), rows.where("seq = 5")]):
+        stage(more, batch)
+        patient(more, batch)
+    assert sorted(r.seq for r in spark.read.parquet(f"{stage.root}/rows").collect()) == [1, 2, 4, 5]
+    assert sorted(r.seq for r in spark.read.parquet(f"{patient.root}/rows").collect()) == [1, 2]
+
+
+def test_a_missing_click_holds_back_only_its_user(spark, tmp_path):
+    """Made-up clicks: u1's second click comes with the next file, u2's within the wait."""
+    base, root = str(tmp_path / "in"), str(tmp_path / "job")
+
+    def arrive(*clicks):
+        spark.createDataFrame([(seq, user, second) for seq, user, second in clicks], "seq long, user_name string, s int") \
+             .selectExpr("seq", "user_name", "cast(null as string) url", "timestamp_seconds(1000 + s) ts",
+                         "timestamp_seconds(1000 + s) ingest_ts", "'web' channel") \
+             .coalesce(1).write.mode("append").parquet(f"{base}/click_log.parquet")
+
+    def counted(**more):
+        rows = streams.stream_live_click_count(spark, base, root=root, **more).collect()
+        return sorted((r.user_name, r.seq, r.running_count) for r in rows)
+
+    arrive((1, "u1", 0), (3, "u1", 2), (4, "u2", 3), (9, "u2", 25), (5, None, 30), (1, "u1", 0))
+    assert counted() == [("u1", 1, 1), ("u1", 3, 2), ("u2", 4, 1)]
+    arrive((2, "u1", 1), (8, "u2", 24), (3, "u1", 2), (10, "u3", 50))
+    late = [("u1", 1, 1), ("u1", 2, 3), ("u1", 3, 2), ("u2", 4, 1), ("u2", 8, 2), ("u2", 9, 3)]
+    assert counted() == late
+    assert counted(finish=True) == [*late, ("u3", 10, 1)]
