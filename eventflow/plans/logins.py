@@ -52,6 +52,31 @@ def login_fail_state_machine(spark: SparkSession, base_dir: str) -> DataFrame:
     return found.select("user_id", F.col("third_seq").alias("seq"), F.col("third_ts_ms").alias("ts_ms"))
 
 
+def orders_after_login_attack(spark: SparkSession, base_dir: str, within_ms: int = 3_600_000,
+                              failures: int = 3) -> DataFrame:
+    """Orders created within an hour of a login that succeeded right after three failures in a row.
+
+    Such orders may come from stolen accounts.  Each carries the last suspect login before it,
+    found in one scan over both logs, so no order is paired with every login of its user.
+    """
+    log = once_per(read_table(spark, base_dir, "login_log"))
+    prev = ordered.previous_rows(log, ["user_id"], ["ts_ms", "seq"], ordered.millis_bucket("ts_ms"),
+                                 ["event_type"], failures, "_prev")
+    suspect = ((F.col("event_type") == "success") & (F.size("_prev") == failures)
+               & F.forall("_prev", lambda e: F.coalesce(e["event_type"] == F.lit(FAIL), F.lit(False))))
+    attacks = prev.where(suspect).select("user_id", "ts_ms", "seq", F.struct("ts_ms", "seq", "ip_address").alias("login"),
+                                         F.lit(0).alias("kind"), F.lit(None).cast("string").alias("order_id"))
+    created = once_per(read_table(spark, base_dir, "order_log")).where("event_type = 'create'").select(
+        "user_id", "ts_ms", "seq", F.lit(None).cast(attacks.schema["login"].dataType).alias("login"),
+        F.lit(1).alias("kind"), "order_id")
+    seen = ordered.max_before(attacks.unionByName(created), ["user_id"], ["ts_ms", "kind", "seq"],
+                              ordered.millis_bucket("ts_ms"), F.col("login"), "last")
+    last = F.col("last")
+    return seen.where((F.col("kind") == 1) & (F.col("ts_ms") - last["ts_ms"] <= within_ms)).select(
+        F.col("seq").alias("create_seq"), "user_id", "order_id", F.col("ts_ms").alias("create_ts_ms"),
+        last["seq"].alias("login_seq"), last["ts_ms"].alias("login_ts_ms"), last["ip_address"].alias("ip_address"))
+
+
 def login_fail_rate_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Login attempts and exact 'fail' attempts per hour of event time, with their share.
 
@@ -89,3 +114,14 @@ SELECT make_timestamp((ts_ms - ts_ms % 3600000) * 1000) AS hour_start, count(*)
        count(*) FILTER (WHERE event_type = 'fail') AS fails,
        round(count(*) FILTER (WHERE event_type = 'fail') / count(*), 6) AS fail_share
 FROM l GROUP BY ALL"""
+
+ORDERS_AFTER_LOGIN_ATTACK_SQL = f"""{_DEDUP},
+p AS (SELECT *, lag(event_type, 1) OVER w AS e1, lag(event_type, 2) OVER w AS e2, lag(event_type, 3) OVER w AS e3
+      FROM l WINDOW w AS (PARTITION BY user_id ORDER BY ts_ms, seq)),
+s AS (SELECT * FROM p WHERE event_type = 'success' AND e1 = 'fail' AND e2 = 'fail' AND e3 = 'fail'),
+o AS (SELECT DISTINCT ON (seq) * FROM order_log WHERE event_type = 'create'),
+m AS (SELECT o.seq AS create_seq, o.user_id, o.order_id, o.ts_ms AS create_ts_ms, s.seq AS login_seq,
+             s.ts_ms AS login_ts_ms, s.ip_address,
+             row_number() OVER (PARTITION BY o.seq ORDER BY s.ts_ms DESC, s.seq DESC) AS k
+      FROM o JOIN s ON o.user_id = s.user_id AND o.ts_ms - s.ts_ms BETWEEN 0 AND 3600000)
+SELECT * EXCLUDE (k) FROM m WHERE k = 1"""

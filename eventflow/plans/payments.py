@@ -98,6 +98,36 @@ def reconcile_daily_summary(spark: SparkSession, base_dir: str,
                   F.count(F.when(F.col("late"), 1)).alias("late")))
 
 
+def order_settlement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One ledger row per order: its events, shop payments and confirmations, and whether they agree.
+
+    An order is settled if it was paid, recorded and confirmed, unpaid if none of these, and
+    in conflict otherwise.  All three tables are summed up in one pass, and only earliest times
+    count, so records sent again change nothing.
+    """
+    use_utc(spark)
+    log = read_table(spark, base_dir, "order_log").select(
+        "order_id", "ts_ms", F.col("event_type").alias("what"), F.struct("ts_ms", "seq", "user_id").alias("event"))
+    app = read_table(spark, base_dir, "app_payments").select("order_id", "ts_ms", F.lit("app record").alias("what"))
+    provider = (read_table(spark, base_dir, "provider_payments").where("status = 'success'")
+                .select("order_id", "ts_ms", F.lit("confirmation").alias("what")))
+    # Orders known only by confirmations that failed have a row too.
+    failed = read_table(spark, base_dir, "provider_payments").select("order_id")
+    rows = log.unionByName(app, True).unionByName(provider, True).unionByName(failed, True)
+
+    def earliest(what: str, name: str):
+        return F.min(F.when((F.col("what") == what) & (F.col("event").isNotNull() == (what in ("create", "pay", "cancel"))),
+                            F.col("ts_ms"))).alias(name)
+
+    ledger = rows.groupBy("order_id").agg(
+        F.min("event")["user_id"].alias("user_id"), earliest("create", "created_ts_ms"), earliest("pay", "paid_ts_ms"),
+        earliest("cancel", "cancelled_ts_ms"), earliest("app record", "app_ts_ms"),
+        earliest("confirmation", "confirmed_ts_ms"))
+    known = sum((F.col(c).isNotNull().cast("int") for c in ("paid_ts_ms", "app_ts_ms", "confirmed_ts_ms")), F.lit(0))
+    state = F.when(known == 3, "settled").when(known == 0, "unpaid").otherwise("conflict")
+    return ledger.withColumn("state", state)
+
+
 PAYMENT_RECONCILE_SQL = """WITH s AS (
   SELECT order_id, ts_ms, seq, 0 AS side FROM app_payments
   UNION ALL SELECT order_id, ts_ms, seq, 1 AS side FROM provider_payments),
@@ -134,3 +164,15 @@ o AS (SELECT *, row_number() OVER w AS idx, lead(ts_ms) OVER w AS next_ts,
 r AS (SELECT *, max(idx) FILTER (WHERE new_run) OVER (PARTITION BY order_id ORDER BY idx) AS run_start FROM o)
 SELECT side, seq, order_id, ts_ms, ts_ms + 500 AS alert_ts_ms
 FROM r WHERE (idx - run_start) % 2 = 0 AND (next_ts IS NULL OR next_ts > ts_ms + 500)"""
+
+ORDER_SETTLEMENT_SQL = """WITH i AS (
+  SELECT order_id FROM order_log UNION SELECT order_id FROM app_payments UNION SELECT order_id FROM provider_payments),
+o AS (SELECT order_id, arg_min(user_id, (ts_ms, seq)) AS user_id, min(ts_ms) FILTER (event_type = 'create') AS c,
+             min(ts_ms) FILTER (event_type = 'pay') AS p, min(ts_ms) FILTER (event_type = 'cancel') AS x
+      FROM order_log GROUP BY order_id),
+a AS (SELECT order_id, min(ts_ms) AS a FROM app_payments GROUP BY order_id),
+f AS (SELECT order_id, min(ts_ms) AS f FROM provider_payments WHERE status = 'success' GROUP BY order_id)
+SELECT i.order_id, user_id, c AS created_ts_ms, p AS paid_ts_ms, x AS cancelled_ts_ms, a AS app_ts_ms, f AS confirmed_ts_ms,
+       CASE WHEN p IS NOT NULL AND a IS NOT NULL AND f IS NOT NULL THEN 'settled'
+            WHEN p IS NULL AND a IS NULL AND f IS NULL THEN 'unpaid' ELSE 'conflict' END AS state
+FROM i LEFT JOIN o USING (order_id) LEFT JOIN a USING (order_id) LEFT JOIN f USING (order_id)"""

@@ -3,7 +3,8 @@ on the smallest scale and on the table copy with nulls and repeated rows."""
 
 import pytest
 
-from eventflow.plans import actions, cdc, clicks, lines, logins, orders, payments, words
+from eventflow.plans import (actions, cdc, clicks, corrections, history, lines, logins, orders, payments, visits,
+                             words)
 from eventflow.testing import diff, duckdb_rows, spark_rows
 
 CASES = [
@@ -59,6 +60,14 @@ CASES = [
     (cdc.cdc_after_image_copy, cdc.CDC_AFTER_IMAGE_COPY_SQL),
     (cdc.cdc_pv_uv_report, cdc.CDC_PV_UV_REPORT_SQL),
     (cdc.topic_publish, cdc.TOPIC_PUBLISH_SQL),
+    (history.cdc_row_history, history.CDC_ROW_HISTORY_SQL),
+    (history.cdc_continuity_check, history.CDC_CONTINUITY_CHECK_SQL),
+    (visits.visitor_retention_daily, visits.VISITOR_RETENTION_DAILY_SQL),
+    (visits.peak_visits_hourly, visits.PEAK_VISITS_HOURLY_SQL),
+    (visits.related_pages, visits.RELATED_PAGES_SQL),
+    (logins.orders_after_login_attack, logins.ORDERS_AFTER_LOGIN_ATTACK_SQL),
+    (payments.order_settlement, payments.ORDER_SETTLEMENT_SQL),
+    (corrections.minute_report_correction, corrections.MINUTE_REPORT_CORRECTION_SQL),
 ]
 
 
@@ -85,6 +94,8 @@ NARROW = [
     (payments.reconcile_table, payments.PAYMENT_RECONCILE_SQL),
     (actions.behavior_rule_match, actions.BEHAVIOR_RULE_MATCH_SQL),
     (words.count_window_word_sum, words.COUNT_WINDOW_WORD_SUM_SQL),
+    (history.cdc_row_history, history.CDC_ROW_HISTORY_SQL),
+    (logins.orders_after_login_attack, logins.ORDERS_AFTER_LOGIN_ATTACK_SQL),
 ]
 
 
