@@ -23,11 +23,12 @@ from eventflow.sources.tables import port_lines, read_table_stream
 from eventflow.streaming import gate as gates
 from eventflow.streaming.arrival import (stream_count_groups, stream_fail_alerts, stream_first_value,
                                          stream_history, stream_previous, stream_running_count)
-from eventflow.streaming.keyed import stream_order_timeouts, stream_periodic_counts, stream_previous_action
+from eventflow.streaming.deadlines import deadline_alerts
+from eventflow.streaming.keyed import stream_periodic_counts, stream_previous_action
 from eventflow.streaming.patterns import stream_three_failures
 from eventflow.streaming.runner import run_available, to_parquet
 from eventflow.streaming.sequence import read_in_order
-from eventflow.streaming.timed import run_in_order
+from eventflow.streaming.timed import replay_in_order, run_to_end
 from eventflow.streaming.windows import stream_pv_uv, stream_sliding_top_n, stream_window_join
 
 DAY_MS = 86_400_000
@@ -180,22 +181,27 @@ def stream_periodic_user_pv(spark: SparkSession, base_dir: str, period_ms: int =
 
 def stream_order_timeout(spark: SparkSession, base_dir: str, limit_ms: int = 15 * 60_000,
                          delay_ms: int = 5_000, root: str | None = None, finish: bool = True,
-                         max_files: int | None = None) -> DataFrame:
+                         max_files: int | None = None, keep_ms: int = DAY_MS) -> DataFrame:
     """Timeouts of order creates, emitted as soon as event time passes the 15-minute deadline.
 
-    Events more than ``delay_ms`` behind the latest one seen are dropped; the
-    rest are applied per user in event-time order.  At the end of a bounded
-    input every open create times out.
+    Time runs ``delay_ms`` behind the latest event.  A pay that arrives later withdraws the
+    alerts it answers, and a late create gets its alert if none came.  The result holds the
+    alerts that stand.  Events count until ``keep_ms`` after their deadline; with ``finish``
+    every open create of a bounded input times out.
     """
+    use_utc(spark)
     root = root or job_dir(spark, "stream_order_timeout")
-    gate, schema = gated_table(spark, base_dir, "order_log", root, gates.behind(delay_ms),
-                               ["seq", "user_id", "order_id", "event_type", "ts_ms"],
-                               F.timestamp_millis("ts_ms"), max_files, finish)
-    if finish:
-        _finish(spark, gate, schema, DAY_MS)
-    out = stream_order_timeouts(gate.stream_accepted(spark, schema), delay_ms, limit_ms)
-    run_available(to_parquet(out, f"{root}/timeouts", f"{root}/timeouts_progress"))
-    return spark.read.parquet(f"{root}/timeouts")
+    kind = F.col("event_type")
+    events = (read_table_stream(spark, base_dir, "order_log", max_files).where(kind.isin("create", "pay"))
+              .select("user_id", "seq", "ts_ms", F.col("order_id").alias("item"), (kind == "create").alias("starts"),
+                      F.timestamp_millis("ts_ms").alias("evt")))
+    alerts = run_to_end(events, root, "evt", lambda e: deadline_alerts(
+        e, "user_id", "evt", limit_ms, delay_ms, keep_ms), finish)
+    # An alert that was withdrawn never comes back.
+    standing = alerts.groupBy("seq", "ts_ms", "item", "key").agg(F.bool_and("stands").alias("stands")).where("stands")
+    return standing.select(F.col("key").alias("user_id"), F.col("seq").alias("create_seq"),
+                           F.col("item").alias("order_id"), F.col("ts_ms").alias("create_ts_ms"),
+                           (F.col("ts_ms") + limit_ms).alias("timeout_ts_ms"))
 
 
 def match_with_current_rules(rules_path: str, out: str):
@@ -318,8 +324,9 @@ def stream_live_click_count(spark: SparkSession, base_dir: str, root: str | None
         counts = range((count or 0) + 1, (count or 0) + len(clicks) + 1)
         return clicks[["seq", "user_name"]].assign(running_count=counts), counts[-1]
 
-    return run_in_order(rows, root, "user_name", "seq", "ingest_ts",
-                        "seq BIGINT, user_name STRING, running_count BIGINT", step, finish, wait_ms)
+    return run_to_end(rows, root, "ingest_ts", lambda clicks: replay_in_order(
+        clicks, "user_name", "seq", "ingest_ts", "seq BIGINT, user_name STRING, running_count BIGINT", step, wait_ms),
+        finish)
 
 
 def stream_previous_click(spark: SparkSession, base_dir: str, root: str | None = None,

@@ -93,70 +93,6 @@ def stream_periodic_counts(rows: DataFrame, delay_ms: int, period_ms: int) -> Da
                         "pv")
 
 
-# --- order creates waiting for a pay ---------------------------------------------
-
-TIMEOUT_OUT = "user_id STRING, create_seq BIGINT, order_id STRING, create_ts_ms BIGINT, timeout_ts_ms BIGINT"
-TIMEOUT_STATE = ("buf_ts ARRAY<BIGINT>, buf_seq ARRAY<BIGINT>, buf_pay ARRAY<BOOLEAN>, buf_order ARRAY<STRING>, "
-                 "open_ts ARRAY<BIGINT>, open_seq ARRAY<BIGINT>, open_order ARRAY<STRING>")
-
-
-def _timeouts(limit_ms: int):
-    def body(key, batches, state: GroupState):
-        user = key[0]
-        if user is None:
-            return
-        if state.exists:
-            s = state.get
-            buf = list(zip(s[0], s[1], s[2], s[3]))
-            opened = list(zip(s[4], s[5], s[6]))
-        else:
-            buf, opened = [], []
-        pdf = _frames(batches, "ts_ms")
-        if pdf is not None and len(pdf):
-            kind = pdf["event_type"]
-            pdf = pdf[(kind == "create") | (kind == "pay")]
-            buf.extend(zip(pdf["ts_ms"].astype("int64").tolist(), pdf["seq"].astype("int64").tolist(),
-                           (pdf["event_type"] == "pay").tolist(), pdf["order_id"].tolist()))
-        wm = state.getCurrentWatermarkMs()
-        buf.sort(key=lambda e: (e[0], e[1]))
-        ready, buf = [e for e in buf if e[0] <= wm], [e for e in buf if e[0] > wm]
-        out = []
-        for ts, seq, is_pay, order in ready:
-            if is_pay:
-                for c in opened:
-                    if ts - c[0] >= limit_ms:
-                        out.append((user, c[1], c[2], c[0], c[0] + limit_ms))
-                opened = []
-            else:
-                opened.append((ts, seq, order))
-        due = [c for c in opened if c[0] + limit_ms <= wm]
-        out.extend((user, c[1], c[2], c[0], c[0] + limit_ms) for c in due)
-        opened = [c for c in opened if c[0] + limit_ms > wm]
-        state.update(([int(e[0]) for e in buf], [int(e[1]) for e in buf], [bool(e[2]) for e in buf],
-                      [e[3] for e in buf], [int(c[0]) for c in opened], [int(c[1]) for c in opened],
-                      [c[2] for c in opened]))
-        wake = [e[0] for e in buf] + [c[0] + limit_ms for c in opened]
-        if wake:
-            state.setTimeoutTimestamp(int(min(wake)))
-        if out:
-            yield pd.DataFrame(out, columns=["user_id", "create_seq", "order_id", "create_ts_ms",
-                                             "timeout_ts_ms"])
-    return body
-
-
-def stream_order_timeouts(events: DataFrame, delay_ms: int, limit_ms: int) -> DataFrame:
-    """Creates whose user made no pay within ``limit_ms``, emitted once event time passes the deadline.
-
-    ``events`` has ``user_id``, ``seq``, ``order_id``, ``event_type``, ``ts_ms``,
-    event time ``evt`` and ``_marker``.  Events are applied per user in
-    ``(ts_ms, seq)`` order once final; a pay completes every open create of the
-    user that is younger than the limit.
-    """
-    w = events.withWatermark("evt", f"{delay_ms} milliseconds")
-    return w.groupBy("user_id").applyInPandasWithState(
-        _timeouts(limit_ms), TIMEOUT_OUT, TIMEOUT_STATE, "append", GroupStateTimeout.EventTimeTimeout)
-
-
 # --- previous action per key -------------------------------------------------------
 
 PREV_OUT = "seq BIGINT, user_id STRING, ts TIMESTAMP, prev_action STRING, action STRING"

@@ -98,27 +98,26 @@ def replay_in_order(rows: DataFrame, key: str, order: str, at: str, out_schema:
         _Replay(timed.columns, order, remember_ms, step), out_schema, "Append", "EventTime")
 
 
-def run_in_order(rows: DataFrame, root: str, key: str, order: str, at: str, out_schema: str, step: Step,
-                 finish: bool, wait_ms: int = 10_000, remember_ms: int = 3_600_000) -> DataFrame:
-    """``replay_in_order`` over the rows available now; returns all results so far.
+def run_to_end(rows: DataFrame, root: str, at: str, logic: Callable[[DataFrame], DataFrame],
+               finish: bool) -> DataFrame:
+    """Run ``logic`` over the rows available now; returns all results so far.
 
-    Progress and results are kept below ``root``.  With ``finish`` the rows that still wait
-    are taken too.
+    Progress and results are kept below ``root``.  With ``finish`` the input is complete: time
+    moves on past every timer.  ``logic`` must let rows without a key through its watermark.
     """
     spark = rows.sparkSession
     ends = f"{root}/ends"
     spark.createDataFrame([], rows.schema).write.mode("append").parquet(ends)
-    both = rows.unionByName(spark.readStream.schema(rows.schema).parquet(ends))
-    out = replay_in_order(both, key, order, at, out_schema, step, wait_ms, remember_ms)
+    out = logic(rows.unionByName(spark.readStream.schema(rows.schema).parquet(ends)))
     with rocksdb_state(spark):
         run_available(to_parquet(out, f"{root}/out", f"{root}/progress"))
         if finish:
-            # A row without a key, far ahead, moves time past all that wait.
+            # A row without a key, far ahead of all others.
             end = spark.range(1).select(*[F.lit(END if f.name == at else None).cast(f.dataType).alias(f.name)
                                           for f in rows.schema])
             end.write.mode("append").parquet(ends)
             run_available(to_parquet(out, f"{root}/out", f"{root}/progress"))
-    return spark.read.schema(out_schema).parquet(f"{root}/out")
+    return spark.read.schema(out.schema).parquet(f"{root}/out")
 
 
 @contextmanager

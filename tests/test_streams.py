@@ -322,3 +322,31 @@ def test_a_missing_click_holds_back_only_its_user(spark, tmp_path):
     late = [("u1", 1, 1), ("u1", 2, 3), ("u1", 3, 2), ("u2", 4, 1), ("u2", 8, 2), ("u2", 9, 3)]
     assert counted() == late
     assert counted(finish=True) == [*late, ("u3", 10, 1)]
+
+
+def test_late_pays_withdraw_order_timeouts(spark, odd, tmp_path):
+    """Files of mixed times, one at a time: in the end the alerts are those of the whole table."""
+    from eventflow.plans import orders
+    base, root = str(tmp_path / "in"), str(tmp_path / "job")
+    os.makedirs(os.path.join(base, "order_log.parquet"))
+    for part in range(2):
+        duckdb.sql(f"COPY (SELECT * FROM '{odd}/order_log.parquet' WHERE hash(seq) % 2 = {part}) "
+                   f"TO '{base}/order_log.parquet/p{part}.parquet'")
+        got = spark_rows(streams.stream_order_timeout(spark, base, root=root, finish=part == 1, keep_ms=10**9))
+    want = duckdb_rows(orders.ORDER_PAY_TIMEOUT_SQL, odd)
+    assert got == want, diff(got, want)
+
+
+def test_answered_equals_a_direct_search():
+    import random
+
+    import pandas as pd
+
+    from eventflow.streaming.deadlines import answered
+    rng = random.Random(8)
+    for _ in range(300):
+        seqs = rng.sample(range(100), 12)
+        starts, ends = ([(s, rng.randint(0, 20)) for s in part] for part in (seqs[:6], seqs[6:rng.randint(6, 12)]))
+        last = pd.DataFrame(ends, columns=["seq", "ts_ms"]).groupby("ts_ms", as_index=False)["seq"].max()
+        want = [any((t, s) > (begun, place) and t < begun + 5 for s, t in ends) for place, begun in starts]
+        assert answered(pd.DataFrame(starts, columns=["seq", "ts_ms"]), last, 5).tolist() == want

@@ -3,8 +3,11 @@
 import os
 import random
 
+import duckdb
+
 from eventflow.plans.clicks import minute_pv_uv
 from eventflow.plans.corrections import minute_report_correction
+from eventflow.plans.streams import STREAM_MINUTE_PV_UV_SQL
 from eventflow.sinks import tables
 from eventflow.sinks.tables import live_folders, merge_keyed, read_keyed
 
@@ -47,9 +50,11 @@ def test_an_empty_merge_makes_an_empty_table(spark, tmp_path):
 
 
 def test_corrections_complete_the_published_report(spark, tiny, tmp_path):
-    report = str(tmp_path / "report")
-    published = minute_pv_uv(spark, tiny).selectExpr("window_start", "window_end", "pv - 1 AS pv", "uv")
-    merge_keyed(spark, published.limit(5), report, ["window_start"])
-    wrong = minute_report_correction(spark, tiny, report=report).select("window_start", "window_end", "pv", "uv")
-    merged = {tuple(r) for r in read_keyed(spark, report).collect()}
-    assert {tuple(r) for r in wrong.collect()} <= merged
+    con, report = duckdb.connect(), str(tmp_path / "report")
+    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"CREATE VIEW click_log AS SELECT * FROM '{tiny}/click_log.parquet'")
+    published = spark.createDataFrame(con.sql(STREAM_MINUTE_PV_UV_SQL).df())
+    merge_keyed(spark, published, report, ["window_start"])
+    assert minute_report_correction(spark, tiny, report=report).count()
+    merged = read_keyed(spark, report).select("window_start", "window_end", "pv", "uv").collect()
+    assert sorted(merged) == sorted(minute_pv_uv(spark, tiny).select("window_start", "window_end", "pv", "uv").collect())
