@@ -2,7 +2,8 @@
 
 Every distinct shingle set keeps its smallest hashes.  Inverted lists over runs
 of retained values bring overlapping sets together, the sketch of the union
-estimates their similarity, and full sets confirm every link.
+estimates their similarity, and full sets confirm every link.  A passage common to many
+texts brings none of them together as long as it is the smaller part of each.
 
 Groups stay cheap whatever their size.  Equal sets are one class from the start.
 Members of a list that resemble its pivot form a cluster, whose sets are compared
@@ -30,7 +31,8 @@ from eventflow.llm.shingles import WordHashes, shingle_set
 #: Hashes kept of each set.
 RETAINED = 64
 #: Consecutive retained values that form the key of an inverted list.  At a
-#: similarity of 0.8 two sketches share no such run with a chance below 1e-6.
+#: similarity of 0.8 two sketches share no such run, or none with a rarer value, with a
+#: chance of about 1e-6.
 RUN = 4
 #: Estimates this far below the asked similarity (five standard deviations of
 #: RETAINED draws) still go on to the exact comparison.
@@ -80,10 +82,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity_pct: int = 80) -
     clusters = components(likely(_pivot_pairs(lists), CLUSTERED_PCT), scratch, "clusters")
     blocks = scratch.save(_blocks(clusters), "blocks")
     inside = scratch.save(_compared(_own_block(blocks), sets, similarity_pct), "inside")
-    apart = _still_apart(blocks, components(inside, scratch, "joined"))
-    inside = inside.union(scratch.save(_compared(apart, sets, similarity_pct), "rest"))
+    unjoined = _still_apart(blocks, components(inside, scratch, "joined"))
+    inside = inside.union(scratch.save(_compared(unjoined, sets, similarity_pct), "rest"))
+    apart = scratch.save(_lists_apart(lists, clusters, classes), "apart")
     across = scratch.save(
-        _confirmed(likely(_pairs_apart(lists, clusters, classes, similarity_pct), similarity_pct - MARGIN_PCT),
+        _confirmed(likely(_pairs_apart(apart, classes, similarity_pct), similarity_pct - MARGIN_PCT),
                    sets, similarity_pct), "across")
     groups = components(inside.union(across), scratch)
 
@@ -137,16 +140,19 @@ def _sets(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBa
                 [part["id"], pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
 
+#: Where the runs of a sketch start, and the values of the run that starts at ``i``.
+_STARTS = f"sequence(0, if(n <= {RETAINED}, size(sketch) - 1, size(sketch) - {RUN}))"
+_VALUES = [f"sketch[(i + {k}) % size(sketch)]" for k in range(RUN)]
+
+
 def _shared_lists(classes: DataFrame) -> DataFrame:
     """``(run, id, pivot)``: inverted lists that hold more than one class.
 
     A sketch that holds its whole set is read as a ring, where one value in five
     may differ and a run of four is still shared.
     """
-    value = ", ".join(f"sketch[(i + {k}) % size(sketch)]" for k in range(RUN))
-    last = f"if(n <= {RETAINED}, size(sketch) - 1, size(sketch) - {RUN})"
-    rows = classes.select("id", F.expr(
-        f"explode(transform(sequence(0, {last}), i -> xxhash64({value})))").alias("run"))
+    rows = classes.select("id", F.expr(f"explode(transform({_STARTS}, i -> xxhash64({', '.join(_VALUES)})))")
+                          .alias("run"))
     shared = (rows.groupBy("run").agg(F.min("id").alias("pivot"), F.max("id").alias("last"))
               .where("pivot < last").drop("last"))
     return rows.join(shared, "run")
@@ -235,15 +241,38 @@ def _linked(group: pd.DataFrame, similarity_pct: int) -> pd.DataFrame:
     return pd.DataFrame({"a": ids[moved], "b": ids[root[moved]]})
 
 
-def _pairs_apart(lists: DataFrame, clusters: DataFrame, classes: DataFrame,
-                 similarity_pct: int) -> DataFrame:
+def _telling_runs(classes: DataFrame) -> DataFrame:
+    """``(run, id)``: the runs of every class that hold one of its rarer values.
+
+    The half of a sketch that most other classes share tells little: a passage common to
+    many texts lies there.  Similar sets agree on which of their common values are rarer,
+    so they still share a run; sets that are whole in their sketches always do.
+    """
+    values = classes.select("id", F.explode("sketch").alias("value"))
+    spread = values.groupBy("value").agg(F.count("*").alias("holders"))
+    usual = (values.join(spread, "value").groupBy("id")
+             .agg(F.sort_array(F.collect_list(F.struct("holders", "value")), asc=False).alias("ranked"))
+             .select("id", F.expr("slice(ranked, 1, size(ranked) div 2).value").alias("usual")))
+    rarer = " or ".join(f"not array_contains(usual, {value})" for value in _VALUES)
+    return classes.join(usual, "id").select("id", F.expr(
+        f"explode(transform(filter({_STARTS}, i -> {rarer}), i -> xxhash64({', '.join(_VALUES)})))").alias("run"))
+
+
+def _lists_apart(lists: DataFrame, clusters: DataFrame, classes: DataFrame) -> DataFrame:
+    """``(run, id, component)``: lists of telling runs, where they span several clusters."""
+    own = clusters.withColumnRenamed("node", "id")
+    component = F.coalesce("component", "id").alias("component")
+    split = (lists.join(own, "id", "left").select("run", "id", component).groupBy("run")
+             .agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("run"))
+    members = lists.join(split, "run").select("id").distinct()
+    return (_telling_runs(classes.join(members, "id")).join(split, "run")
+            .join(own, "id", "left").select("run", "id", component))
+
+
+def _pairs_apart(apart: DataFrame, classes: DataFrame, similarity_pct: int) -> DataFrame:
     """Pairs of a list in different clusters whose sizes and marks allow the similarity."""
-    rows = (lists.select("run", "id").join(clusters, lists.id == clusters.node, "left")
-            .select("run", "id", F.coalesce("component", "id").alias("component")))
-    split = (rows.groupBy("run").agg(F.min("component").alias("lo"), F.max("component").alias("hi"))
-             .where("lo < hi").select("run"))
     marks = classes.select("id", "n", *[F.col("bits")[k].alias(f"bits{k}") for k in range(4)])
-    rows = rows.join(split, "run").join(marks, "id")
+    rows = apart.join(marks, "id")
     a, b = (rows.select("run", *[F.col(c).alias(f"{side}_{c}") for c in rows.columns if c != "run"])
             for side in "ab")
     common = "+".join(f"bit_count(a_bits{k} & b_bits{k})" for k in range(4))

@@ -50,6 +50,27 @@ def test_groups_equal_direct_comparison(spark, monkeypatch, width, block, leader
     assert got == plain_groups(rows, width)
 
 
+def test_common_passage_joins_no_pairs(spark, monkeypatch):
+    """Texts that share a passage meet in no list, while copies among them are still found."""
+    rng = random.Random(5)
+    passage = [f"p{k}" for k in range(100)]
+    rows = [(i, " ".join([f"w{rng.randrange(10**6)}" for _ in range(180)] + passage)) for i in range(800)]
+    rows += [(i + 800, text + " and more") for i, text in rows[::40]]
+    joined = []
+
+    def counted(apart, *rest):
+        sizes = apart.groupBy("run").count().selectExpr("coalesce(sum(count * (count - 1) div 2), 0)")
+        joined.append(sizes.first()[0])
+        return pairs_apart(apart, *rest)
+
+    pairs_apart = near_dup._pairs_apart
+    monkeypatch.setattr(near_dup, "_pairs_apart", counted)
+    got = {r.doc_id: (r.n_shingles, r.component_id)
+           for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()}
+    assert got == plain_groups(rows, 2)
+    assert joined[0] < len(rows)
+
+
 def test_rows_without_id_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "same words here", 1), (2, "same words here", 2), (1, "same words here", 3)],
                                  "doc_id long, text string, kept int")
