@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.functions.timefn import floor_millis, use_utc
 from eventflow.operators import changelog
@@ -19,7 +20,8 @@ from eventflow.sinks.tables import merge_keyed, read_keyed
 from eventflow.sinks.topics import publish, read_topic, subscribe
 from eventflow.sources.tables import read_table, read_table_stream
 from eventflow.streaming.cdc_report import run_cdc_report
-from eventflow.streaming.runner import run_available, to_parquet
+from eventflow.streaming.gate import _exists
+from eventflow.streaming.runner import run, to_parquet
 
 DB, TABLE = "webapp", "log_info"
 COPY_TOPIC = "ods.log_info_copy"
@@ -112,43 +114,89 @@ def topic_publish(spark: SparkSession, base_dir: str, topic: str = COPY_TOPIC,
     return read_topic(spark, topic, root, options).select("topic", "key", "value").distinct()
 
 
-def copy_topic(records: DataFrame, out: str, checkpoint: str, every_ms: int | None = None) -> None:
-    """Copy a stream of topic records (topic, partition, offset, value) to a folder.
+def topic_records(spark: SparkSession, base_dir: str, topic: str, options: dict[str, str] | None = None,
+                  starting: str = "earliest") -> DataFrame:
+    """Stream of a topic's records: topic, kafka_partition, kafka_offset, value and, if known, seq.
 
-    The sink commits each micro-batch once and the source's offsets are
-    checkpointed with it, so after a stop the copy resumes without loss or
-    repeats.  With ``every_ms`` the copy runs continuously and records its
-    progress at that interval; without, it copies what is available and stops.
+    With Kafka ``options`` the topic is subscribed directly, from ``starting`` on; otherwise
+    files of ``row_changes`` hold its captured records, all of them.  New partitions are
+    picked up either way.
     """
-    writer = to_parquet(records, out, checkpoint)
-    if every_ms:
-        writer.trigger(processingTime=f"{every_ms} milliseconds").start()
-    else:
-        run_available(writer)
+    if options:
+        return subscribe(spark, topic, options, starting).select(
+            "topic", F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"), "value",
+            F.get_json_object("value", "$.seq").cast("long").alias("seq"))
+    return (read_table_stream(spark, base_dir, "row_changes").where(F.col("topic") == F.lit(topic))
+            .select("topic", "kafka_partition", "kafka_offset", "value", "seq"))
 
 
-def topic_copy(spark: SparkSession, base_dir: str, topic: str = SOURCE_TOPIC,
-               options: dict[str, str] | None = None) -> DataFrame:
-    """Every record of the change topic, copied from the earliest offset, once each.
+def keep_topic_copy(spark: SparkSession, base_dir: str, root: str, topic: str = SOURCE_TOPIC,
+                    options: dict[str, str] | None = None, every_ms: int | None = None) -> StreamingQuery | None:
+    """Copy a topic's records from the earliest offset to the folder ``<root>/out``.
 
-    With Kafka ``options`` the topic is subscribed directly (new partitions
-    are picked up by the source); otherwise the captured records of
-    ``row_changes`` stand in for it.
+    The sink commits each micro-batch once and the source's position is saved with it, so
+    after a stop the copy resumes from ``root`` without loss or repeats.  With ``every_ms``
+    the copy keeps running, saves its progress at that interval and returns the running query.
     """
+    records = topic_records(spark, base_dir, topic, options).drop("seq")
+    return run(to_parquet(records, f"{root}/out", f"{root}/progress"), every_ms)
+
+
+def topic_copy(spark: SparkSession, base_dir: str, topic: str = SOURCE_TOPIC,
+               options: dict[str, str] | None = None, root: str | None = None) -> DataFrame:
+    """Every record of the change topic, copied from the earliest offset, once each."""
     use_utc(spark)
-    if options:
-        records = subscribe(spark, topic, options).select(
-            "topic", F.col("partition").alias("kafka_partition"),
-            F.col("offset").alias("kafka_offset"), "value")
-    else:
-        records = (read_table_stream(spark, base_dir, "row_changes")
-                   .where(F.col("topic") == F.lit(topic))
-                   .select("topic", "kafka_partition", "kafka_offset", "value"))
-    root = job_dir(spark, "topic_copy")
-    copy_topic(records, f"{root}/out", f"{root}/progress")
+    root = root or job_dir(spark, "topic_copy")
+    keep_topic_copy(spark, base_dir, root, topic, options)
     return spark.read.parquet(f"{root}/out")
 
 
+def keep_change_feed(spark: SparkSession, base_dir: str, root: str, topic: str = SOURCE_TOPIC,
+                     options: dict[str, str] | None = None, every_ms: int | None = None) -> StreamingQuery | None:
+    """Write the log_info changes that come after the first start to the folder ``<root>/out``.
+
+    The first start notes the latest offset of every partition below ``root``; records up to
+    there are passed over, also after a stop.  Partitions that appear later are read whole.
+    Rows carry ``label``: ``change``, or ``quarantine`` for values that do not parse.  A change
+    that the topic repeats under a new offset is repeated here, with the same ``seq``.
+    """
+    use_utc(spark)
+    records = topic_records(spark, base_dir, topic, options, starting="latest")
+    if not options:
+        records = _after_first_start(spark, base_dir, f"{root}/start", topic, records)
+    parsed = changelog.parse_envelopes(records)
+    ours = (F.col("source_db") == F.lit(DB)) & (F.col("source_table") == F.lit(TABLE))
+    labelled = parsed.where(~F.col("parsed") | ours).select(
+        "kafka_partition", "kafka_offset", "seq", "op", "before", "after",
+        F.when(~F.col("parsed"), F.col("value")).alias("unreadable"),
+        F.when(F.col("parsed"), "change").otherwise("quarantine").alias("label"))
+    return run(to_parquet(labelled, f"{root}/out", f"{root}/progress").partitionBy("label"), every_ms)
+
+
+def _after_first_start(spark: SparkSession, base_dir: str, start: str, topic: str, records: DataFrame) -> DataFrame:
+    if not _exists(spark, f"{start}/_SUCCESS"):
+        latest = (read_table(spark, base_dir, "row_changes").where(F.col("topic") == F.lit(topic))
+                  .groupBy("kafka_partition").agg(F.max("kafka_offset").alias("passed")))
+        latest.coalesce(1).write.mode("append").parquet(start)
+    # A first start that failed before its end may have left positions too: the earlier ones hold.
+    passed = (spark.read.schema("kafka_partition INT, passed BIGINT").parquet(start)
+              .groupBy("kafka_partition").agg(F.min("passed").alias("passed")))
+    return (records.join(F.broadcast(passed), "kafka_partition", "left")    # one row per topic partition
+            .where(F.col("passed").isNull() | (F.col("kafka_offset") > F.col("passed"))).drop("passed"))
+
+
+def stream_change_feed(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The log_info changes that have come since the feed first started with ``root``."""
+    root = root or job_dir(spark, "change_feed")
+    keep_change_feed(spark, base_dir, root)
+    image = "STRUCT<id: BIGINT, user_account: STRING, login_time: TIMESTAMP, click_url: STRING>"
+    columns = f"kafka_partition INT, kafka_offset BIGINT, seq BIGINT, op STRING, before {image}, after {image}"
+    if not _exists(spark, f"{root}/out"):
+        return spark.createDataFrame([], columns)
+    return (spark.read.schema(f"{columns}, label STRING").parquet(f"{root}/out")
+            .where("label = 'change'").drop("label"))
+
+
 CHANGES_SQL = """WITH j AS (
   SELECT seq, value FROM row_changes
   WHERE json_valid(value) AND json_type(value) = 'OBJECT'

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.functions.timefn import add_ms, use_utc
 from eventflow.functions.tokenize import VARIANTS, tokens
@@ -142,17 +143,25 @@ def running_word_count(spark: SparkSession, base_dir: str, skip_line: str = "the
     return spark.read.parquet(f"{root}/totals").select("line_id", "pos", "word", "total")
 
 
-def checkpointed_word_sum(spark: SparkSession, base_dir: str, root: str | None = None,
-                          max_files: int | None = None) -> DataFrame:
-    """Per-word totals kept in a keyed table by a resumable streaming word count.
+def keep_word_sums(spark: SparkSession, base_dir: str, root: str, max_files: int | None = None,
+                   every_ms: int | None = None, jdbc: dict | None = None) -> StreamingQuery | None:
+    """Keep per-word totals up to date, in the keyed table ``<root>/table`` or a database table.
 
-    Running again with the same ``root`` continues from the saved progress.
+    Running again with the same ``root`` continues from the saved progress.  With
+    ``every_ms`` the job keeps running, saves its progress at that interval and
+    returns the running query.  ``jdbc`` names a database table (see ``streaming.wordsum``).
     """
     use_utc(spark)
-    root = root or job_dir(spark, "word_sums")
     lines = port_lines(read_table_stream(spark, base_dir, "socket_lines", max_files), WORD_PORT)
     tokens = token_rows(lines.select("value"), "space")
-    keyed_totals_to_table(tokens, "word", f"{root}/table", f"{root}/progress")
+    return keyed_totals_to_table(tokens, "word", f"{root}/table", f"{root}/progress", every_ms, jdbc)
+
+
+def checkpointed_word_sum(spark: SparkSession, base_dir: str, root: str | None = None,
+                          max_files: int | None = None) -> DataFrame:
+    """Per-word totals kept in a keyed table by a resumable streaming word count."""
+    root = root or job_dir(spark, "word_sums")
+    keep_word_sums(spark, base_dir, root, max_files)
     return read_keyed(spark, f"{root}/table").select("word", "total")
 
 

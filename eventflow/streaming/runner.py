@@ -1,9 +1,9 @@
-"""Running streaming queries to the end of the data that is available."""
+"""Running streaming queries, to the end of the available data or on and on."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 def run_available(writer: DataStreamWriter, path: str | None = None) -> None:
@@ -20,6 +20,16 @@ def run_available(writer: DataStreamWriter, path: str | None = None) -> None:
         raise RuntimeError(str(query.exception()))
 
 
+def run(writer: DataStreamWriter, every_ms: int | None = None) -> StreamingQuery | None:
+    """Process what is available and return nothing, or keep running and return the running query.
+
+    With ``every_ms`` new input is taken in, and progress saved, at that interval.
+    """
+    if every_ms is None:
+        return run_available(writer)
+    return writer.trigger(processingTime=f"{every_ms} milliseconds").start()
+
+
 def to_parquet(df: DataFrame, path: str, checkpoint: str, mode: str = "append") -> DataStreamWriter:
     """Exactly-once file sink: the sink's own log lists committed files."""
     return (df.writeStream.format("parquet").outputMode(mode)

@@ -11,19 +11,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.sinks.jdbc import upsert
 from eventflow.sinks.tables import merge_keyed
-from eventflow.streaming.runner import run_available
+from eventflow.streaming.runner import run
 
 
 def keyed_totals_to_table(tokens: DataFrame, key: str, table: str, checkpoint: str,
-                          every_ms: int | None = None, jdbc: dict | None = None) -> None:
+                          every_ms: int | None = None, jdbc: dict | None = None) -> StreamingQuery | None:
     """Maintain ``(key, total)`` in ``table`` from a stream of key occurrences.
 
     With ``jdbc`` (``url``, ``table`` and optional ``properties``) totals are
     upserted into a database table instead, in batches (see ``sinks.jdbc``).
-    ``every_ms`` runs the job continuously, saving progress at that interval.
+    ``every_ms`` keeps the job running, saving progress at that interval; the
+    running query is returned.
     """
     totals = tokens.groupBy(key).agg(F.count(F.lit(1)).alias("total"))
 
@@ -35,7 +37,4 @@ def keyed_totals_to_table(tokens: DataFrame, key: str, table: str, checkpoint: s
 
     writer = (totals.writeStream.outputMode("update").foreachBatch(write)
                     .option("checkpointLocation", checkpoint))
-    if every_ms:
-        writer.trigger(processingTime=f"{every_ms} milliseconds").start()
-    else:
-        run_available(writer)
+    return run(writer, every_ms)
