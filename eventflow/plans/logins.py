@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from eventflow.functions.timefn import floor_millis, use_utc
 from eventflow.operators import ordered
+from eventflow.operators.groups import linked_groups
 from eventflow.operators.patterns import strict_runs
 from eventflow.sources.tables import once_per, read_table
 
@@ -90,6 +91,12 @@ def login_fail_rate_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
               .withColumn("fail_share", F.round(F.col("fails") / F.col("attempts"), 6)))
 
 
+def linked_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts that logged in from common addresses, directly or through other accounts."""
+    entered = read_table(spark, base_dir, "login_log").where(F.col("event_type") == F.lit("success"))
+    return linked_groups(entered, "user_id", "ip_address").withColumnRenamed("members", "accounts")
+
+
 _DEDUP = "WITH l AS (SELECT DISTINCT ON (seq) * FROM login_log)"
 
 LOGIN_FAIL_PATTERN_SQL = f"""{_DEDUP},
@@ -125,3 +132,9 @@ m AS (SELECT o.seq AS create_seq, o.user_id, o.order_id, o.ts_ms AS create_ts_ms
              row_number() OVER (PARTITION BY o.seq ORDER BY s.ts_ms DESC, s.seq DESC) AS k
       FROM o JOIN s ON o.user_id = s.user_id AND o.ts_ms - s.ts_ms BETWEEN 0 AND 3600000)
 SELECT * EXCLUDE (k) FROM m WHERE k = 1"""
+
+LINKED_ACCOUNTS_SQL = """WITH RECURSIVE used AS (
+  SELECT DISTINCT user_id, ip_address FROM login_log WHERE event_type = 'success' AND ip_address IS NOT NULL),
+pair AS (SELECT DISTINCT a.user_id AS u, b.user_id AS v FROM used a JOIN used b USING (ip_address)),
+reached AS (SELECT u, v FROM pair UNION SELECT r.u, p.v FROM reached r JOIN pair p ON r.v = p.u)
+SELECT u AS user_id, min(v) AS group_id, count(*) AS accounts FROM reached GROUP BY u HAVING count(*) > 1"""
