@@ -14,8 +14,8 @@ def components(links: DataFrame, scratch: Scratch, name: str = "links") -> DataF
     ``component`` is the smallest node reachable.  Each round hangs the larger
     neighbours of every node on its smallest neighbour, then does the same with
     the smaller ones, which at least halves the depth of the remaining trees.
-    Minima are combined before the shuffle, so a node with very many links is no
-    hot key.  Nulls, self links and repeated links are ignored; no links give an
+    Minima are combined before the shuffle; the join that follows meets all links of
+    a node under one key, which Spark's handling of skewed joins splits.  Nulls, self links and repeated links are ignored; no links give an
     empty table.
     """
     pairs = (links.where("a <> b")
