@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventflow.functions.timefn import use_utc
+from eventflow.functions.tokenize import tokens
 from eventflow.operators.changelog import decode, parse_envelopes
 from eventflow.operators.joins import as_of_join
 from eventflow.plans.lines import parse_timed_words
@@ -383,32 +384,30 @@ def stream_login_fail_state_machine(spark: SparkSession, base_dir: str, root: st
 # With ``root`` a run continues from the progress kept there and leaves the newest windows
 # open for lines still to come; ``finish``, or no ``root``, declares the input complete.
 
-WORD_POS = 2**31   # positions per line in the token arrival key; a line cannot hold as many tokens
+def _gated_lines(spark: SparkSession, base_dir: str, root: str, max_files: int | None,
+                 finish: bool) -> DataFrame:
+    """The word socket's lines as a stream, through a gate that only tracks time (no lateness)."""
+    use_utc(spark)
+    lines = port_lines(read_in_order(spark, base_dir, "socket_lines", root, max_files, "line_id", finish=finish),
+                       WORD_PORT).select("line_id", "ingest_ts", "value")
+    gate = gates.ArrivalGate(f"{root}/gate", "line_id", "ingest_ts", gates.never())
+    run_available(lines.writeStream.foreachBatch(gate).option("checkpointLocation", f"{root}/gate_progress"))
+    if finish:
+        _finish(spark, gate, lines.schema, DAY_MS)
+    return gate.stream_accepted(spark, lines.schema).withWatermark("ingest_ts", "0 seconds")
 
 
-def _gated_tokens(spark: SparkSession, base_dir: str, root: str, variant: str, max_files: int | None,
-                  finish: bool) -> tuple[gates.ArrivalGate, object]:
-    """Tokens of the word socket's lines, in arrival order, through a gate (no lateness)."""
-    use_utc(spark)
-    lines = port_lines(
-        read_in_order(spark, base_dir, "socket_lines", root, max_files, "line_id", finish=finish), WORD_PORT)
-    tokens = token_rows(lines.select("line_id", "ingest_ts", "value"), variant).withColumn(
-        "tok", F.col("line_id") * F.lit(WORD_POS) + F.col("pos"))
-    gate = gates.ArrivalGate(f"{root}/gate", "tok", "ingest_ts", gates.never())
-    run_available(tokens.writeStream.foreachBatch(gate).option("checkpointLocation", f"{root}/gate_progress"))
-    return gate, tokens.schema
+def _words_of(lines: DataFrame, variant: str) -> DataFrame:
+    """One row per token.  A line without any, such as the gate's marker, keeps a row without ``pos``."""
+    return lines.select("ingest_ts", F.posexplode_outer(tokens("value", variant)).alias("pos", "word"))
 
 
 def _word_windows(spark: SparkSession, base_dir: str, name: str, variant: str, window, total: str,
                   root: str | None, max_files: int | None, finish: bool) -> DataFrame:
     finish = finish or root is None
     root = root or job_dir(spark, name)
-    gate, schema = _gated_tokens(spark, base_dir, root, variant, max_files, finish)
-    if finish:
-        _finish(spark, gate, schema, DAY_MS)
-    rows = gate.stream_accepted(spark, schema).withWatermark("ingest_ts", "0 seconds")
-    counts = rows.groupBy(window.alias("window"), "word").agg(
-        F.count(F.when(~F.col("_marker"), 1)).alias(total))
+    rows = _words_of(_gated_lines(spark, base_dir, root, max_files, finish), variant)
+    counts = rows.groupBy(window.alias("window"), "word").agg(F.count("pos").alias(total))
     out = counts.select(F.col("window")["start"].alias("window_start"),
                         F.col("window")["end"].alias("window_end"), "word", total)
     run_available(to_parquet(out, f"{root}/out", f"{root}/out_progress"))
@@ -441,12 +440,9 @@ def stream_session_ingest_word_sum(spark: SparkSession, base_dir: str, root: str
     """Word totals per burst (5 s gap in arrival time) with streaming session windows."""
     finish = finish or root is None
     root = root or job_dir(spark, "stream_session_ingest_word_sum")
-    gate, schema = _gated_tokens(spark, base_dir, root, "space", max_files, finish)
-    if finish:
-        _finish(spark, gate, schema, DAY_MS)
-    rows = gate.stream_accepted(spark, schema).withWatermark("ingest_ts", "0 seconds")
+    rows = _words_of(_gated_lines(spark, base_dir, root, max_files, finish), "space")
     sessions = rows.groupBy(F.session_window("ingest_ts", "5 seconds").alias("s"), "word").agg(
-        F.count(F.when(~F.col("_marker"), 1)).alias("total"))
+        F.count("pos").alias("total"))
     out = sessions.select("word", F.col("s")["start"].alias("session_start"),
                           F.col("s")["end"].alias("session_end"), "total")
     run_available(to_parquet(out, f"{root}/out", f"{root}/out_progress"))
@@ -463,7 +459,7 @@ def stream_count_window_word_sum(spark: SparkSession, base_dir: str, size: int =
     lines = port_lines(
         read_in_order(spark, base_dir, "socket_lines", root, max_files, "line_id", finish=finish), WORD_PORT)
     tokens = token_rows(lines.select("line_id", "value"), "space").withColumn(
-        "tok", F.col("line_id") * F.lit(WORD_POS) + F.col("pos"))
+        "tok", F.col("line_id") * F.lit(2**31) + F.col("pos"))
     out = stream_count_groups(tokens, "word", "tok", size, "line_id")
     return _run_keyed(spark, out, root)
 

@@ -6,8 +6,9 @@ import time
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 
-from eventflow.plans import clicks, streams
+from eventflow.plans import clicks, streams, words
 from eventflow.testing import diff, duckdb_rows, spark_rows
 
 
@@ -291,6 +292,23 @@ def test_word_windows_go_on_after_a_stop(spark, tiny, tmp_path):
                 assert got == want, (job.__name__, diff(got, want))
 
 
+def _lines_far_on(spark, tiny, base):
+    """The lines of a socket that has already sent billions of them."""
+    lines = spark.read.parquet(f"{tiny}/socket_lines.parquet")
+    lines.withColumn("line_id", lines.line_id + 10**15).write.parquet(f"{base}/socket_lines.parquet")
+
+
+@pytest.mark.parametrize("job, sql", [
+    (streams.stream_session_ingest_word_sum, words.SESSION_INGEST_WORD_SUM_SQL),
+])
+def test_word_streams_take_very_high_line_numbers(spark, tiny, tmp_path, job, sql):
+    base = str(tmp_path / "in")
+    _lines_far_on(spark, tiny, base)
+    got = spark_rows(job(spark, base))
+    want = duckdb_rows(sql.replace("socket_lines", f"read_parquet('{base}/socket_lines.parquet/*.parquet')"), base, ())
+    assert got == want, diff(got, want)
+
+
 def test_a_missing_position_is_given_up_after_the_wait(spark, tiny, tmp_path):
     from eventflow.streaming.sequence import InOrder
     rows = spark.createDataFrame([(k,) for k in (1, 2, 4, 5)], "seq long")
