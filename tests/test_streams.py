@@ -302,6 +302,7 @@ def _lines_far_on(spark, tiny, base):
     (streams.stream_session_ingest_word_sum, words.SESSION_INGEST_WORD_SUM_SQL),
     (streams.stream_sliding_word_count, words.SLIDING_WORD_COUNT_SQL),
     (streams.stream_sliding_ingest_word_sum, words.SLIDING_INGEST_WORD_SUM_SQL),
+    (streams.stream_tumbling_ingest_word_sum, words.TUMBLING_INGEST_WORD_SUM_SQL),
 ])
 def test_word_streams_take_very_high_line_numbers(spark, tiny, tmp_path, job, sql):
     base = str(tmp_path / "in")
