@@ -6,16 +6,17 @@ A visit is a session of ``clicks.click_sessions``: a user's clicks with no gap o
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventflow.functions.timefn import utc_date
 from eventflow.operators import ordered
 from eventflow.operators.windows import gap_sessions
 from eventflow.plans.clicks import _DEDUP, CLICK_SESSIONS_SQL, HOUR, MINUTE, named_clicks
+from eventflow.session import job_dir
 
-#: Pages of one visit that are paired in one piece.
-PAGE_BLOCK = 2_000
+#: Most pages of a visit whose pairs are listed one by one.
+LISTED_PAGES = 500
 
 
 def visitor_retention_daily(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -55,26 +56,66 @@ def peak_visits_hourly(spark: SparkSession, base_dir: str, gap_ms: int = 30 * MI
 
 
 def related_pages(spark: SparkSession, base_dir: str, n: int = 10, gap_ms: int = 30 * MINUTE,
-                  block: int = PAGE_BLOCK) -> DataFrame:
+                  listed: int = LISTED_PAGES) -> DataFrame:
     """For every page the ``n`` other pages most often seen in the same visit.
 
-    Pages of a visit are cut into blocks of about ``block`` by hash, and blocks are paired,
-    so no task has to pair all pages of a very long visit.
+    Pairs are listed for visits of up to ``listed`` pages.  Longer visits, such as a crawler's,
+    would give pairs by the square of their pages.  There, pages of exactly the same long visits
+    form a class: all its pages are seen with another page equally often, so per class only the
+    ``n + 1`` pages that rank first can matter.  Pages are numbered in name order meanwhile.
     """
-    c = named_clicks(spark, base_dir, "url", "ts")
-    pages = (gap_sessions(c, ["user_name"], "ts", ["ts", "seq"], gap_ms).where("url is not null")
-             .select("user_name", "session_no", F.substring_index("url", "?", 1).alias("page")).distinct())
+    root = job_dir(spark, "related-pages")
+
+    def save(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{root}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{root}/{name}")
+
     visit = ["user_name", "session_no"]
-    sizes = pages.groupBy(*visit).agg(F.ceil(F.count("*") / block).alias("blocks"), F.count("*").alias("pages"))
-    pages = (pages.join(sizes.where("pages > 1").drop("pages"), visit)
-             .withColumn("own", F.pmod(F.xxhash64("page"), F.col("blocks"))))
-    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    left = pages.select(*visit, "page", F.col("own").alias("a"), every.alias("b"))
-    right = pages.select(*visit, F.col("page").alias("related_page"), every.alias("a"), F.col("own").alias("b"))
-    seen = (left.join(right, [*visit, "a", "b"]).where("page <> related_page")
-            .groupBy("page", "related_page").agg(F.count("*").alias("visits")))
-    rank = F.row_number().over(Window.partitionBy("page").orderBy(F.desc("visits"), "related_page"))
-    return seen.withColumn("rank", rank).where(F.col("rank") <= n).select("page", "rank", "related_page", "visits")
+    c = named_clicks(spark, base_dir, "url", "ts")
+    seen = save(gap_sessions(c, ["user_name"], "ts", ["ts", "seq"], gap_ms).where("url is not null")
+                .select(*visit, F.substring_index("url", "?", 1).alias("page")).distinct(), "seen")
+    names = save(seen.select("page").distinct().orderBy("page").withColumn("id", F.monotonically_increasing_id()), "names")
+    sizes = seen.groupBy(*visit).agg(F.count("*").alias("pages")).where("pages > 1")
+    pages = seen.join(sizes, visit).join(names, "page").select(*visit, "id", "pages")
+
+    signed = (pages.where(F.col("pages") > listed).groupBy("id")
+              .agg(F.sort_array(F.collect_list(F.struct(*visit))).alias("visits")))
+    signed = save(signed, "signed")
+    classes = save(signed.groupBy("visits").agg(F.min("id").alias("class")), "classes")
+    members = save(signed.join(classes, "visits").select("id", "class"), "members")
+    stays = classes.select("class", F.inline("visits"))
+    shared = save(stays.join(stays.withColumnRenamed("class", "other"), visit)
+                  .groupBy("class", "other").agg(F.count("*").alias("shared")), "shared")
+    first = _first(members.select("class", F.col("id").alias("related")), n + 1, "class", "related")
+    likely = _first(shared.join(first.withColumnRenamed("class", "other"), "other"), n + 1,
+                    "class", F.desc("shared"), "related")
+    long_visits = members.join(likely, "class").where("id <> related").select("id", "related", F.col("shared").alias("visits"))
+
+    page = F.struct("id", "class")
+    lists = (pages.where(F.col("pages") <= listed).join(members, "id", "left")
+             .groupBy(*visit).agg(F.sort_array(F.collect_list(page)).alias("all")))
+    pairs = (lists.select("all", F.posexplode("all").alias("i", "a"))
+             .select("a", F.explode(F.slice("all", F.col("i") + 2, F.size("all"))).alias("b"))
+             .groupBy(F.col("a.id").alias("a"), F.col("b.id").alias("b"),
+                      F.col("a.class").alias("class"), F.col("b.class").alias("other"))
+             .agg(F.count("*").alias("listed")))
+    visits = F.col("listed") + F.coalesce("shared", F.lit(0))
+    both = F.inline(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("related"), visits.alias("visits")),
+                            F.struct(F.col("b").alias("id"), F.col("a").alias("related"), visits.alias("visits"))))
+    order = ["id", F.desc("visits"), "related"]
+    short_visits = _first(pairs.join(shared, ["class", "other"], "left").select(both), n, *order)
+
+    # A pair found on both sides has its full count among the listed ones.
+    found = short_visits.union(long_visits).groupBy("id", "related").agg(F.max("visits").alias("visits"))
+    return (_first(found, n, *order, rank="rank").join(names, "id")
+            .join(names.toDF("related_page", "related"), "related").select("page", "rank", "related_page", "visits"))
+
+
+def _first(rows: DataFrame, n: int, by: str, *order: str | Column, rank: str | None = None) -> DataFrame:
+    """The first ``n`` rows of each ``by`` in ``order``, numbered if ``rank`` is given."""
+    no = rank or "_no"
+    found = rows.withColumn(no, F.row_number().over(Window.partitionBy(by).orderBy(*order))).where(F.col(no) <= n)
+    return found if rank else found.drop(no)
 
 
 VISITOR_RETENTION_DAILY_SQL = """WITH d AS (

@@ -111,3 +111,10 @@ def test_narrow_buckets_give_the_same_answer(spark, tiny, job, sql):
         spark.conf.unset("eventflow.scan.timeBucketMs")
     want = duckdb_rows(sql, tiny)
     assert got == want, diff(got, want)
+
+
+@pytest.mark.parametrize("listed", [1, 3, 12])
+def test_pages_of_long_visits_are_related_without_listing_pairs(spark, odd, listed):
+    got = spark_rows(visits.related_pages(spark, odd, listed=listed))
+    want = duckdb_rows(visits.RELATED_PAGES_SQL, odd)
+    assert got == want, diff(got, want)
