@@ -284,11 +284,6 @@ def stream_changelog_pv_uv(spark: SparkSession, base_dir: str, size_ms: int = 60
 
 # --- per-user state in arrival order, on streams ----------------------------------
 
-def _run_keyed(spark: SparkSession, out: DataFrame, root: str) -> DataFrame:
-    run_available(to_parquet(out, f"{root}/out", f"{root}/progress"))
-    return spark.read.parquet(f"{root}/out")
-
-
 def _named_click_stream(spark: SparkSession, base_dir: str, root: str, max_files: int | None,
                         finish: bool) -> DataFrame:
     use_utc(spark)
@@ -303,9 +298,7 @@ def stream_running_click_count(spark: SparkSession, base_dir: str, root: str | N
     finish = finish or root is None
     root = root or job_dir(spark, "stream_running_click_count")
     rows = _named_click_stream(spark, base_dir, root, max_files, finish=finish).select("seq", "user_name")
-    out = stream_running_count(rows, "user_name", "seq", "running_count")
-    return _run_keyed(spark, out, root).select(
-        "seq", "user_name", "running_count")
+    return stream_running_count(rows, root, "user_name", ["seq"], "running_count")
 
 
 def stream_live_click_count(spark: SparkSession, base_dir: str, root: str | None = None,
@@ -337,9 +330,7 @@ def stream_previous_click(spark: SparkSession, base_dir: str, root: str | None =
     finish = finish or root is None
     root = root or job_dir(spark, "stream_previous_click")
     rows = _named_click_stream(spark, base_dir, root, max_files, finish=finish).select("seq", "user_name", "url", "ts")
-    out = stream_previous(rows, "user_name", "seq", ["seq", "url", "ts"], ["BIGINT", "STRING", "TIMESTAMP"])
-    return _run_keyed(spark, out, root).select(
-        "seq", "user_name", "url", "ts", "prev_seq", "prev_url", "prev_ts")
+    return stream_previous(rows, root, "user_name", "seq", ["seq", "url", "ts"])
 
 
 def stream_click_history(spark: SparkSession, base_dir: str, max_items: int = 10,
@@ -349,9 +340,7 @@ def stream_click_history(spark: SparkSession, base_dir: str, max_items: int = 10
     finish = finish or root is None
     root = root or job_dir(spark, "stream_click_history")
     rows = _named_click_stream(spark, base_dir, root, max_files, finish=finish).select("seq", "user_name", "url")
-    out = stream_history(rows, "user_name", "seq", "url", max_items)
-    return _run_keyed(spark, out, root).select(
-        "seq", "user_name", "history")
+    return stream_history(rows, root, "user_name", "seq", "url", max_items)
 
 
 def stream_running_reduce_click(spark: SparkSession, base_dir: str, root: str | None = None,
@@ -361,9 +350,7 @@ def stream_running_reduce_click(spark: SparkSession, base_dir: str, root: str |
     finish = finish or root is None
     root = root or job_dir(spark, "stream_running_reduce_click")
     rows = _named_click_stream(spark, base_dir, root, max_files, finish=finish).select("seq", "user_name", "url", "ts")
-    out = stream_first_value(rows, "user_name", "seq", "url", "ts")
-    return _run_keyed(spark, out, root).select(
-        "seq", "user_name", "url", "ts")
+    return stream_first_value(rows, root, "user_name", "seq", "url", "ts")
 
 
 def stream_login_fail_state_machine(spark: SparkSession, base_dir: str, root: str | None = None,
@@ -375,9 +362,7 @@ def stream_login_fail_state_machine(spark: SparkSession, base_dir: str, root: st
     root = root or job_dir(spark, "stream_login_fail_state_machine")
     rows = read_in_order(spark, base_dir, "login_log", root, max_files, finish=finish).select(
         "seq", "user_id", "event_type", "ts_ms")
-    out = stream_fail_alerts(rows, "user_id", "seq")
-    return _run_keyed(spark, out, root).select(
-        "user_id", "seq", "ts_ms")
+    return stream_fail_alerts(rows, root, "user_id", "seq")
 
 
 # --- word windows on the word socket's stream -------------------------------------
@@ -458,10 +443,8 @@ def stream_count_window_word_sum(spark: SparkSession, base_dir: str, size: int =
     root = root or job_dir(spark, "stream_count_window_word_sum")
     lines = port_lines(
         read_in_order(spark, base_dir, "socket_lines", root, max_files, "line_id", finish=finish), WORD_PORT)
-    tokens = token_rows(lines.select("line_id", "value"), "space").withColumn(
-        "tok", F.col("line_id") * F.lit(2**31) + F.col("pos"))
-    out = stream_count_groups(tokens, "word", "tok", size, "line_id")
-    return _run_keyed(spark, out, root)
+    return stream_count_groups(token_rows(lines.select("line_id", "value"), "space"), root, "word", ["line_id", "pos"],
+                               size)
 
 
 def stream_json_word_event_count(spark: SparkSession, base_dir: str, size_ms: int = 5_000,

@@ -18,9 +18,8 @@ from eventflow.operators.windows import count_groups, gap_sessions, sliding_sums
 from eventflow.session import job_dir
 from eventflow.sinks.tables import read_keyed
 from eventflow.sources.tables import port_lines, read_table, read_table_stream
-from eventflow.streaming.arrival import stream_running_totals
+from eventflow.streaming.arrival import stream_running_count
 from eventflow.streaming.sequence import read_in_order
-from eventflow.streaming.runner import run_available, to_parquet
 from eventflow.streaming.wordsum import keyed_totals_to_table
 
 WORD_PORT = 7001
@@ -126,8 +125,8 @@ def running_word_count(spark: SparkSession, base_dir: str, skip_line: str = "the
                        finish: bool = False) -> DataFrame:
     """A word's new running total after each of its occurrences; skip-literal lines ignored.
 
-    Runs as a stream over the word socket's lines: per word the state holds its
-    count, and every incoming occurrence yields one row with the new total.
+    Runs as a stream over the word socket's lines: the count of every word is
+    kept, and every incoming occurrence yields one row with the new total.
     ``running_totals`` is the same computation for a table.
     """
     use_utc(spark)
@@ -137,10 +136,8 @@ def running_word_count(spark: SparkSession, base_dir: str, skip_line: str = "the
         read_in_order(spark, base_dir, "socket_lines", root, max_files, "line_id", finish=finish), WORD_PORT)
     if skip_line is not None:
         lines = lines.where(F.col("value") != F.lit(skip_line))
-    tokens = token_rows(lines.select("line_id", "value"), "space")
-    out = stream_running_totals(tokens.select("line_id", F.col("pos").cast("int").alias("pos"), "word"))
-    run_available(to_parquet(out, f"{root}/totals", f"{root}/progress"))
-    return spark.read.parquet(f"{root}/totals").select("line_id", "pos", "word", "total")
+    occurrences = token_rows(lines.select("line_id", "value"), "space")
+    return stream_running_count(occurrences, root, "word", ["line_id", "pos"], "total")
 
 
 def keep_word_sums(spark: SparkSession, base_dir: str, root: str, max_files: int | None = None,

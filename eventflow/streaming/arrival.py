@@ -1,173 +1,167 @@
-"""Per-key running state in arrival order, for streams.
+"""Per-key running results in arrival order, for streams.
 
-Each key's rows of a micro-batch arrive in one pandas frame; they are put in
-arrival order and the state (a count, the last rows, a pending partial group)
-is carried to the next micro-batch.  The per-row work is vectorised with
-pandas/numpy.  Every input row yields its output row, so results are emitted
-per row, not per batch.
+Each micro-batch is computed with the scans that serve tables (``operators.ordered``), which
+spread a key with very many rows over tasks.  What later rows need of earlier ones, such as a
+total or the last rows, is kept as a few rows per key in a keyed table and precedes the key's
+new rows in the next micro-batch.
+
+Streams must come in arrival order and hold each position once, as ``read_in_order`` gives them.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-
-def _rows(batches, needed: str) -> pd.DataFrame | None:
-    parts = [p for p in batches if not p.empty and needed in p.columns]
-    return pd.concat(parts, ignore_index=True) if parts else None
+import uuid
+from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-RUNNING_OUT = "line_id BIGINT, pos INT, word STRING, total BIGINT"
-RUNNING_STATE = "count BIGINT, last_line BIGINT, last_pos INT"
+from eventflow.operators import ordered
+from eventflow.sinks.tables import merge_keyed, read_keyed
+from eventflow.streaming.gate import _batches, _exists, _rename
+from eventflow.streaming.runner import run_available
 
+_KEPT = "_kept"
+_SLOT = "_slot"
 
-def _running(key, batches, state: GroupState):
-    pdf = _rows(batches, "line_id")
-    if pdf is None:
-        return
-    count, last_line, last_pos = state.get if state.exists else (0, -1, -1)
-    pdf = pdf.drop_duplicates(["line_id", "pos"]).sort_values(["line_id", "pos"])
-    done = (pdf["line_id"] < last_line) | ((pdf["line_id"] == last_line) & (pdf["pos"] <= last_pos))
-    pdf = pdf[~done]
-    if pdf.empty:
-        return
-    totals = count + np.arange(1, len(pdf) + 1, dtype="int64")
-    state.update((int(totals[-1]), int(pdf["line_id"].iloc[-1]), int(pdf["pos"].iloc[-1])))
-    yield pd.DataFrame({"line_id": pdf["line_id"].values, "pos": pdf["pos"].values.astype("int32"),
-                        "word": key[0], "total": totals})
 
+class _Continued:
+    """``foreachBatch`` function writing each batch's results below ``<root>/out``.
 
-def stream_running_totals(tokens: DataFrame) -> DataFrame:
-    """After each occurrence of a word, the word's new running total.
+    A batch counts once its results are in place.  Its rows to keep are put in place before
+    and merged after that; merging them again changes nothing, so a replay repeats no result.
+    """
 
-    ``tokens`` is a stream of ``line_id``, ``pos`` and ``word``, arriving in
-    ``line_id`` order.  An occurrence already counted (a redelivered line) is
-    skipped by comparing with the last counted position.
+    def __init__(self, root: str, key: str, results: Callable[[DataFrame], DataFrame],
+                 keep: Callable[[DataFrame, DataFrame], DataFrame]):
+        self.root, self.key, self.results, self.keep = root, key, results, keep
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        done, keep = f"{self.root}/out/batch={batch_id}", f"{self.root}/keep/batch={batch_id}"
+        if not _exists(spark, done):
+            rows = batch.withColumn(_KEPT, F.lit(False))
+            kept = read_keyed(spark, f"{self.root}/kept")
+            if kept is not None:
+                touched = rows.select(self.key).distinct()
+                kept = kept.drop(_SLOT).join(touched, self.key, "left_semi")
+                rows = rows.unionByName(kept.withColumn(_KEPT, F.lit(True)))
+            staged = f"{self.root}/_staging/{batch_id}-{uuid.uuid4().hex[:8]}"
+            results = self.results(rows)
+            results.write.parquet(f"{staged}/out")
+            written = spark.read.schema(results.schema).parquet(f"{staged}/out")
+            self.keep(rows, written).drop(_KEPT).write.parquet(f"{staged}/keep")
+            _rename(spark, f"{staged}/keep", keep)
+            _rename(spark, f"{staged}/out", done)
+        keeping = spark.read.parquet(keep)
+        merge_keyed(spark, keeping, f"{self.root}/kept", [c for c in (self.key, _SLOT) if c in keeping.columns])
+
+
+def keyed_results(rows: DataFrame, root: str, key: str, results: Callable[[DataFrame], DataFrame],
+                  keep: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Continue per-key results over the rows available now; returns all results so far.
+
+    ``results`` takes a micro-batch's rows together with those kept of the same keys, marked by
+    ``_kept``, and returns the results of the new ones.  ``keep`` takes the same rows and the
+    results, and returns what to keep: rows like the stream's, one per key, or several numbered
+    by ``_slot``.  Rows without a key are left out.  Progress is kept below ``root``.
     """
-    return tokens.groupBy("word").applyInPandasWithState(
-        _running, RUNNING_OUT, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
+    spark = rows.sparkSession
+    rows = rows.where(F.col(key).isNotNull())
+    run_available(rows.writeStream.foreachBatch(_Continued(root, key, results, keep))
+                  .option("checkpointLocation", f"{root}/progress"))
+    schema = results(spark.createDataFrame([], rows.schema).withColumn(_KEPT, F.lit(False))).schema
+    if not _batches(spark, f"{root}/out"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root}/out").select(*schema.names)
 
 
-# --- generic per-key replays in arrival order ------------------------------------
+def stream_running_count(rows: DataFrame, root: str, key: str, order: Sequence[str], name: str) -> DataFrame:
+    """Running count per key after every row (``order``, ``key``, ``name``)."""
+    def results(every: DataFrame) -> DataFrame:
+        counted = ordered.running_sum(every, [key], order, ordered.seq_bucket(order[0]), F.col("_n"), name)
+        return counted.where(~F.col(_KEPT)).select(*order, key, name)
 
-def keyed_replay(key_col: str, order: str, out_schema: str, state_schema: str, step):
-    """Custom per-key logic with state on a stream, in arrival order.
+    def keep(every: DataFrame, _) -> DataFrame:
+        return every.groupBy(key).agg(*[F.max(c).alias(c) for c in order], F.sum("_n").alias("_n"))
 
-    ``step(key, rows, state)`` receives the key's new rows as a pandas frame
-    sorted by ``order`` (rows at or before the last position already processed,
-    i.e. redeliveries, are removed first) and the previous state tuple, whose
-    first field is that last position (None before the first rows); it returns
-    an output frame matching ``out_schema`` and the new state fields of
-    ``state_schema`` (the position is added by the wrapper).  The result is a
-    function from a streaming DataFrame to the output stream.
-    """
-    def body(key, batches, state: GroupState):
-        pdf = _rows(batches, order)
-        if pdf is None or key[0] is None:
-            return
-        prior = state.get if state.exists else None
-        last = prior[0] if prior is not None else None
-        pdf = pdf.drop_duplicates(order).sort_values(order)
-        if last is not None:
-            pdf = pdf[pdf[order] > last]
-        if pdf.empty:
-            return
-        out, new = step(key[0], pdf, prior)
-        state.update((int(pdf[order].iloc[-1]),) + tuple(new))
-        if out is not None and len(out):
-            yield out
-    return lambda df: df.groupBy(key_col).applyInPandasWithState(
-        body, out_schema, f"last_pos BIGINT, {state_schema}", "append", GroupStateTimeout.NoTimeout)
-
-
-def stream_running_count(rows: DataFrame, key: str, order: str, name: str) -> DataFrame:
-    """Running count per key after every row (``order``, ``key``, ``name``)."""
-    def step(k, pdf, prior):
-        base = prior[1] if prior is not None else 0
-        counts = base + np.arange(1, len(pdf) + 1, dtype="int64")
-        return pd.DataFrame({order: pdf[order].values, key: k, name: counts}), (int(counts[-1]),)
-    return keyed_replay(key, order, f"{order} BIGINT, {key} STRING, {name} BIGINT", "n BIGINT", step)(rows)
+    counting = rows.select(*order, key, F.lit(1).cast("long").alias("_n"))
+    return keyed_results(counting, root, key, results, keep)
 
 
-def stream_first_value(rows: DataFrame, key: str, order: str, value: str, ts: str) -> DataFrame:
+def stream_first_value(rows: DataFrame, root: str, key: str, order: str, value: str, ts: str) -> DataFrame:
     """Per row: the key's first ``value`` (in ``order``) with the row's own ``ts``."""
-    def step(k, pdf, prior):
-        first = prior[1] if prior is not None and prior[2] else pdf[value].iloc[0]
-        out = pd.DataFrame({order: pdf[order].values, key: k, value: first, ts: pdf[ts].values})
-        return out, (None if pd.isna(first) else first, True)
-    return keyed_replay(key, order, f"{order} BIGINT, {key} STRING, {value} STRING, {ts} TIMESTAMP",
-                   "first STRING, seen BOOLEAN", step)(rows)
+    def results(every: DataFrame) -> DataFrame:
+        first = ordered.first_values(every, [key], [order], ordered.seq_bucket(order), [value], "_first")
+        return first.where(~F.col(_KEPT)).select(order, key, F.col("_first")[value].alias(value), ts)
+
+    def keep(every: DataFrame, _) -> DataFrame:
+        return every.groupBy(key).agg(F.min(F.struct(order, value, ts)).alias("_row")).select(key, "_row.*")
+
+    return keyed_results(rows.select(order, key, value, ts), root, key, results, keep)
+
 
+def with_previous(rows: DataFrame, root: str, key: str, order: str, values: Sequence[str], k: int,
+                  result: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``result`` of rows that carry ``values`` of the key's ``k`` previous rows, oldest first, as ``_prev``."""
+    def results(every: DataFrame) -> DataFrame:
+        found = ordered.previous_rows(every, [key], [order], ordered.seq_bucket(order), values, k, "_prev")
+        return result(found.where(~F.col(_KEPT)))
 
-def stream_history(rows: DataFrame, key: str, order: str, value: str, max_items: int) -> DataFrame:
+    def keep(every: DataFrame, _) -> DataFrame:
+        newest = F.row_number().over(Window.partitionBy(key).orderBy(F.desc(order)))
+        return every.withColumn(_SLOT, newest).where(F.col(_SLOT) <= k)
+
+    return keyed_results(rows, root, key, results, keep)
+
+
+def stream_history(rows: DataFrame, root: str, key: str, order: str, value: str, max_items: int) -> DataFrame:
     """Per row: the key's last ``max_items`` values up to and including it, oldest first."""
-    def step(k, pdf, prior):
-        past = list(prior[1]) if prior is not None and prior[1] is not None else []
-        vals = [None if pd.isna(v) else v for v in pdf[value].tolist()]
-        hist, seq_all = [], past + vals
-        for i in range(len(vals)):
-            end = len(past) + i + 1
-            hist.append(seq_all[max(0, end - max_items):end])
-        keep = seq_all[-(max_items - 1):] if max_items > 1 else []
-        return pd.DataFrame({order: pdf[order].values, key: k, "history": hist}), (keep,)
-    return keyed_replay(key, order, f"{order} BIGINT, {key} STRING, history ARRAY<STRING>",
-                   "tail ARRAY<STRING>", step)(rows)
-
-
-def stream_previous(rows: DataFrame, key: str, order: str, values: list[str], types: list[str]) -> DataFrame:
+    history = F.concat(F.transform("_prev", lambda x: x[value]), F.array(value))
+    if max_items == 1:
+        history = F.array(value)
+    return with_previous(rows.select(order, key, value), root, key, order, [value], max(max_items - 1, 1),
+                         lambda found: found.select(order, key, history.alias("history")))
+
+
+def stream_previous(rows: DataFrame, root: str, key: str, order: str, values: Sequence[str]) -> DataFrame:
     """Per row: the same key's previous row's ``values`` as ``prev_<value>``."""
-    def step(k, pdf, prior):
-        out = pd.DataFrame({order: pdf[order].values, key: k})
-        for i, v in enumerate(values):
-            out[v] = pdf[v].values
-            first = prior[1 + i] if prior is not None and prior[-1] else None
-            out[f"prev_{v}"] = [first] + pdf[v].tolist()[:-1]
-        last = pdf.iloc[-1]
-        return out, tuple(None if pd.isna(last[v]) else last[v] for v in values) + (True,)
-    cols = ", ".join(f"{v} {t}" for v, t in zip(values, types) if v != order)
-    prevs = ", ".join(f"prev_{v} {t}" for v, t in zip(values, types))
-    st = ", ".join(f"last_{v} {t}" for v, t in zip(values, types))
-    schema = f"{order} BIGINT, {key} STRING" + (f", {cols}" if cols else "") + f", {prevs}"
-    return keyed_replay(key, order, schema, f"{st}, seen BOOLEAN", step)(rows)
-
-
-def stream_fail_alerts(rows: DataFrame, key: str, order: str) -> DataFrame:
+    before = F.get("_prev", F.lit(0))
+    return with_previous(rows, root, key, order, values, 1,
+                         lambda found: found.select(*rows.columns, *[before[v].alias(f"prev_{v}") for v in values]))
+
+
+def stream_fail_alerts(rows: DataFrame, root: str, key: str, order: str) -> DataFrame:
     """State machine per key: alert on the third and every further consecutive 'fail'."""
-    def step(k, pdf, prior):
-        run = prior[1] if prior is not None else 0
-        fails = (pdf["event_type"] == "fail").fillna(False).to_numpy()
-        runs = []
-        for f in fails:
-            run = run + 1 if f else 0
-            runs.append(run)
-        hit = np.asarray(runs) >= 3
-        out = pd.DataFrame({key: k, order: pdf[order].values[hit], "ts_ms": pdf["ts_ms"].values[hit]})
-        return out, (int(run),)
-    return keyed_replay(key, order, f"{key} STRING, {order} BIGINT, ts_ms BIGINT", "run BIGINT", step)(rows)
-
-
-def stream_count_groups(rows: DataFrame, key: str, order: str, n: int, line: str) -> DataFrame:
+    def alerts(found: DataFrame) -> DataFrame:
+        fails = F.filter(F.concat("_prev", F.array(F.struct("event_type"))), lambda x: x["event_type"] == "fail")
+        return found.where(F.size(fails) == 3).select(key, order, "ts_ms")
+
+    return with_previous(rows.select(order, key, "event_type", "ts_ms"), root, key, order, ["event_type"], 2, alerts)
+
+
+def stream_count_groups(rows: DataFrame, root: str, key: str, order: Sequence[str], n: int) -> DataFrame:
     """Complete groups of ``n`` consecutive rows per key, emitted when the ``n``-th row arrives.
 
-    Output: ``key``, ``group_no`` (from 0), first and last ``line`` of the group,
-    and ``total`` (= n).  The state holds the count so far and the open group's
-    first line, so an incomplete group is never emitted.
+    Output: ``key``, ``group_no`` (from 0), first and last ``order[0]`` of the group, and
+    ``total`` (= n).  A group that is still open is kept as one row until it completes.
     """
-    def step(k, pdf, prior):
-        count = prior[1] if prior is not None else 0
-        open_first = prior[2] if prior is not None else None
-        lines = pdf[line].astype("int64").tolist()
-        out = []
-        for ln in lines:
-            if count % n == 0:
-                open_first = ln
-            count += 1
-            if count % n == 0:
-                out.append((k, count // n - 1, open_first, ln, n))
-        frame = pd.DataFrame(out, columns=[key, "group_no", f"first_{line}", f"last_{line}", "total"])
-        return frame, (int(count), None if open_first is None else int(open_first))
-    return keyed_replay(key, order, f"{key} STRING, group_no BIGINT, first_{line} BIGINT, last_{line} BIGINT, "
-                               f"total BIGINT", "n BIGINT, open_first BIGINT", step)(rows)
+    line = order[0]
+    first, last = f"first_{line}", f"last_{line}"
+
+    def results(every: DataFrame) -> DataFrame:
+        counted = ordered.running_sum(every, [key], order, ordered.seq_bucket(line), F.col("_n"), "_no")
+        # A kept row whose group was complete only carries the count on.
+        counted = counted.where(~F.col(_KEPT) | (F.col("_no") % n != 0))
+        return (counted.groupBy(key, F.floor((F.col("_no") - 1) / n).alias("group_no"))
+                .agg(F.min("_first").alias(first), F.max(line).alias(last), F.max("_no").alias("_no")))
+
+    def keep(every: DataFrame, groups: DataFrame) -> DataFrame:
+        newest = F.max(F.struct("_no", first, last)).alias("_row")
+        return groups.groupBy(key).agg(newest).select(
+            key, F.col("_row")[last].alias(line), *[F.lit(0).cast(every.schema[c].dataType).alias(c) for c in order[1:]],
+            F.col("_row")["_no"].alias("_n"), F.col("_row")[first].alias("_first"))
+
+    counting = rows.select(*order, key, F.lit(1).cast("long").alias("_n"), F.col(line).alias("_first"))
+    groups = keyed_results(counting, root, key, results, keep).where(F.col("_no") % n == 0)
+    return groups.select(key, "group_no", first, last, F.lit(n).cast("long").alias("total"))

@@ -7,6 +7,7 @@ import time
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql.pandas.group_ops import PandasGroupedOpsMixin
 
 from eventflow.plans import clicks, streams, words
 from eventflow.testing import diff, duckdb_rows, spark_rows
@@ -312,6 +313,16 @@ def test_word_streams_take_very_high_line_numbers(spark, tiny, tmp_path, job, sq
     assert got == want, diff(got, want)
 
 
+@pytest.mark.parametrize("job", [
+    streams.stream_running_reduce_click,
+])
+def test_no_key_is_loaded_into_python_as_a_whole(spark, tiny, monkeypatch, job):
+    def refuse(*args, **kwargs):
+        raise AssertionError("all new rows of a key meet in one Python process")
+    monkeypatch.setattr(PandasGroupedOpsMixin, "applyInPandasWithState", refuse)
+    assert job(spark, tiny).count() > 0
+
+
 def test_a_missing_position_is_given_up_after_the_wait(spark, tiny, tmp_path):
     from eventflow.streaming.sequence import InOrder
     rows = spark.createDataFrame([(k,) for k in (1, 2, 4, 5)], "seq long")
