@@ -317,6 +317,7 @@ def test_word_streams_take_very_high_line_numbers(spark, tiny, tmp_path, job, sq
     streams.stream_running_reduce_click,
     words.running_word_count,
     streams.stream_click_history,
+    streams.stream_previous_click,
 ])
 def test_no_key_is_loaded_into_python_as_a_whole(spark, tiny, monkeypatch, job):
     def refuse(*args, **kwargs):
