@@ -25,7 +25,7 @@ from eventflow.streaming import gate as gates
 from eventflow.streaming.arrival import (stream_count_groups, stream_fail_alerts, stream_first_value,
                                          stream_history, stream_previous, stream_running_count)
 from eventflow.streaming.deadlines import deadline_alerts
-from eventflow.streaming.keyed import stream_periodic_counts, stream_previous_action
+from eventflow.streaming.keyed import stream_periodic_counts, stream_previous_action, ticks_of
 from eventflow.streaming.patterns import stream_three_failures
 from eventflow.streaming.runner import run_available, to_parquet
 from eventflow.streaming.sequence import read_in_order
@@ -175,9 +175,9 @@ def stream_periodic_user_pv(spark: SparkSession, base_dir: str, period_ms: int =
                                 ["seq", "user_name", "ts"], max_files, finish)
     if finish:
         _finish(spark, gate, schema, delay_ms + 1)
-    ticks = stream_periodic_counts(gate.stream_accepted(spark, schema), delay_ms, period_ms)
-    run_available(to_parquet(ticks, f"{root}/ticks", f"{root}/ticks_progress"))
-    return spark.read.parquet(f"{root}/ticks").select("user_name", "tick_ts", "pv")
+    runs = stream_periodic_counts(gate.stream_accepted(spark, schema), delay_ms, period_ms)
+    run_available(to_parquet(runs, f"{root}/ticks", f"{root}/ticks_progress"))
+    return ticks_of(spark.read.schema(runs.schema).parquet(f"{root}/ticks"), period_ms)
 
 
 def stream_order_timeout(spark: SparkSession, base_dir: str, limit_ms: int = 15 * 60_000,

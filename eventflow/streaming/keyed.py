@@ -83,10 +83,16 @@ def stream_periodic_counts(rows: DataFrame, delay_ms: int, period_ms: int) -> Da
 
     A tick fires once the watermark is past it, so every event at or before the
     tick that can still arrive has arrived; it counts events with ``ts <= tick``.
+    Ticks ``k_from`` to ``k_to`` with the same count are one row, as an idle user has
+    thousands of them; ``ticks_of`` gives a row for each.
     """
     w = rows.withWatermark("ts", f"{delay_ms} milliseconds")
-    runs = w.groupBy("user_name").applyInPandasWithState(
+    return w.groupBy("user_name").applyInPandasWithState(
         _periodic(period_ms), PERIODIC_OUT, PERIODIC_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def ticks_of(runs: DataFrame, period_ms: int) -> DataFrame:
+    """One row per tick of the runs that ``stream_periodic_counts`` returns."""
     ticks = runs.withColumn("_k", F.explode(F.sequence("k_from", "k_to")))
     return ticks.select("user_name",
                         F.timestamp_millis(F.col("first_ms") + F.col("_k") * F.lit(period_ms)).alias("tick_ts"),

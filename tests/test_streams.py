@@ -73,6 +73,12 @@ def test_periodic_stream_equals_batch_when_nothing_is_late(spark, tiny):
     assert got == want, diff(got, want)
 
 
+def test_periodic_stream_keeps_idle_ticks_together(spark, tiny, tmp_path):
+    """An idle user's ticks repeat one count, which is stored once."""
+    ticks = streams.stream_periodic_user_pv(spark, tiny, root=str(tmp_path)).count()
+    assert spark.read.parquet(f"{tmp_path}/ticks").count() < ticks / 10
+
+
 def test_order_timeout_stream_equals_batch_when_nothing_is_late(spark, tiny):
     from eventflow.plans import orders
     got = spark_rows(streams.stream_order_timeout(spark, tiny, delay_ms=86_400_000))
