@@ -44,7 +44,7 @@ def gated_clicks(spark: SparkSession, base_dir: str, root: str, rule, cols: list
     """
     use_utc(spark)
     src = read_in_order(spark, base_dir, "click_log", root, max_files, finish=finish).select(*cols)
-    gate = gates.ArrivalGate(f"{root}/gate", "seq", "ts", rule)
+    gate = gates.ArrivalGate(f"{root}/gate", "seq", "ts", rule, once=True)
     run_available(src.writeStream.foreachBatch(gate)
                   .option("checkpointLocation", f"{root}/gate_progress"))
     return gate, src.schema
@@ -136,7 +136,7 @@ def gated_table(spark: SparkSession, base_dir: str, table: str, root: str, rule,
     """Run a table's stream, with ``evt`` as event time, through an arrival gate."""
     use_utc(spark)
     src = read_in_order(spark, base_dir, table, root, max_files, finish=finish).select(*cols, time_col.alias("evt"))
-    gate = gates.ArrivalGate(f"{root}/gate", "seq", "evt", rule)
+    gate = gates.ArrivalGate(f"{root}/gate", "seq", "evt", rule, once=True)
     run_available(src.writeStream.foreachBatch(gate)
                   .option("checkpointLocation", f"{root}/gate_progress"))
     return gate, src.schema
@@ -260,7 +260,7 @@ def stream_changelog_pv_uv(spark: SparkSession, base_dir: str, size_ms: int = 60
     images = images.withColumn("order_key", F.col("order_key").cast("long")).where(
         F.col("login_time").isNotNull())
     gate = gates.ArrivalGate(f"{root}/gate", "order_key", "login_time",
-                             gates.window_closed(size_ms, delay_ms))
+                             gates.window_closed(size_ms, delay_ms), once=True)
     run_available(images.writeStream.foreachBatch(gate).option("checkpointLocation", f"{root}/gate_progress"))
     schema = images.schema
     if finish:
@@ -375,7 +375,7 @@ def _gated_lines(spark: SparkSession, base_dir: str, root: str, max_files: int |
     use_utc(spark)
     lines = port_lines(read_in_order(spark, base_dir, "socket_lines", root, max_files, "line_id", finish=finish),
                        WORD_PORT).select("line_id", "ingest_ts", "value")
-    gate = gates.ArrivalGate(f"{root}/gate", "line_id", "ingest_ts", gates.never())
+    gate = gates.ArrivalGate(f"{root}/gate", "line_id", "ingest_ts", gates.never(), once=True)
     run_available(lines.writeStream.foreachBatch(gate).option("checkpointLocation", f"{root}/gate_progress"))
     if finish:
         _finish(spark, gate, lines.schema, DAY_MS)
@@ -461,7 +461,7 @@ def stream_json_word_event_count(spark: SparkSession, base_dir: str, size_ms: in
     raw = read_in_order(spark, base_dir, "timed_words", root, max_files, "line_id", finish=finish).select(
         "line_id", "value")
     parsed = parse_timed_words(raw).where(~F.col("rejected")).select("line_id", "event_ts", "word")
-    gate = gates.ArrivalGate(f"{root}/gate", "line_id", "event_ts", gates.window_closed(size_ms, delay_ms))
+    gate = gates.ArrivalGate(f"{root}/gate", "line_id", "event_ts", gates.window_closed(size_ms, delay_ms), once=True)
     run_available(parsed.writeStream.foreachBatch(gate).option("checkpointLocation", f"{root}/gate_progress"))
     if finish:
         _finish(spark, gate, parsed.schema, DAY_MS)

@@ -72,12 +72,13 @@ class ArrivalGate:
     ``late(ts, seen)`` decides lateness from the row's event time and the
     greatest earlier event time (null for the very first row).  Accepted rows
     go to ``<root>/accepted``, late rows to ``<root>/late``, both as
-    ``batch=<id>`` folders; ``seen`` is kept as column ``max_before``.
+    ``batch=<id>`` folders; ``seen`` is kept as column ``max_before``.  With ``once`` the
+    stream holds each position once, as ``read_in_order`` gives it, so no repeats are sought.
     """
 
     def __init__(self, root: str, order: str, ts: str,
-                 late: Callable[[Column, Column], Column], width: int | None = None):
-        self.root = root.rstrip("/")
+                 late: Callable[[Column, Column], Column], width: int | None = None, once: bool = False):
+        self.root, self.once = root.rstrip("/"), once
         self.order, self.ts, self.late, self.width = order, ts, late, width
 
     @property
@@ -114,7 +115,8 @@ class ArrivalGate:
         staged = f"{self.root}/_staging/{batch_id}-{uuid.uuid4().hex[:8]}"
         if not _exists(spark, f"{self.accepted}/batch={batch_id}"):
             # redeliveries: positions already seen, in earlier batches or in this one
-            batch = batch.dropDuplicates([self.order])
+            if not self.once:
+                batch = batch.dropDuplicates([self.order])
             if last_order is not None:
                 batch = batch.where(F.col(self.order) > F.lit(last_order))
             # the scan reads the batch in two branches; read the source once
