@@ -16,23 +16,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 _START = ["seq", "ts_ms", "item"]
-_NONE = pd.DataFrame({"seq": np.empty(0, np.int64), "ts_ms": np.empty(0, np.int64), "item": np.empty(0, object),
-                      "alerted": np.empty(0, bool)})
 
+#: Columns by name, as arrays.  Most keys have few rows, for which data frames would cost far
+#: more than the work itself.
+Columns = dict[str, np.ndarray]
 
-def answered(starts: pd.DataFrame, ends: pd.DataFrame, limit_ms: int) -> np.ndarray:
+_NO_STARTS = {"seq": np.empty(0, np.int64), "ts_ms": np.empty(0, np.int64), "item": np.empty(0, object),
+              "alerted": np.empty(0, bool)}
+_NO_ENDS = {"seq": np.empty(0, np.int64), "ts_ms": np.empty(0, np.int64)}
+
+
+def answered(starts: Columns | pd.DataFrame, ends: Columns | pd.DataFrame, limit_ms: int) -> np.ndarray:
     """Whether an end follows each start, by ``ts_ms`` and then ``seq``, in less than ``limit_ms``.
 
     ``ends`` has the greatest ``seq`` of each ``ts_ms``, sorted by it.
     """
-    times = np.append(ends["ts_ms"].to_numpy(np.int64), [np.iinfo(np.int64).max] * 2)
-    last = np.append(ends["seq"].to_numpy(np.int64), [-1, -1])
-    begun, place = starts["ts_ms"].to_numpy(np.int64), starts["seq"].to_numpy(np.int64)
+    times = np.append(np.asarray(ends["ts_ms"], np.int64), [np.iinfo(np.int64).max] * 2)
+    last = np.append(np.asarray(ends["seq"], np.int64), [-1, -1])
+    begun, place = np.asarray(starts["ts_ms"], np.int64), np.asarray(starts["seq"], np.int64)
     at = np.searchsorted(times, begun)
     same = times[at] == begun
     return same & (last[at] > place) | (times[at + same] < begun + limit_ms)
 
 
+def _rows(columns: Columns, which: np.ndarray) -> Columns:
+    return {name: values[which] for name, values in columns.items()}
+
+
+def _joined(parts: list[Columns]) -> Columns:
+    return {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
+
+
 class _Deadlines(StatefulProcessor):
     """A key's starts and ends, for as long as an event may still change an alert."""
 
@@ -45,48 +59,57 @@ class _Deadlines(StatefulProcessor):
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
         # Computed columns arrive without their names, and a frame may be empty.
-        new = [frame.set_axis(self.columns, axis=1) for frame in rows if len(frame)]
+        new = [{name: frame.iloc[:, k].to_numpy() for k, name in enumerate(self.columns)}
+               for frame in rows if len(frame)]
         yield from self._advance(key[0], new, timerValues.getCurrentWatermarkInMs())
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
         yield from self._advance(key[0], [], timerValues.getCurrentWatermarkInMs())
 
-    def _advance(self, key, new: list[pd.DataFrame], watermark: int) -> Iterator[pd.DataFrame]:
+    def _advance(self, key, new: list[Columns], watermark: int) -> Iterator[pd.DataFrame]:
         if key is None:
             return
         kept = self.kept.get()
-        starts, ends = pickle.loads(kept[0]) if kept else (_NONE, _NONE[["seq", "ts_ms"]])
+        starts, ends = pickle.loads(kept[0]) if kept else (_NO_STARTS, _NO_ENDS)
         oldest = watermark - self.limit_ms - self.keep_ms
-        for rows in new:
-            rows = rows[rows["ts_ms"] > oldest]
-            begun = rows.loc[rows["starts"].astype(bool), _START].assign(alerted=False)
-            starts = pd.concat([starts, begun]) if len(begun) else starts
-            ended = rows.loc[~rows["starts"].astype(bool), ["seq", "ts_ms"]]
-            ends = pd.concat([ends, ended]) if len(ended) else ends
-        starts = starts.drop_duplicates("seq", ignore_index=True)
-        ends = ends.groupby("ts_ms", as_index=False)["seq"].max()
-
-        due = starts["ts_ms"].to_numpy(np.int64) + self.limit_ms
+        if new:
+            starts, ends = _with_new(starts, ends, new, oldest)
+
+        due = starts["ts_ms"] + self.limit_ms
         open_ = ~answered(starts, ends, self.limit_ms)
         alert = open_ & (due <= watermark)
-        changed = alert != starts["alerted"].to_numpy(bool)
+        changed = alert != starts["alerted"]
         if changed.any():
-            yield starts.loc[changed, _START].assign(key=key, stands=alert[changed])
-        starts = starts.assign(alerted=alert)
+            out = pd.DataFrame({name: starts[name][changed] for name in _START})
+            yield out.assign(key=key, stands=alert[changed])
+        starts = {**starts, "alerted": alert}
 
-        starts, ends = starts[starts["ts_ms"] > oldest], ends[ends["ts_ms"] > oldest]
-        if not len(starts) and not len(ends):
+        starts, ends = (_rows(rows, rows["ts_ms"] > oldest) for rows in (starts, ends))
+        times = np.append(starts["ts_ms"], ends["ts_ms"])
+        if not len(times):
             self.kept.clear()
             return
         waiting = due[open_ & (due > watermark)]
-        last = max(starts["ts_ms"].max() if len(starts) else 0, ends["ts_ms"].max() if len(ends) else 0)
-        self.handle.registerTimer(int(waiting.min() if len(waiting) else last + self.limit_ms + self.keep_ms) + 1)
+        self.handle.registerTimer(int(waiting.min() if len(waiting) else times.max() + self.limit_ms + self.keep_ms) + 1)
         self.kept.update((pickle.dumps((starts, ends)),))
 
     def close(self) -> None:
         pass
 
 
+def _with_new(starts: Columns, ends: Columns, new: list[Columns], oldest: int) -> tuple[Columns, Columns]:
+    """Starts, once per ``seq``, and the last end of each ``ts_ms``, with the new rows after ``oldest``."""
+    rows = _joined(new)
+    young, begins = rows["ts_ms"] > oldest, rows["starts"].astype(bool)
+    begun = _rows({name: rows[name] for name in _START}, young & begins)
+    starts = _joined([starts, {**begun, "alerted": np.zeros(len(begun["seq"]), bool)}])
+    ends = _joined([ends, _rows({name: rows[name] for name in _NO_ENDS}, young & ~begins)])
+    ends = _rows(ends, np.lexsort((ends["seq"], ends["ts_ms"])))
+    last = np.ones(len(ends["ts_ms"]), bool)
+    last[:-1] = ends["ts_ms"][1:] != ends["ts_ms"][:-1]
+    return _rows(starts, np.sort(np.unique(starts["seq"], return_index=True)[1])), _rows(ends, last)
+
+
 def deadline_alerts(events: DataFrame, key: str, at: str, limit_ms: int, delay_ms: int,
                     keep_ms: int = 86_400_000) -> DataFrame:
     """Starts that no end of their key follows within ``limit_ms``, as a stream.

@@ -392,3 +392,44 @@ def test_answered_equals_a_direct_search():
         last = pd.DataFrame(ends, columns=["seq", "ts_ms"]).groupby("ts_ms", as_index=False)["seq"].max()
         want = [any((t, s) > (begun, place) and t < begun + 5 for s, t in ends) for place, begun in starts]
         assert answered(pd.DataFrame(starts, columns=["seq", "ts_ms"]), last, 5).tolist() == want
+
+
+class _State:
+    """State and timers of one key, for a stateful step that is called directly."""
+
+    def __init__(self):
+        self.content, self.timers = None, []
+
+    def get(self):
+        return self.content
+
+    def update(self, content):
+        self.content = content
+
+    def clear(self):
+        self.content = None
+
+    def registerTimer(self, at):
+        self.timers.append(at)
+
+    def getValueState(self, *_):
+        return self
+
+
+def test_deadlines_that_wait_cost_no_data_frames(monkeypatch):
+    import numpy as np
+    import pandas as pd
+
+    from eventflow.streaming.deadlines import _Deadlines
+    state, step = _State(), _Deadlines(["key", "seq", "ts_ms", "item", "starts"], 100, 1000)
+    step.init(state)
+    rows = {"seq": [3, 1, 2, 1], "ts_ms": [30, 10, 20, 10], "item": ["c", "a", None, "a"],
+            "starts": [True, True, False, True]}
+    new = [{name: np.array(values, object if name == "item" else None) for name, values in rows.items()}]
+    with monkeypatch.context() as patched:
+        patched.setattr(pd.DataFrame, "__init__", lambda *_, **__: pytest.fail("a data frame for a few rows"))
+        assert list(step._advance("u", new, 0)) == []
+        assert list(step._advance("u", [], 120)) == []
+    assert state.timers == [131, 131]
+    out = next(step._advance("u", [], 131))
+    assert out.to_dict("records") == [{"seq": 3, "ts_ms": 30, "item": "c", "key": "u", "stands": True}]
