@@ -316,7 +316,7 @@ def stream_live_click_count(spark: SparkSession, base_dir: str, root: str | None
 
     def step(user, clicks, count):
         counts = range((count or 0) + 1, (count or 0) + len(clicks) + 1)
-        return clicks[["seq", "user_name"]].assign(running_count=counts), counts[-1]
+        return clicks[["seq"]].assign(user_name=user, running_count=counts), counts[-1]
 
     return run_to_end(rows, root, "ingest_ts", lambda clicks: replay_in_order(
         clicks, "user_name", "seq", "ingest_ts", "seq BIGINT, user_name STRING, running_count BIGINT", step, wait_ms),

@@ -433,3 +433,34 @@ def test_deadlines_that_wait_cost_no_data_frames(monkeypatch):
     assert state.timers == [131, 131]
     out = next(step._advance("u", [], 131))
     assert out.to_dict("records") == [{"seq": 3, "ts_ms": 30, "item": "c", "key": "u", "stands": True}]
+
+
+def test_a_busy_key_is_replayed_in_parts():
+    import numpy as np
+    import pandas as pd
+
+    from eventflow.streaming.timed import PART, _Replay
+    state, sizes = _State(), []
+
+    def step(key, rows, count):
+        sizes.append(len(rows))
+        count = (count or 0) + len(rows)
+        return rows[["seq"]].assign(user=key, count=count), count
+
+    class Now:
+        def getCurrentWatermarkInMs(self):
+            return self.at
+
+    now, n = Now(), 2 * PART + 5
+    replay = _Replay(["user", "seq", "_at"], "user", "seq", 1000, step)
+    replay.init(state)
+    seq = np.random.default_rng(3).permutation(n)
+    frames = [pd.DataFrame({"user": "u", "seq": part, "_at": part + 1}) for part in np.array_split(seq, 30)]
+    now.at = 0
+    assert list(replay.handleInputRows(("u",), iter([*frames, frames[4]]), now)) == []
+    assert len(state.content[0]) < 20 * n, "the key is not kept with every row"
+    now.at = n
+    out = pd.concat(replay.handleExpiredTimer(("u",), now, None))
+    assert out["seq"].tolist() == list(range(n))
+    assert sizes == [PART, PART, 5] and out["count"].iloc[-1] == n
+    assert list(replay.handleInputRows(("u",), iter([frames[0]]), now)) == [], "all redelivered or too old"
