@@ -24,6 +24,7 @@ from eventflow.sources.tables import port_lines, read_table_stream
 from eventflow.streaming import gate as gates
 from eventflow.streaming.arrival import (stream_count_groups, stream_fail_alerts, stream_first_value,
                                          stream_history, stream_previous, stream_running_count)
+from eventflow.streaming.closing import stream_window_sums
 from eventflow.streaming.deadlines import deadline_alerts
 from eventflow.streaming.keyed import stream_periodic_counts, stream_previous_action, ticks_of
 from eventflow.streaming.patterns import stream_three_failures
@@ -387,37 +388,36 @@ def _words_of(lines: DataFrame, variant: str) -> DataFrame:
     return lines.select("ingest_ts", F.posexplode_outer(tokens("value", variant)).alias("pos", "word"))
 
 
-def _word_windows(spark: SparkSession, base_dir: str, name: str, variant: str, window, total: str,
+def _word_windows(spark: SparkSession, base_dir: str, name: str, variant: str, size_ms: int, slide_ms: int, total: str,
                   root: str | None, max_files: int | None, finish: bool) -> DataFrame:
+    use_utc(spark)
     finish = finish or root is None
     root = root or job_dir(spark, name)
-    rows = _words_of(_gated_lines(spark, base_dir, root, max_files, finish), variant)
-    counts = rows.groupBy(window.alias("window"), "word").agg(F.count("pos").alias(total))
-    out = counts.select(F.col("window")["start"].alias("window_start"),
-                        F.col("window")["end"].alias("window_end"), "word", total)
-    run_available(to_parquet(out, f"{root}/out", f"{root}/out_progress"))
-    return spark.read.schema(out.schema).parquet(f"{root}/out").where(F.col(total) > 0)
+    lines = port_lines(read_in_order(spark, base_dir, "socket_lines", root, max_files, "line_id", finish=finish),
+                       WORD_PORT).select("ingest_ts", "value")
+    return stream_window_sums(lines, f"{root}/windows", lambda rows: token_rows(rows, variant), "word", "ingest_ts",
+                              size_ms, slide_ms, total, finish)
 
 
 def stream_tumbling_ingest_word_sum(spark: SparkSession, base_dir: str, root: str | None = None,
                                     max_files: int | None = None, finish: bool = False) -> DataFrame:
     """Word totals per 5-second window of arrival time, on the line stream."""
     return _word_windows(spark, base_dir, "stream_tumbling_ingest_word_sum", "space",
-                         F.window("ingest_ts", "5 seconds"), "total", root, max_files, finish)
+                         5_000, 5_000, "total", root, max_files, finish)
 
 
 def stream_sliding_ingest_word_sum(spark: SparkSession, base_dir: str, root: str | None = None,
                                    max_files: int | None = None, finish: bool = False) -> DataFrame:
     """Word totals per 15-second window sliding every 5 seconds of arrival time, on the stream."""
     return _word_windows(spark, base_dir, "stream_sliding_ingest_word_sum", "space",
-                         F.window("ingest_ts", "15 seconds", "5 seconds"), "total", root, max_files, finish)
+                         15_000, 5_000, "total", root, max_files, finish)
 
 
 def stream_sliding_word_count(spark: SparkSession, base_dir: str, root: str | None = None,
                               max_files: int | None = None, finish: bool = False) -> DataFrame:
     """Whitespace-token counts per 5-second window sliding every second, on the stream."""
     return _word_windows(spark, base_dir, "stream_sliding_word_count", "whitespace",
-                         F.window("ingest_ts", "5 seconds", "1 second"), "count", root, max_files, finish)
+                         5_000, 1_000, "count", root, max_files, finish)
 
 
 def stream_session_ingest_word_sum(spark: SparkSession, base_dir: str, root: str | None = None,

@@ -320,6 +320,22 @@ def test_word_streams_take_very_high_line_numbers(spark, tiny, tmp_path, job, sq
     assert got == want, diff(got, want)
 
 
+@pytest.mark.parametrize("job, sql", [
+    (streams.stream_sliding_word_count, words.SLIDING_WORD_COUNT_SQL),
+])
+def test_word_windows_need_no_state_store(spark, tiny, job, sql):
+    """A state store would hold every window of a first run over a large table at once."""
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    spark.conf.set(provider, "no.such.StateStore")
+    try:
+        got = spark_rows(job(spark, tiny))
+    finally:
+        spark.conf.set(provider, before)
+    want = duckdb_rows(sql, tiny)
+    assert got == want, diff(got, want)
+
+
 @pytest.mark.parametrize("job", [
     streams.stream_running_reduce_click,
     words.running_word_count,
