@@ -45,6 +45,8 @@ CLUSTERED_PCT = 30
 BLOCK = 2048
 #: Members of a larger cluster that join every one of its blocks, about so many.
 LEADERS = 64
+#: Members that may meet all others of their list, so that pairs grow with the list and not its square.
+FEW = 16
 
 _SKETCH = "id long, n_shingles long, set_key binary, sketch array<long>, bits array<long>"
 
@@ -84,7 +86,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, similarity_pct: int = 80) -
     inside = scratch.save(_compared(_own_block(blocks), sets, similarity_pct), "inside")
     unjoined = _still_apart(blocks, components(inside, scratch, "joined"))
     inside = inside.union(scratch.save(_compared(unjoined, sets, similarity_pct), "rest"))
-    apart = scratch.save(_lists_apart(lists, clusters, classes), "apart")
+    apart = scratch.save(_lists_apart(lists, clusters, classes, scratch), "apart")
     across = scratch.save(
         _confirmed(likely(_pairs_apart(apart, classes, similarity_pct), similarity_pct - MARGIN_PCT),
                    sets, similarity_pct), "across")
@@ -246,41 +248,53 @@ def _telling_runs(classes: DataFrame) -> DataFrame:
 
     The half of a sketch that most other classes share tells little: a passage common to
     many texts lies there.  Similar sets agree on which of their common values are rarer,
-    so they still share a run; sets that are whole in their sketches always do.
+    so they still share a run; sets that are whole in their sketches always do.  Values
+    held by a FEW classes make short lists only and always count as rarer.
     """
     values = classes.select("id", F.explode("sketch").alias("value"))
-    spread = values.groupBy("value").agg(F.count("*").alias("holders"))
-    usual = (values.join(spread, "value").groupBy("id")
-             .agg(F.sort_array(F.collect_list(F.struct("holders", "value")), asc=False).alias("ranked"))
-             .select("id", F.expr("slice(ranked, 1, size(ranked) div 2).value").alias("usual")))
+    spread = values.groupBy("value").agg(F.count("*").alias("holders")).where(F.col("holders") > FEW)
+    common = (values.join(spread, "value").groupBy("id")
+              .agg(F.sort_array(F.collect_list(F.struct("holders", "value")), asc=False).alias("ranked")))
+    usual = F.expr("coalesce(slice(ranked, 1, size(sketch) div 2).value, array())").alias("usual")
     rarer = " or ".join(f"not array_contains(usual, {value})" for value in _VALUES)
-    return classes.join(usual, "id").select("id", F.expr(
+    return classes.join(common, "id", "left").select("id", "n", "sketch", usual).select("id", F.expr(
         f"explode(transform(filter({_STARTS}, i -> {rarer}), i -> xxhash64({', '.join(_VALUES)})))").alias("run"))
 
 
-def _lists_apart(lists: DataFrame, clusters: DataFrame, classes: DataFrame) -> DataFrame:
-    """``(run, id, component)``: lists of telling runs, where they span several clusters."""
+def _lists_apart(lists: DataFrame, clusters: DataFrame, classes: DataFrame, scratch: Scratch) -> DataFrame:
+    """``(run, id, component, outside)``: lists that span several clusters.
+
+    ``outside`` marks members that are not of the list's largest cluster.  A list that is one
+    cluster but for a FEW members stays whole; of the others only telling runs are left.
+    """
     own = clusters.withColumnRenamed("node", "id")
-    component = F.coalesce("component", "id").alias("component")
-    split = (lists.join(own, "id", "left").select("run", "id", component).groupBy("run")
-             .agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi").select("run"))
-    members = lists.join(split, "run").select("id").distinct()
-    return (_telling_runs(classes.join(members, "id")).join(split, "run")
-            .join(own, "id", "left").select("run", "id", component))
+    rows = lists.join(own, "id", "left").select("run", "id", F.coalesce("component", "id").alias("component"))
+    split = (rows.groupBy("run", "component").agg(F.count("*").alias("members"))
+             .groupBy("run").agg(F.sum("members").alias("size"), F.max(F.struct("members", "component")).alias("most"))
+             .withColumn("others", F.col("size") - F.col("most.members")).where("others > 0"))
+    rows = scratch.save(rows.join(split, "run").select(
+        "run", "id", "component", (F.col("component") != F.col("most.component")).alias("outside"),
+        F.expr(f"others <= {FEW} and 2 * others < size").alias("whole")), "split")
+    mixed = rows.where("not whole")
+    telling = _telling_runs(classes.join(mixed.select("id").distinct(), "id"))
+    return rows.where("whole").union(mixed.join(telling, ["run", "id"], "left_semi")).drop("whole")
 
 
 def _pairs_apart(apart: DataFrame, classes: DataFrame, similarity_pct: int) -> DataFrame:
-    """Pairs of a list in different clusters whose sizes and marks allow the similarity."""
+    """Pairs of a list in different clusters whose sizes and marks allow the similarity.
+
+    Members of a list's largest cluster meet those outside it, never each other.
+    """
     marks = classes.select("id", "n", *[F.col("bits")[k].alias(f"bits{k}") for k in range(4)])
     rows = apart.join(marks, "id")
     a, b = (rows.select("run", *[F.col(c).alias(f"{side}_{c}") for c in rows.columns if c != "run"])
             for side in "ab")
     common = "+".join(f"bit_count(a_bits{k} & b_bits{k})" for k in range(4))
-    return (a.join(b, "run")
-            .where("a_id < b_id and a_component <> b_component")
+    return (a.where("a_outside").join(b, "run")
+            .where("a_component <> b_component and (a_id < b_id or not b_outside)")
             .where(f"100 * least(a_n, b_n) >= {similarity_pct} * greatest(a_n, b_n)")
             .where(f"2 * ({common}) >= least(a_n, b_n, {RETAINED})")
-            .select(F.col("a_id").alias("a"), F.col("b_id").alias("b")).distinct())
+            .select(F.least("a_id", "b_id").alias("a"), F.greatest("a_id", "b_id").alias("b")).distinct())
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity_pct: int) -> DataFrame:

@@ -71,6 +71,31 @@ def test_common_passage_joins_no_pairs(spark, monkeypatch):
     assert joined[0] < len(rows)
 
 
+def test_few_texts_outside_a_cluster_cost_its_members_no_counting(spark, monkeypatch):
+    """Texts that are half a text with many near copies meet those in whole lists; no values are counted for it."""
+    rng = random.Random(11)
+    base = [f"w{k}" for k in range(200)]
+    texts = []
+    for k in range(300):
+        copy = list(base)
+        copy[rng.randrange(200)] = f"x{k}"
+        texts.append(" ".join(copy))
+    texts += [" ".join(base[:140] + [f"y{n}-{k}" for k in range(60)]) for n in range(8)]
+    rows = list(enumerate(texts))
+    counted, telling_runs = [], near_dup._telling_runs
+
+    def seen(classes):
+        counted.append(classes.count())
+        return telling_runs(classes)
+
+    monkeypatch.setattr(near_dup, "_telling_runs", seen)
+    monkeypatch.setattr(near_dup, "CLUSTERED_PCT", 70)
+    got = {r.doc_id: (r.n_shingles, r.component_id)
+           for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()}
+    assert got == plain_groups(rows, 2)
+    assert counted[0] < 100, counted
+
+
 def test_rows_without_id_and_empty_tables(spark):
     docs = spark.createDataFrame([(None, "same words here", 1), (2, "same words here", 2), (1, "same words here", 3)],
                                  "doc_id long, text string, kept int")

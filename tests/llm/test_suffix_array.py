@@ -1,5 +1,7 @@
 """Suffix order and common prefixes against plain sorting."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 
@@ -22,3 +24,16 @@ def test_order_and_prefixes_equal_plain_sorting(letters, length, seed):
         assert found.tolist() == order
         expected = {b: shared(plain[a:], plain[b:]) for a, b in zip(order, order[1:])} | {order[0]: 0}
         assert common_prefixes(text, found).tolist() == [expected[i] for i in range(len(plain))]
+
+
+def test_memory_stays_small():
+    """A task holds one such array beside its texts."""
+    rng = np.random.default_rng(6)
+    text = np.append(rng.integers(1, 27, 200_000), 0).astype(np.int16)
+    tracemalloc.start()
+    try:
+        common_prefixes(text, suffix_array(text))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 70 * len(text)
