buffered_click_batches: number clicks once per batch

Symptom: Each micro-batch was shuffled, sorted and numbered in full twice, for the released groups and for the few clicks withheld, after a shuffle to find repeats that the ordered stream can't hold.
Evidence: Over 3.3 million clicks the plans had 21 exchanges and 23 sorts; 563 MB were shuffled for 125 MB of numbered clicks.
Fix: The counts saved per channel also find where its withheld clicks begin, from two columns; those clicks are then filtered from the cached batch. Repeats are no longer sought again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1545 -> 1025 s, shuffle 6.13 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 18.66 -> 17.59 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 6251 -> 4398 s, shuffle 37.05 -> 20.70 GB, spill 1.78 -> 1.93 GB, read 141.76 -> 106.82 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 570 -> 604 MB; with hot keys, at 1 GB of input CPU 1181 -> 1058 s, shuffle 5.84 -> 3.29 GB, spill 0.00 -> 0.00 GB, read 17.78 -> 16.67 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -179,7 +179,7 @@ def buffered_click_batches(spark: SparkSession, base_dir: str, size: int = 10,
     root = root or job_dir(spark, "buffered_click_batches")
     src = read_in_order(spark, base_dir, "click_log", root, max_files, finish=finish).select(
         "channel", "seq", "user_name", "url", "ts")
-    release = GroupRelease(f"{root}/buffer", "channel", "seq", size, src.schema)
+    release = GroupRelease(f"{root}/buffer", "channel", "seq", size, src.schema, once=True)
     run_available(src.writeStream.foreachBatch(release).option("checkpointLocation", f"{root}/progress"))
     return released_groups(spark, release, ["channel", "group_no", "seq", "user_name", "url", "ts"])
 

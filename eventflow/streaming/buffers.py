@@ -25,10 +25,14 @@ from eventflow.streaming.gate import _batches, _exists, _rename
 
 
 class GroupRelease:
-    """``foreachBatch`` function releasing complete groups of ``n`` rows per shard."""
+    """``foreachBatch`` function releasing complete groups of ``n`` rows per shard.
 
-    def __init__(self, root: str, shard: str, order: str, n: int, schema: StructType):
-        self.root = root.rstrip("/")
+    With ``once`` the stream holds each position once, as ``read_in_order`` gives it, so no
+    repeats are sought inside a batch.
+    """
+
+    def __init__(self, root: str, shard: str, order: str, n: int, schema: StructType, once: bool = False):
+        self.root, self.once = root.rstrip("/"), once
         self.shard, self.order, self.n, self.schema = shard, order, n, schema
 
     @property
@@ -49,8 +53,11 @@ class GroupRelease:
         if _exists(spark, f"{self.root}/counts/batch={batch_id}"):
             return
         counts, pending = self._state(spark, batch_id)
-        fresh = batch.select(*self.schema.fieldNames()).dropDuplicates([self.order]).persist()
-        rows = fresh
+        fresh = batch.select(*self.schema.fieldNames())
+        if not self.once:
+            fresh = fresh.dropDuplicates([self.order])
+        rows = fresh = fresh.persist()
+        fresh.count()  # else the two branches of the numbering read the source at the same time, before it is kept
         if counts is not None:
             seen = counts.select(self.shard, "last_seen")
             rows = (rows.join(seen, self.shard, "left")
@@ -73,14 +80,17 @@ class GroupRelease:
         out = numbered.where(F.col("_row") <= F.col("_full")).select(
             *self.schema.fieldNames(), F.floor((F.col("_row") - 1) / self.n).cast("long").alias("group_no"))
         out.write.parquet(f"{staged}/released")
-        keep = numbered.where(F.col("_row") > F.col("_full")).select(*self.schema.fieldNames())
-        keep.write.parquet(f"{staged}/pending")
         new_counts = numbered.groupBy(self.shard).agg(
-            F.max("_full").cast("long").alias("released"), F.max(self.order).alias("last_seen"))
+            F.max("_full").cast("long").alias("released"), F.max(self.order).alias("last_seen"),
+            F.min(F.when(F.col("_row") > F.col("_full"), F.col(self.order))).alias("held_from"))
         if counts is not None:
             new_counts = (counts.join(new_counts.select(self.shard), self.shard, "left_anti")
-                                .unionByName(new_counts))
+                                .unionByName(new_counts, allowMissingColumns=True))
         new_counts.write.parquet(f"{staged}/counts")
+        # The counts have found where each shard's remainder begins, so whole rows aren't numbered again for it.
+        held_from = spark.read.parquet(f"{staged}/counts").select(self.shard, "held_from")
+        keep = rows.join(held_from, self.shard).where(F.col(self.order) >= F.col("held_from"))
+        keep.select(*self.schema.fieldNames()).write.parquet(f"{staged}/pending")
         fresh.unpersist()
         _rename(spark, f"{staged}/released", f"{self.released}/batch={batch_id}")
         _rename(spark, f"{staged}/pending", f"{self.root}/pending/batch={batch_id}")

@@ -1,12 +1,14 @@
 """Streaming jobs reach the same final content however the input is cut into
 micro-batches and when the job is stopped and resumed in between."""
 
+import datetime
 import os
 import time
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.pandas.group_ops import PandasGroupedOpsMixin
 
 from eventflow.plans import clicks, streams, words
@@ -268,6 +270,41 @@ def test_files_of_mixed_order_lose_nothing(spark, tiny, tmp_path):
         assert got == want, diff(got, want)
 
 
+def _written_plans(monkeypatch):
+    """Optimized plans of the folders written from now on, by folder name."""
+    plans, write = {}, DataFrameWriter.parquet
+
+    def parquet(self, path, *args, **kwargs):
+        plans[os.path.basename(path)] = self._df._jdf.queryExecution().optimizedPlan().toString()
+        return write(self, path, *args, **kwargs)
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    return plans
+
+
+def test_withheld_clicks_are_found_without_numbering_whole_rows_again(spark, tiny, monkeypatch):
+    plans = _written_plans(monkeypatch)
+    assert clicks.buffered_click_batches(spark, tiny).count() > 0
+    assert "Window" in plans["released"] and "Window" not in plans["pending"]
+
+
+def test_groups_of_odd_clicks_are_released_across_batches(spark, tmp_path):
+    """Clicks made up for the test: repeats, missing users and URLs, no channel, a rare channel."""
+    schema = "seq BIGINT, user_name STRING, url STRING, ts TIMESTAMP, ingest_ts TIMESTAMP, channel STRING"
+    at = datetime.datetime(2024, 1, 1)
+    channel = {0: None, 1: "app", 2: "web", 3: "web", 4: "web"}
+    rows = [(i, None if i % 3 else "ann", None if i % 4 else "/a", at, at, "tv" if i == 7 else channel[i % 5])
+            for i in range(1, 61)]
+    base, root = str(tmp_path / "in"), str(tmp_path / "job")
+    for part in (rows[:20] + rows[5:9], rows[15:22], rows[20:60]):
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(f"{base}/click_log.parquet")
+        got = clicks.buffered_click_batches(spark, base, size=4, root=root).collect()
+    want = []
+    for name in ("app", "web", "tv"):
+        own = [r for r in rows if r[5] == name]
+        want += [(name, i // 4, *r[:4]) for i, r in enumerate(own[:len(own) // 4 * 4])]
+    assert sorted(map(tuple, got), key=lambda r: r[2]) == sorted(want, key=lambda r: r[2])
+
+
 def test_rows_after_missing_positions_come_when_the_input_is_complete(spark, tiny, tmp_path):
     """Old rows have expired and one was deleted; a kept job waits for it until told it is complete."""
     base, root = str(tmp_path / "gaps"), str(tmp_path / "job")
