@@ -66,6 +66,10 @@ def _batches(spark: SparkSession, folder: str) -> list[int]:
                   if st.getPath().getName().startswith("batch="))
 
 
+def _greatest(*values):
+    return max((v for v in values if v is not None), default=None)
+
+
 class ArrivalGate:
     """``foreachBatch`` function flagging rows late by the event time seen before them.
 
@@ -113,14 +117,16 @@ class ArrivalGate:
         prior = None if state is None else state["seen"]
         last_order = None if state is None else state["last_order"]
         staged = f"{self.root}/_staging/{batch_id}-{uuid.uuid4().hex[:8]}"
+        # redeliveries: positions already seen, in earlier batches or in this one
+        if not self.once:
+            batch = batch.dropDuplicates([self.order])
+        if last_order is not None:
+            batch = batch.where(F.col(self.order) > F.lit(last_order))
+        # the scan reads the batch in two branches; taking the new state first reads the source once for all
+        batch = batch.persist()
+        newest, newest_order = batch.agg(F.max(self.ts), F.max(self.order)).first()
+        top, top_order = _greatest(prior, newest), _greatest(last_order, newest_order)
         if not _exists(spark, f"{self.accepted}/batch={batch_id}"):
-            # redeliveries: positions already seen, in earlier batches or in this one
-            if not self.once:
-                batch = batch.dropDuplicates([self.order])
-            if last_order is not None:
-                batch = batch.where(F.col(self.order) > F.lit(last_order))
-            # the scan reads the batch in two branches; read the source once
-            batch = batch.persist()
             seen = ordered.max_before(batch, [], [self.order], ordered.seq_bucket(self.order, self.width),
                                       F.col(self.ts), "max_before")
             if prior is not None:
@@ -129,18 +135,9 @@ class ArrivalGate:
                                                          F.lit(False)))
             flagged = flagged.withColumn("_marker", F.lit(False))
             flagged.write.partitionBy("late").parquet(f"{staged}/rows")
-            batch.unpersist()
             _rename(spark, f"{staged}/rows/late=true", f"{self.rejected}/batch={batch_id}")
             _rename(spark, f"{staged}/rows/late=false", f"{self.accepted}/batch={batch_id}")
-        top, top_order = prior, last_order
-        for folder in (self.accepted, self.rejected):
-            path = f"{folder}/batch={batch_id}"
-            if _exists(spark, path):
-                m, o = spark.read.parquet(path).agg(F.max(self.ts), F.max(self.order)).first()
-                if m is not None and (top is None or m > top):
-                    top = m
-                if o is not None and (top_order is None or o > top_order):
-                    top_order = o
+        batch.unpersist()
         if top is not None:
             spark.createDataFrame([(top, top_order)], self._state_schema(batch)) \
                  .write.parquet(f"{staged}/state")

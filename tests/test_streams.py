@@ -8,10 +8,11 @@ import time
 import duckdb
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.pandas.group_ops import PandasGroupedOpsMixin
 
 from eventflow.plans import clicks, streams, words
+from eventflow.streaming import gate as gates
 from eventflow.testing import diff, duckdb_rows, spark_rows
 
 
@@ -67,6 +68,28 @@ def test_window_join_and_top_urls(spark, tiny):
         assert got == want, diff(got, want)
 
 
+def test_gate_state_is_taken_from_the_batch(spark, tmp_path, monkeypatch):
+    """Rows made up for the test: a repeat, a missing time, old rows, and a stop before the state was saved."""
+    def rows(*values):
+        return spark.createDataFrame([(i, m and datetime.datetime(2024, 1, 1, 0, m)) for i, m in values],
+                                     "seq BIGINT, ts TIMESTAMP")
+    gate = gates.ArrivalGate(str(tmp_path), "seq", "ts", gates.behind(60_000))
+    paths, read, rename = [], DataFrameReader.parquet, gates._rename
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda self, path: paths.append(path) or read(self, path))
+    gate(rows((1, 9), (2, None), (2, None), (3, 5)), 0)
+    more = rows((3, 5), (4, 7), (5, None))
+    with monkeypatch.context() as stop:
+        stop.setattr(gates, "_rename", lambda s, a, b: None if b.endswith("state/batch=1") else rename(s, a, b))
+        gate(more, 1)
+    assert gate._state_row(spark, 2)["last_order"] == 3
+    gate(more, 1)
+    gate(rows(), 2)
+    assert all("/state/" in path for path in paths)
+    assert tuple(gate._state_row(spark, 3)) == (datetime.datetime(2024, 1, 1, 0, 9), 5)
+    assert sorted(r.seq for r in spark.read.parquet(gate.accepted).collect()) == [1, 2, 5]
+    assert sorted(r.seq for r in spark.read.parquet(gate.rejected).collect()) == [3, 4]
+
+
 def test_periodic_stream_equals_batch_when_nothing_is_late(spark, tiny):
     from eventflow.plans import clicks
     day = 86_400_000
