@@ -37,7 +37,8 @@ DAY_MS = 86_400_000
 
 
 def gated_clicks(spark: SparkSession, base_dir: str, root: str, rule, cols: list[str],
-                 max_files: int | None = None, finish: bool = True) -> tuple[gates.ArrivalGate, DataFrame]:
+                 max_files: int | None = None, finish: bool = True,
+                 split: str | None = None) -> tuple[gates.ArrivalGate, DataFrame]:
     """Run the click stream through an arrival gate; returns the gate and the input schema.
 
     Redelivered clicks (same ``seq``) are dropped by the gate, exactly and
@@ -45,7 +46,7 @@ def gated_clicks(spark: SparkSession, base_dir: str, root: str, rule, cols: list
     """
     use_utc(spark)
     src = read_in_order(spark, base_dir, "click_log", root, max_files, finish=finish).select(*cols)
-    gate = gates.ArrivalGate(f"{root}/gate", "seq", "ts", rule, once=True)
+    gate = gates.ArrivalGate(f"{root}/gate", "seq", "ts", rule, once=True, split=split)
     run_available(src.writeStream.foreachBatch(gate)
                   .option("checkpointLocation", f"{root}/gate_progress"))
     return gate, src.schema
@@ -94,7 +95,7 @@ def stream_click_window_join(spark: SparkSession, base_dir: str, size_ms: int =
     """Web and app clicks of one user in the same 5-second window, joined as they arrive."""
     root = job_dir(spark, "stream_click_window_join")
     gate, schema = gated_clicks(spark, base_dir, root, gates.window_closed(size_ms, 0),
-                                ["seq", "user_name", "url", "ts", "channel"])
+                                ["seq", "user_name", "url", "ts", "channel"], split="channel")
     rows = gate.stream_accepted(spark, schema).where(F.col("user_name").isNotNull())
     web = rows.where(F.col("channel") == "web").select(
         "user_name", "ts", F.col("seq").alias("web_seq"), F.col("url").alias("web_url"))

@@ -78,11 +78,13 @@ class ArrivalGate:
     go to ``<root>/accepted``, late rows to ``<root>/late``, both as
     ``batch=<id>`` folders; ``seen`` is kept as column ``max_before``.  With ``once`` the
     stream holds each position once, as ``read_in_order`` gives it, so no repeats are sought.
+    ``split`` names a column of few values that get folders of their own, so that a stream
+    filtered by it reads only its own rows.
     """
 
-    def __init__(self, root: str, order: str, ts: str,
-                 late: Callable[[Column, Column], Column], width: int | None = None, once: bool = False):
-        self.root, self.once = root.rstrip("/"), once
+    def __init__(self, root: str, order: str, ts: str, late: Callable[[Column, Column], Column],
+                 width: int | None = None, once: bool = False, split: str | None = None):
+        self.root, self.once, self.split = root.rstrip("/"), once, [split] if split else []
         self.order, self.ts, self.late, self.width = order, ts, late, width
 
     @property
@@ -134,7 +136,7 @@ class ArrivalGate:
             flagged = seen.withColumn("late", F.coalesce(self.late(F.col(self.ts), F.col("max_before")),
                                                          F.lit(False)))
             flagged = flagged.withColumn("_marker", F.lit(False))
-            flagged.write.partitionBy("late").parquet(f"{staged}/rows")
+            flagged.write.partitionBy("late", *self.split).parquet(f"{staged}/rows")
             _rename(spark, f"{staged}/rows/late=true", f"{self.rejected}/batch={batch_id}")
             _rename(spark, f"{staged}/rows/late=false", f"{self.accepted}/batch={batch_id}")
         batch.unpersist()
@@ -163,7 +165,8 @@ class ArrivalGate:
         values[self.ts] = marker_ts
         values["_marker"] = True
         staged = f"{self.root}/_staging/marker-{uuid.uuid4().hex[:8]}"
-        spark.createDataFrame([tuple(values[f.name] for f in schema.fields)], schema).write.parquet(staged)
+        marker = spark.createDataFrame([tuple(values[f.name] for f in schema.fields)], schema)
+        marker.write.partitionBy(*self.split).parquet(staged)
         _rename(spark, staged, path)
 
     def stream_accepted(self, spark: SparkSession, input_schema: StructType) -> DataFrame:

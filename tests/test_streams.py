@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader, DataFrameWriter
 from pyspark.sql.pandas.group_ops import PandasGroupedOpsMixin
+from pyspark.sql.streaming import StreamingQuery
 
 from eventflow.plans import clicks, streams, words
 from eventflow.streaming import gate as gates
@@ -68,6 +69,23 @@ def test_window_join_and_top_urls(spark, tiny):
         assert got == want, diff(got, want)
 
 
+def test_window_join_of_odd_clicks(spark, odd):
+    got = spark_rows(streams.stream_click_window_join(spark, odd))
+    want = duckdb_rows(streams.STREAM_CLICK_WINDOW_JOIN_SQL, odd)
+    assert got == want, diff(got, want)
+
+
+def test_window_join_reads_each_click_for_one_side_only(spark, tiny, monkeypatch):
+    read, wait = [], StreamingQuery.awaitTermination
+
+    def awaited(self, *args):
+        wait(self, *args)
+        read.append(sum(p.numInputRows for p in self.recentProgress))
+    monkeypatch.setattr(StreamingQuery, "awaitTermination", awaited)
+    streams.stream_click_window_join(spark, tiny)
+    assert 0 < read[-1] <= clicks.clicks(spark, tiny).count()
+
+
 def test_gate_state_is_taken_from_the_batch(spark, tmp_path, monkeypatch):
     """Rows made up for the test: a repeat, a missing time, old rows, and a stop before the state was saved."""
     def rows(*values):
